@@ -1,0 +1,155 @@
+"""Runs that arrive as files: land them, validate them and export the sound ones once."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomloom.functions.delimited import header_names
+from roomloom.functions.text import comma_list
+from roomloom.operators.relational import latest
+from roomloom.plans.export.publishing import folder_owners, publish
+from roomloom.plans.export.records import staging_records
+from roomloom.plans.feeds.layout import Feeds
+from roomloom.sources.inbox import data_records, lay_out, named_records, read_inbox
+from roomloom.sources.store import StoredTable, save_table
+from roomloom.sources.tables import FEED_COLUMNS, read_table
+from roomloom.sources.workspace import materialize, output_folder
+
+FEEDS = list(FEED_COLUMNS)
+ALL_FEED_COLUMNS = list(dict.fromkeys(name for names in FEED_COLUMNS.values() for name in names))
+
+_FILE = ["file_id", "run_id", "feed"]
+_FEED_OF_RUN = ["run_id", "feed"]
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each file's ``header`` names; they are all that a verdict needs of its text."""
+    return files.withColumn("header", header_names(F.col("file_text")))
+
+
+def feed_verdicts(files: DataFrame) -> DataFrame:
+    """Judge the latest file of each of the three feeds of every run by its ``header``."""
+    arrivals = files.select(*_FILE, "arrived_at", "header")
+    newest = latest(arrivals, _FEED_OF_RUN, ["arrived_at", "file_id"])
+    slots = files.select("run_id").distinct().withColumn("feed", F.explode(F.lit(FEEDS)))
+
+    required = F.coalesce(
+        *(F.when(F.col("feed") == feed, F.lit(list(names))) for feed, names in FEED_COLUMNS.items())
+    )
+    compared = slots.join(newest, _FEED_OF_RUN, "left").withColumns(
+        {
+            "missing_columns": comma_list(F.array_except(required, "header")),
+            "extra_columns": comma_list(F.array_except(F.array_remove("header", ""), required)),
+        }
+    )
+    verdict = (
+        F.when(F.isnull("file_id"), "missing_file")
+        .when(F.isnull("header"), "empty_file")
+        .when(F.isnotnull("missing_columns"), "missing_columns")
+        .otherwise("ok")
+    )
+    return compared.select(
+        *_FEED_OF_RUN, "file_id", verdict.alias("verdict"), "missing_columns", "extra_columns"
+    )
+
+
+def run_verdicts(files: DataFrame) -> DataFrame:
+    """Give each run its latest ``file_ids``, whether it is ``accepted``, and its ``problems``."""
+    sound = F.col("verdict") == "ok"
+    problem = F.when(~sound, F.concat_ws(": ", "feed", "verdict", "missing_columns"))
+    return (
+        feed_verdicts(files)
+        .groupBy("run_id")
+        .agg(
+            F.sort_array(F.collect_list("file_id")).alias("file_ids"),
+            F.bool_and(sound).alias("accepted"),
+            F.sort_array(F.collect_list(problem)).alias("problems"),
+        )
+    )
+
+
+def accepted_feeds(files: DataFrame, verdicts: DataFrame) -> Feeds:
+    """Parse the latest files of the accepted runs, once, into the three raw feeds."""
+    chosen = verdicts.where("accepted").select(F.explode("file_ids").alias("file_id"))
+    records = named_records(files.join(chosen, "file_id", "left_semi"), _FILE, ALL_FEED_COLUMNS)
+    return _split_by_feed(materialize(records), ["run_id"])
+
+
+def _split_by_feed(records: DataFrame, keep: list[str]) -> Feeds:
+    return Feeds(
+        **{
+            feed: records.where(F.col("feed") == feed).select(*keep, *names)
+            for feed, names in FEED_COLUMNS.items()
+        }
+    )
+
+
+def export_inbox(manifest: DataFrame, inbox: str, runs: DataFrame, output: str) -> DataFrame:
+    """Export the accepted runs of an inbox that have unconsumed files, and return their records.
+
+    Other runs are reported in the table ``rejected_runs`` and stay in the inbox for the next
+    start. Files are never deleted: the table ``consumed_files`` marks them, after the write.
+    """
+    consumed = StoredTable(manifest.sparkSession, f"{output}/consumed_files")
+    done = consumed.read() if consumed.exists else manifest.limit(0)
+    waiting = manifest.join(done, "file_id", "left_anti").select("run_id")
+    pending = manifest.join(waiting, "run_id", "left_semi") if consumed.exists else manifest
+
+    files = read_inbox(pending, inbox)
+    verdicts = materialize(run_verdicts(with_header(files)))
+    save_table(verdicts.where("NOT accepted").drop("accepted"), f"{output}/rejected_runs")
+
+    accepted = verdicts.where("accepted").select("run_id")
+    records = materialize(staging_records(accepted_feeds(files, verdicts), runs))
+    # Earlier runs still compete for their folders, so a late, older run cannot replace them.
+    exported = runs.join(accepted.union(done.select("run_id")), "run_id", "left_semi")
+    publish(records, folder_owners(exported).join(accepted, "run_id", "left_semi"), output)
+
+    newly_consumed = pending.join(accepted, "run_id", "left_semi").join(done, "file_id", "left_anti")
+    consumed.append(newly_consumed)
+    return records
+
+
+def read_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the records of all inbox files as raw text, matching columns by each file's header.
+
+    Keeps them as ``raw_rooms``, ``raw_components`` and ``raw_setups``, and returns all together.
+    """
+    output = output_folder(spark, output)
+    inbox = f"{output}/inbox"
+    files = read_inbox(lay_out(read_table(spark, data_dir, "inbox_files"), inbox), inbox)
+    records = materialize(named_records(files, _FILE, ALL_FEED_COLUMNS))
+    for feed, rows in _split_by_feed(records, ["file_id", "run_id"]).by_name().items():
+        save_table(rows, f"{output}/raw_{feed}")
+    return records
+
+
+def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each run has its three files with the required columns; count ragged records.
+
+    The verdict is ``missing_file``, ``empty_file``, ``missing_columns`` or ``ok``. Extra columns
+    and ragged records are reported but do not reject a file.
+    """
+    files = with_header(read_table(spark, data_dir, "inbox_files"))
+    records = data_records(files.select("file_id", "file_text", F.size("header").alias("width")))
+    surplus = F.size("fields") - F.col("width")
+    counts = records.groupBy("file_id").agg(
+        F.count("*").alias("record_count"),
+        F.count_if(surplus < 0).alias("short_records"),
+        F.count_if(surplus > 0).alias("long_records"),
+    )
+    verdicts, tallies = feed_verdicts(files), counts.columns[1:]
+    counted = verdicts.join(counts, "file_id", "left").fillna(0, tallies)
+    return counted.select(*verdicts.columns, *tallies)
+
+
+def room_export_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the export from end to end: from files in an inbox to staging files.
+
+    A second start on the same ``output`` skips the runs whose files are consumed.
+    """
+    output = output_folder(spark, output)
+    inbox = f"{output}/inbox"
+    manifest = lay_out(read_table(spark, data_dir, "inbox_files"), inbox)
+    return export_inbox(manifest, inbox, read_table(spark, data_dir, "export_runs"), output)

@@ -1,0 +1,2 @@
+-- The records of all runs, as one file holds them.
+SELECT * EXCLUDE run_id FROM room_export

@@ -1,0 +1,104 @@
+"""Previews of the steps that change the shape of rows. Nested values are shown as JSON text."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomloom.operators.nest import collect_children, nest
+from roomloom.plans.export.records import enveloped, staging_records, with_partner_periods
+from roomloom.plans.feeds import rooms as steps
+from roomloom.plans.feeds.layout import PART_LIST, PERIOD_LIST, ROOM_IN_RUN, SETUP_LIST, Feeds
+from roomloom.plans.feeds.parameters import with_parameters
+from roomloom.sources.tables import read_table
+
+_RECORD = ["record_id", *ROOM_IN_RUN]
+
+
+def _as_json(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.to_json(name, {"ignoreNullFields": "true"}))
+
+
+def _rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.typed_rooms(read_table(spark, data_dir, "room_headers"))
+
+
+def project_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rooms as the export selects, renames and types them."""
+    return steps.with_published_id(_rooms(spark, data_dir))
+
+
+def project_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the cleansed columns that the export takes from the components feed."""
+    return steps.cleansed_components(read_table(spark, data_dir, "room_components"))
+
+
+def project_setups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the typed columns that the export takes from the setups feed."""
+    return steps.typed_setups(read_table(spark, data_dir, "room_setups"))
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the typed rooms without their validity bounds."""
+    return steps.without_bounds(project_rooms(spark, data_dir))
+
+
+def pack_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each component as the item that a document lists."""
+    return _as_json(steps.packed_parts(project_parts(spark, data_dir)), PART_LIST)
+
+
+def pack_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each setup as the item that a document lists."""
+    return _as_json(steps.packed_setups(project_setups(spark, data_dir)), SETUP_LIST)
+
+
+def collect_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sorted list of components under each room key, whether or not the room exists."""
+    parts = steps.packed_parts(project_parts(spark, data_dir))
+    return _as_json(collect_children([parts], ROOM_IN_RUN), PART_LIST)
+
+
+def collect_setups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sorted list of setups under each room key, whether or not the room exists."""
+    setups = steps.packed_setups(project_setups(spark, data_dir))
+    return _as_json(collect_children([setups], ROOM_IN_RUN), SETUP_LIST)
+
+
+def join_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each room record with its list of components, or null."""
+    parts = steps.packed_parts(project_parts(spark, data_dir))
+    return _as_json(nest(_rooms(spark, data_dir).select(*_RECORD), [parts], ROOM_IN_RUN), PART_LIST)
+
+
+def join_setups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each room record with both lists of children, which do not multiply each other."""
+    nested = steps.with_children(steps.typed_feeds(Feeds.read(spark, data_dir)))
+    return _as_json(_as_json(nested.select(*_RECORD, PART_LIST, SETUP_LIST), PART_LIST), SETUP_LIST)
+
+
+def join_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each room record once with the periods of every record of its run that shares its id."""
+    rooms = _rooms(spark, data_dir)
+    return _as_json(with_partner_periods(rooms.select(*_RECORD), rooms), PERIOD_LIST)
+
+
+def json_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the document of each room record."""
+    return steps.documents_of(Feeds.read(spark, data_dir)).select("record_id", "json_content")
+
+
+def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the uuid and sync type that each room record gets from the arguments of its run."""
+    rooms = _rooms(spark, data_dir).select(*_RECORD)
+    return with_parameters(rooms, read_table(spark, data_dir, "export_runs"))
+
+
+def envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each room record as a row of the staging table, under its record id."""
+    documents = steps.documents_of(Feeds.read(spark, data_dir))
+    stamped = with_parameters(documents, read_table(spark, data_dir, "export_runs"))
+    return enveloped(stamped, ["record_id"])
+
+
+def staging_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the records that the export would publish, without writing anything."""
+    return staging_records(Feeds.read(spark, data_dir), read_table(spark, data_dir, "export_runs"))

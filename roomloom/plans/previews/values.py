@@ -1,0 +1,114 @@
+"""Previews of the steps that change single values. Each returns the records under their ids."""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomloom.functions import periods, text
+from roomloom.operators.cleanse import override_values
+from roomloom.operators.conform import Field
+from roomloom.plans.feeds.layout import CLEANSING, FEET, FLAGS, METRES, OCCUPANCIES
+from roomloom.plans.feeds.rooms import typed_rooms
+from roomloom.sources.tables import FEED_COLUMNS, read_table
+
+
+def _raw_after(
+    spark: SparkSession,
+    data_dir: str,
+    step: Callable[[Column], Column],
+    names: Iterable[str] = FEED_COLUMNS["rooms"],
+) -> DataFrame:
+    rooms = read_table(spark, data_dir, "room_headers")
+    return rooms.select("record_id", *(step(F.col(name)).alias(name) for name in names))
+
+
+def _typed(spark: SparkSession, data_dir: str, *shown: Column | Field | str) -> DataFrame:
+    columns = (item.target if isinstance(item, Field) else item for item in shown)
+    return typed_rooms(read_table(spark, data_dir, "room_headers")).select("record_id", *columns)
+
+
+def value_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the raw identifiers after the built-in, property-scoped overrides."""
+    rooms = override_values(read_table(spark, data_dir, "room_headers"), CLEANSING)
+    return rooms.select("record_id", "propertycode", *CLEANSING.identifiers)
+
+
+def strip_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the raw rooms without their line breaks."""
+    return _raw_after(spark, data_dir, text.strip_newlines)
+
+
+def remove_reserved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the raw columns other than identifiers without their reserved characters."""
+    names = (name for name in FEED_COLUMNS["rooms"] if name not in CLEANSING.identifiers)
+    return _raw_after(spark, data_dir, text.remove_reserved, names)
+
+
+def mask_reserved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the raw identifiers with their reserved characters masked."""
+    return _raw_after(spark, data_dir, text.mask_reserved, CLEANSING.identifiers)
+
+
+def trim_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the raw rooms without outer spaces."""
+    return _raw_after(spark, data_dir, text.trim_spaces)
+
+
+def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the raw rooms with blanks and null markers as null."""
+    return _raw_after(spark, data_dir, text.null_if_marker)
+
+
+def name_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each room's name, which is its id if the feed gives none."""
+    return _typed(spark, data_dir, "functionRoomName")
+
+
+def float_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the measures in feet: zero where missing, null where unreadable."""
+    return _typed(spark, data_dir, *FEET)
+
+
+def float_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the measures in metres: null where missing or unreadable."""
+    return _typed(spark, data_dir, *METRES)
+
+
+def lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the occupancies as integers."""
+    return _typed(spark, data_dir, *OCCUPANCIES)
+
+
+def lenient_bool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the flags as booleans."""
+    return _typed(spark, data_dir, *FLAGS)
+
+
+def open_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each window's start, with missing ones as the open start."""
+    return _typed(spark, data_dir, "startdatetime")
+
+
+def open_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each window's end, with missing ones and placeholders as the open end."""
+    return _typed(spark, data_dir, "enddatetime")
+
+
+def shift_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the days before and after each window, as text because they reach year 10000."""
+    before = periods.shift_day(F.col("startdatetime"), -1).cast("string")
+    after = periods.shift_day(F.col("enddatetime"), 1).cast("string")
+    return _typed(spark, data_dir, before.alias("day_before"), after.alias("day_after"))
+
+
+def format_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each window's bounds in the three ways in which periods print them."""
+    start, end = F.col("startdatetime"), F.col("enddatetime")
+    return _typed(
+        spark,
+        data_dir,
+        periods.start_of_day(periods.day_of(start)).alias("start_of_first_day"),
+        periods.exact_second(start).alias("exact_start"),
+        periods.end_of_day(periods.day_of(end)).alias("end_of_last_day"),
+    )

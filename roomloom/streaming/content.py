@@ -1,0 +1,36 @@
+"""A vector index that follows the uploads of hotel content."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roomloom.operators.relational import latest
+from roomloom.plans.content.embedding import with_embedding
+from roomloom.plans.content.parsing import parsed
+from roomloom.sources.store import StoredTable, newer_than_stored
+from roomloom.sources.tables import stream_table
+from roomloom.sources.workspace import output_folder
+from roomloom.streaming.arrivals import Arrivals, apply_arrivals
+
+_VERSION_ORDER = ["modified_at", "upload_id"]
+
+
+def ingest_files_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the newest readable version of every path in the table ``content_index``.
+
+    Only new uploads are parsed, and of those only the newest per path is embedded. Unsupported
+    and unreadable uploads go to the table ``skipped_uploads`` and leave the index as it is.
+    """
+    output = output_folder(spark, output)
+    index = StoredTable(spark, f"{output}/content_index")
+    skipped = StoredTable(spark, f"{output}/skipped_uploads")
+
+    def update_index(uploads: Arrivals) -> None:
+        skipped.upsert(uploads.new.where("outcome != 'ok'").drop("title", "body"), ["upload_id"])
+        newest = latest(uploads.new.where("outcome = 'ok'"), ["file_path"], _VERSION_ORDER)
+        entries = with_embedding(newest).select(
+            "file_path", "upload_id", "modified_at", "title", "embedding"
+        )
+        index.merge(entries, ["file_path"], only_if=newer_than_stored(_VERSION_ORDER))
+
+    texts = parsed(stream_table(spark, data_dir, "content_files"))
+    apply_arrivals(index, update_index, uploads=texts)
+    return index.read()

@@ -1,0 +1,87 @@
+"""Jobs that follow the inbox as feed files land."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomloom.functions.conditions import all_present, labels_that_apply
+from roomloom.functions.text import comma_list
+from roomloom.plans.export.deliveries import FEEDS, accepted_feeds, run_verdicts, with_header
+from roomloom.plans.export.records import staging_records
+from roomloom.sources.staging_files import read_staging_files, write_staging_files
+from roomloom.sources.store import StoredTable
+from roomloom.sources.tables import STAGING_COLUMNS, read_table, stream_table
+from roomloom.sources.workspace import materialize, output_folder
+from roomloom.streaming.arrivals import Arrivals, apply_arrivals
+
+# A run is slow if its last feed lands more than this long after its first.
+SLOW_AFTER = "INTERVAL 1 HOUR"
+
+
+def _feed_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "inbox_files").where(F.col("feed").isin(FEEDS))
+
+
+def room_export_consume_once(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export each run as soon as its three feeds are there and sound, and return all exports.
+
+    A run's records lie in ``runs/run_<id>``. A later file replaces them, or withdraws them if it is
+    invalid, which leaves only the header. The table ``run_progress`` is committed after the files
+    and tells what each run is waiting for. Runs without new files are not touched.
+    """
+    output = output_folder(spark, output)
+    progress, base = StoredTable(spark, f"{output}/run_progress"), f"{output}/runs"
+    runs = read_table(spark, data_dir, "export_runs")
+
+    def export_touched_runs(files: Arrivals) -> None:
+        touched = files.so_far.join(files.new.select("run_id"), "run_id", "left_semi")
+        verdicts = materialize(run_verdicts(touched))
+        records = staging_records(accepted_feeds(touched, verdicts), runs)
+        # Only a run with all its feeds can have been exported before.
+        complete = verdicts.where(F.size("file_ids") == len(FEEDS))
+        folder = F.concat(F.lit("run_"), "run_id").alias("folder")
+        write_staging_files(records.select("*", folder), base, complete.select(folder))
+        progress.upsert(verdicts, ["run_id"])
+
+    arriving = with_header(_feed_file_stream(spark, data_dir))
+    apply_arrivals(progress, export_touched_runs, files=arriving)
+    run_id = F.substring_index("folder", "_", -1).cast("bigint").alias("run_id")
+    return read_staging_files(spark, base).select(run_id, *STAGING_COLUMNS)
+
+
+def stream_delivery_readiness(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Track which runs have all three feeds: ``ready``, ``slow`` or still ``incomplete``.
+
+    The table ``feed_arrivals`` keeps each run's file count and the first arrival of each feed.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, output)}/feed_arrivals")
+
+    def note_arrivals(files: Arrivals) -> None:
+        arrived = F.col("arrived_at")
+        firsts = (F.min(F.when(F.col("feed") == feed, arrived)).alias(feed) for feed in FEEDS)
+        runs = files.new.groupBy("run_id").agg(F.count("*").alias("file_count"), *firsts)
+        update = {feed: F.least(feed, f"stored.{feed}") for feed in FEEDS}
+        update["file_count"] = F.col("file_count") + F.col("stored.file_count")
+        table.merge(runs, ["run_id"], update=update)
+
+    arriving = _feed_file_stream(spark, data_dir).select("run_id", "feed", "arrived_at")
+    apply_arrivals(table, note_arrivals, files=arriving)
+
+    first_at, ready_at = F.least(*FEEDS), F.when(all_present(FEEDS), F.greatest(*FEEDS))
+    missing = comma_list(labels_that_apply({feed: F.isnull(feed) for feed in FEEDS}))
+    readiness = (
+        F.when(ready_at.isNull(), "incomplete")
+        .when(ready_at > first_at + F.expr(SLOW_AFTER), "slow")
+        .otherwise("ready")
+    )
+    return table.read().select(
+        "run_id",
+        "file_count",
+        first_at.alias("first_file_at"),
+        ready_at.alias("ready_at"),
+        missing.alias("missing_feeds"),
+        readiness.alias("readiness"),
+    )

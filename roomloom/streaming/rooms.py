@@ -1,0 +1,127 @@
+"""Tables that follow the three feeds as their rows arrive."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomloom.functions.clock import hour_start
+from roomloom.functions.conditions import all_present
+from roomloom.operators.relational import latest, lookup
+from roomloom.plans.catalog.deliveries import RECORD_ORDER, with_run_times
+from roomloom.plans.feeds.layout import FEED_TABLES, ROOM, ROOM_IN_RUN, Feeds
+from roomloom.plans.feeds.rooms import (
+    identified,
+    nested_rooms,
+    typed_feeds,
+    typed_rooms,
+    typed_setups,
+    with_document,
+)
+from roomloom.sources.store import StoredTable, newer_than_stored
+from roomloom.sources.tables import read_table, stream_table
+from roomloom.sources.workspace import output_folder
+from roomloom.streaming.arrivals import Arrivals, apply_arrivals
+
+# A run is late if it arrives more than this long after it was extracted.
+LATE_AFTER = "INTERVAL 1 HOUR"
+
+
+def _dated_room_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms = stream_table(spark, data_dir, "room_headers")
+    return typed_rooms(with_run_times(rooms, read_table(spark, data_dir, "export_runs")))
+
+
+def _rows_of_touched_rooms(new: Feeds, so_far: Feeds) -> Feeds:
+    """Narrow the logs to the rooms for which anything has arrived."""
+    touched = reduce(DataFrame.union, (feed.select(*ROOM_IN_RUN) for feed in new)).distinct()
+    # The range of run ids lets the scans skip the log files of long finished runs.
+    first, last = touched.agg(F.min("run_id"), F.max("run_id")).first()
+    recent = so_far.each(lambda feed: feed.where(F.col("run_id").between(first, last)))
+    return recent.each(lambda feed: lookup(feed, touched, ROOM_IN_RUN, "left_semi"))
+
+
+def stream_room_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the table ``room_documents`` current while the feeds arrive as independent streams.
+
+    Early children wait in the log of their stream. A document is written when its room arrives,
+    and written again whenever further children do.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, output)}/room_documents")
+
+    def rewrite_documents(**arrivals: Arrivals) -> None:
+        feeds = Feeds(**{feed: landed.new for feed, landed in arrivals.items()})
+        if table.exists:
+            so_far = Feeds(**{feed: landed.so_far for feed, landed in arrivals.items()})
+            feeds = _rows_of_touched_rooms(feeds, so_far)
+        documents = with_document(nested_rooms(feeds))
+        table.upsert(documents.select("record_id", *ROOM_IN_RUN, "json_content"), ["record_id"])
+
+    raw = Feeds(**{feed: stream_table(spark, data_dir, name) for feed, name in FEED_TABLES.items()})
+    apply_arrivals(table, rewrite_documents, **typed_feeds(raw).by_name())
+    return table.read()
+
+
+def stream_room_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each room's newest status and validity window in the table ``room_status``.
+
+    An older record that comes later changes nothing.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, output)}/room_status")
+
+    def keep_newest(rooms: Arrivals) -> None:
+        newest = latest(rooms.new, ROOM, RECORD_ORDER)
+        table.merge(newest, ROOM, only_if=newer_than_stored(RECORD_ORDER))
+
+    state = ["status", "statusCode", "startdatetime", "enddatetime"]
+    records = identified(_dated_room_stream(spark, data_dir))
+    statuses = records.select(*ROOM, "record_id", "run_id", "extracted_at", *state)
+    apply_arrivals(table, keep_newest, rooms=statuses)
+    return table.read()
+
+
+def stream_hourly_feed_quality(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Count room records and their faults by hour of extraction in ``hourly_feed_quality``.
+
+    However late a record comes, it is added to its own hour.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, output)}/hourly_feed_quality")
+    tallies = {
+        "record_count": F.lit(True),
+        "missing_keys": ~all_present(ROOM),
+        "without_area": F.zeroifnull("areaInSquareFeet") <= 0,
+        "late_records": F.col("arrived_at") > F.col("extracted_at") + F.expr(LATE_AFTER),
+    }
+
+    def add_counts(rooms: Arrivals) -> None:
+        counts = rooms.new.groupBy("hour_start").agg(*(F.count_if(n).alias(n) for n in tallies))
+        added = {name: F.col(name) + F.col(f"stored.{name}") for name in tallies}
+        table.merge(counts, ["hour_start"], update=added)
+
+    marks = _dated_room_stream(spark, data_dir).select(
+        hour_start(F.col("extracted_at")).alias("hour_start"),
+        *(applies.alias(name) for name, applies in tallies.items()),
+    )
+    apply_arrivals(table, add_counts, rooms=marks)
+    return table.read()
+
+
+def stream_distinct_setups(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Append each setup of a room to ``distinct_setups`` the first time that any run sends it."""
+    table = StoredTable(spark, f"{output_folder(spark, output)}/distinct_setups")
+
+    def append_unseen(setups: Arrivals) -> None:
+        unseen = setups.new.distinct()
+        if table.exists:
+            unseen = lookup(unseen, table.read(), unseen.columns, "left_anti")
+        table.append(unseen)
+
+    typed = identified(typed_setups(stream_table(spark, data_dir, "room_setups")))
+    apply_arrivals(table, append_unseen, setups=typed.drop("run_id"))
+    return table.read()

@@ -15,7 +15,6 @@ MASK = "%"
 NULL_MARKERS = ("", "(null)")
 
 _RESERVED = f"[{re.escape(RESERVED_CHARACTERS)}]"
-_RESERVED_OR_NEWLINE = rf"[\r\n{re.escape(RESERVED_CHARACTERS)}]"
 # Only the first backslash of a run counts as reserved; group 1 holds the others.
 _REPLACEABLE = rf"\\(\\*)|{_RESERVED}"
 
@@ -45,21 +44,28 @@ def trim_spaces(text: Column) -> Column:
     return F.trim(text)
 
 
-def scrub(text: Column, *, identifier: bool = False) -> Column:
-    """Strip line breaks, mask (in identifiers) or delete reserved characters, then trim.
-
-    Most cells need no rewriting, and testing for that costs a fraction of the rewrite.
-    """
-    rewrite = mask_reserved if identifier else remove_reserved
-    dirty = text.rlike(_RESERVED_OR_NEWLINE)
-    return trim_spaces(F.when(dirty, rewrite(strip_newlines(text))).otherwise(text))
-
-
 def null_if_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """Give null for text that trims to one of the markers, and other text unchanged."""
     return F.when(~trim_spaces(text).isin(*markers), text)
 
 
+def cleansed(
+    text: Column, *, identifier: bool = False, markers: Sequence[str] = NULL_MARKERS
+) -> Column:
+    """Strip line breaks, delete reserved characters or mask them in an identifier, trim, nullify.
+
+    Most cells are clean already, and one match settles that. The others are rewritten inside a
+    higher-order function, which keeps the rewrite out of Spark's generated code. With twenty
+    columns that code would outgrow what the JVM compiles and run several times slower.
+    """
+    marker = "".join(rf"|{re.escape(marker)}\z" for marker in markers)
+    clean = rf"\A(?! {marker})[^\r\n{re.escape(RESERVED_CHARACTERS)}]*+(?<! )\z"
+    rewrite = mask_reserved if identifier else remove_reserved
+    rewritten = F.array(trim_spaces(rewrite(strip_newlines(text))))
+    unless_marker = F.get(F.filter(rewritten, lambda value: ~value.isin(*markers)), 0)
+    return F.when(text.rlike(clean), text).otherwise(unless_marker)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomloom.functions.text import NULL_MARKERS, null_if_marker, scrub
+from roomloom.functions.text import NULL_MARKERS, cleansed
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class CleansingRules:
         exempt: Columns that are left as they are, such as dates written with slashes.
         scope_column: The column that ``Override.scope`` is compared with.
         overrides: Corrections made before anything else. Those for absent columns are skipped.
-        null_markers: Scrubbed values that stand for null.
+        null_markers: Cleansed values that stand for null.
     """
 
     identifiers: tuple[str, ...] = ()
@@ -51,14 +51,12 @@ class CleansingRules:
 def cleanse(
     feed: DataFrame, rules: CleansingRules, columns: Iterable[str] | None = None
 ) -> DataFrame:
-    """Override, scrub and nullify the given columns, by default all text columns."""
+    """Override and then cleanse the given columns, by default all text columns."""
     if columns is None:
         columns = [name for name, kind in feed.dtypes if kind == "string"]
     names = [name for name in columns if name.lower() not in rules.exempt]
     scope = _scope_column(feed, rules, names)
-    # Two projections, because the marker test reads the scrubbed value twice.
-    scrubbed = feed.withColumns({name: _scrubbed(name, scope, rules) for name in names})
-    return scrubbed.withColumns({name: _nullified(name, rules) for name in names})
+    return feed.withColumns({name: _cleansed(name, scope, rules) for name in names})
 
 
 def override_values(feed: DataFrame, rules: CleansingRules) -> DataFrame:
@@ -76,10 +74,13 @@ def cleanse_cells(cells: DataFrame, rules: CleansingRules) -> DataFrame:
     for rule in rules.overrides:
         hit = (F.col("scope") == rule.scope) & (name == rule.column) & (raw == rule.old)
         corrected = F.when(hit, rule.new).otherwise(corrected)
-    masked = F.when(name.isin(*rules.identifiers), scrub(corrected, identifier=True))
-    scrubbed = cells.withColumn("value", masked.otherwise(scrub(corrected)))
-    value = null_if_marker(F.col("value"), rules.null_markers)
-    return scrubbed.withColumn("value", F.when(name.isin(*rules.exempt), raw).otherwise(value))
+    markers = rules.null_markers
+    value = (
+        F.when(name.isin(*rules.exempt), raw)
+        .when(name.isin(*rules.identifiers), cleansed(corrected, identifier=True, markers=markers))
+        .otherwise(cleansed(corrected, markers=markers))
+    )
+    return cells.withColumn("value", value)
 
 
 def _scope_column(feed: DataFrame, rules: CleansingRules, names: list[str]) -> str | None:
@@ -107,10 +108,6 @@ def _overridden(name: str, scope: str | None, rules: CleansingRules) -> Column:
 
 # Columns are immutable, and building one takes many calls into the JVM, so they are kept.
 @cache
-def _scrubbed(name: str, scope: str | None, rules: CleansingRules) -> Column:
-    return scrub(_overridden(name, scope, rules), identifier=name.lower() in rules.identifiers)
-
-
-@cache
-def _nullified(name: str, rules: CleansingRules) -> Column:
-    return null_if_marker(_column(name), rules.null_markers)
+def _cleansed(name: str, scope: str | None, rules: CleansingRules) -> Column:
+    value, identifier = _overridden(name, scope, rules), name.lower() in rules.identifiers
+    return cleansed(value, identifier=identifier, markers=rules.null_markers)

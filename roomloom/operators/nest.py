@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomloom.functions.conditions import all_present
-from roomloom.operators.relational import lookup, where_computed
+from roomloom.operators.relational import lookup, never_broadcast, where_computed
 
 
 def pack(child: DataFrame, keys: Sequence[str], name: str, fields: Mapping[str, str]) -> DataFrame:
@@ -16,26 +16,29 @@ def pack(child: DataFrame, keys: Sequence[str], name: str, fields: Mapping[str,
     return child.select(*keys, item.alias(name))
 
 
-def collect_children(children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Gather packed children into one row per parent, with one list per child table.
+def collect_children(children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather packed children into one row per key, with one list per struct column.
 
-    All tables share one aggregation. Lists keep repeated items and are sorted by their fields,
-    nulls first, so input order never shows. A list without items is null. Children with a null
-    key have no parent and are left out.
+    Lists keep repeated items and are sorted by their fields, nulls first, so input order never
+    shows. A list without items is null.
     """
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), children)
-    names = [name for name in stacked.columns if name not in keys]
+    names = [name for name in children.columns if name not in keys]
     lists = (
         F.when(F.count(name) > 0, F.sort_array(F.collect_list(name))).alias(name) for name in names
     )
-    return where_computed(stacked, all_present(keys)).groupBy(*keys).agg(*lists)
+    return children.groupBy(*keys).agg(*lists)
 
 
 def nest(parents: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Attach the lists of :func:`collect_children` to every parent row; orphans vanish."""
-    # Lists are far larger than the compressed files from which Spark estimates their size,
-    # so they must not be broadcast.
-    return lookup(parents, collect_children(children, keys).hint("merge"), keys)
+    """Attach to every parent row one list for each table of packed children.
+
+    All tables share one aggregation and one join. Orphans and null keys are left out beforehand,
+    so the only lists ever gathered are those that the result has to hold.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), children)
+    parent_keys = where_computed(parents.select(*keys), all_present(keys)).distinct()
+    adopted = lookup(stacked, parent_keys, keys, "left_semi")
+    return lookup(parents, never_broadcast(collect_children(adopted, keys)), keys)
 
 
 def with_json(rows: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:

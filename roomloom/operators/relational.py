@@ -21,6 +21,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is far larger than the files from which Spark estimates its size.
+
+    That holds for lists, for well compressed documents and for rows that were multiplied.
+    """
+    return rows.hint("merge")
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without computing them again.
 
@@ -63,7 +71,6 @@ def pairs_sharing(rows: DataFrame, keys: Sequence[str], member: str) -> DataFram
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     firsts = tiled.select(*keys, own_tile.alias("_tile"), F.col(member).alias("first"))
     seconds = tiled.select(*keys, every_tile.alias("_tile"), F.col(member).alias("second"))
-    # A fixed task count: adaptive execution would merge the tiles again by their small input.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = firsts.repartition(tasks, *keys, "_tile").join(seconds.hint("merge"), [*keys, "_tile"])
+    tile = [*keys, "_tile"]
+    pairs = firsts.repartition(settings.shuffle_tasks(spark), *tile).join(seconds, tile)
     return pairs.where(F.col("first") < F.col("second")).drop("_tile")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomloom.operators.relational import lookup
+from roomloom.operators.relational import lookup, never_broadcast
 
 MAX_EDITS = 2
 # Up to this length a word is indexed by its deletions, whose number grows with the square.
@@ -48,7 +48,7 @@ def _by_deletions(words: DataFrame) -> DataFrame:
     best = F.min(F.struct("rank", "word")).alias("candidate")
     index = rests(_SHORT_WORD + MAX_EDITS).groupBy("rest", "first", "second").agg(best)
     probes = rests(_SHORT_WORD).select("word", "rest")
-    return lookup(probes, index, ["rest"], "inner").select("word", "candidate")
+    return lookup(probes, never_broadcast(index), ["rest"], "inner").select("word", "candidate")
 
 
 def _by_segments(words: DataFrame) -> DataFrame:
@@ -75,4 +75,4 @@ def _by_segments(words: DataFrame) -> DataFrame:
         .withColumn("shift", each(-MAX_EDITS, MAX_EDITS))
         .select("word", segment(F.col("shift")).alias("segment"))
     )
-    return probes.join(index, "segment").select("word", "candidate")
+    return probes.join(never_broadcast(index), "segment").select("word", "candidate")

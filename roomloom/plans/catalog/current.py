@@ -33,6 +33,8 @@ def merge_runs(catalog: StoredTable, feeds: Feeds, runs: DataFrame) -> None:
     """
     new_runs = catalog.unrecorded(runs, "run_id")
     deliveries = materialize(delivery_keys(feeds.rooms, new_runs))
+    if catalog.exists and deliveries.isEmpty():
+        return
     per_room = deliveries.groupBy(*ROOM).agg(
         F.max_by("record_id", F.struct(*RUN_ORDER)).alias("record_id"),
         F.max("extracted_at").alias("extracted_at"),
@@ -57,6 +59,8 @@ def apply_syncs(catalog: StoredTable, rooms: DataFrame, runs: DataFrame) -> None
     sync that was applied before it.
     """
     deliveries = materialize(delivery_keys(rooms, catalog.unrecorded(runs, "run_id")))
+    if catalog.exists and deliveries.isEmpty():
+        return
     delivered = with_parameters(deliveries.select("propertycode", *RUN_ORDER).distinct(), runs)
     syncs = new_syncs = delivered.drop("uuid")
     candidates = deliveries

@@ -7,7 +7,7 @@ from roomloom.functions.clock import month_start
 from roomloom.functions.periods import AVAILABLE
 from roomloom.functions.text import ascii_lower
 from roomloom.operators.cleanse import cleanse
-from roomloom.operators.relational import latest, lookup
+from roomloom.operators.relational import latest, lookup, never_broadcast
 from roomloom.operators.timeline import nearest, total
 from roomloom.plans.catalog.deliveries import (
     RECORD_ORDER,
@@ -38,7 +38,8 @@ def versions_of(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
     )
     openings = timeline.look_ahead(openings, next=nearest(F.struct("extracted_at", "remaining")))
     openings = timeline.look_back(openings, earlier_versions=total(one))
-    return openings.join(deliveries.select("record_id", "json_content"), "record_id").select(
+    texts = never_broadcast(deliveries.select("record_id", "json_content"))
+    return openings.join(texts, "record_id").select(
         *ROOM,
         (F.zeroifnull("earlier_versions") + 1).cast("int").alias("version_no"),
         "run_id",
@@ -64,6 +65,8 @@ def extend_history(feeds: Feeds, runs: DataFrame, output: str) -> DataFrame:
 
     deliveries = log.read()
     unplaced = history.unrecorded(deliveries, "run_id")
+    if history.exists and unplaced.isEmpty():
+        return history.read()
     if history.exists:
         deliveries = lookup(deliveries, unplaced.select(*ROOM).distinct(), ROOM, "left_semi")
     placed_runs = unplaced.select("run_id").distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roomloom.functions.casts import positive
 from roomloom.operators.intervals import label_stretches, merge_intervals
-from roomloom.operators.relational import lookup
+from roomloom.operators.relational import lookup, never_broadcast
 from roomloom.plans.composition.structure import component_closure, footprints, read_links
 from roomloom.plans.feeds.layout import PROPERTY_IN_RUN, ROOM_IN_RUN
 from roomloom.plans.feeds.rooms import typed_rooms
@@ -24,7 +24,7 @@ def inherited_unavailability(spark: SparkSession, data_dir: str) -> DataFrame:
     combined = links.select(*PROPERTY_IN_RUN, "source").toDF(*ROOM_IN_RUN).distinct()
     periods = merge_intervals(read_usable_periods(spark, data_dir), ROOM_IN_RUN, one_second())
     inherited = lookup(
-        footprints(links, combined).withColumnRenamed("source", "functionroomid"),
+        never_broadcast(footprints(links, combined)).withColumnRenamed("source", "functionroomid"),
         periods.drop("sources").withColumnRenamed("functionroomid", "target"),
         [*PROPERTY_IN_RUN, "target"],
         "inner",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions.vectors import DIMENSIONS, hashed_vector
-from roomloom.operators.relational import lookup
+from roomloom.operators.relational import lookup, never_broadcast
 from roomloom.plans.catalog.deliveries import read_current_rooms
 from roomloom.plans.content.parsing import parse_pages
 from roomloom.plans.feeds.layout import ROOM, ROOM_IN_RUN
@@ -44,6 +44,6 @@ def embed_rooms(spark: SparkSession, data_dir: str, output: str | None = None) -
     setups = typed_setups(read_table(spark, data_dir, "room_setups"))
     names = setups.groupBy(*ROOM_IN_RUN).agg(F.collect_set("setup_name").alias("setup_names"))
     body = F.concat_ws(" ", "functionRoomName", "description", F.sort_array("setup_names"))
-    rooms = lookup(read_current_rooms(spark, data_dir), names.hint("merge"), ROOM_IN_RUN)
+    rooms = lookup(read_current_rooms(spark, data_dir), never_broadcast(names), ROOM_IN_RUN)
     vectors = with_embedding(rooms.select(*ROOM, body.alias("body")))
     return save_table(vectors, f"{output_folder(spark, output)}/room_vectors")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomloom import settings
 from roomloom.functions.casts import positive
 from roomloom.functions.clock import iso_text
 from roomloom.operators.intervals import merge_intervals
@@ -94,8 +95,7 @@ def availability_calendar(spark: SparkSession, data_dir: str, *, year: int = 202
         )
     )
     # The span count is bounded per property, but each span grows into as many as 366 rows.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    days = spans.repartition(tasks, "propertycode").withColumn(
+    days = spans.repartition(settings.shuffle_tasks(spark), "propertycode").withColumn(
         "day", F.explode(F.sequence("first", "last"))
     )
     free_rooms = F.expr("sum(if(free, rooms, 0))")

@@ -54,13 +54,13 @@ def pack_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sorted list of components under each room key, whether or not the room exists."""
     parts = steps.packed_parts(project_parts(spark, data_dir))
-    return _as_json(collect_children([parts], ROOM_IN_RUN), PART_LIST)
+    return _as_json(collect_children(steps.identified(parts), ROOM_IN_RUN), PART_LIST)
 
 
 def collect_setups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sorted list of setups under each room key, whether or not the room exists."""
     setups = steps.packed_setups(project_setups(spark, data_dir))
-    return _as_json(collect_children([setups], ROOM_IN_RUN), SETUP_LIST)
+    return _as_json(collect_children(steps.identified(setups), ROOM_IN_RUN), SETUP_LIST)
 
 
 def join_parts(spark: SparkSession, data_dir: str) -> DataFrame:

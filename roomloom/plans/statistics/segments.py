@@ -1,6 +1,6 @@
 """Size classes of rooms, for comparing like with like across properties."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +19,22 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*_POINT)))
 
 
-def _fit(rooms: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means on the distinct points, weighted by their rooms, until no cluster is empty."""
+def _clustered(rooms: DataFrame, segments: int) -> DataFrame:
+    """Add each room's cluster as ``prediction``.
+
+    K-means runs on the distinct points, weighted by their rooms, and starts again from other
+    points if it leaves a cluster empty.
+    """
     points = _with_features(materialize(rooms.groupBy(*_POINT).count()))
     possible = points.limit(segments).count()
-    learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005)
+    if possible < 2:
+        return rooms.withColumn("prediction", F.lit(0))
+    learner = KMeans(k=possible, weightCol="count", maxIter=100, tol=0.005)
     for seed in range(_MOST_STARTS):
         model = learner.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             break
-    return model
+    return model.transform(_with_features(rooms))
 
 
 def room_segments(
@@ -43,15 +49,11 @@ def room_segments(
     rooms = materialize(
         sized.select(*ROOM, F.log("area"), F.log("maximumOccupancy")).toDF(*ROOM, *_POINT)
     )
-    if rooms.isEmpty():
-        clustered = rooms.withColumn("prediction", F.lit(0))
-    else:
-        clustered = _fit(rooms, segments).transform(_with_features(rooms))
-
+    clustered = _clustered(rooms, segments)
     clusters = clustered.groupBy("prediction").agg(
         *(F.avg(name).alias(name) for name in _POINT), F.count("*").alias("room_count")
     )
-    # One row per class, so they can be sorted as one list.
+    # There is one row per class, so these can be sorted as one list, and broadcast.
     by_size = F.sort_array(F.collect_list(F.struct(*_POINT, "room_count", "prediction")))
     numbered = clusters.agg(F.posexplode(by_size).alias("position", "centre"))
     centres = save_table(

@@ -86,13 +86,12 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("total_rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {_COUNTERS})").alias(name) for name in columns),
     )
-    merged = partial.agg(
-        F.sum("total_rows").alias("total_rows"),
-        *(F.expr(f"approx_top_k_combine({name}, {_COUNTERS})").alias(name) for name in columns),
+    top_values = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {_MOST_FREQUENT_VALUES})"
+    commonest = (
+        partial.unpivot("total_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("total_rows").alias("total_rows"), F.expr(top_values).alias("values"))
     )
-    commonest = merged.withColumns(
-        {n: F.expr(f"approx_top_k_estimate({n}, {_MOST_FREQUENT_VALUES})") for n in columns}
-    ).unpivot("total_rows", list(columns), "column_name", "values")
     values = F.inline("values").alias("raw_value", "count_estimate")
     frequent = F.col("count_estimate") >= _FREQUENT_SHARE * F.col("total_rows")
     return commonest.select("column_name", values, "total_rows").where(

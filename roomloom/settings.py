@@ -1,22 +1,28 @@
-"""Size limits read from the Spark session.
-
-Each limit only chooses between two exact ways of computing the same result: a cheap one that
-gives a whole group to one task, and one that splits the group. None of them changes any output.
-"""
+"""Spark settings that the jobs read or benefit from. No job changes the session's settings."""
 
 from pyspark.sql import SparkSession
 
+# Lets Spark split a hot join key even where that costs a further shuffle. It pays that price only
+# when it finds such a key.
+RECOMMENDED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Each limit only chooses between two exact ways to the same result: a cheap one that gives a whole
+# group to one task, and one that splits the group.
 MAX_WINDOW_ROWS = "spark.roomloom.maxWindowRows"
 MAX_TASK_LINKS = "spark.roomloom.maxTaskLinks"
 MAX_TASK_PAIRS = "spark.roomloom.maxTaskPairs"
 
-DEFAULTS = {
-    MAX_WINDOW_ROWS: 1_000_000,
-    MAX_TASK_LINKS: 2_000,
-    MAX_TASK_PAIRS: 1_000_000,
-}
+_DEFAULT_LIMITS = {MAX_WINDOW_ROWS: 1_000_000, MAX_TASK_LINKS: 2_000, MAX_TASK_PAIRS: 1_000_000}
 
 
 def limit(spark: SparkSession, name: str) -> int:
     """Return the session's value for one of the limits above."""
-    return int(spark.conf.get(name, str(DEFAULTS[name])))
+    return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return the task count for a shuffle whose rows multiply afterwards.
+
+    Naming it keeps adaptive execution from merging such tasks because their input is small.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

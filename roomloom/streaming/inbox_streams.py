@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roomloom.functions.conditions import all_present, labels_that_apply
 from roomloom.functions.text import comma_list
-from roomloom.plans.export.deliveries import FEEDS, accepted_feeds, run_verdicts, with_header
+from roomloom.plans.export.from_inbox import FEEDS, accepted_feeds, run_verdicts, with_header
 from roomloom.plans.export.records import staging_records
 from roomloom.sources.staging_files import read_staging_files, write_staging_files
 from roomloom.sources.store import StoredTable

@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame
 
 from roomloom import sql_definitions
 
+# The jobs whose result is defined under another name than their own.
+DEFINITION_OF = {
+    "room_export_consume_once": "room_export_from_files",
+    "project_rooms": "type_rooms",
+    "project_parts": "cleansed_components",
+    "project_setups": "type_setups",
+    "staging_layout": "room_export",
+    "run_export": "published_records",
+}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement with the input tables of a folder as views."""
@@ -21,8 +31,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def defined(name: str, data_dir: str) -> pa.Table:
-    """Compute one of the SQL definitions."""
-    return run_sql(sql_definitions.statement(name), data_dir)
+    """Compute the SQL definition of a job, or of one of the steps that the definitions share."""
+    return run_sql(sql_definitions.statement(DEFINITION_OF.get(name, name)), data_dir)
+
+
+def assert_as_defined(actual: DataFrame, name: str, data_dir: str) -> None:
+    """Require the rows that the definition of a job gives."""
+    assert_same_rows(actual, defined(name, data_dir))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:

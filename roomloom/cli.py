@@ -42,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save-result", metavar="NEW_FOLDER", help="write the rows as Parquet")
+        command.add_argument("--save-result", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -21,15 +21,16 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """List the fields of a record without their quoting. Empty fields are empty text."""
+    """List the fields of a record without their quoting. Empty fields, quoted or not, are null."""
 
-    def unquoted(field: Column) -> Column:
+    def value(field: Column) -> Column:
         inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).otherwise(field)
+        unquoted = F.when(field.startswith('"'), inside).otherwise(field)
+        return F.when(~field.isin("", '""'), unquoted)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit("|")), F.lit(rf"({_FIELD})\|"), 1)
-    with_quotes = F.when(record.contains('"'), F.transform(fields, unquoted))
-    return with_quotes.otherwise(F.split(record, r"\|"))
+    matched = F.regexp_extract_all(F.concat(record, F.lit("|")), F.lit(rf"({_FIELD})\|"), 1)
+    fields = F.when(record.contains('"'), matched).otherwise(F.split(record, r"\|"))
+    return F.transform(fields, value)
 
 
 def header_names(text: Column) -> Column:

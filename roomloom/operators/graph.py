@@ -151,12 +151,17 @@ def _groups_by_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         return moved.select(*scope, mover.alias("node"), smallest.alias("group_id")).distinct()
 
     def only_stars(edges: DataFrame) -> bool:
-        ends = edges.unpivot(list(scope), ["node", "group_id"], "role", "id").groupBy(*scope, "id")
-        roles = ends.agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "node").alias("ray"))
-        return roles.where("ray AND edges > 1").isEmpty()
-
-    ends = F.greatest("source", "target").alias("node"), F.least("source", "target").alias("group_id")
-    edges = materialize(links.where("source != target").select(*scope, *ends))
+        """In a star, an id that points somewhere has no other edge."""
+        ends = edges.unpivot(list(scope), ["node", "group_id"], "role", "id")
+        tangled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+        return ends.groupBy(*scope, "id").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+
+    downhill = links.where("source != target").select(
+        *scope,
+        F.greatest("source", "target").alias("node"),
+        F.least("source", "target").alias("group_id"),
+    )
+    edges = materialize(downhill)
     while not only_stars(edges):
         edges = materialize(small_star(large_star(edges)))
     return edges

@@ -67,7 +67,8 @@ def _with_shortest_floats(document: str, floats: tuple[str, ...]) -> Column:
 
     def reprint(text: Column, member: Column) -> Column:
         key, number = member["key"], member["number"]
-        return F.replace(text, F.concat(key, number.cast("string")), F.concat(key, shortest(number)))
+        as_written = F.concat(key, number.cast("string"))
+        return F.replace(text, as_written, F.concat(key, shortest(number)))
 
     members = F.array(
         *(F.struct(F.lit(f'"{n}":').alias("key"), F.col(n).alias("number")) for n in floats)

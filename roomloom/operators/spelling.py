@@ -1,78 +1,81 @@
-"""Find for every word the best word within two edits, without comparing all words with all."""
+"""Find for every word the best word within two edits, without comparing all words with all.
+
+Two edits leave one third of a word intact, so only words that share such a segment are compared.
+Where a segment is so common that this would cost more than listing a word's deletions, those are
+used instead. Either way the work for a word depends on its length and not on the vocabulary, and
+the result is exact: both indexes only rule out words that cannot be the answer.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomloom.operators.relational import lookup, never_broadcast
+from roomloom.sources.workspace import materialize
 
 MAX_EDITS = 2
-# Up to this length a word is indexed by its deletions, whose number grows with the square.
-_SHORT_WORD = 64
 
 
 def best_neighbours(words: DataFrame) -> DataFrame:
     """Give each ``word`` the smallest ``rank`` within two edits, and the ``distance`` to it.
 
     ``words`` holds distinct words with distinct ranks of any sortable type, and is read several
-    times. Edits are insertions, deletions and substitutions of code points. The result is exact:
-    both indexes below only rule out words that cannot be the answer.
+    times. Edits are insertions, deletions and substitutions of code points.
     """
-    candidates = _by_deletions(words).unionByName(_by_segments(words))
+    index = _segments(words, slack=0).select("segment", "size", _candidate())
+    probes = _segments(words, slack=MAX_EDITS).select("segment", "rank", "word")
+    crowded = index.groupBy("segment", "size").count().where("count > pow(size, 2)")
+    if crowded.isEmpty():
+        candidates = _matches(probes, index, "segment")
+    else:
+        in_crowds = lookup(probes, crowded, ["segment"], "left_semi").drop("segment").distinct()
+        by_segments = _matches(probes, lookup(index, crowded, ["segment"], "left_anti"), "segment")
+        candidates = by_segments.union(_matches_by_deletions(materialize(in_crowds)))
+
     distance = F.levenshtein("word", "candidate.word", MAX_EDITS).alias("distance")
     near = candidates.select("word", "candidate.rank", distance).where("distance >= 0")
     best = near.groupBy("word").agg(F.min(F.struct("rank", "distance")).alias("best"))
     return best.select("word", "best.*")
 
 
-def _by_deletions(words: DataFrame) -> DataFrame:
-    """Match short words through what is left after deleting up to two characters.
+def _candidate() -> Column:
+    return F.struct("rank", "word").alias("candidate")
+
+
+def _each(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def _matches(probes: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    return lookup(probes, never_broadcast(index), [key], "inner").select("word", "candidate")
+
+
+def _segments(words: DataFrame, slack: int) -> DataFrame:
+    """Hash the thirds of each word, for all lengths and positions off by up to ``slack``."""
+    length, parts = F.length("word"), MAX_EDITS + 1
+    width = F.floor(F.col("size") / parts).cast("int")
+    text = F.col("word").substr(F.col("part") * width + F.col("shift") + 1, width)
+    return (
+        words.withColumn("size", _each(length - slack, length + slack))
+        .withColumn("part", _each(0, parts - 1))
+        .withColumn("shift", _each(-slack, slack))
+        .withColumn("segment", F.xxhash64("size", "part", text))
+    )
+
+
+def _matches_by_deletions(words: DataFrame) -> DataFrame:
+    """Match words through what is left after deleting up to two characters.
 
     Words that leave the same rest by deleting at the same positions differ only there. Whoever is
-    near one of them by way of that rest is near all of them, so the index keeps just the best,
-    and the matches of a word do not grow with the vocabulary.
+    near one of them by way of that rest is near all of them, so the index keeps just the best.
     """
-    word, length = F.col("word"), F.length("word")
-
-    def without(text: Column, position: Column) -> Column:
-        return F.when(position > 0, F.overlay(text, F.lit(""), position, 1)).otherwise(text)
-
-    def rests(longest: int) -> DataFrame:
-        first, second = F.col("first"), F.col("second")
-        return (
-            words.where(length <= longest)
-            .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
-            .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
-            .withColumn("rest", without(without(word, second), first))
-        )
-
-    best = F.min(F.struct("rank", "word")).alias("candidate")
-    index = rests(_SHORT_WORD + MAX_EDITS).groupBy("rest", "first", "second").agg(best)
-    probes = rests(_SHORT_WORD).select("word", "rest")
-    return lookup(probes, never_broadcast(index), ["rest"], "inner").select("word", "candidate")
-
-
-def _by_segments(words: DataFrame) -> DataFrame:
-    """Match long words through their thirds: two edits leave one third intact, slightly moved."""
-    length, size, part = F.length("word"), F.col("size"), F.col("part")
-    parts = MAX_EDITS + 1
-
-    def each(first: Column | int, last: Column | int) -> Column:
-        return F.explode(F.sequence(F.lit(first), F.lit(last)))
-
-    def segment(shift: Column | int) -> Column:
-        width = F.floor(size / parts).cast("int")
-        return F.xxhash64(size, part, F.col("word").substr(part * width + 1 + shift, width))
-
-    index = (
-        words.where(length > _SHORT_WORD - MAX_EDITS)
-        .withColumns({"size": length, "part": each(0, parts - 1)})
-        .select(segment(0).alias("segment"), F.struct("rank", "word").alias("candidate"))
-    )
-    probes = (
-        words.where(length > _SHORT_WORD)
-        .withColumn("size", each(length - MAX_EDITS, length + MAX_EDITS))
-        .withColumn("part", each(0, parts - 1))
-        .withColumn("shift", each(-MAX_EDITS, MAX_EDITS))
-        .select("word", segment(F.col("shift")).alias("segment"))
+
+    def without(text: Column, position: str) -> Column:
+        return F.when(F.col(position) > 0, F.overlay(text, F.lit(""), position, 1)).otherwise(text)
+
+    rests = (
+        words.withColumn("second", _each(0, F.length("word")))
+        .withColumn("first", _each(0, F.greatest(F.col("second") - 1, F.lit(0))))
+        .withColumn("rest", without(without(F.col("word"), "second"), "first"))
     )
-    return probes.join(never_broadcast(index), "segment").select("word", "candidate")
+    index = rests.groupBy("rest", "first", "second").agg(F.min(_candidate()).alias("candidate"))
+    return _matches(rests.select("word", "rest"), index, "rest")

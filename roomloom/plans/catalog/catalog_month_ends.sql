@@ -1,7 +1,8 @@
 -- Every property's totals from the newest delivery of each room up to each month's end.
 WITH months AS (
     SELECT unnest(generate_series(
-        date_trunc('month', min(extracted_at)), max(extracted_at), INTERVAL 1 MONTH))::DATE AS month_start
+        date_trunc('month', min(extracted_at)), max(extracted_at), INTERVAL 1 MONTH))::DATE
+            AS month_start
     FROM room_deliveries
 ), standing AS (
     SELECT *, min(extracted_at) OVER room_month >= month_start AS is_new

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom import settings
-from roomloom.operators.relational import latest, lookup
+from roomloom.operators.relational import latest, lookup, never_broadcast
 from roomloom.operators.timeline import Timeline
 from roomloom.plans.feeds.layout import ROOM, ROOM_IN_RUN, Feeds
 from roomloom.plans.feeds.rooms import (
@@ -77,7 +77,7 @@ def read_current_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_setups_of(rooms: DataFrame, data_dir: str) -> DataFrame:
     """Read the typed setups of rooms that come once per run, with the rooms' columns."""
     setups = typed_setups(read_table(rooms.sparkSession, data_dir, "room_setups"))
-    return lookup(setups, rooms, ROOM_IN_RUN, "inner")
+    return lookup(never_broadcast(setups), rooms, ROOM_IN_RUN, "inner")
 
 
 def run_timeline(keys: Sequence[str], order: Sequence[str], runs: DataFrame) -> Timeline:

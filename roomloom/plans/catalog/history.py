@@ -58,16 +58,19 @@ def extend_history(feeds: Feeds, runs: DataFrame, output: str) -> DataFrame:
     """
     log = StoredTable(runs.sparkSession, f"{output}/deliveries")
     history = StoredTable(runs.sparkSession, f"{output}/history")
-    new_runs = runs
     if log.exists:
         new_runs = runs.join(log.read().select("run_id").distinct(), "run_id", "left_anti")
-    log.append(delivered_documents(feeds, new_runs))
+        documents = materialize(delivered_documents(feeds, new_runs))
+        if not documents.isEmpty():
+            log.append(documents)
+    else:
+        log.replace(delivered_documents(feeds, runs))
 
     deliveries = log.read()
     unplaced = history.unrecorded(deliveries, "run_id")
-    if history.exists and unplaced.isEmpty():
-        return history.read()
     if history.exists:
+        if unplaced.isEmpty():
+            return history.read()
         deliveries = lookup(deliveries, unplaced.select(*ROOM).distinct(), ROOM, "left_semi")
     placed_runs = unplaced.select("run_id").distinct()
     history.upsert(versions_of(deliveries, runs), [*ROOM, "version_no"], ledger=placed_runs)
@@ -112,7 +115,8 @@ def room_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_rooms(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
     """Read all typed records that belong to a room and a known run."""
-    return identified(typed_rooms(with_run_times(read_table(spark, data_dir, "room_headers"), runs)))
+    rooms = read_table(spark, data_dir, "room_headers")
+    return identified(typed_rooms(with_run_times(rooms, runs)))
 
 
 def catalog_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +165,8 @@ def rekeyed_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = read_table(spark, data_dir, "export_runs")
     looks = F.struct(
-        ascii_lower(F.col("functionRoomName")).alias("name"), F.col("areaInSquareFeet").alias("area")
+        ascii_lower(F.col("functionRoomName")).alias("name"),
+        F.col("areaInSquareFeet").alias("area"),
     )
     lifetimes = (
         _dated_rooms(spark, data_dir, runs)

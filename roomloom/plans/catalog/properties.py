@@ -79,7 +79,7 @@ def document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     The percentiles are exact. They come from a count per size, so a large property stays small.
     """
     documents = room_documents(spark, data_dir).groupBy("propertycode", "json_size")
-    histogram = documents.agg(F.count("*").alias("frequency"), F.min("record_id").alias("record_id"))
+    histogram = documents.agg(F.count("*").alias("frequency"), F.min("record_id").alias("first_id"))
 
     def percentile(percent: int) -> Column:
         return F.max(F.when(holds_rank(percentile_rank(percent)), F.col("json_size")))
@@ -93,7 +93,7 @@ def document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
             percentile(50).alias("median_bytes"),
             percentile(99).alias("p99_bytes"),
             F.max("json_size").alias("max_bytes"),
-            F.max_by("record_id", "json_size").alias("largest_record_id"),
+            F.max_by("first_id", "json_size").alias("largest_record_id"),
         )
     )
 

@@ -1,10 +1,12 @@
 -- Current meeting space by property and status, with subtotals.
 WITH measured AS (
-    SELECT *, if(areaInSquareFeet > 0 AND isfinite(areaInSquareFeet), areaInSquareFeet::DOUBLE, NULL)
+    SELECT *,
+        if(areaInSquareFeet > 0 AND isfinite(areaInSquareFeet), areaInSquareFeet::DOUBLE, NULL)
         AS area
     FROM current_deliveries
 )
-SELECT CASE grouping(propertycode, status) WHEN 0 THEN 'status' WHEN 1 THEN 'property' ELSE 'total' END
+SELECT CASE grouping(propertycode, status) WHEN 0 THEN 'status'
+    WHEN 1 THEN 'property' ELSE 'total' END
         AS grain,
     propertycode, status, count(*) AS room_count,
     count(*) FILTER (combinationFunctionRoom) AS combined_rooms,

@@ -1,6 +1,7 @@
 -- Every room with the first lookalike that appeared after it was last seen.
 WITH sized AS (
-    SELECT *, translate(functionRoomName, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    SELECT *,
+        translate(functionRoomName, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
         AS folded_name
     FROM current_deliveries
     WHERE areaInSquareFeet > 0

@@ -6,7 +6,8 @@ WITH marked AS (
     JOIN room_documents USING (record_id)
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (
-        PARTITION BY propertycode, functionroomid ORDER BY extracted_at, run_id)::INTEGER AS version_no
+        PARTITION BY propertycode, functionroomid ORDER BY extracted_at, run_id)::INTEGER
+            AS version_no
     FROM marked
 )
 SELECT propertycode, functionroomid, version_no, any_value(run_id) FILTER (opens) AS run_id,

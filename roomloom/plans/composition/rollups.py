@@ -51,7 +51,8 @@ def combined_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
     area = positive(F.max_by("areaInSquareFeet", "record_id").cast("double"))
     areas = rooms.groupBy(*ROOM_IN_RUN).agg(area.alias("stated_area"))
 
-    leaves, base = component_closure(spark, data_dir).where("is_leaf"), [*PROPERTY_IN_RUN, "base_id"]
+    leaves = component_closure(spark, data_dir).where("is_leaf")
+    base = [*PROPERTY_IN_RUN, "base_id"]
     sections = (
         lookup(leaves, areas.toDF(*base, "area"), base)
         .groupBy(*ROOM_IN_RUN)

@@ -39,7 +39,9 @@ def parsed(uploads: DataFrame) -> DataFrame:
     """
     text, is_html, is_plain = F.col("file_text"), _ends_in(HTML_ENDINGS), _ends_in(PLAIN_ENDINGS)
     outcome = (
-        F.when(~(is_html | is_plain), "unsupported").when(text.isNull(), "unreadable").otherwise("ok")
+        F.when(~(is_html | is_plain), "unsupported")
+        .when(text.isNull(), "unreadable")
+        .otherwise("ok")
     )
     pages = with_page_text(uploads.withColumn("outcome", outcome), F.when(is_html, text))
     body = F.when(is_plain, markup.collapse_space(text)).otherwise(F.col("body"))

@@ -1,6 +1,7 @@
 -- The token count and hashed vector of every row of a table `texts (id, body)`.
 WITH words AS (
-    SELECT id, unnest(regexp_extract_all(lower(replace(body, 'İ', 'i' || chr(775))), '[\p{L}\p{Nd}]+'))
+    SELECT id,
+        unnest(regexp_extract_all(lower(replace(body, 'İ', 'i' || chr(775))), '[\p{L}\p{Nd}]+'))
         AS word
     FROM texts
 ), votes AS (

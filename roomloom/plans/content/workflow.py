@@ -71,5 +71,5 @@ def run_stage(
 
 def ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse and embed all uploaded content files. Files that cannot be parsed get no vector."""
-    config = {"source": table_path(data_dir, "content_files"), "output": output_folder(spark, output)}
-    return ingest(spark, config=json.dumps(config))
+    source, output = table_path(data_dir, "content_files"), output_folder(spark, output)
+    return ingest(spark, config=json.dumps({"source": source, "output": output}))

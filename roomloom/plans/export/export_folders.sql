@@ -5,7 +5,8 @@ WITH sizes AS (
     GROUP BY run_id
 ), named AS (
     SELECT *,
-        'output/function_' || split_part(uuid, ',', 1) || strftime(arrived_at, '_%b-%d-%y') AS folder
+        'output/function_' || split_part(uuid, ',', 1) || strftime(arrived_at, '_%b-%d-%y')
+            AS folder
     FROM export_runs
     JOIN sizes USING (run_id)
 )

@@ -19,6 +19,7 @@ ALL_FEED_COLUMNS = list(dict.fromkeys(name for names in FEED_COLUMNS.values() fo
 
 _FILE = ["file_id", "run_id", "feed"]
 _FEED_OF_RUN = ["run_id", "feed"]
+_CONSUMED_FILES = "consumed_files"
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def feed_verdicts(files: DataFrame) -> DataFrame:
     compared = slots.join(newest, _FEED_OF_RUN, "left").withColumns(
         {
             "missing_columns": comma_list(F.array_except(required, "header")),
-            "extra_columns": comma_list(F.array_except(F.array_remove("header", ""), required)),
+            "extra_columns": comma_list(F.array_except("header", required)),
         }
     )
     verdict = (
@@ -83,29 +84,34 @@ def _split_by_feed(records: DataFrame, keep: list[str]) -> Feeds:
     )
 
 
+def _files_of_open_runs(files: DataFrame, consumed: StoredTable) -> DataFrame:
+    """Keep all files of the runs that have a file which is not consumed yet."""
+    if not consumed.exists:
+        return files
+    open_runs = files.join(consumed.read(), "file_id", "left_anti").select("run_id").distinct()
+    return files.join(open_runs, "run_id", "left_semi")
+
+
 def export_inbox(manifest: DataFrame, inbox: str, runs: DataFrame, output: str) -> DataFrame:
     """Export the accepted runs of an inbox that have unconsumed files, and return their records.
 
-    Other runs are reported in the table ``rejected_runs`` and stay in the inbox for the next
-    start. Files are never deleted: the table ``consumed_files`` marks them, after the write.
+    Other runs are reported in the table ``rejected_runs`` and judged again at the next start.
+    Files are never deleted: the table ``consumed_files`` marks them, after the write.
     """
-    consumed = StoredTable(manifest.sparkSession, f"{output}/consumed_files")
-    done = consumed.read() if consumed.exists else manifest.limit(0)
-    waiting = manifest.join(done, "file_id", "left_anti").select("run_id")
-    pending = manifest.join(waiting, "run_id", "left_semi") if consumed.exists else manifest
-
+    consumed = StoredTable(manifest.sparkSession, f"{output}/{_CONSUMED_FILES}")
+    pending = _files_of_open_runs(manifest, consumed)
     files = read_inbox(pending, inbox)
     verdicts = materialize(run_verdicts(with_header(files)))
     save_table(verdicts.where("NOT accepted").drop("accepted"), f"{output}/rejected_runs")
-
-    accepted = verdicts.where("accepted").select("run_id")
     records = materialize(staging_records(accepted_feeds(files, verdicts), runs))
+
     # Earlier runs still compete for their folders, so a late, older run cannot replace them.
-    exported = runs.join(accepted.union(done.select("run_id")), "run_id", "left_semi")
-    publish(records, folder_owners(exported).join(accepted, "run_id", "left_semi"), output)
+    accepted = verdicts.where("accepted").select("run_id")
+    exported = accepted.union(consumed.read().select("run_id")) if consumed.exists else accepted
+    owners = folder_owners(runs.join(exported, "run_id", "left_semi"))
+    publish(records, owners.join(accepted, "run_id", "left_semi"), output)
 
-    newly_consumed = pending.join(accepted, "run_id", "left_semi").join(done, "file_id", "left_anti")
-    consumed.append(newly_consumed)
+    consumed.upsert(pending.join(accepted, "run_id", "left_semi"), ["file_id"])
     return records
 
 
@@ -147,9 +153,11 @@ def room_export_from_files(
 ) -> DataFrame:
     """Run the export from end to end: from files in an inbox to staging files.
 
-    A second start on the same ``output`` skips the runs whose files are consumed.
+    A second start on the same ``output`` neither lays out nor reads the runs that are consumed.
     """
     output = output_folder(spark, output)
-    inbox = f"{output}/inbox"
-    manifest = lay_out(read_table(spark, data_dir, "inbox_files"), inbox)
-    return export_inbox(manifest, inbox, read_table(spark, data_dir, "export_runs"), output)
+    consumed = StoredTable(spark, f"{output}/{_CONSUMED_FILES}")
+    files = _files_of_open_runs(read_table(spark, data_dir, "inbox_files"), consumed)
+    inbox = f"{output}/inbox/{consumed.version + 1}"
+    runs = read_table(spark, data_dir, "export_runs")
+    return export_inbox(lay_out(files, inbox), inbox, runs, output)

@@ -13,7 +13,7 @@ from roomloom.sources.feed_files import FEED_DELIMITER, read_feed
 from roomloom.sources.staging_files import name_on_disk, read_staging_files, write_staging_files
 from roomloom.sources.store import save_table
 from roomloom.sources.tables import FEED_COLUMNS, read_table, read_table_at, table_path
-from roomloom.sources.workspace import output_folder
+from roomloom.sources.workspace import materialize, output_folder
 
 # Run folders are named output/function_<first uuid>_<date>, with dates like May-03-24.
 PUBLISHED = "output"
@@ -114,7 +114,7 @@ def export_run(
         "sync_type": sync_type,
     }
     run = spark.range(1).toDF("run_id").withColumns({k: F.lit(v) for k, v in arguments.items()})
-    records = staging_records(feeds, run, id_only=id_only)
+    records = materialize(staging_records(feeds, run, id_only=id_only))
     publish(records, folder_owners(run), output)
     return records.drop("run_id")
 

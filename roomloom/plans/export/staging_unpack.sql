@@ -2,7 +2,8 @@
 -- DuckDB tolerates trailing commas, NaN and Infinity, so these are looked for outside of strings.
 WITH checked AS (
     SELECT *, CASE
-        WHEN json_valid(json_content) AND regexp_matches(json_content, '^\s*\{') AND NOT regexp_matches(
+        WHEN json_valid(json_content) AND regexp_matches(json_content, '^\s*\{')
+            AND NOT regexp_matches(
             regexp_replace(json_content, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
         THEN json_content
     END AS doc

@@ -1,19 +1,10 @@
 -- The verdict on the latest file of each feed of each run, with counts of its records.
-WITH demands (feed, required) AS (
-    VALUES
-    ('rooms', ['propertycode', 'functionroomid', 'abbreviation', 'description', 'functionroomname',
-        'areainsquarefeet', 'lengthinfeet', 'widthinfeet', 'areainsquaremeters', 'lengthinmeters',
-        'widthinmeters', 'minimumoccupancy', 'maxmumoccupancy', 'optimaloccupancy', 'status',
-        'statuscode', 'combinationfunctionroom', 'shareable', 'startdatetime', 'enddatetime']),
-    ('components', ['propertycode', 'functionroomid', 'basefunctionroomid', 'basefunctionroomname']),
-    ('setups', ['propertycode', 'functionroomid', 'functionroomsetuptypename',
-        'functionroomdescription', 'setuptypecapacity'])
-), slots AS (
+WITH slots AS (
     SELECT run_id, feed, required, (
         SELECT last(file_id ORDER BY arrived_at, file_id) FROM inbox_files f
-        WHERE f.run_id = r.run_id AND f.feed = demands.feed
+        WHERE f.run_id = r.run_id AND f.feed = feed_columns.feed
     ) AS file_id
-    FROM (SELECT DISTINCT run_id FROM inbox_files) r, demands
+    FROM feed_columns, (SELECT DISTINCT run_id FROM inbox_files) r
 ), tallies AS (
     SELECT file_id, count(*) AS records, count(*) FILTER (len(fields) < len(header)) AS shorter,
         count(*) FILTER (len(fields) > len(header)) AS longer

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomloom.functions.casts import to_boolean, to_float, to_float_or_zero, to_int
 from roomloom.functions.periods import end_or_open, start_or_open
@@ -110,7 +111,7 @@ class Feeds(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the raw feeds from their input tables."""
-        return cls(**{feed: read_table(spark, data_dir, name) for feed, name in FEED_TABLES.items()})
+        return cls(*(read_table(spark, data_dir, name) for name in FEED_TABLES.values()))
 
     def each(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply the same step to all three."""
@@ -119,3 +120,11 @@ class Feeds(NamedTuple):
     def by_name(self) -> dict[str, DataFrame]:
         """Give the feeds under their names."""
         return self._asdict()
+
+    def stacked_keys(self) -> DataFrame:
+        """Give the ``feed``, run and room key of every row of all three."""
+        rooms, components, setups = (
+            rows.select(F.lit(feed).alias("feed"), *ROOM_IN_RUN)
+            for feed, rows in self.by_name().items()
+        )
+        return rooms.union(components).union(setups)

@@ -5,6 +5,8 @@ SELECT r.record_id, r.run_id, r.propertycode, r.functionroomid,
 FROM cleanse_rooms r
 JOIN period_lists p USING (record_id)
 LEFT JOIN setup_lists s ON NOT s.by_id
-    AND s.run_id = r.run_id AND s.propertycode = r.propertycode AND s.functionroomid = r.functionroomid
+    AND s.run_id = r.run_id AND s.propertycode = r.propertycode
+    AND s.functionroomid = r.functionroomid
 LEFT JOIN part_lists c ON NOT c.by_id
-    AND c.run_id = r.run_id AND c.propertycode = r.propertycode AND c.functionroomid = r.functionroomid
+    AND c.run_id = r.run_id AND c.propertycode = r.propertycode
+    AND c.functionroomid = r.functionroomid

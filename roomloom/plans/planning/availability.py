@@ -1,7 +1,6 @@
 """When rooms are closed and when they are free."""
 
 import calendar
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +52,10 @@ def _free_spans(rooms: DataFrame, blocked: DataFrame, last_day: int) -> DataFram
     # A room that is never blocked gets a span just before the year.
     spans = lookup(rooms, blocked, ROOM_IN_RUN).fillna(-1, ["start", "end"])
     # A room has fewer merged spans than the year has days, so these lists are short.
-    edges = (
-        merge_intervals(spans, room, F.lit(1))
-        .groupBy(*room)
-        .agg(
-            F.sort_array(F.array_append(F.collect_list(F.col("end") + 1), 0)).alias("first"),
-            F.sort_array(F.array_append(F.collect_list(F.col("start") - 1), last_day)).alias("last"),
-        )
-    )
+    firsts = F.sort_array(F.array_append(F.collect_list(F.col("end") + 1), 0))
+    lasts = F.sort_array(F.array_append(F.collect_list(F.col("start") - 1), last_day))
+    merged = merge_intervals(spans, room, F.lit(1))
+    edges = merged.groupBy(*room).agg(firsts.alias("first"), lasts.alias("last"))
 
     def span(first: Column, last: Column, free: bool = True) -> Column:
         return F.struct(first.alias("first"), last.alias("last"), F.lit(free).alias("free"))
@@ -76,7 +71,8 @@ def availability_calendar(spark: SparkSession, data_dir: str, *, year: int = 202
     A room is blocked on a day if it is unavailable for any second of it. Rooms with the same free
     span are added up before spans are expanded into days.
     """
-    new_year, last_day = F.lit(date(year, 1, 1).isoformat()).cast("date"), 364 + calendar.isleap(year)
+    new_year = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    last_day = 365 if calendar.isleap(year) else 364
     rooms = read_current_rooms(spark, data_dir).select(
         *ROOM_IN_RUN, positive(F.col("maximumOccupancy")).alias("places")
     )
@@ -119,7 +115,7 @@ def free_room_search(
 ) -> DataFrame:
     """Find in every property the best-fitting current rooms that are free for an event.
 
-    A room fits best if the smallest of its setups that seats the guests is the smallest.
+    Each room is offered in its smallest setup that seats the guests, and the tightest come first.
     """
     first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (starts, ends))
     during_event = (F.col("start") <= last) & (F.col("end") >= first)
@@ -129,5 +125,6 @@ def free_room_search(
 
     sufficient = where_computed(read_setups_of(free, data_dir), F.col("capacity") >= guests)
     tightest = top_rows(sufficient, ROOM, ["capacity", F.asc_nulls_last("setup_name")], 1, "fit")
-    best = top_rows(tightest, ["propertycode"], ["capacity", "functionroomid"], choices, "choice_no")
+    by_fit = ["capacity", "functionroomid"]
+    best = top_rows(tightest, ["propertycode"], by_fit, choices, "choice_no")
     return best.select("propertycode", "choice_no", "functionroomid", "setup_name", "capacity")

@@ -62,7 +62,8 @@ def capacity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         "capacity",
         (F.col("area") / positive(F.col("capacity"))).alias("sq_ft_per_guest"),
     )
-    cases = materialize(where_computed(setups, all_present(["layout", "sq_ft_per_guest"])).distinct())
+    usable = where_computed(setups, all_present(["layout", "sq_ft_per_guest"]))
+    cases = materialize(usable.distinct())
 
     def band_of_one_percent(value: Column) -> Column:
         return F.floor(F.log(value) * 100)

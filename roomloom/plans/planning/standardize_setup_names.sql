@@ -2,7 +2,8 @@
 -- DuckDB counts edits in bytes, so each pair is first spelled with one byte for each character.
 WITH spellings AS (
     SELECT setup_name, count(*) AS row_count, string_split(
-        translate(setup_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS letters
+        translate(setup_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')
+            AS letters
     FROM type_setups
     WHERE setup_name IS NOT NULL
     GROUP BY setup_name
@@ -12,7 +13,8 @@ WITH spellings AS (
 ), measured AS (
     SELECT *, levenshtein(
         array_to_string(list_transform(letters, lambda c: chr(list_position(alphabet, c))), ''),
-        array_to_string(list_transform(other.letters, lambda c: chr(list_position(alphabet, c))), '')
+        array_to_string(list_transform(other.letters, lambda c: chr(list_position(alphabet, c))),
+            '')
     )::INTEGER AS distance
     FROM pairs
 )

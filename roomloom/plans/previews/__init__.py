@@ -1 +1 @@
-"""Single steps of the export, each run alone over whole feeds, for tracing where a value changed."""
+"""Single steps of the export, each run over whole feeds, for tracing where a value changed."""

@@ -1,2 +1,3 @@
 -- Every room record with its JSON list of components.
-SELECT record_id, run_id, propertycode, functionroomid, parts_json AS functionRoomParts FROM room_lists
+SELECT record_id, run_id, propertycode, functionroomid, parts_json AS functionRoomParts
+FROM room_lists

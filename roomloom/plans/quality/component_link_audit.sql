@@ -1,6 +1,7 @@
 -- The component links whose exported base id names no room, or not the one that was meant.
 WITH judged AS (
-    SELECT run_id, propertycode, functionroomid, basefunctionroomid AS exported_base_id, base_id, CASE
+    SELECT run_id, propertycode, functionroomid, basefunctionroomid AS exported_base_id, base_id,
+        CASE
         WHEN base_id IS NULL THEN 'no_base'
         WHEN NOT EXISTS (SELECT 1 FROM cleanse_rooms r WHERE r.run_id = c.run_id
             AND r.propertycode = c.propertycode AND r.functionroomid = c.base_id) THEN 'dangling'

@@ -1,16 +1,13 @@
 -- Every text cell of the three feeds, raw and cleansed.
-WITH cells AS (
-    SELECT * FROM (
-        SELECT to_json(raw) AS raw_json, propertycode AS property,
-            * EXCLUDE (raw, record_id, run_id, base_id)
-        FROM cleansed_feeds
-    ) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (raw_json, property, feed))))
+WITH flat AS (
+    SELECT to_json(raw) AS raw_json, propertycode AS property, * EXCLUDE (raw, record_id, run_id)
+    FROM cleansed_feeds
+), cells AS (
+    SELECT * FROM flat UNPIVOT INCLUDE NULLS (
+        text FOR column_name IN (COLUMNS(* EXCLUDE (raw_json, property, feed)))
+    )
 )
 SELECT feed, property, column_name, raw_json ->> column_name AS raw_value, text
 FROM cells
-WHERE column_name IN ('propertycode', 'functionroomid') OR feed = CASE
-    WHEN column_name IN ('basefunctionroomid', 'basefunctionroomname') THEN 'components'
-    WHEN column_name IN ('functionroomsetuptypename', 'functionroomdescription', 'setuptypecapacity')
-        THEN 'setups'
-    ELSE 'rooms'
-END
+JOIN feed_columns USING (feed)
+WHERE list_contains(required, column_name)

@@ -1,5 +1,6 @@
 -- The cleansed room ids that stand for more than one raw id.
-SELECT run_id, propertycode, functionroomid, list_sort(list(DISTINCT raw.functionroomid)) AS raw_ids,
+SELECT run_id, propertycode, functionroomid,
+    list_sort(list(DISTINCT raw.functionroomid)) AS raw_ids,
     if(count(DISTINCT trim(regexp_replace(raw.functionroomid, '[\r\n]', '', 'g'), ' ')) = 1,
         'spacing', 'masking') AS cause,
     count(*) AS row_count, count(DISTINCT functionroomname) AS name_count

@@ -1,7 +1,5 @@
 """How rooms, children and run arguments find each other, and where they fail to."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +24,12 @@ _CHILD_FEEDS = ["setups", "components"]
 
 
 def key_census(feeds: Feeds) -> DataFrame:
-    """Count the ``rooms``, ``components`` and ``setups`` rows of every cleansed key, nulls included.
+    """Count the ``rooms``, ``components`` and ``setups`` rows of every cleansed key, even null.
 
     Questions about matching rows become arithmetic on these counts, so rows are never paired.
     """
-    named = feeds.by_name()
-    keys = (rows.select(*ROOM_IN_RUN, F.lit(feed).alias("feed")) for feed, rows in named.items())
-    counts = (F.count_if(F.col("feed") == feed).alias(feed) for feed in named)
-    return with_clean_keys(reduce(DataFrame.union, keys)).groupBy(*ROOM_IN_RUN).agg(*counts)
+    counts = (F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds.by_name())
+    return with_clean_keys(feeds.stacked_keys()).groupBy(*ROOM_IN_RUN).agg(*counts)
 
 
 def _parents() -> Column:
@@ -89,14 +85,8 @@ def run_parameter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.fillna(0, "room_rows")
 
 
-def orphan_children(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count the setups and components that belong to no room, by key and likely cause.
-
-    The cause is ``null_key``, ``other_run``, ``other_property`` or ``unknown_room``. The raw rows
-    are kept with it in the table ``quarantined_children``.
-    """
-    feeds = Feeds.read(spark, data_dir)
-    census = materialize(key_census(feeds))
+def _orphan_counts(census: DataFrame) -> DataFrame:
+    """Give the ``cause`` and ``row_count`` of each child feed and key that has no room."""
     orphans = census.where((_parents() == 0) & (F.greatest(*_CHILD_FEEDS) > 0))
     for flag, keys in {"in_other_run": ROOM, "in_other_property": ID_IN_RUN}.items():
         known = census.where("rooms > 0").select(*keys, F.lit(True).alias(flag)).distinct()
@@ -107,16 +97,30 @@ def orphan_children(spark: SparkSession, data_dir: str, output: str | None = Non
         .when(F.col("in_other_property"), "other_property")
         .otherwise("unknown_room")
     )
-    counts = orphans.withColumn("cause", cause).unpivot(
-        [*ROOM_IN_RUN, "cause"], _CHILD_FEEDS, "feed", "row_count"
+    return (
+        orphans.withColumn("cause", cause)
+        .unpivot([*ROOM_IN_RUN, "cause"], _CHILD_FEEDS, "feed", "row_count")
+        .where("row_count > 0")
+        .select("feed", *ROOM_IN_RUN, "cause", "row_count")
     )
-    key = ["feed", *ROOM_IN_RUN]
-    report = materialize(counts.where("row_count > 0").select(*key, "cause", "row_count"))
 
-    setups, components = (feeds.by_name()[f].withColumn("feed", F.lit(f)) for f in _CHILD_FEEDS)
+
+def orphan_children(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count the setups and components that belong to no room, by key and likely cause.
+
+    The cause is ``null_key``, ``other_run``, ``other_property`` or ``unknown_room``. The raw rows
+    are kept with it in the table ``quarantined_children``.
+    """
+    output = output_folder(spark, output)
+    feeds = Feeds.read(spark, data_dir)
+    report = materialize(_orphan_counts(materialize(key_census(feeds))))
+
+    setups = feeds.setups.withColumn("feed", F.lit("setups"))
+    components = feeds.components.withColumn("feed", F.lit("components"))
     children = setups.unionByName(components, allowMissingColumns=True)
-    held = lookup(with_clean_keys(children.withColumn("raw", F.struct("*"))), report, key, "inner")
-    save_table(held.select("raw.*", "cause"), f"{output_folder(spark, output)}/quarantined_children")
+    keyed = with_clean_keys(children.withColumn("raw", F.struct("*")))
+    held = lookup(keyed, report, ["feed", *ROOM_IN_RUN], "inner")
+    save_table(held.select("raw.*", "cause"), f"{output}/quarantined_children")
     return report
 
 

@@ -2,7 +2,8 @@
 WITH tests AS (
     SELECT record_id, propertycode, functionRoomId AS functionroomid,
         unnest(['area_feet', 'area_metric', 'length_metric', 'width_metric']) AS test_name,
-        unnest([areaInSquareFeet, arealnSquareMeters, lengthInMeters, widthInMeters])::DOUBLE AS stated,
+        unnest([areaInSquareFeet, arealnSquareMeters, lengthInMeters, widthInMeters])::DOUBLE
+            AS stated,
         unnest([lengthInFeet, areaInSquareFeet, lengthInFeet, widthInFeet])::DOUBLE AS basis,
         unnest([widthInFeet::DOUBLE, 0.09290304, 0.3048, 0.3048]) AS factor
     FROM type_rooms

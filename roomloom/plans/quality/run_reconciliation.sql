@@ -2,7 +2,8 @@
 WITH feed_rows AS (
     SELECT feed, run_id, parents FROM child_parents
     UNION ALL BY NAME
-    SELECT 'rooms' AS feed, run_id, 'Unknown' IN (UUID, SYNC_TYPE) AS is_unknown FROM record_envelopes
+    SELECT 'rooms' AS feed, run_id, 'Unknown' IN (UUID, SYNC_TYPE) AS is_unknown
+    FROM record_envelopes
 )
 SELECT run_id,
     count(*) FILTER (feed = 'rooms') AS room_rows,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +21,27 @@ def _cells(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return scoped.unpivot("scope", list(columns), "column_name", "raw_value")
 
 
+def _raw_value_counts(name: str, feed: DataFrame) -> DataFrame:
+    """Count the ``cells`` of each raw value, keeping apart only the scopes that have overrides."""
+    has_overrides = F.col("scope").isin(*{rule.scope for rule in CLEANSING.overrides})
+    scope = F.when(has_overrides, F.col("scope")).alias("scope")
+    values = _cells(feed, FEED_COLUMNS[name]).groupBy("column_name", "raw_value", scope)
+    counts = values.agg(F.count("*").alias("cells"))
+    # A count of zero for every column keeps the columns of an empty feed in the report.
+    zeros = feed.sparkSession.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(list(FEED_COLUMNS[name]))).alias("column_name"), F.lit(0).alias("cells")
+    )
+    return counts.unionByName(zeros, allowMissingColumns=True).withColumn("feed", F.lit(name))
+
+
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the three feeds and show how much cleansing changes it.
 
     Raw values are counted first, so each distinct one is cleansed only once. All counts are exact.
     """
     feeds = Feeds.read(spark, data_dir).by_name()
-    cells = reduce(
-        DataFrame.union,
-        (_cells(feeds[name], FEED_COLUMNS[name]).withColumn("feed", F.lit(name)) for name in feeds),
-    )
-    has_overrides = F.col("scope").isin(*{rule.scope for rule in CLEANSING.overrides})
+    raw_counts = reduce(DataFrame.union, starmap(_raw_value_counts, feeds.items()))
     column = ["feed", "column_name"]
-    raw_counts = cells.groupBy(
-        *column, "raw_value", F.when(has_overrides, F.col("scope")).alias("scope")
-    ).agg(F.count("*").alias("cells"))
-
     by_value = (
         cleanse_cells(raw_counts, CLEANSING)
         .groupBy(*column, "value")

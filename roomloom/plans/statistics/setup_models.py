@@ -54,7 +54,8 @@ def with_capacity_estimate(rows: DataFrame, model: DataFrame, min_support: int =
     by_name = trusted.where("setup_name IS NOT NULL").selectExpr("setup_name", "density AS own")
     by_stem = trusted.where("setup_name IS NULL").selectExpr("stem", "density AS related")
     overall = model.where("stem IS NULL").select("density").scalar()
-    known = lookup(lookup(rows, by_name, ["setup_name"]).withColumn("stem", _name_stem()), by_stem, ["stem"])
+    known = lookup(rows, by_name, ["setup_name"])
+    known = lookup(known.withColumn("stem", _name_stem()), by_stem, ["stem"])
     estimate = F.col("area") * F.coalesce("own", "related", overall)
     return known.select(*rows.columns, estimate.alias("estimate"))
 
@@ -92,18 +93,28 @@ def _layout_clues() -> Column:
     return F.array_compact(F.array_append(words, density))
 
 
+def _read_layout_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the distinct setups of every current room, each with its ``clues``."""
+    room = ["record_id", "areaInSquareFeet", "maximumOccupancy"]
+    setup = ["layout", "setup_description", "capacity"]
+    rooms = read_current_rooms(spark, data_dir).select(*ROOM_IN_RUN, *room)
+    return (
+        read_setups_of(rooms, data_dir)
+        .withColumn("layout", ascii_lower(F.col("setup_name")))
+        .select(*room, *setup)
+        .distinct()
+        .select("record_id", *setup, _held_out(), _layout_clues().alias("clues"))
+    )
+
+
 def classify_setup_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell each current setup's layout from its notes and capacity, to name the unnamed ones.
 
     A naive Bayes model needs one pass over the data. It is saved in a new folder under
     ``layout_models``, and scoring loads it from there.
     """
-    room = ["record_id", "areaInSquareFeet", "maximumOccupancy"]
-    setups = read_setups_of(read_current_rooms(spark, data_dir).select(*ROOM_IN_RUN, *room), data_dir)
-    setup = ["layout", "setup_description", "capacity"]
-    distinct = setups.withColumn("layout", ascii_lower(F.col("setup_name"))).select(*room, *setup).distinct()
-    cases = materialize(distinct.select("record_id", *setup, _held_out(), _layout_clues().alias("clues")))
-    shown = ["record_id", *setup, "held_out"]
+    cases = materialize(_read_layout_cases(spark, data_dir))
+    shown = cases.drop("clues").columns
     training = cases.where("NOT held_out AND layout IS NOT NULL")
     if training.isEmpty():
         return cases.select(*shown, F.lit(None).cast("string").alias("predicted_layout"))

@@ -1,7 +1,5 @@
 """One-pass estimates over the feeds, from summaries of fixed size that merge across tasks."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from roomloom.functions.clock import month_start
 from roomloom.functions.text import ascii_lower
 from roomloom.operators.relational import where_computed
 from roomloom.plans.catalog.deliveries import with_run_times
-from roomloom.plans.feeds.layout import ROOM, ROOM_IN_RUN, Feeds
+from roomloom.plans.feeds.layout import ROOM, Feeds
 from roomloom.plans.feeds.rooms import identified, typed_setups, with_clean_keys
 from roomloom.sources.tables import FEED_COLUMNS, read_table
 
@@ -32,9 +30,8 @@ def approx_distinct_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows labelled ``all`` merge the monthly HyperLogLog sketches instead of reading again.
     """
-    feeds = Feeds.read(spark, data_dir).by_name()
-    keys = (rows.select(*ROOM_IN_RUN, F.lit(feed).alias("feed")) for feed, rows in feeds.items())
-    dated = with_run_times(reduce(DataFrame.union, keys), read_table(spark, data_dir, "export_runs"))
+    keys = Feeds.read(spark, data_dir).stacked_keys()
+    dated = with_run_times(keys, read_table(spark, data_dir, "export_runs"))
     counted = {"rooms": F.xxhash64(*ROOM), "properties": F.xxhash64("propertycode")}
     monthly = (
         identified(with_clean_keys(dated))
@@ -86,7 +83,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("total_rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {_COUNTERS})").alias(name) for name in columns),
     )
-    top_values = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {_MOST_FREQUENT_VALUES})"
+    merged = f"approx_top_k_combine(sketch, {_COUNTERS})"
+    top_values = f"approx_top_k_estimate({merged}, {_MOST_FREQUENT_VALUES})"
     commonest = (
         partial.unpivot("total_rows", list(columns), "column_name", "sketch")
         .groupBy("column_name")

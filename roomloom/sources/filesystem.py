@@ -17,6 +17,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether the path names a single file."""
+    filesystem, location = _open(spark, path)
+    return filesystem.isFile(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Give the size of a file or of all files in a folder; 0 if there is neither."""
     filesystem, location = _open(spark, path)

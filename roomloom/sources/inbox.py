@@ -6,7 +6,7 @@ A manifest describes the files with ``file_id``, ``run_id``, ``arrived_at``, ``f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomloom.functions.delimited import header_names, split_fields, split_records
@@ -49,11 +49,12 @@ def named_records(files: DataFrame, keep: Sequence[str], columns: Sequence[str])
 
     Empty fields, fields beyond a short record and columns that the header lacks are null.
     """
+
+    def place(name: Column) -> Column:
+        return F.array_position("_header", name).cast("int") - 1
+
     with_header = files.withColumn("_header", header_names(F.col("file_text")))
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("_header", name))
-    records = data_records(with_header.select(*keep, "file_text", places.alias("_places")))
-    values = (
-        f"nullif(get(fields, int(_places[{index}]) - 1), '') AS `{name}`"
-        for index, name in enumerate(columns)
-    )
+    places = F.transform(F.lit(list(columns)), place).alias("_places")
+    records = data_records(with_header.select(*keep, "file_text", places))
+    values = (f"get(fields, get(_places, {n})) AS `{name}`" for n, name in enumerate(columns))
     return records.selectExpr(*keep, *values)

@@ -44,7 +44,8 @@ class StoredTable:
         self._head = _Commit()
         names = filesystem.names_in(spark, f"{path}/commits")
         if newest := max((name for name in names if name.endswith(".json")), default=None):
-            self._head = _Commit(**json.loads(filesystem.read_text(spark, f"{path}/commits/{newest}")))
+            commit = filesystem.read_text(spark, f"{path}/commits/{newest}")
+            self._head = _Commit(**json.loads(commit))
 
     @property
     def version(self) -> int:

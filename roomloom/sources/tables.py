@@ -1,6 +1,5 @@
 """The input tables: their columns, and how to read them at rest or as a stream."""
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,17 +128,18 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of its files, under the declared schema."""
     table, path = TABLES[name], table_path(data_dir, name)
-    # The file source takes a single file only through a pattern; a folder matches it as well.
-    pattern = re.sub(r"parquet$", "{parquet}", path)
+    # The file source takes a single file only through a pattern.
+    source = table_path(data_dir, f"{{{name}}}") if filesystem.is_file(spark, path) else path
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark would otherwise skip files that are a week older than the newest one it has seen.
-    return _spread(reader.option("maxFileAge", "36500d").parquet(pattern), path, table)
+    return _spread(reader.option("maxFileAge", "36500d").parquet(source), path, table)
 
 
 def _spread(rows: DataFrame, path: str, table: Table) -> DataFrame:
-    """Share out a table that is too small to give every core a split. Others get no shuffle."""
+    """Share out a table so small that its scan would leave most cores idle; never a larger one."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if table.spread_by and filesystem.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES / 2:
+    small = cores // 2 * _SMALLEST_SPLIT_BYTES
+    if table.spread_by and filesystem.size_in_bytes(spark, path) < small:
         return rows.repartition(cores, *table.spread_by)
     return rows

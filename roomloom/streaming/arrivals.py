@@ -6,12 +6,16 @@ will get. That number stays the same until the commit succeeds, so after a stop
 next start finds the unapplied rows under its own label, together with anything newer.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from roomloom.operators.relational import lookup
 from roomloom.sources.store import StoredTable
 
 
@@ -29,23 +33,44 @@ def apply_arrivals(table: StoredTable, apply: Callable[..., None], **streams: Da
     be safe to repeat. It is not called if the table exists and nothing has arrived.
     """
     batch = table.version + 1
-    folders = {name: f"{table.path}_arrivals/{name}" for name in streams}
-    queries = []
-    try:
-        for name, stream in streams.items():
-            writer = stream.withColumn("batch", F.lit(batch)).writeStream.partitionBy("batch")
-            writer = writer.option("checkpointLocation", f"{folders[name]}/checkpoint")
-            queries.append(writer.trigger(availableNow=True).start(f"{folders[name]}/log", "parquet"))
-        for query in queries:
+    logs = {
+        name: _Log(f"{table.path}_arrivals/{name}", stream.withColumn("batch", F.lit(batch)))
+        for name, stream in streams.items()
+    }
+    with ExitStack() as running:
+        for query in [log.start(running) for log in logs.values()]:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-    arrivals = {}
-    for name, stream in streams.items():
-        schema = stream.withColumn("batch", F.lit(batch)).schema
-        log = table.spark.read.schema(schema).parquet(f"{folders[name]}/log")
-        arrivals[name] = Arrivals(log.where(F.col("batch") == batch).drop("batch"), log.drop("batch"))
+
+    arrivals = {name: log.read(batch) for name, log in logs.items()}
     if not table.exists or not all(landed.new.isEmpty() for landed in arrivals.values()):
         apply(**arrivals)
+
+
+def with_earlier_rows(streams: Sequence[Arrivals], keys: Sequence[str]) -> list[DataFrame]:
+    """Give each stream's rows so far for the keys that have a new row in any of the streams.
+
+    The range of the first key reaches the scans, which then skip the older files of the logs.
+    """
+    touched = reduce(DataFrame.union, (stream.new.select(*keys) for stream in streams)).distinct()
+    in_range = F.col(keys[0]).between(*touched.agg(F.min(keys[0]), F.max(keys[0])).first())
+    return [lookup(stream.so_far.where(in_range), touched, keys, "left_semi") for stream in streams]
+
+
+class _Log(NamedTuple):
+    folder: str
+    stream: DataFrame
+
+    def start(self, running: ExitStack) -> StreamingQuery:
+        query = (
+            self.stream.writeStream.partitionBy("batch")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start(f"{self.folder}/log", format="parquet")
+        )
+        running.callback(query.stop)
+        return query
+
+    def read(self, batch: int) -> Arrivals:
+        reader = self.stream.sparkSession.read.schema(self.stream.schema)
+        rows = reader.parquet(f"{self.folder}/log")
+        return Arrivals(rows.where(F.col("batch") == batch).drop("batch"), rows.drop("batch"))

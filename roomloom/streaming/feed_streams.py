@@ -1,7 +1,5 @@
 """Tables that follow the three feeds as their rows arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from roomloom.plans.feeds.rooms import (
 from roomloom.sources.store import StoredTable, newer_than_stored
 from roomloom.sources.tables import read_table, stream_table
 from roomloom.sources.workspace import output_folder
-from roomloom.streaming.arrivals import Arrivals, apply_arrivals
+from roomloom.streaming.arrivals import Arrivals, apply_arrivals, with_earlier_rows
 
 # A run is late if it arrives more than this long after it was extracted.
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -32,15 +30,6 @@ def _dated_room_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rooms(with_run_times(rooms, read_table(spark, data_dir, "export_runs")))
 
 
-def _rows_of_touched_rooms(new: Feeds, so_far: Feeds) -> Feeds:
-    """Narrow the logs to the rooms for which anything has arrived."""
-    touched = reduce(DataFrame.union, (feed.select(*ROOM_IN_RUN) for feed in new)).distinct()
-    # The range of run ids lets the scans skip the log files of long finished runs.
-    first, last = touched.agg(F.min("run_id"), F.max("run_id")).first()
-    recent = so_far.each(lambda feed: feed.where(F.col("run_id").between(first, last)))
-    return recent.each(lambda feed: lookup(feed, touched, ROOM_IN_RUN, "left_semi"))
-
-
 def stream_room_documents(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -51,15 +40,14 @@ def stream_room_documents(
     """
     table = StoredTable(spark, f"{output_folder(spark, output)}/room_documents")
 
-    def rewrite_documents(**arrivals: Arrivals) -> None:
-        feeds = Feeds(**{feed: landed.new for feed, landed in arrivals.items()})
+    def rewrite_documents(rooms: Arrivals, components: Arrivals, setups: Arrivals) -> None:
+        feeds = Feeds(rooms.new, components.new, setups.new)
         if table.exists:
-            so_far = Feeds(**{feed: landed.so_far for feed, landed in arrivals.items()})
-            feeds = _rows_of_touched_rooms(feeds, so_far)
+            feeds = Feeds(*with_earlier_rows([rooms, components, setups], ROOM_IN_RUN))
         documents = with_document(nested_rooms(feeds))
         table.upsert(documents.select("record_id", *ROOM_IN_RUN, "json_content"), ["record_id"])
 
-    raw = Feeds(**{feed: stream_table(spark, data_dir, name) for feed, name in FEED_TABLES.items()})
+    raw = Feeds(*(stream_table(spark, data_dir, name) for name in FEED_TABLES.values()))
     apply_arrivals(table, rewrite_documents, **typed_feeds(raw).by_name())
     return table.read()
 

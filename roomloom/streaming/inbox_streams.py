@@ -7,11 +7,11 @@ from roomloom.functions.conditions import all_present, labels_that_apply
 from roomloom.functions.text import comma_list
 from roomloom.plans.export.from_inbox import FEEDS, accepted_feeds, run_verdicts, with_header
 from roomloom.plans.export.records import staging_records
-from roomloom.sources.staging_files import read_staging_files, write_staging_files
+from roomloom.sources.staging_files import read_run_files, write_run_files
 from roomloom.sources.store import StoredTable
-from roomloom.sources.tables import STAGING_COLUMNS, read_table, stream_table
+from roomloom.sources.tables import read_table, stream_table
 from roomloom.sources.workspace import materialize, output_folder
-from roomloom.streaming.arrivals import Arrivals, apply_arrivals
+from roomloom.streaming.arrivals import Arrivals, apply_arrivals, with_earlier_rows
 
 # A run is slow if its last feed lands more than this long after its first.
 SLOW_AFTER = "INTERVAL 1 HOUR"
@@ -35,19 +35,17 @@ def room_export_consume_once(
     runs = read_table(spark, data_dir, "export_runs")
 
     def export_touched_runs(files: Arrivals) -> None:
-        touched = files.so_far.join(files.new.select("run_id"), "run_id", "left_semi")
+        touched = with_earlier_rows([files], ["run_id"])[0] if progress.exists else files.new
         verdicts = materialize(run_verdicts(touched))
         records = staging_records(accepted_feeds(touched, verdicts), runs)
         # Only a run with all its feeds can have been exported before.
         complete = verdicts.where(F.size("file_ids") == len(FEEDS))
-        folder = F.concat(F.lit("run_"), "run_id").alias("folder")
-        write_staging_files(records.select("*", folder), base, complete.select(folder))
+        write_run_files(records, base, complete)
         progress.upsert(verdicts, ["run_id"])
 
     arriving = with_header(_feed_file_stream(spark, data_dir))
     apply_arrivals(progress, export_touched_runs, files=arriving)
-    run_id = F.substring_index("folder", "_", -1).cast("bigint").alias("run_id")
-    return read_staging_files(spark, base).select(run_id, *STAGING_COLUMNS)
+    return read_run_files(spark, base)
 
 
 def stream_delivery_readiness(

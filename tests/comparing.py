@@ -17,6 +17,7 @@ DEFINITION_OF = {
     "project_parts": "cleansed_components",
     "project_setups": "type_setups",
     "staging_layout": "room_export",
+    "csv_sink": "room_export",
     "run_export": "published_records",
 }
 
@@ -41,7 +42,7 @@ def assert_as_defined(actual: DataFrame, name: str, data_dir: str) -> None:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """Require the same columns, types and rows, in any order; floats may differ in the last bits."""
+    """Require the same columns, types and rows, in any order. Floats may differ in a few bits."""
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()
     assert actual.column_names == expected.column_names

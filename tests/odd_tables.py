@@ -38,8 +38,9 @@ TEXTS = [
 NUMBERS = [
     *MISSING,
     *["100", "100", "100", "250.5", "30", "9.29", "80", "1.1"] * 3,
-    *["0", "-0", "-3.9", "-.5", ".", "+", "+4", "5.", "007", "1e2", "1E-4", "0.001", "1e50", "-1e50"],
-    *["1,200", "20/25", ">40", "tbd", "1f", "NaN", "Infinity", "0x10", "\uff11\uff12", "\t12\t", "12\u2028"],
+    *["0", "-0", "-3.9", "-.5", ".", "+", "+4", "5.", "007", "1e2", "1E-4", "0.001"],
+    *["1,200", "20/25", ">40", "tbd", "1f", "NaN", "Infinity", "0x10"],
+    *["1e50", "-1e50", "\uff11\uff12", "\t12\t", "12\u2028"],
     *["2147483647", "2147483648", "-2147483648.9", "99999999999", "123456789", "12000000"],
 ]
 FLAGS = [*MISSING, "Y", "no", "TRUE", "f", "0", "1", "on", "\tyes", "Y/", "2"]
@@ -53,8 +54,9 @@ BOUNDS = [
 ]
 SETUP_NAMES = [
     *["Theatre", "Banquet"] * 6,
-    *["theater", "THEATRE", "U-Shape", "U/Shape", "Class Room", "Cabarét", "Cabaret", "Banq.", "123"],
-    *["x", "xy", "(null)", None, "a long layout name " * 5, "A long layout name " * 4 + "a long layut nam"],
+    *["theater", "THEATRE", "U-Shape", "U/Shape", "Class Room", "Cabarét", "Cabaret"],
+    *["Banq.", "123", "x", "xy", "(null)", None],
+    *["a long layout name " * 5, "A long layout name " * 4 + "a long layut nam"],
 ]
 # Equal times, a daylight-saving gap, fractions of a second and both ends of a month.
 TIMES = [
@@ -96,8 +98,9 @@ STAGED_JSON = [
 ]
 MARKUP = [
     *["<head>", "</HEAD >", "<header>", "<title a='1'>", "</Title>", "<title>T &amp; U</title>"],
-    *["<script src=x>", "</script>", "<STYLE>", "</style>", "<scripts>", "<!--", "-->", "<p>", "<", ">"],
-    *["&amp;lt;", "&lt;b&gt;", "&nbsp;", "&quot;&apos;", " ", "\n\t\x0b\f", "\u00a0"],
+    *["<script src=x>", "</script>", "<STYLE>", "</style>", "<scripts>", "<!--", "-->"],
+    *["<p>", "<", ">", "&amp;lt;", "&lt;b&gt;", "&nbsp;", "&quot;&apos;"],
+    *[" ", "\n\t\x0b\f", "\u00a0"],
     *["Room", "room", "İstanbul", "Straße", "x_y", "½", "٣", "e\u0301", "😀"],
 ]
 

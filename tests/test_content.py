@@ -38,8 +38,8 @@ def embed(spark, folder, texts, **model):
 
 
 def test_supplied_word_vectors(spark, tmp_path):
-    model = spark.sql("VALUES ('up', array(1F, 0F)), ('right', array(0F, 2F))").toDF("word", "vector")
-    model.write.parquet(str(tmp_path / "model"))
+    model = spark.sql("VALUES ('up', array(1F, 0F)), ('right', array(0F, 2F))")
+    model.toDF("word", "vector").write.parquet(str(tmp_path / "model"))
     texts = ["Up, up, up; right? RIGHT.", "unknown", None]
     found = embed(spark, tmp_path, texts, word_vectors=str(tmp_path / "model"))
     assert found == [pytest.approx([0.6, 0.8]), None, None]
@@ -61,7 +61,10 @@ def test_a_supplied_encoder_sees_the_whole_text(spark):
 
 def test_learned_vectors_relate_texts_that_share_no_word(spark, tmp_path):
     rng = random.Random(0)
-    topics = ["soup bread wine cheese salad fruit".split(), "screen cable lamp stage plug mic".split()]
+    topics = [
+        ["soup", "bread", "wine", "cheese", "salad", "fruit"],
+        ["screen", "cable", "lamp", "stage", "plug", "mic"],
+    ]
     corpus = [" ".join(rng.choices(rng.choice(topics), k=40)) for _ in range(600)]
     soup, wine, cable, *_ = embed(spark, tmp_path, ["soup", "wine", "cable", *corpus])
     assert np.dot(soup, wine) > np.dot(soup, cable) + 0.3

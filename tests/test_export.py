@@ -1,6 +1,8 @@
 """The export as its operators see it: which files appear, and what reruns do to them."""
 
 import csv
+import json
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -20,7 +22,8 @@ RECORDS = {
         'P1|BALL|B/1|"Main <hall>;\nwith ""stage"""|Ballroom|1200.5|40|30|111.5|12.25|9.25|10|200|'
         "150.9|Active|AV|Y|N|2024-03-01|2024-12-31\n"
         "CHAMP| SS8| SS8|(null)||(null)||abc|||||||Active|AV|maybe|||2099-12-31\n"
-        "P2|A/B|AB| Annex |East|300|20|15|||||30||Closed|NA|false|1|2024-06-01 08:30:00|2024-06-03\n"
+        "P2|A/B|AB| Annex |East|300|20|15|||||30||Closed|NA|false|1|"
+        "2024-06-01 08:30:00|2024-06-03\n"
     ),
     "components": "P1|BALL|W/2|West\nP1|BALL|E1|(null)\nP1|GONE|X|Orphan\n",
     "setups": "P1|BALL|Theatre|Rows|200\nP1|BALL|Banquet|(null)|120\nCHAMP| SS8|(null)||many\n",
@@ -68,11 +71,12 @@ def records_in(folder: Path) -> list[dict]:
 
 def run(run_id, uuid):
     times = {"extracted_at": NOON, "arrived_at": NOON}
-    return {"run_id": run_id, **times, "property_code": "P1", "uuid": uuid, "sync_type": str(run_id)}
+    lists = {"property_code": "P1", "uuid": uuid, "sync_type": str(run_id)}
+    return {"run_id": run_id, **times, **lists}
 
 
 def feed_file(file_id, run_id, feed, text=None):
-    place = {"file_id": file_id, "run_id": run_id, "feed": feed, "file_path": f"{run_id}/{feed}.csv"}
+    place = {"file_id": file_id, "run_id": run_id, "feed": feed, "file_path": f"{feed}.csv"}
     return {**place, "arrived_at": NOON, "file_text": text or HEADERS[feed] + RECORDS[feed]}
 
 
@@ -111,13 +115,15 @@ def test_inbox_runs_are_consumed_once_and_only_after_their_write(spark, tmp_path
     data, output = tmp_path / "data", tmp_path / "out"
 
     def start(**arrivals):
-        records = JOBS["room_export_from_files"](spark, odd_tables.write(data, arrivals), str(output))
+        odd_tables.write(data, arrivals)
+        records = JOBS["room_export_from_files"](spark, str(data), str(output))
         return {row.run_id for row in records.collect()}
 
     runs = [run(1, "shared"), run(2, "shared"), run(3, "bare")]
     no_rooms = feed_file(39, 3, "rooms", HEADERS["rooms"])
+    files = [*delivery(1)[1:], *delivery(2), *delivery(3), no_rooms]
     with stopped_before_commit_to("consumed_files"):
-        start(export_runs=runs, inbox_files=[*delivery(1)[1:], *delivery(2), *delivery(3), no_rooms])
+        start(export_runs=runs, inbox_files=files)
     assert start() == {2}
     assert records_in(output / "output/function_bare_May-03-24") == []
     (rejected,) = StoredTable(spark, f"{output}/rejected_runs").read().collect()
@@ -156,3 +162,25 @@ def test_merging_again_keeps_the_staging_columns(spark, odd_dir, tmp_path):
     JOBS["staging_upsert"](spark, odd_dir, str(tmp_path))
     again = JOBS["staging_upsert"](spark, odd_dir, str(tmp_path)).drop("merge_action")
     assert_same_rows(again, defined("staging_upsert", odd_dir).drop_columns("merge_action"))
+
+
+def test_only_strictly_valid_json_is_unpacked(spark, tmp_path):
+    rng = random.Random(0)
+
+    # Made-up documents, each corrupted on purpose in one place.
+    def corrupted(document):
+        place = rng.randrange(len(document) + 1)
+        insert = rng.choice(["", *'"\\{}[],:0.e- \t\x00', "\\q,", "\\u12", "/**/", "true"])
+        return document[:place] + insert + document[place + rng.choice([0, 1, 1, 2, 999]) :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = [corrupted(rng.choice(list(DOCUMENTS.values()))) for _ in range(5000)]
+    rows = [{"staging_id": n, "json_type": "F", "json_content": t} for n, t in enumerate(texts)]
+    found = JOBS["staging_unpack"](spark, odd_tables.write(tmp_path, {"staging_records": rows}))
+    malformed = {texts[row.staging_id] for row in found.where("verdict = 'malformed'").collect()}
+    assert malformed == {text for text in texts if not is_object(text)}

@@ -58,7 +58,8 @@ def test_cleansing_identifiers(spark):
 def test_casts_never_fail(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     unreadable = dict.fromkeys(["abc", "1,200", "+", "1f", "NaN", "0x10", "1 2"])
-    integers = {"12.7": 12, "-3.9": -3, "-.5": 0, ".": 0, "\t+4\f": 4, "1e2": None, "3000000000": None}
+    integers = {"12.7": 12, "-3.9": -3, "-.5": 0, ".": 0, "\t+4\f": 4}
+    integers |= {"1e2": None, "3000000000": None}
     floats = {None: 0.0, "2.5": 2.5, "5.": 5.0, "1e2": 100.0, "1e50": float("inf"), ".": None}
     flags = {"Yes": True, "\tT": True, "N": False, "0": False, "on": None, "2": None}
     check(spark, casts.to_int, integers | unreadable)
@@ -101,14 +102,15 @@ def test_delimited_text_round_trip(spark):
     rng = random.Random(0)
 
     def field():
-        return "".join(rng.choices(['"', "|", "\r", "\n", "\\", " ", "a", "😀"], k=rng.randint(0, 5)))
+        return "".join(rng.choices('"|\r\n\\ a😀', k=rng.randint(0, 5)))
 
     tables = [[[field() for _ in range(rng.randint(1, 4))] for _ in range(6)] for _ in range(100)]
     tables.append([["x" * 200_000, '"\n' * 100_000]])
     files = [io.StringIO() for _ in tables]
     for file, table in zip(files, tables):
         csv.writer(file, delimiter="|", lineterminator=rng.choice(["\n", "\r\n"])).writerows(table)
-    assert apply(spark, records_of, [file.getvalue() for file in files]) == tables
+    expected = [[[value or None for value in record] for record in table] for table in tables]
+    assert apply(spark, records_of, [file.getvalue() for file in files]) == expected
 
 
 def test_delimited_text_oddities(spark):
@@ -116,7 +118,7 @@ def test_delimited_text_oddities(spark):
         "": [],
         "\n\r\na\n\n": [["a"]],
         '49" screen|b\nc"|d': [['49" screen', "b"], ['c"', "d"]],
-        "a\rb| \r\n|": [["a\rb", " "], ["", ""]],
+        "a\rb| \r\n|": [["a\rb", " "], [None, None]],
     }
     check(spark, records_of, cases)
 
@@ -137,7 +139,8 @@ def test_html(spark):
 
 @pytest.mark.parametrize("dimensions", [64, 7])
 def test_hashed_vectors(spark, dimensions):
-    texts = [None, "", "--", "Room room ROOM", "ΟΔΟΣ İz Straße x_y ½ ٣4", "long tail " * 50_000 + "end"]
+    texts = [None, "", "--", "Room room ROOM", "ΟΔΟΣ İz Straße x_y ½ ٣4"]
+    texts.append("long tail " * 50_000 + "end")
     found = apply(spark, lambda body: hashed_vector(body, dimensions), texts)
     for body, (token_count, embedding) in zip(texts, found):
         runs = itertools.groupby((body or "").lower(), lambda c: c.isalpha() or c.isdecimal())

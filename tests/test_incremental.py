@@ -1,14 +1,13 @@
 """Stored results do not depend on batch boundaries, on the order of arrival or on stops."""
 
 import random
+from operator import itemgetter
 
 import pytest
-from pyspark.sql import functions as F
 
 from roomloom.jobs import JOBS
-from roomloom.sources.staging_files import read_staging_files
+from roomloom.sources.staging_files import read_run_files
 from roomloom.sources.store import StoredTable
-from roomloom.sources.tables import STAGING_COLUMNS
 from tests import odd_tables
 from tests.comparing import assert_as_defined, assert_same_rows, defined
 from tests.stopping import stopped_before_commit_to
@@ -23,7 +22,11 @@ STREAMS = {
     "stream_distinct_setups": "distinct_setups",
     "ingest_files_stream": "content_index",
 }
-CATALOGUES = {"current_rooms": "catalog", "catalog_sync": "synced_catalog", "room_history": "history"}
+CATALOGUES = {
+    "current_rooms": "catalog",
+    "catalog_sync": "synced_catalog",
+    "room_history": "history",
+}
 
 
 def in_three_parts(batch_of):
@@ -68,11 +71,10 @@ def test_runs_may_arrive_in_any_order(spark, tmp_path, name):
 
 def test_changes_are_sent_once(spark, tmp_path):
     name = "changed_documents_export"
-    runs = sorted(odd_tables.generate()["export_runs"], key=lambda r: (r["arrived_at"], r["run_id"]))
+    runs = sorted(odd_tables.generate()["export_runs"], key=itemgetter("arrived_at", "run_id"))
     batches = {run["run_id"]: 3 * place // len(runs) for place, run in enumerate(runs)}
     parts = in_three_parts(lambda _, row: batches.get(row.get("run_id"), 0))
     sent_at_last, data, output = feed_in_parts(spark, tmp_path, name, "sent_rooms", parts)
     assert sent_at_last.isEmpty()
-    run_id = F.substring_index("folder", "_", -1).cast("bigint").alias("run_id")
-    in_files = read_staging_files(spark, f"{output}/changes").select(run_id, *STAGING_COLUMNS)
+    in_files = read_run_files(spark, f"{output}/changes")
     assert_same_rows(in_files, defined(name, data).drop_columns("change_type"))

@@ -34,7 +34,8 @@ def tuples(frame):
 def test_cleansing_matches_names_in_any_case_and_spares_exempt_columns(spark):
     schema = "SITE string, Id string, Day string, `a.b` string, n int"
     feed = table(spark, [("S", " 1", "1/2", "1/2", 1), ("T", " 1/", None, "", 2)], schema)
-    assert set(tuples(cleanse(feed, RULES))) == {("S", "X1", "1/2", "12", 1), ("T", "1%", None, None, 2)}
+    expected = [("S", "X1", "1/2", "12", 1), ("T", "1%", None, None, 2)]
+    assert tuples(cleanse(feed, RULES)) == Counter(expected)
 
 
 def test_an_override_needs_its_scope_column(spark):
@@ -44,7 +45,8 @@ def test_an_override_needs_its_scope_column(spark):
 
 
 def test_json_prints_the_shortest_float(spark):
-    numbers = np.random.default_rng(0).integers(1 << 23, 255 << 23, 3000, np.uint32).view(np.float32)
+    normal_bits = np.random.default_rng(0).integers(1 << 23, 255 << 23, 3000, np.uint32)
+    numbers = normal_bits.view(np.float32)
     floats = table(spark, [(float(number),) for number in numbers], "x float")
     for number, document in with_json(floats, "document", ["x"]).collect():
         assert json.loads(document)["x"] == float(str(np.float32(number)))
@@ -106,9 +108,10 @@ def edit_distance(a, b):
     return costs[-1]
 
 
-def test_best_neighbours_of_short_and_long_words(spark):
+@pytest.mark.parametrize("numbered_words", [0, 400])
+def test_best_neighbours(spark, numbered_words):
     rng = random.Random(0)
-    words = set()
+    words = {f"plan {rng.randrange(10 ** rng.randint(3, 6))}" for _ in range(numbered_words)}
     for length in (1, 4, 9, 62, 64, 66, 90):
         stem = rng.choices("ab😀", k=length)
         for _ in range(15):

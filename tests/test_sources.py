@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from roomloom.sources import workspace
 from roomloom.sources.feed_files import read_feed, write_feed
@@ -32,8 +31,10 @@ def test_feed_files(spark, tmp_path):
 
 
 def test_tables_fail_on_a_missing_column_and_drop_extra_ones(spark, tmp_path):
-    spark.sql("SELECT 'x' AS TEXT, 0 AS extra, 1 AS doc_id").write.parquet(f"{tmp_path}/documents.parquet")
-    assert read_table(spark, str(tmp_path), "documents").dtypes == [("doc_id", "bigint"), ("text", "string")]
+    with_extra = spark.sql("SELECT 'x' AS TEXT, 0 AS extra, 1 AS doc_id")
+    with_extra.write.parquet(f"{tmp_path}/documents.parquet")
+    documents = read_table(spark, str(tmp_path), "documents")
+    assert documents.dtypes == [("doc_id", "bigint"), ("text", "string")]
     spark.sql("SELECT 1 AS page_id").write.parquet(f"{tmp_path}/pages.parquet")
     with pytest.raises(ValueError, match="url, html"):
         read_table(spark, str(tmp_path), "pages")
@@ -57,15 +58,16 @@ def test_staging_files_return_every_character_and_stay_in_their_base(spark, tmp_
 
 def test_a_staging_file_with_another_header_fails(spark, tmp_path):
     (tmp_path / "run").mkdir()
-    (tmp_path / "run/part-00000.csv").write_text("^".join(reversed(STAGING_COLUMNS)) + "\n" + "^" * 8)
+    header = "^".join(reversed(STAGING_COLUMNS))
+    (tmp_path / "run/part-00000.csv").write_text(f"{header}\n^^^^^^^^")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_staging_files(spark, str(tmp_path)).collect()
 
 
 def test_a_file_drafted_by_many_tasks_is_whole(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
-    lines = spark.range(0, 30_000, 1, 6).selectExpr("if(id = 0, 'small', 'large') AS path", "id || ',' AS text")
-    write_files(lines, str(tmp_path), header="ids:")
+    lines = spark.range(0, 30_000, 1, 6).selectExpr("if(id = 0, 'small', 'large')", "id || ','")
+    write_files(lines.toDF("path", "text"), str(tmp_path), header="ids:")
     assert files_under(tmp_path) == ["large", "small"]
     header, numbers = (tmp_path / "large").read_text().split(":")
     assert header == "ids"
@@ -74,8 +76,9 @@ def test_a_file_drafted_by_many_tasks_is_whole(spark, configure, tmp_path):
 
 def test_a_failed_write_leaves_the_old_file(spark, tmp_path):
     write_files(spark.sql("SELECT 'file' AS path, 'old' AS text"), str(tmp_path))
+    failing = spark.range(1).selectExpr("'file' AS path", "raise_error('stopped') AS text")
     with pytest.raises(Exception, match="stopped"):
-        write_files(spark.range(1).selectExpr("'file' AS path", "raise_error('stopped') AS text"), str(tmp_path))
+        write_files(failing, str(tmp_path))
     assert files_under(tmp_path) == ["file"]
     assert (tmp_path / "file").read_text() == "old"
 
@@ -88,7 +91,8 @@ def test_merges_survive_the_rewrite_of_a_table(spark, tmp_path, monkeypatch):
         expected |= {key: max(value, expected.get(key, 0)) for key, value in changes.items()}
         table = StoredTable(spark, str(tmp_path))
         rows = spark.createDataFrame(list(changes.items()), "key int, value int")
-        table.merge(rows, ["key"], only_if=newer_than_stored(["value"]), ledger=spark.range(batch, batch + 1))
+        ledger = spark.range(batch, batch + 1)
+        table.merge(rows, ["key"], only_if=newer_than_stored(["value"]), ledger=ledger)
         assert Counter(map(tuple, table.read().collect())) == Counter(expected.items())
     assert table.unrecorded(spark.range(9), "id").orderBy("id").collect() == [(7,), (8,)]
     unused = {Path(folder).name for folder in table.unused_folders()}
@@ -99,7 +103,7 @@ def test_a_failed_change_leaves_the_old_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        table.append(spark.range(5), ledger=spark.range(1).select(F.raise_error("stopped").cast("int")))
+        table.append(spark.range(5), ledger=spark.sql("SELECT int(raise_error('stopped')) AS id"))
     assert StoredTable(spark, str(tmp_path)).read().count() == 2
 
 

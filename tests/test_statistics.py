@@ -29,14 +29,14 @@ def ascii_lower(names):
 
 
 def current_setups(data_dir):
-    rooms, setups = (defined(n, data_dir).to_pandas() for n in ("current_deliveries", "type_setups"))
-    return rooms.merge(setups, on=ROOM_IN_RUN)
+    rooms = defined("current_deliveries", data_dir).to_pandas()
+    return rooms.merge(defined("type_setups", data_dir).to_pandas(), on=ROOM_IN_RUN)
 
 
 def assert_same_cases(found, expected):
     names = list(expected.columns)
-    found, expected = (rows[names].sort_values(names, ignore_index=True) for rows in (found, expected))
-    pd.testing.assert_frame_equal(found, expected, check_dtype=False)
+    in_order = (rows[names].sort_values(names, ignore_index=True) for rows in (found, expected))
+    pd.testing.assert_frame_equal(*in_order, check_dtype=False)
 
 
 @pytest.mark.parametrize("job", AREAS["statistics"])
@@ -46,7 +46,8 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
 
 def test_distinct_rooms(spark, data_dir):
     rows = defined("cleansed_feeds", data_dir).select(["feed", *ROOM_IN_RUN]).to_pandas().dropna()
-    months = "SELECT run_id, unnest([strftime(extracted_at, '%Y-%m'), 'all']) AS label FROM export_runs"
+    labels = "unnest([strftime(extracted_at, '%Y-%m'), 'all'])"
+    months = f"SELECT run_id, {labels} AS label FROM export_runs"
     groups = rows.merge(run_sql(months, data_dir).to_pandas()).groupby(["feed", "label"])
     estimates = result(spark, "approx_distinct_rooms", data_dir)
     assert len(estimates) == groups.ngroups
@@ -74,7 +75,8 @@ def test_capacity_quantiles(spark, data_dir):
 def test_frequent_values(spark, data_dir):
     setups = run_sql("SELECT * EXCLUDE run_id FROM room_setups", data_dir).to_pandas()
     exact, total = setups.melt().value_counts(), len(setups)
-    found = result(spark, "approx_frequent_values", data_dir).set_index(["column_name", "raw_value"])
+    found = result(spark, "approx_frequent_values", data_dir)
+    found = found.set_index(["column_name", "raw_value"])
     assert set(exact[exact >= 0.01 * total].index) <= set(found.index)
     assert (exact[found.index] >= 0.005 * total).all()
     assert (abs(exact[found.index] - found.count_estimate) <= 0.005 * total).all()
@@ -85,7 +87,8 @@ def test_capacity_estimates_cover_every_named_setup(spark, data_dir):
     setups = current_setups(data_dir).query("0 < areaInSquareFeet < inf")
     usable = setups.assign(capacity=setups.capacity.where(setups.capacity > 0))
     found = result(spark, "estimate_setup_capacity", data_dir)
-    assert_same_cases(found, usable.groupby(["record_id", "setup_name"]).capacity.max().reset_index())
+    greatest = usable.groupby(["record_id", "setup_name"]).capacity.max()
+    assert_same_cases(found, greatest.reset_index())
     assert found.estimate.between(0, np.inf, inclusive="neither").all()
     assert found.held_out.equals(found.record_id % 5 == 0)
 
@@ -120,23 +123,32 @@ def test_layout_predictions_beat_the_commonest_layout(spark, sample_dir):
 
 
 def small_catalogue(folder, sizes, setups=()):
-    """Write one run with a room for each (area, occupancy) and (room number, name, capacity) setups."""
-    keys = {"run_id": 1, "propertycode": "P"}
-    rooms = [
-        {**keys, "record_id": n, "functionroomid": str(n), "areainsquarefeet": str(area), "maxmumoccupancy": str(guests)}
-        for n, (area, guests) in enumerate(sizes)
-    ]
-    layouts = [
-        {**keys, "functionroomid": str(n), "functionroomsetuptypename": name, "setuptypecapacity": str(capacity)}
-        for n, name, capacity in setups
-    ]
-    runs = [{"run_id": 1, "extracted_at": datetime(2024, 1, 1)}]
-    return odd_tables.write(folder, {"export_runs": runs, "room_headers": rooms, "room_setups": layouts})
+    """Write one run of rooms, each (area, occupancy), and setups, each (room, name, capacity)."""
+
+    def row(room, **values):
+        texts = {name: str(value) for name, value in {"functionroomid": room, **values}.items()}
+        return {"run_id": 1, "propertycode": "P", "record_id": room, **texts}
+
+    tables = {
+        "export_runs": [{"run_id": 1, "extracted_at": datetime(2024, 1, 1)}],
+        "room_headers": [
+            row(room, areainsquarefeet=area, maxmumoccupancy=guests)
+            for room, (area, guests) in enumerate(sizes)
+        ],
+        "room_setups": [
+            row(room, functionroomsetuptypename=name, setuptypecapacity=capacity)
+            for room, name, capacity in setups
+        ],
+    }
+    return odd_tables.write(folder, tables)
 
 
 @pytest.mark.parametrize(
     ("name", "target", "altered"),
-    [("estimate_setup_capacity", "capacity", ("a", 999)), ("classify_setup_type", "layout", ("z", 10))],
+    [
+        ("estimate_setup_capacity", "capacity", ("a", 999)),
+        ("classify_setup_type", "layout", ("z", 10)),
+    ],
 )
 def test_models_never_learn_from_held_out_rooms(spark, tmp_path, name, target, altered):
     def predictions(held_out_setup):

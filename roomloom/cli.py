@@ -17,6 +17,7 @@ COMMANDS: dict[str, Job] = {
     **JOBS,
 }
 
+_SESSION_DEFAULTS = RECOMMENDED | {"spark.ui.enabled": "false"}
 _CONVERTERS = {int: int, date | None: date.fromisoformat}
 
 
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save-result", help="a new folder for the result, as Parquet")
+        command.add_argument("--conf", action="append", default=[], help="a Spark KEY=VALUE")
     return parser
 
 
@@ -50,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(argv))
     name, result_folder = options.pop("job"), options.pop("save_result")
-    builder = SparkSession.builder.appName(f"roomloom {name}").config(map=RECOMMENDED)
+    given = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    builder = SparkSession.builder.appName(f"roomloom {name}").config(map=_SESSION_DEFAULTS | given)
     result = COMMANDS[name](SparkSession.getActiveSession() or builder.getOrCreate(), **options)
     if result_folder:
         result.write.parquet(result_folder)

@@ -27,6 +27,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         rooms.room_documents,
         parameters.run_parameters,
         overrides.apply_override_rules,
+        overrides.override_rule_audit,
     ),
     "export": (
         publishing.room_export,
@@ -38,6 +39,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         changes.changed_documents_export,
         staging.staging_load,
         staging.staging_upsert,
+        staging.staging_drift,
         staging.staging_unpack,
     ),
     "quality": (

@@ -29,16 +29,20 @@ def collect_children(children: DataFrame, keys: Sequence[str]) -> DataFrame:
     return children.groupBy(*keys).agg(*lists)
 
 
-def nest(parents: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Attach to every parent row one list for each table of packed children.
+def lists_for(parents: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Give each parent key one list for each table of packed children, in one aggregation.
 
-    All tables share one aggregation and one join. Orphans and null keys are left out beforehand,
-    so the only lists ever gathered are those that the result has to hold.
+    Orphans and null keys are left out beforehand, so the only lists ever gathered are those that
+    a result has to hold.
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), children)
     parent_keys = where_computed(parents.select(*keys), all_present(keys)).distinct()
-    adopted = lookup(stacked, parent_keys, keys, "left_semi")
-    return lookup(parents, never_broadcast(collect_children(adopted, keys)), keys)
+    return never_broadcast(collect_children(lookup(stacked, parent_keys, keys, "left_semi"), keys))
+
+
+def nest(parents: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Attach its lists to every parent row. Rows that share a key each get all its children."""
+    return lookup(parents, lists_for(parents, children, keys), keys)
 
 
 def with_json(rows: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:

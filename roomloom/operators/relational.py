@@ -9,11 +9,11 @@ from roomloom import settings
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a ``table`` reduced by that key.
+    """Join ``rows``, in which one key may be very frequent, to a ``table`` of few rows per key.
 
-    Null equals null here. The null-safe comparison also gives the join a shuffle of its own
-    instead of the one that reduced ``table``, and only then can adaptive execution split a hot
-    key over many tasks. It still broadcasts ``table`` when that turns out to be small.
+    Null equals null here. The null-safe comparison also gives the join a shuffle that it shares
+    with no aggregation before or after it, and only then will adaptive execution split a hot key
+    over many tasks. It still broadcasts a side that turns out to be small.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())

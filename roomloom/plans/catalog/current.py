@@ -14,7 +14,7 @@ from roomloom.plans.catalog.deliveries import (
     run_timeline,
 )
 from roomloom.plans.feeds.layout import PROPERTY_IN_RUN, ROOM, Feeds
-from roomloom.plans.feeds.parameters import with_parameters
+from roomloom.plans.feeds.parameters import runs_with_rooms, with_parameters
 from roomloom.plans.feeds.rooms import documents_of
 from roomloom.sources.store import StoredTable, newer_than_stored
 from roomloom.sources.tables import read_table
@@ -32,23 +32,27 @@ def merge_runs(catalog: StoredTable, feeds: Feeds, runs: DataFrame) -> None:
     Documents are built only for the newest delivery of each room among them.
     """
     new_runs = catalog.unrecorded(runs, "run_id")
-    deliveries = materialize(delivery_keys(feeds.rooms, new_runs))
-    if catalog.exists and deliveries.isEmpty():
-        return
-    per_room = deliveries.groupBy(*ROOM).agg(
-        F.max_by("record_id", F.struct(*RUN_ORDER)).alias("record_id"),
-        F.max("extracted_at").alias("extracted_at"),
-        F.count("*").alias("delivery_count"),
-        F.min("extracted_at").alias("first_extracted_at"),
+    per_room = materialize(
+        delivery_keys(feeds.rooms, new_runs)
+        .groupBy(*ROOM)
+        .agg(
+            F.max_by("record_id", F.struct(*RUN_ORDER)).alias("record_id"),
+            F.max("extracted_at").alias("extracted_at"),
+            F.count("*").alias("delivery_count"),
+            F.min("extracted_at").alias("first_extracted_at"),
+        )
+        .drop(*ROOM)
     )
-    newest = feeds.rooms.join(per_room.drop(*ROOM), "record_id")
+    if catalog.exists and per_room.isEmpty():
+        return
+    newest = feeds.rooms.join(per_room, "record_id")
     documents = documents_of(feeds_of_runs(feeds, new_runs)._replace(rooms=newest))
 
     is_newer = newer_than_stored(RUN_ORDER)
     update = {n: F.when(is_newer, F.col(n)).otherwise(F.col(f"stored.{n}")) for n in _NEWEST}
     update["delivery_count"] = F.col("delivery_count") + F.col("stored.delivery_count")
     update["first_extracted_at"] = F.least("first_extracted_at", "stored.first_extracted_at")
-    merged_runs = deliveries.select("run_id").distinct()
+    merged_runs = runs_with_rooms(new_runs, feeds.rooms).select("run_id")
     catalog.merge(documents.select(*ROOM, *update), ROOM, update=update, ledger=merged_runs)
 
 

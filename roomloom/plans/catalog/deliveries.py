@@ -29,7 +29,7 @@ RECORD_ORDER = [*RUN_ORDER, "record_id"]
 
 def with_run_times(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``extracted_at`` and ``arrived_at``, dropping the rows of unknown runs."""
-    return rows.join(runs.select("run_id", "extracted_at", "arrived_at"), "run_id")
+    return lookup(rows, runs.select("run_id", "extracted_at", "arrived_at"), ["run_id"], "inner")
 
 
 def _latest_raw(rooms: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def delivered_documents(feeds: Feeds, runs: DataFrame) -> DataFrame:
 
 def feeds_of_runs(feeds: Feeds, runs: DataFrame) -> Feeds:
     """Narrow raw feeds to the given runs, before any work is spent on them."""
-    return feeds.each(lambda feed: feed.join(runs.select("run_id"), "run_id", "left_semi"))
+    return feeds.each(lambda feed: lookup(feed, runs.select("run_id"), ["run_id"], "left_semi"))
 
 
 def read_current_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,13 @@ def read_current_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rooms(current_records(rooms, read_table(spark, data_dir, "export_runs")))
 
 
+def read_current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the current document of every room, with the time of its extraction."""
+    feeds, runs = Feeds.read(spark, data_dir), read_table(spark, data_dir, "export_runs")
+    documents = documents_of(feeds._replace(rooms=current_records(feeds.rooms, runs)))
+    return documents.select(*ROOM, "extracted_at", "json_content")
+
+
 def read_setups_of(rooms: DataFrame, data_dir: str) -> DataFrame:
     """Read the typed setups of rooms that come once per run, with the rooms' columns."""
     setups = typed_setups(read_table(rooms.sparkSession, data_dir, "room_setups"))

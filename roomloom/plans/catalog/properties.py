@@ -10,25 +10,18 @@ from roomloom.operators.relational import lookup
 from roomloom.operators.timeline import lowest
 from roomloom.plans.catalog.current import FULL
 from roomloom.plans.catalog.deliveries import (
-    current_records,
+    read_current_documents,
     read_current_rooms,
     run_timeline,
     with_run_times,
 )
-from roomloom.plans.feeds.layout import ROOM, Feeds
 from roomloom.plans.feeds.parameters import parameters_of
-from roomloom.plans.feeds.rooms import documents_of, room_documents
+from roomloom.plans.feeds.rooms import room_documents
 from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import read_table
 from roomloom.sources.workspace import output_folder
 
 
-def _current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    feeds, runs = Feeds.read(spark, data_dir), read_table(spark, data_dir, "export_runs")
-    documents = documents_of(feeds._replace(rooms=current_records(feeds.rooms, runs)))
-    return documents.select(*ROOM, "extracted_at", "json_content")
-
-
 def _payloads(documents: DataFrame, keys: list[str]) -> DataFrame:
     """Bundle the documents of each group, verbatim and in the order of their room ids."""
     in_order = F.sort_array(F.collect_list(F.struct("functionroomid", "json_content")))
@@ -51,7 +44,7 @@ def property_documents(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output_folder(spark, output)
     table = StoredTable(spark, f"{output}/property_payloads")
-    table.replace(_payloads(_current_documents(spark, data_dir), ["propertycode"]))
+    table.replace(_payloads(read_current_documents(spark, data_dir), ["propertycode"]))
     table.read().select("payload").write.text(f"{output}/payloads/{table.version}")
     return table.read()
 
@@ -68,7 +61,7 @@ def property_document_pages(
     rooms = read_current_rooms(spark, data_dir).groupBy("propertycode")
     page_counts = rooms.agg(F.ceil(F.count("*") / rooms_per_page).alias("page_count"))
     id_hash = F.conv(F.substring(F.md5("functionroomid"), 1, 8), 16, 10).cast("bigint")
-    documents = lookup(_current_documents(spark, data_dir), page_counts, ["propertycode"])
+    documents = lookup(read_current_documents(spark, data_dir), page_counts, ["propertycode"])
     paged = documents.withColumn("page_no", id_hash % F.col("page_count") + 1)
     return _payloads(paged, ["propertycode", "page_no", "page_count"])
 

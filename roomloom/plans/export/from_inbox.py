@@ -1,11 +1,11 @@
 """Runs that arrive as files: land them, validate them and export the sound ones once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions.delimited import header_names
 from roomloom.functions.text import comma_list
-from roomloom.operators.relational import latest
+from roomloom.operators.relational import lookup
 from roomloom.plans.export.publishing import folder_owners, publish
 from roomloom.plans.export.records import staging_records
 from roomloom.plans.feeds.layout import Feeds
@@ -27,16 +27,23 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", header_names(F.col("file_text")))
 
 
+def _latest_headers(files: DataFrame) -> DataFrame:
+    """Give three rows per run: each feed's latest ``file_id`` and ``header``, or nulls."""
+
+    def latest_of(feed: str) -> Column:
+        file = F.when(F.col("feed") == feed, F.struct("arrived_at", "file_id", "header"))
+        return F.struct(F.lit(feed).alias("feed"), F.max(file).alias("file"))
+
+    slots = files.groupBy("run_id").agg(F.inline(F.array(*map(latest_of, FEEDS))))
+    return slots.select(*_FEED_OF_RUN, "file.file_id", "file.header")
+
+
 def feed_verdicts(files: DataFrame) -> DataFrame:
     """Judge the latest file of each of the three feeds of every run by its ``header``."""
-    arrivals = files.select(*_FILE, "arrived_at", "header")
-    newest = latest(arrivals, _FEED_OF_RUN, ["arrived_at", "file_id"])
-    slots = files.select("run_id").distinct().withColumn("feed", F.explode(F.lit(FEEDS)))
-
     required = F.coalesce(
         *(F.when(F.col("feed") == feed, F.lit(list(names))) for feed, names in FEED_COLUMNS.items())
     )
-    compared = slots.join(newest, _FEED_OF_RUN, "left").withColumns(
+    compared = _latest_headers(files).withColumns(
         {
             "missing_columns": comma_list(F.array_except(required, "header")),
             "extra_columns": comma_list(F.array_except("header", required)),
@@ -89,7 +96,7 @@ def _files_of_open_runs(files: DataFrame, consumed: StoredTable) -> DataFrame:
     if not consumed.exists:
         return files
     open_runs = files.join(consumed.read(), "file_id", "left_anti").select("run_id").distinct()
-    return files.join(open_runs, "run_id", "left_semi")
+    return lookup(files, open_runs, ["run_id"], "left_semi")
 
 
 def export_inbox(manifest: DataFrame, inbox: str, runs: DataFrame, output: str) -> DataFrame:
@@ -109,7 +116,7 @@ def export_inbox(manifest: DataFrame, inbox: str, runs: DataFrame, output: str)
     accepted = verdicts.where("accepted").select("run_id")
     exported = accepted.union(consumed.read().select("run_id")) if consumed.exists else accepted
     owners = folder_owners(runs.join(exported, "run_id", "left_semi"))
-    publish(records, owners.join(accepted, "run_id", "left_semi"), output)
+    publish(records, owners.join(accepted, "run_id", "left_semi"), output, even_empty=True)
 
     consumed.upsert(pending.join(accepted, "run_id", "left_semi"), ["file_id"])
     return records

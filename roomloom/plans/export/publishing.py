@@ -9,6 +9,7 @@ from roomloom.operators.conform import require_columns
 from roomloom.operators.relational import lookup
 from roomloom.plans.export.records import staging_records
 from roomloom.plans.feeds.layout import FEED_TABLES, Feeds
+from roomloom.plans.feeds.parameters import runs_with_rooms
 from roomloom.sources.feed_files import FEED_DELIMITER, read_feed
 from roomloom.sources.staging_files import name_on_disk, read_staging_files, write_staging_files
 from roomloom.sources.store import save_table
@@ -31,15 +32,15 @@ def folder_owners(runs: DataFrame) -> DataFrame:
     )
 
 
-def runs_with_rooms(runs: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Keep the runs that have at least one room row."""
-    return runs.join(rooms.select("run_id").distinct(), "run_id", "left_semi")
+def publish(
+    records: DataFrame, owners: DataFrame, output: str, *, even_empty: bool = False
+) -> None:
+    """Write the records of each owning run as the staging file of its folder.
 
-
-def publish(records: DataFrame, owners: DataFrame, output: str) -> None:
-    """Write the records of each owning run as the staging file of its folder."""
+    With ``even_empty``, a run without records writes a file that holds only the header.
+    """
     owned = lookup(records, owners.select("run_id", "folder"), ["run_id"], "inner")
-    write_staging_files(owned, f"{output}/{PUBLISHED}", owners)
+    write_staging_files(owned, f"{output}/{PUBLISHED}", owners if even_empty else None)
 
 
 def publish_feeds(feeds: Feeds, runs: DataFrame, output: str) -> DataFrame:
@@ -115,7 +116,7 @@ def export_run(
     }
     run = spark.range(1).toDF("run_id").withColumns({k: F.lit(v) for k, v in arguments.items()})
     records = materialize(staging_records(feeds, run, id_only=id_only))
-    publish(records, folder_owners(run), output)
+    publish(records, folder_owners(run), output, even_empty=True)
     return records.drop("run_id")
 
 

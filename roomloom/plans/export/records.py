@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomloom.operators.relational import lookup, where_computed
-from roomloom.plans.feeds.layout import ID_IN_RUN, PERIOD_LIST, Feeds
+from roomloom.plans.feeds.layout import ID_IN_RUN, PERIOD_LIST, ROOM_IN_RUN, Feeds
 from roomloom.plans.feeds.parameters import with_parameters
-from roomloom.plans.feeds.rooms import (
-    nested_rooms,
-    typed_feeds,
-    with_children,
-    with_document,
-    with_periods,
-)
+from roomloom.plans.feeds.rooms import child_lists, typed_feeds, with_document, with_periods
 from roomloom.sources.tables import STAGING_COLUMNS
 
 # The values by which the staging table's consumers know a new function-room record.
@@ -37,10 +31,10 @@ def staging_records(
     rooms = with_parameters(typed.rooms, runs)
     if id_only:
         # Rows multiply first, so that the join with the children can spread a frequent id.
-        repeated = with_partner_periods(rooms, typed.rooms)
-        nested = with_children(typed._replace(rooms=repeated), ID_IN_RUN)
+        rooms, keys = with_partner_periods(rooms, typed.rooms), ID_IN_RUN
     else:
-        nested = nested_rooms(typed._replace(rooms=rooms))
+        rooms, keys = with_periods(rooms), ROOM_IN_RUN
+    nested = lookup(rooms, child_lists(typed, keys), keys)
     return in_file_layout(enveloped(with_document(nested), ["run_id"], label), ["run_id"])
 
 

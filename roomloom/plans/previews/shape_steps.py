@@ -71,7 +71,7 @@ def join_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_setups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each room record with both lists of children, which do not multiply each other."""
-    nested = steps.with_children(steps.typed_feeds(Feeds.read(spark, data_dir)))
+    nested = steps.nested_rooms(steps.typed_feeds(Feeds.read(spark, data_dir)))
     return _as_json(_as_json(nested.select(*_RECORD, PART_LIST, SETUP_LIST), PART_LIST), SETUP_LIST)
 
 

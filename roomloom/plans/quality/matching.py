@@ -14,7 +14,7 @@ from roomloom.plans.feeds.layout import (
     ROOM_IN_RUN,
     Feeds,
 )
-from roomloom.plans.feeds.parameters import UNKNOWN, parameters_of, with_parameters
+from roomloom.plans.feeds.parameters import UNKNOWN, parameters_of, runs_with_rooms, with_parameters
 from roomloom.plans.feeds.rooms import identified, with_clean_keys
 from roomloom.sources.store import save_table
 from roomloom.sources.tables import read_table
@@ -65,7 +65,7 @@ def run_parameter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms = with_clean_keys(read_table(spark, data_dir, "room_headers"))
     delivered = rooms.groupBy(*PROPERTY_IN_RUN).agg(F.count("propertycode").alias("room_rows"))
     runs = read_table(spark, data_dir, "export_runs")
-    listed = parameters_of(runs.join(rooms.select("run_id").distinct(), "run_id", "left_semi"))
+    listed = parameters_of(runs_with_rooms(runs, rooms))
     is_listed = F.isnotnull("mentions")
 
     def lacks(attribute: str) -> Column:

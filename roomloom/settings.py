@@ -2,9 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-# Lets Spark split a hot join key even where that costs a further shuffle. It pays that price only
-# when it finds such a key.
-RECOMMENDED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RECOMMENDED = {
+    # Split a hot join key even where that costs a further shuffle; it is paid only for such a key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share their steps, so the code that Spark generates for them is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python call site of every column slows down building the wide projections.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 # Each limit only chooses between two exact ways to the same result: a cheap one that gives a whole
 # group to one task, and one that splits the group.

@@ -76,7 +76,7 @@ class StoredTable:
 
     def unrecorded(self, inputs: DataFrame, key: str) -> DataFrame:
         """Keep the inputs whose key the ledger does not name yet."""
-        return inputs.join(self.ledger(), key, "left_anti") if self._head.ledger else inputs
+        return lookup(inputs, self.ledger(), [key], "left_anti") if self._head.ledger else inputs
 
     def replace(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content."""

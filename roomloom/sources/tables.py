@@ -102,6 +102,8 @@ TABLES = {
 
 # By default Spark cuts no scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this size one task is done before a shuffle would be.
+_WORTH_A_SHUFFLE_BYTES = 512 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -139,7 +141,7 @@ def _spread(rows: DataFrame, path: str, table: Table) -> DataFrame:
     """Share out a table so small that its scan would leave most cores idle; never a larger one."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    small = cores // 2 * _SMALLEST_SPLIT_BYTES
-    if table.spread_by and filesystem.size_in_bytes(spark, path) < small:
+    size = filesystem.size_in_bytes(spark, path)
+    if table.spread_by and _WORTH_A_SHUFFLE_BYTES < size < cores // 2 * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores, *table.spread_by)
     return rows

@@ -184,3 +184,11 @@ def test_only_strictly_valid_json_is_unpacked(spark, tmp_path):
     found = JOBS["staging_unpack"](spark, odd_tables.write(tmp_path, {"staging_records": rows}))
     malformed = {texts[row.staging_id] for row in found.where("verdict = 'malformed'").collect()}
     assert malformed == {text for text in texts if not is_object(text)}
+
+
+def test_a_merge_leaves_no_drift_but_unknown_rooms(spark, odd_dir, tmp_path):
+    merged = defined("staging_upsert", odd_dir).to_pylist()
+    staged = [row | {"staging_id": n, "staged_at": NOON} for n, row in enumerate(merged)]
+    data = odd_tables.write(tmp_path, odd_tables.generate() | {"staging_records": staged})
+    drifts = {room.drift for room in JOBS["staging_drift"](spark, data).collect()}
+    assert drifts == {"in_sync", "unknown_room"}

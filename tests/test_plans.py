@@ -3,11 +3,8 @@
 import json
 import re
 
-import pytest
-
 from roomloom.jobs import JOBS
 from roomloom.plans.catalog.deliveries import read_current_rooms
-from roomloom.sources import tables
 from tests import odd_tables
 
 
@@ -16,11 +13,6 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.fixture(autouse=True)
-def as_if_large(monkeypatch):
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
-
-
 def test_records_are_built_in_the_jvm_and_never_in_a_single_task(spark, odd_dir, capsys):
     plan = plan_of(JOBS["staging_layout"](spark, odd_dir), capsys)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|REPARTITION", plan)

@@ -71,6 +71,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def ascii_letters(text: Column) -> Column:
+    """Keep only the ASCII letters, in lower case, so that ``U-Shape`` equals ``u shape``."""
+    return ascii_lower(F.regexp_replace(text, "[^A-Za-z]", ""))
+
+
 def comma_list(names: Column) -> Column:
     """Join the distinct, non-null names of an array in sorted order; null if there are none."""
     present = F.array_distinct(F.array_compact(names))

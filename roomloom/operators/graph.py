@@ -1,4 +1,4 @@
-"""Reachability and connected groups over many independent graphs.
+"""Reachability, cycles and connected groups over many independent graphs.
 
 ``links`` holds distinct, non-null ``source`` and ``target`` ids, and the ``scope`` columns tell
 one graph from another. Graphs are counted first. A small one is walked inside a task, which costs
@@ -6,23 +6,15 @@ one shuffle at any depth. A large one is solved by joins, in a logarithmic numbe
 are each written to the shared folder. Both ways give the same rows.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomloom import settings
+from roomloom.operators import graph_joins, graph_walks
 from roomloom.operators.relational import lookup
-from roomloom.sources.workspace import materialize
-
-Link = tuple[str, str]
-
-_ROWS_PER_BATCH = 10_000
 
 
 def shortest_paths(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -30,8 +22,18 @@ def shortest_paths(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     A node on a cycle reaches itself. ``links`` is read several times.
     """
-    schema = links.select(*scope, "source", "target", F.lit(1).alias("hops")).schema
-    return _solve(links, scope, schema, _walk_paths, _paths_by_doubling)
+    columns = "source string, target string, hops int"
+    return _solve(links, scope, columns, graph_walks.paths, graph_joins.paths)
+
+
+def cycle_members(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """List each ``node`` that reaches itself, with the fewest links for that, ``shortest_loop``.
+
+    Nodes that reach each other share a ``cycle_id``, the smallest among them, and a
+    ``cycle_size``. ``links`` is read several times.
+    """
+    columns = "node string, cycle_id string, cycle_size bigint, shortest_loop int"
+    return _solve(links, scope, columns, graph_walks.cycles, graph_joins.cycles)
 
 
 def connected_groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -39,129 +41,23 @@ def connected_groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Nodes that are themselves that smallest id are left out. ``links`` is read several times.
     """
-    schema = links.select(*scope, "source", "target").toDF(*scope, "node", "group_id").schema
-    return _solve(links, scope, schema, _walk_groups, _groups_by_stars)
+    columns = "node string, group_id string"
+    return _solve(links, scope, columns, graph_walks.groups, graph_joins.groups)
 
 
 def _solve(
     links: DataFrame,
     scope: Sequence[str],
-    schema: StructType,
-    walk: Callable[[list[Link]], Iterator[tuple]],
+    columns: str,
+    walk: graph_walks.Walk,
     by_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
     links = links.select(*scope, "source", "target")
+    schema = StructType([*links.select(*scope).schema, *StructType.fromDDL(columns)])
     most = settings.limit(links.sparkSession, settings.MAX_TASK_LINKS)
     large = links.groupBy(*scope).count().where(F.col("count") > most).select(*scope)
     if large.isEmpty():
-        return _walk_each_graph(links, scope, schema, walk)
-    walked = _walk_each_graph(lookup(links, large, scope, "left_anti"), scope, schema, walk)
+        return graph_walks.walk_each_graph(links, scope, schema, walk)
+    small = lookup(links, large, scope, "left_anti")
+    walked = graph_walks.walk_each_graph(small, scope, schema, walk)
     return walked.unionByName(by_joins(lookup(links, large, scope, "left_semi"), scope))
-
-
-def _walk_each_graph(
-    links: DataFrame,
-    scope: Sequence[str],
-    schema: StructType,
-    walk: Callable[[list[Link]], Iterator[tuple]],
-) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
-
-    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        found = (
-            graph + result
-            for graph, members in groupby(rows, key=lambda row: row[:-2])
-            for result in walk([row[-2:] for row in members])
-        )
-        for chunk in batched(found, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    return links.repartition(*scope).sortWithinPartitions(*scope).mapInArrow(walk_partition, schema)
-
-
-def _neighbours(links: Iterable[Link]) -> dict[str, list[str]]:
-    neighbours = defaultdict(list)
-    for source, target in links:
-        neighbours[source].append(target)
-    return dict(neighbours)
-
-
-def _hops_from(start: str, neighbours: Mapping[str, list[str]]) -> dict[str, int]:
-    """Search breadth first. ``start`` is in the result only if a path returns to it."""
-    hops, frontier, depth = {}, {start}, 0
-    while frontier:
-        depth += 1
-        frontier = {n for node in frontier for n in neighbours.get(node, ()) if n not in hops}
-        hops.update(dict.fromkeys(frontier, depth))
-    return hops
-
-
-def _walk_paths(links: list[Link]) -> Iterator[tuple[str, str, int]]:
-    neighbours = _neighbours(links)
-    for source in neighbours:
-        for target, hops in _hops_from(source, neighbours).items():
-            yield source, target, hops
-
-
-def _walk_groups(links: list[Link]) -> Iterator[Link]:
-    neighbours = _neighbours(links + [(target, source) for source, target in links])
-    grouped = set()
-    for smallest in sorted(neighbours):
-        if smallest not in grouped:
-            members = _hops_from(smallest, neighbours).keys() - {smallest}
-            grouped |= members
-            yield from ((member, smallest) for member in members)
-
-
-def _paths_by_doubling(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Extend the paths of exactly n hops by those of up to n hops, for n = 1, 2, 4 and so on."""
-    pair = [*scope, "source", "target"]
-    known = newest = materialize(links.withColumn("hops", F.lit(1)))
-    reach = 1
-    while not (frontier := newest.where(F.col("hops") == reach)).isEmpty():
-        heads = frontier.select(*scope, "source", F.col("target").alias("middle"))
-        longer = heads.join(known.withColumnRenamed("source", "middle"), [*scope, "middle"])
-        shortest = longer.groupBy(*pair).agg((F.min("hops") + reach).alias("hops"))
-        newest = materialize(shortest.join(known, pair, "left_anti"))
-        known = known.unionByName(newest)
-        reach *= 2
-    return known
-
-
-def _groups_by_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014).
-
-    Every edge points from a ``node`` to a smaller ``group_id``. The steps move edges toward small
-    ids until each group is one star. They use only minima and joins, so a hub is never gathered.
-    """
-    node, group_id, smallest = F.col("node"), F.col("group_id"), F.col("smallest")
-
-    def smallest_neighbours(edges: DataFrame) -> DataFrame:
-        return edges.groupBy(*scope, "node").agg(F.min("group_id").alias("smallest"))
-
-    def large_star(edges: DataFrame) -> DataFrame:
-        parents = smallest_neighbours(edges).withColumnRenamed("node", "group_id")
-        moved = lookup(edges, parents, [*scope, "group_id"])
-        return moved.select(*scope, "node", F.coalesce(smallest, group_id).alias("group_id"))
-
-    def small_star(edges: DataFrame) -> DataFrame:
-        moved = lookup(edges, smallest_neighbours(edges), [*scope, "node"])
-        mover = F.when(group_id == smallest, node).otherwise(group_id)
-        return moved.select(*scope, mover.alias("node"), smallest.alias("group_id")).distinct()
-
-    def only_stars(edges: DataFrame) -> bool:
-        """In a star, an id that points somewhere has no other edge."""
-        ends = edges.unpivot(list(scope), ["node", "group_id"], "role", "id")
-        tangled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
-        return ends.groupBy(*scope, "id").agg(tangled.alias("tangled")).where("tangled").isEmpty()
-
-    downhill = links.where("source != target").select(
-        *scope,
-        F.greatest("source", "target").alias("node"),
-        F.least("source", "target").alias("group_id"),
-    )
-    edges = materialize(downhill)
-    while not only_stars(edges):
-        edges = materialize(small_star(large_star(edges)))
-    return edges

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom import settings
-from roomloom.operators.relational import latest, lookup, never_broadcast
+from roomloom.operators.relational import latest, lookup, never_broadcast, where_computed
 from roomloom.operators.timeline import Timeline
 from roomloom.plans.feeds.layout import ROOM, ROOM_IN_RUN, Feeds
 from roomloom.plans.feeds.rooms import (
+    chosen_by_key,
     documents_of,
     identified,
     typed_rooms,
@@ -32,22 +33,16 @@ def with_run_times(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup(rows, runs.select("run_id", "extracted_at", "arrived_at"), ["run_id"], "inner")
 
 
-def _latest_raw(rooms: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Choose by cleansed keys but return raw records, so only the chosen are cleansed in full."""
-    raw_keys = {f"_raw_{name}": name for name in ROOM}
-    both = rooms.withColumns({copy: F.col(name) for copy, name in raw_keys.items()})
-    chosen = latest(identified(with_clean_keys(both)), keys, order)
-    return chosen.drop(*ROOM).withColumnsRenamed(raw_keys)
-
-
 def delivery_records(rooms: DataFrame, runs: DataFrame) -> DataFrame:
     """Give the raw record of every delivery, with the times of its run."""
-    return _latest_raw(with_run_times(rooms, runs), ROOM_IN_RUN, ["record_id"])
+    dated = with_run_times(rooms, runs)
+    return chosen_by_key(dated, lambda keyed: latest(keyed, ROOM_IN_RUN, ["record_id"]))
 
 
 def current_records(rooms: DataFrame, runs: DataFrame) -> DataFrame:
     """Give the raw current record of every room, with the times of its run."""
-    return _latest_raw(with_run_times(rooms, runs), ROOM, RECORD_ORDER)
+    dated = with_run_times(rooms, runs)
+    return chosen_by_key(dated, lambda keyed: latest(keyed, ROOM, RECORD_ORDER))
 
 
 def delivery_keys(rooms: DataFrame, runs: DataFrame) -> DataFrame:
@@ -81,9 +76,11 @@ def read_current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select(*ROOM, "extracted_at", "json_content")
 
 
-def read_setups_of(rooms: DataFrame, data_dir: str) -> DataFrame:
-    """Read the typed setups of rooms that come once per run, with the rooms' columns."""
+def read_setups_of(rooms: DataFrame, data_dir: str, wanted: Column | None = None) -> DataFrame:
+    """Read the ``wanted`` typed setups of rooms that come once per run, with the rooms' columns."""
     setups = typed_setups(read_table(rooms.sparkSession, data_dir, "room_setups"))
+    if wanted is not None:
+        setups = where_computed(setups, wanted)
     return lookup(never_broadcast(setups), rooms, ROOM_IN_RUN, "inner")
 
 

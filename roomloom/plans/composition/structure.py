@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomloom.functions.conditions import all_present
 from roomloom.operators.cleanse import cleanse
-from roomloom.operators.graph import connected_groups, shortest_paths
+from roomloom.operators.graph import connected_groups, cycle_members, shortest_paths
 from roomloom.operators.relational import lookup, pairs_sharing, where_computed
 from roomloom.plans.feeds.layout import LINK_CLEANSING, PROPERTY_IN_RUN, ROOM_IN_RUN
 from roomloom.plans.feeds.rooms import identified, with_clean_keys
@@ -61,23 +61,8 @@ def component_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composition_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rooms that contain themselves, grouped with the rooms that they contain in turn."""
-    paths = shortest_paths(read_links(spark, data_dir), PROPERTY_IN_RUN)
-    ends = F.array_distinct(F.sort_array(F.array("source", "target"))).alias("ends")
-    loop = F.min(F.when(F.col("source") == F.col("target"), F.col("hops")))
-    mutual = (
-        paths.groupBy(*PROPERTY_IN_RUN, ends)
-        .agg(F.count("*").alias("directions"), loop.alias("loop"))
-        .where("directions = 2 OR loop IS NOT NULL")
-    )
-    return (
-        mutual.withColumn("functionroomid", F.explode("ends"))
-        .groupBy(*ROOM_IN_RUN)
-        .agg(
-            F.min(F.array_min("ends")).alias("cycle_id"),
-            F.count("*").alias("cycle_size"),
-            F.min("loop").alias("shortest_loop"),
-        )
-    )
+    members = cycle_members(read_links(spark, data_dir), PROPERTY_IN_RUN)
+    return members.withColumnRenamed("node", "functionroomid")
 
 
 def room_groups(spark: SparkSession, data_dir: str) -> DataFrame:

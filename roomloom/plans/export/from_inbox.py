@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomloom.functions.delimited import header_names
 from roomloom.functions.text import comma_list
 from roomloom.operators.relational import lookup
 from roomloom.plans.export.publishing import folder_owners, publish
 from roomloom.plans.export.records import staging_records
 from roomloom.plans.feeds.layout import Feeds
-from roomloom.sources.inbox import data_records, lay_out, named_records, read_inbox
+from roomloom.sources.inbox import data_records, lay_out, named_records, read_inbox, with_header
 from roomloom.sources.store import StoredTable, save_table
 from roomloom.sources.tables import FEED_COLUMNS, read_table
 from roomloom.sources.workspace import materialize, output_folder
@@ -22,11 +21,6 @@ _FEED_OF_RUN = ["run_id", "feed"]
 _CONSUMED_FILES = "consumed_files"
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names; they are all that a verdict needs of its text."""
-    return files.withColumn("header", header_names(F.col("file_text")))
-
-
 def _latest_headers(files: DataFrame) -> DataFrame:
     """Give three rows per run: each feed's latest ``file_id`` and ``header``, or nulls."""
 
@@ -108,7 +102,7 @@ def export_inbox(manifest: DataFrame, inbox: str, runs: DataFrame, output: str)
     consumed = StoredTable(manifest.sparkSession, f"{output}/{_CONSUMED_FILES}")
     pending = _files_of_open_runs(manifest, consumed)
     files = read_inbox(pending, inbox)
-    verdicts = materialize(run_verdicts(with_header(files)))
+    verdicts = materialize(run_verdicts(files))
     save_table(verdicts.where("NOT accepted").drop("accepted"), f"{output}/rejected_runs")
     records = materialize(staging_records(accepted_feeds(files, verdicts), runs))
 

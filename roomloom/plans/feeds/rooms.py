@@ -1,6 +1,6 @@
 """Cleanse, type, nest and serialise rooms. Every other room job builds on these steps."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,16 @@ def identified(rows: DataFrame) -> DataFrame:
     return where_computed(rows, all_present(ROOM))
 
 
+def chosen_by_key(feed: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``choose`` pick among the identified rows by their cleansed keys, and return those raw.
+
+    Only the chosen rows then have to be cleansed in full.
+    """
+    raw_keys = {f"_raw_{name}": name for name in ROOM}
+    both = feed.withColumns({copy: F.col(name) for copy, name in raw_keys.items()})
+    return choose(identified(with_clean_keys(both))).drop(*ROOM).withColumnsRenamed(raw_keys)
+
+
 def typed_rooms(rooms: DataFrame) -> DataFrame:
     """Cleanse and type raw rooms. Columns that are not the feed's stay as they are."""
     return conform(cleanse(rooms, CLEANSING, FEED_COLUMNS["rooms"]), layout.ROOM_FIELDS)

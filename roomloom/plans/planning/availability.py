@@ -123,7 +123,7 @@ def free_room_search(
     rooms = read_current_rooms(spark, data_dir).select(*ROOM_IN_RUN)
     free = lookup(rooms, closed.distinct(), ROOM_IN_RUN, "left_anti")
 
-    sufficient = where_computed(read_setups_of(free, data_dir), F.col("capacity") >= guests)
+    sufficient = read_setups_of(free, data_dir, F.col("capacity") >= guests)
     tightest = top_rows(sufficient, ROOM, ["capacity", F.asc_nulls_last("setup_name")], 1, "fit")
     by_fit = ["capacity", "functionroomid"]
     best = top_rows(tightest, ["propertycode"], by_fit, choices, "choice_no")

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions.casts import positive
-from roomloom.functions.conditions import all_present
-from roomloom.functions.text import ascii_lower
+from roomloom.functions.text import ascii_letters, ascii_lower
 from roomloom.operators.quantiles import exact_percentile
 from roomloom.operators.relational import lookup, where_computed
 from roomloom.operators.spelling import best_neighbours
@@ -31,7 +30,7 @@ OUTLIER_FACTOR = 4
 
 def capacity_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one line per current room with its greatest capacity in each seating layout."""
-    letters = ascii_lower(F.regexp_replace("setup_name", "[^A-Za-z]", ""))
+    letters = ascii_letters(F.col("setup_name"))
     setups = typed_setups(read_table(spark, data_dir, "room_setups")).select(
         *ROOM_IN_RUN, letters.alias("layout"), positive(F.col("capacity")).alias("capacity")
     )
@@ -56,14 +55,14 @@ def read_measured_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find setups whose floor per guest is far from the exact median of their layout."""
     rooms = read_measured_rooms(spark, data_dir).select(*ROOM_IN_RUN, "area")
-    setups = read_setups_of(rooms, data_dir).select(
+    usable = F.isnotnull("setup_name") & (F.col("capacity") > 0)
+    setups = read_setups_of(rooms, data_dir, usable).select(
         *ROOM,
         ascii_lower(F.col("setup_name")).alias("layout"),
         "capacity",
-        (F.col("area") / positive(F.col("capacity"))).alias("sq_ft_per_guest"),
+        (F.col("area") / F.col("capacity")).alias("sq_ft_per_guest"),
     )
-    usable = where_computed(setups, all_present(["layout", "sq_ft_per_guest"]))
-    cases = materialize(usable.distinct())
+    cases = materialize(setups.distinct())
 
     def band_of_one_percent(value: Column) -> Column:
         return F.floor(F.log(value) * 100)

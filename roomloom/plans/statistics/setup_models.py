@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions.casts import positive
-from roomloom.functions.text import ascii_lower
-from roomloom.operators.relational import lookup, where_computed
+from roomloom.functions.text import ascii_letters, ascii_lower
+from roomloom.operators.relational import lookup
 from roomloom.plans.catalog.deliveries import read_current_rooms, read_setups_of
 from roomloom.plans.feeds.layout import ROOM_IN_RUN
 from roomloom.plans.planning.capacity import read_measured_rooms
@@ -31,31 +31,30 @@ def _held_out() -> Column:
     return (F.col("record_id") % _HELD_OUT_EVERY == 0).alias("held_out")
 
 
-def _name_stem() -> Column:
-    """The first letters of a setup name, which its spellings and abbreviations share."""
-    return F.substring(ascii_lower(F.regexp_replace("setup_name", "[^A-Za-z]", "")), 1, 4)
+def _with_plain_name(setups: DataFrame) -> DataFrame:
+    """Add the name without case and punctuation, which its spellings share."""
+    return setups.withColumn("plain_name", ascii_letters(F.col("setup_name")))
 
 
 def fit_guest_densities(training: DataFrame) -> DataFrame:
-    """Learn the guests per square foot of each setup name, of each name stem and of all setups.
+    """Learn the guests per square foot of each setup name, of each plain name and of all setups.
 
     The density is the median, which minimises the absolute error of the logarithm and so ignores
     capacities like 2025 that came from ``20/25``. Keeping three decimals of the logarithm bounds
     the number of distinct values that a median has to count.
     """
     log_density = F.round(F.log(F.col("capacity") / F.col("area")), 3)
-    levels = training.withColumn("stem", _name_stem()).rollup("stem", "setup_name")
+    levels = _with_plain_name(training).rollup("plain_name", "setup_name")
     return levels.agg(F.exp(F.median(log_density)).alias("density"), F.count("*").alias("support"))
 
 
 def with_capacity_estimate(rows: DataFrame, model: DataFrame, min_support: int = 5) -> DataFrame:
     """Add the ``estimate`` from the most specific density that rests on enough setups."""
     trusted = model.where(F.col("support") >= min_support)
-    by_name = trusted.where("setup_name IS NOT NULL").selectExpr("setup_name", "density AS own")
-    by_stem = trusted.where("setup_name IS NULL").selectExpr("stem", "density AS related")
-    overall = model.where("stem IS NULL").select("density").scalar()
-    known = lookup(rows, by_name, ["setup_name"])
-    known = lookup(known.withColumn("stem", _name_stem()), by_stem, ["stem"])
+    own = trusted.where("setup_name IS NOT NULL").selectExpr("setup_name", "density AS own")
+    related = trusted.where("setup_name IS NULL").selectExpr("plain_name", "density AS related")
+    overall = model.where("plain_name IS NULL").select("density").scalar()
+    known = lookup(lookup(_with_plain_name(rows), own, ["setup_name"]), related, ["plain_name"])
     estimate = F.col("area") * F.coalesce("own", "related", overall)
     return known.select(*rows.columns, estimate.alias("estimate"))
 
@@ -68,7 +67,7 @@ def estimate_setup_capacity(
     The model is kept as the table ``capacity_model``, and scoring reads it from there.
     """
     rooms = read_measured_rooms(spark, data_dir).select(*ROOM_IN_RUN, "record_id", "area")
-    setups = where_computed(read_setups_of(rooms, data_dir), F.isnotnull("setup_name"))
+    setups = read_setups_of(rooms, data_dir, F.isnotnull("setup_name"))
     cases = materialize(
         setups.groupBy("record_id", "area", "setup_name").agg(
             F.max(positive(F.col("capacity"))).alias("capacity"), _held_out()

@@ -24,13 +24,21 @@ def lay_out(files: DataFrame, inbox: str) -> DataFrame:
     return placed.drop("file_text")
 
 
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the ``header`` names of each ``file_text``, or null if the file has no record."""
+    return files.withColumn("header", header_names(F.col("file_text")))
+
+
 def read_inbox(manifest: DataFrame, inbox: str) -> DataFrame:
-    """Add each file's ``file_text`` to the manifest. Empty and absent files give empty text."""
+    """Add ``file_text`` and ``header`` to the manifest; null for empty and absent files.
+
+    The header is cut before the join, so a reader of headers alone shuffles no text.
+    """
     spark = manifest.sparkSession
     stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
     relative = F.substr("path", F.lit(len(filesystem.qualified(spark, inbox)) + 2))
     texts = stored.select(relative, F.col("content").cast("string")).toDF("file_path", "file_text")
-    return manifest.join(texts, "file_path", "left").fillna({"file_text": ""})
+    return manifest.join(with_header(texts), "file_path", "left")
 
 
 def data_records(files: DataFrame) -> DataFrame:
@@ -45,16 +53,15 @@ def data_records(files: DataFrame) -> DataFrame:
 
 
 def named_records(files: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Give a row per data record, finding each of ``columns`` through the file's own header.
+    """Give a row per data record, finding each of ``columns`` through its file's ``header``.
 
     Empty fields, fields beyond a short record and columns that the header lacks are null.
     """
 
     def place(name: Column) -> Column:
-        return F.array_position("_header", name).cast("int") - 1
+        return F.array_position("header", name).cast("int") - 1
 
-    with_header = files.withColumn("_header", header_names(F.col("file_text")))
     places = F.transform(F.lit(list(columns)), place).alias("_places")
-    records = data_records(with_header.select(*keep, "file_text", places))
+    records = data_records(files.select(*keep, "file_text", places))
     values = (f"get(fields, get(_places, {n})) AS `{name}`" for n, name in enumerate(columns))
     return records.selectExpr(*keep, *values)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from roomloom.functions.conditions import all_present, labels_that_apply
 from roomloom.functions.text import comma_list
-from roomloom.plans.export.from_inbox import FEEDS, accepted_feeds, run_verdicts, with_header
+from roomloom.plans.export.from_inbox import FEEDS, accepted_feeds, run_verdicts
 from roomloom.plans.export.records import staging_records
+from roomloom.sources.inbox import with_header
 from roomloom.sources.staging_files import read_run_files, write_run_files
 from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import read_table, stream_table
@@ -26,9 +27,9 @@ def room_export_consume_once(
 ) -> DataFrame:
     """Export each run as soon as its three feeds are there and sound, and return all exports.
 
-    A run's records lie in ``runs/run_<id>``. A later file replaces them, or withdraws them if it is
-    invalid, which leaves only the header. The table ``run_progress`` is committed after the files
-    and tells what each run is waiting for. Runs without new files are not touched.
+    A run's records lie in ``runs/run_<id>.csv``. A later feed file replaces them or, if it is
+    invalid, withdraws them and leaves only the header. The table ``run_progress`` is committed
+    after the write and tells what each run is waiting for. Runs without new files are not touched.
     """
     output = output_folder(spark, output)
     progress, base = StoredTable(spark, f"{output}/run_progress"), f"{output}/runs"

@@ -144,7 +144,7 @@ def test_streamed_runs_wait_and_are_replaced_or_withdrawn(spark, tmp_path):
         return dict(records.groupBy("run_id").count().collect())
 
     assert start(*delivery(1), *delivery(2), *delivery(3)[:2]) == {1: 3, 2: 3}
-    untouched = output / "runs/run_1/part-00000.csv"
+    untouched = output / "runs/run_1.csv"
     written_at = untouched.stat().st_mtime_ns
     with stopped_before_commit_to("run_progress"):
         start(delivery(3)[2])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roomloom import settings
 from roomloom.operators import timeline
 from roomloom.operators.cleanse import CleansingRules, Override, cleanse
-from roomloom.operators.graph import connected_groups, shortest_paths
+from roomloom.operators.graph import connected_groups, cycle_members, shortest_paths
 from roomloom.operators.intervals import merge_intervals
 from roomloom.operators.nest import with_json
 from roomloom.operators.quantiles import exact_percentile
@@ -156,11 +156,16 @@ def test_graphs(spark, configure, most_links):
     rows = [(name, *link) for name, links in graphs.items() for link in links]
     frame = table(spark, rows, "graph string, source string, target string")
 
-    paths, groups = Counter(), Counter()
+    paths, cycles, groups = Counter(), Counter(), Counter()
     for name, links in graphs.items():
-        paths.update((name, *pair, hops) for pair, hops in all_distances(links).items())
+        distances = all_distances(links)
+        paths.update((name, *pair, hops) for pair, hops in distances.items())
+        for node in (a for a, b in distances if a == b):
+            mutual = [b for a, b in distances if a == node and (b, a) in distances]
+            cycles[name, node, min(mutual), len(mutual), distances[node, node]] += 1
         joined = all_distances(links | {link[::-1] for link in links})
         smallest = dict(sorted(joined, reverse=True))
         groups.update((name, node, head) for node, head in smallest.items() if head != node)
     assert tuples(shortest_paths(frame, ["graph"])) == paths
+    assert tuples(cycle_members(frame, ["graph"])) == cycles
     assert tuples(connected_groups(frame, ["graph"])) == groups

@@ -9,7 +9,6 @@ from roomloom.plans.catalog.deliveries import (
     RECORD_ORDER,
     RUN_ORDER,
     delivery_keys,
-    feeds_of_runs,
     run_ranges,
     run_timeline,
 )
@@ -45,8 +44,7 @@ def merge_runs(catalog: StoredTable, feeds: Feeds, runs: DataFrame) -> None:
     )
     if catalog.exists and per_room.isEmpty():
         return
-    newest = feeds.rooms.join(per_room, "record_id")
-    documents = documents_of(feeds_of_runs(feeds, new_runs)._replace(rooms=newest))
+    documents = documents_of(feeds._replace(rooms=feeds.rooms.join(per_room, "record_id")))
 
     is_newer = newer_than_stored(RUN_ORDER)
     update = {n: F.when(is_newer, F.col(n)).otherwise(F.col(f"stored.{n}")) for n in _NEWEST}
@@ -62,7 +60,10 @@ def apply_syncs(catalog: StoredTable, rooms: DataFrame, runs: DataFrame) -> None
     The ledger keeps every sync of every property, so a late delivery is still retired by a full
     sync that was applied before it.
     """
-    deliveries = materialize(delivery_keys(rooms, catalog.unrecorded(runs, "run_id")))
+    new_runs = catalog.unrecorded(runs, "run_id")
+    if catalog.exists:
+        rooms = rooms.where(*run_ranges(new_runs, rooms))
+    deliveries = materialize(delivery_keys(rooms, new_runs))
     if catalog.exists and deliveries.isEmpty():
         return
     delivered = with_parameters(deliveries.select("propertycode", *RUN_ORDER).distinct(), runs)
@@ -96,8 +97,8 @@ def current_rooms(
     """
     catalog = StoredTable(spark, f"{output_folder(spark, output)}/catalog")
     feeds, runs = Feeds.read(spark, data_dir), read_table(spark, data_dir, "export_runs")
-    for in_batch in run_ranges(runs, batches):
-        merge_runs(catalog, Feeds(*(feed.where(in_batch) for feed in feeds)), runs.where(in_batch))
+    for in_batch in run_ranges(catalog.unrecorded(runs, "run_id"), feeds.rooms, batches):
+        merge_runs(catalog, feeds.where(in_batch), runs.where(in_batch))
     return catalog.read()
 
 

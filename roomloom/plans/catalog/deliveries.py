@@ -14,13 +14,18 @@ from roomloom import settings
 from roomloom.operators.relational import latest, lookup, never_broadcast, where_computed
 from roomloom.operators.timeline import Timeline
 from roomloom.plans.feeds.layout import ROOM, ROOM_IN_RUN, Feeds
+from roomloom.plans.feeds.parameters import runs_with_rooms
 from roomloom.plans.feeds.rooms import (
+    child_lists,
     chosen_by_key,
     documents_of,
     identified,
+    typed_feeds,
     typed_rooms,
     typed_setups,
     with_clean_keys,
+    with_document,
+    with_periods,
 )
 from roomloom.sources.tables import read_table
 
@@ -53,14 +58,12 @@ def delivery_keys(rooms: DataFrame, runs: DataFrame) -> DataFrame:
 
 def delivered_documents(feeds: Feeds, runs: DataFrame) -> DataFrame:
     """Give the document of every delivery, with a ``digest`` by which to compare it cheaply."""
-    chosen = feeds_of_runs(feeds, runs)._replace(rooms=delivery_records(feeds.rooms, runs))
+    # Deliveries have the same keys as the room records, which are cheaper to list.
+    lists = child_lists(typed_feeds(feeds))
+    rooms = with_periods(typed_rooms(delivery_records(feeds.rooms, runs)))
+    documents = with_document(lookup(rooms, lists, ROOM_IN_RUN))
     digest = F.unhex(F.sha2("json_content", 256)).alias("digest")
-    return documents_of(chosen).select(*ROOM, *RECORD_ORDER, "arrived_at", "json_content", digest)
-
-
-def feeds_of_runs(feeds: Feeds, runs: DataFrame) -> Feeds:
-    """Narrow raw feeds to the given runs, before any work is spent on them."""
-    return feeds.each(lambda feed: lookup(feed, runs.select("run_id"), ["run_id"], "left_semi"))
+    return documents.select(*ROOM, *RECORD_ORDER, "arrived_at", "json_content", digest)
 
 
 def read_current_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +96,19 @@ def run_timeline(keys: Sequence[str], order: Sequence[str], runs: DataFrame) ->
     return Timeline(keys, order, None if few else F.col(order[0]).cast("date"))
 
 
-def run_ranges(runs: DataFrame, batches: int) -> list[Column]:
-    """Give conditions on ``run_id`` that cut the runs into batches of about equal count.
+def run_ranges(runs: DataFrame, rooms: DataFrame, batches: int = 1) -> list[Column]:
+    """Give conditions on ``run_id`` that cover the runs with rooms, in batches of similar count.
 
-    They are ranges, so they reach the scans, which then skip the files of other batches.
+    They are ranges, so they reach the scans, which then skip the files of all other runs.
     """
-    shares = [step / batches for step in range(batches)]
-    quantiles = runs.agg(F.percentile_approx("run_id", shares)).first()[0] or []
-    cuts, run_id = sorted(set(quantiles[1:])), F.col("run_id")
-    starts = [F.lit(True), *(run_id > cut for cut in cuts)]
-    ends = [*(run_id <= cut for cut in cuts), F.lit(True)]
-    return [start & end for start, end in zip(starts, ends)]
+    shares = [batch / batches for batch in range(1, batches + 1)]
+    first, last, quantiles = (
+        runs_with_rooms(runs, rooms)
+        .agg(F.min("run_id"), F.max("run_id"), F.percentile_approx("run_id", shares))
+        .first()
+    )
+    if first is None:
+        return [F.lit(False)]
+    ends = sorted({*quantiles[:-1], last})
+    starts = [first, *(end + 1 for end in ends[:-1])]
+    return [F.col("run_id").between(start, end) for start, end in zip(starts, ends)]

@@ -14,6 +14,7 @@ from roomloom.plans.catalog.deliveries import (
     RUN_ORDER,
     delivered_documents,
     delivery_records,
+    run_ranges,
     run_timeline,
     with_run_times,
 )
@@ -60,7 +61,8 @@ def extend_history(feeds: Feeds, runs: DataFrame, output: str) -> DataFrame:
     history = StoredTable(runs.sparkSession, f"{output}/history")
     if log.exists:
         new_runs = runs.join(log.read().select("run_id").distinct(), "run_id", "left_anti")
-        documents = materialize(delivered_documents(feeds, new_runs))
+        recent = feeds.where(*run_ranges(new_runs, feeds.rooms))
+        documents = materialize(delivered_documents(recent, new_runs))
         if not documents.isEmpty():
             log.append(documents)
     else:

@@ -3,10 +3,9 @@
 ``maxmumoccupancy`` and ``arealnSquareMeters`` are misspelled by the systems on either side.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions.casts import to_boolean, to_float, to_float_or_zero, to_int
@@ -113,9 +112,9 @@ class Feeds(NamedTuple):
         """Read the raw feeds from their input tables."""
         return cls(*(read_table(spark, data_dir, name) for name in FEED_TABLES.values()))
 
-    def each(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply the same step to all three."""
-        return self._make(map(step, self))
+    def where(self, condition: Column) -> Self:
+        """Apply the same filter to all three."""
+        return self._make(feed.where(condition) for feed in self)
 
     def by_name(self) -> dict[str, DataFrame]:
         """Give the feeds under their names."""

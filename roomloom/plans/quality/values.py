@@ -14,6 +14,9 @@ from roomloom.operators.relational import where_computed
 from roomloom.plans.feeds.layout import CAPACITY, CLEANSING, FLAGS, MEASURES, OCCUPANCIES, Feeds
 from roomloom.sources.tables import FEED_COLUMNS, read_table
 
+# Most cells are such numbers, which every numeric type reads as they are.
+_PLAIN_NUMBER = r"\A\d{1,9}+(?:\.\d*+)?\z"
+
 
 def _cells(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Unpivot raw columns, with the raw property code as each cell's ``scope``."""
@@ -75,18 +78,20 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(read_table(spark, data_dir, "room_headers"), room_columns).union(
         _cells(read_table(spark, data_dir, "room_setups"), [CAPACITY.source])
     )
-    name, value = F.col("column_name"), F.col("value")
+    name, raw, value = F.col("column_name"), F.col("raw_value"), F.col("value")
+    is_flag = name.isin([field.source for field in FLAGS])
     unreadable = (
         F.when(name.isin([field.source for field in MEASURES]), to_float(value).isNull())
-        .when(name.isin([field.source for field in FLAGS]), to_boolean(value).isNull())
+        .when(is_flag, to_boolean(value).isNull())
         .otherwise(to_int(value).isNull())
     )
     outcome = (
         F.when(value.isNull(), None)
         .when(unreadable, "lost")
-        .when(has_reserved(F.col("raw_value")), "altered")
+        .when(has_reserved(raw), "altered")
     )
-    judged = cleanse_cells(cells, CLEANSING).withColumn("outcome", outcome)
+    doubtful = cells.where(is_flag | ~raw.rlike(_PLAIN_NUMBER))
+    judged = cleanse_cells(doubtful, CLEANSING).withColumn("outcome", outcome)
     losses = cleanse(where_computed(judged, F.isnotnull("outcome")), CLEANSING, ["scope"])
     return losses.groupBy("column_name", "raw_value", "outcome").agg(
         F.count("*").alias("cell_count"), F.count_distinct("scope").alias("property_count")

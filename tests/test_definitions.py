@@ -1,5 +1,7 @@
 """Every job with an exact result gives the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -53,16 +55,39 @@ def test_the_comparison_notices_differences(other):
         assert_same_rows(pa.table({"x": ["a", "a", "b"]}), pa.table({"x": other}))
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, odd_dir, sample_dir, empty_dir):
+    """Give a test's job result. Tiny jobs spend their time planning, so they run side by side."""
+    folders = {
+        test_on_edge_cases: odd_dir,
+        test_on_realistic_tables: sample_dir,
+        test_on_empty_tables: empty_dir,
+    }
+
+    def run(test):
+        return JOBS[test.callspec.params["name"]](spark, folders[test.function]).toArrow()
+
+    selected = [test for test in request.session.items if test.function in folders]
+    with ThreadPoolExecutor(6) as pool:
+        runs = {test: pool.submit(run, test) for test in selected}
+    return lambda test: runs[test].result()
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_edge_cases(spark, odd_dir, name):
+def test_on_edge_cases(request, result_of, odd_dir, name):
     expected = defined(name, odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, odd_dir), expected)
+    assert_same_rows(result_of(request.node), expected)
 
 
 @pytest.mark.parametrize("name", SAMPLED_JOBS)
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert_as_defined(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_realistic_tables(request, result_of, sample_dir, name):
+    assert_same_rows(result_of(request.node), defined(name, sample_dir))
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_ACT_ON_COUNTS)
+def test_on_empty_tables(request, result_of, empty_dir, name):
+    assert_same_rows(result_of(request.node), defined(name, empty_dir))
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SIZE_LIMITS)
@@ -71,11 +96,6 @@ def test_when_groups_are_too_large_for_one_task(spark, configure, odd_dir, name)
     assert_as_defined(JOBS[name](spark, odd_dir), name, odd_dir)
 
 
-@pytest.mark.parametrize("name", JOBS_THAT_ACT_ON_COUNTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(JOBS[name](spark, empty_dir), name, empty_dir)
-
-
 def test_other_session_settings_do_not_change_the_export(spark, configure, odd_dir):
     configure(
         {

@@ -1,6 +1,6 @@
 """The way of :mod:`roomloom.operators.graph` for large graphs: passes of distributed joins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +60,14 @@ def cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+def groups(
+    links: DataFrame, scope: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014).
 
     Every edge points from a ``node`` to a smaller ``group_id``. The steps move edges toward small
     ids until each group is one star. They use only minima and joins, so a hub is never gathered.
+    ``store`` writes down the result of each pass.
     """
     node, group_id, smallest = F.col("node"), F.col("group_id"), F.col("smallest")
 
@@ -92,7 +95,7 @@ def groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.greatest("source", "target").alias("node"),
         F.least("source", "target").alias("group_id"),
     )
-    edges = materialize(downhill)
+    edges = store(downhill)
     while not only_stars(edges):
-        edges = materialize(small_star(large_star(edges)))
+        edges = store(small_star(large_star(edges)))
     return edges

@@ -29,6 +29,13 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a join side, which should be cheap to read, and mark it for the join that it fits."""
+    most = settings.limit(table.sparkSession, settings.MAX_BROADCAST_BYTES)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= most else never_broadcast(table)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without computing them again.
 

@@ -1,4 +1,4 @@
-"""Spark settings that the jobs read or benefit from. No job changes the session's settings."""
+"""Spark settings that the jobs read or benefit from. No job leaves a setting changed."""
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +16,15 @@ RECOMMENDED = {
 MAX_WINDOW_ROWS = "spark.roomloom.maxWindowRows"
 MAX_TASK_LINKS = "spark.roomloom.maxTaskLinks"
 MAX_TASK_PAIRS = "spark.roomloom.maxTaskPairs"
-
-_DEFAULT_LIMITS = {MAX_WINDOW_ROWS: 1_000_000, MAX_TASK_LINKS: 2_000, MAX_TASK_PAIRS: 1_000_000}
+# A measured table up to this size is broadcast; a larger one is shuffled.
+MAX_BROADCAST_BYTES = "spark.roomloom.maxBroadcastBytes"
+
+_DEFAULT_LIMITS = {
+    MAX_WINDOW_ROWS: 1_000_000,
+    MAX_TASK_LINKS: 2_000,
+    MAX_TASK_PAIRS: 1_000_000,
+    MAX_BROADCAST_BYTES: 32 << 20,
+}
 
 
 def limit(spark: SparkSession, name: str) -> int:

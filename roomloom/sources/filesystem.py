@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this run has made, with all that it holds."""
+    filesystem, location = _open(spark, path)
+    filesystem.delete(location, True)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """List the entries of a folder; none if it does not exist."""
     filesystem, location = _open(spark, folder)

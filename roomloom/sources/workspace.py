@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomloom.sources import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +37,43 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once, for several readers, and cut their lineage.
 
     Unlike a checkpoint, a Parquet table lets each reader prune columns and see the true size.
+    It goes to ``folder``, which must be new, or else to the shared folder.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = folder or new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Scratch:
+    """Intermediate tables that last as long as a ``with`` block.
+
+    They lie in a folder that the block makes for itself and removes at its end, so a result that
+    depends on them has to be materialized inside the block. Once a table is written nothing needs
+    the shuffles behind it, and the block has Spark release their files at once.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        filesystem.remove_folder(self._spark, self._folder)
+
+    def folder(self) -> str:
+        """Name an unused folder that goes with the block."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows until the end of the block."""
+        return materialize(rows, self.folder())

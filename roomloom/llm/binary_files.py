@@ -1,0 +1,51 @@
+"""Files in formats that Spark has no reader or writer for, opened inside tasks through Arrow."""
+
+import io
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import quote
+
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from roomloom.sources import filesystem
+
+_BUFFER_BYTES = 1 << 20
+
+
+def empty_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder for tasks to write to, and give its absolute name. A used one is refused."""
+    if filesystem.names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    filesystem.make_folder(spark, folder)
+    return filesystem.qualified(spark, folder)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+
+@contextmanager
+def created(path: str) -> Iterator[BinaryIO]:
+    """Write a file under a hidden name and give it its own once it is whole.
+
+    A lost task so leaves nothing that a reader sees, and a repeated one replaces its own file.
+    """
+    system, target = _locate(path)
+    draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
+    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        yield stream
+    system.move(draft, target)
+
+
+def opened(path: str) -> BinaryIO:
+    """Open a file, given with its scheme, for buffered reading at any offset."""
+    system, location = _locate(path)
+    return io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES)

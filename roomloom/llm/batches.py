@@ -1,7 +1,7 @@
 """Helpers for the Arrow batches that Spark hands to a task."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,11 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 
 
+def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pack a stream of small rows into batches."""
+    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, 10_000))
+
+
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """View non-null texts as one array of bytes and the n + 1 offsets that divide it."""
     _, offsets, data = texts.buffers()

@@ -1,9 +1,21 @@
 """Each corpus operator, with its production parameters, over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomloom.llm import decontamination, jaccard_join, mixing, quality, token_counts, token_shards
+from roomloom.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    mixing,
+    quality,
+    token_counts,
+    token_shards,
+    warc_reader,
+    warc_writer,
+)
 from roomloom.sources.tables import table_path
 from roomloom.sources.workspace import output_folder
 
@@ -28,6 +40,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, each payload once, and describe the records that are read back."""
+    folder = output_folder(spark, output)
+    warc_writer.write_warc(read_input(spark, data_dir, "pages"), folder)
+
+    def field(name: str) -> Column:
+        return F.col("fields")[name.lower()]
+
+    def of_payload(held: Column, described: Column) -> Column:
+        return F.when(F.col("record_type") == "revisit", described).otherwise(held)
+
+    described_bytes = F.col("http_headers")["content-length"].cast("long")
+    described_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+    return warc_reader.read_warc(spark, folder).select(
+        field(warc_writer.PAGE_ID).cast("long").alias("page_id"),
+        of_payload(F.octet_length("payload"), described_bytes).alias("payload_bytes"),
+        of_payload(F.col("payload_digest"), described_digest).alias("payload_digest"),
+        "record_type",
+        field(warc_writer.REFERS_TO_PAGE_ID).cast("long").alias("refers_to"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its main counts, its verdict and the rules that it breaks."""
     base_rules = F.lit([rule.name for rule in quality.BASE_RULES])
@@ -51,6 +85,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document without the lines that equal or nearly equal an earlier line."""
+    return line_dedup.dedup_lines(read_input(spark, data_dir))
+
+
 def encode_and_verify(docs: DataFrame, output: str | None = None) -> DataFrame:
     """Write documents as token shards, and give each one's place and checksum from the files."""
     folder = output_folder(docs.sparkSession, output)
@@ -69,6 +108,20 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read_input(spark, data_dir))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its best fitting license, if any, and all matches."""
+    best = F.get("matches", 0)
+    return licenses.scan_licenses(read_input(spark, data_dir)).select(
+        "doc_id", *(best[name].alias(name) for name in ("license", "category", "coverage")), "matches"
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents of each encoded length, with totals, quantiles and truncated totals."""
     return token_counts.length_histogram(read_input(spark, data_dir))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each page its article as plain text."""
+    texts = html_extraction.extract_main_text(read_input(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -49,6 +49,7 @@ def repeated_lines(
         repeats = (
             exact.where("place != earlier")
             .select("place", "earlier", F.lit(True).alias("is_exact"))
+            .distinct()
             .unionByName(near.withColumn("is_exact", F.lit(False)))
         )
         return materialize(

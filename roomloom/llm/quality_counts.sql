@@ -1,0 +1,38 @@
+-- The counts of each document on which the two base rules of quality rest.
+WITH split_texts AS (
+    SELECT
+        doc_id,
+        coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(
+            string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
+        ) AS filled_lines
+    FROM documents
+),
+word_places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split_texts
+),
+word_triples AS (
+    SELECT doc_id, place, word, lead(word) OVER onward AS word_2, lead(word, 2) OVER onward AS word_3
+    FROM word_places
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY word_3 IS NOT NULL
+),
+repeated_triples AS (
+    SELECT doc_id, place FROM word_triples
+    QUALIFY count(*) OVER (PARTITION BY doc_id, word, word_2, word_3) > 1
+),
+repeat_counts AS (
+    SELECT doc_id, count(DISTINCT place + step) AS repeated
+    FROM repeated_triples, range(3) AS steps(step)
+    GROUP BY doc_id
+)
+SELECT
+    doc_id,
+    len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(filled_lines) - len(list_distinct(filled_lines)) AS n_dup_lines,
+    coalesce(repeated, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split_texts LEFT JOIN repeat_counts USING (doc_id)

@@ -1,0 +1,9 @@
+"""Settings for the corpus tests."""
+
+import pytest
+
+
+@pytest.fixture(autouse=True)
+def rows_through_arrow(configure):
+    """Hand test rows to Spark as local tables, so that no Python worker has to read them."""
+    configure({"spark.sql.execution.arrow.pyspark.enabled": "true"})

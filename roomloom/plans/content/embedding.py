@@ -9,7 +9,7 @@ from roomloom.plans.catalog.deliveries import read_current_rooms
 from roomloom.plans.content.parsing import parse_pages
 from roomloom.plans.feeds.layout import ROOM, ROOM_IN_RUN
 from roomloom.plans.feeds.rooms import typed_setups
-from roomloom.sources.store import save_table
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.tables import read_table
 from roomloom.sources.workspace import output_folder
 

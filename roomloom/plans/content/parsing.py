@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions import markup
-from roomloom.sources.store import save_table
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.tables import read_table
 from roomloom.sources.workspace import output_folder
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from roomloom.functions.vectors import DIMENSIONS, tokens
 from roomloom.plans.content.parsing import parse_files
-from roomloom.sources.store import save_table
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.workspace import output_folder
 
 # Takes an array of texts and returns a matrix with one row for each.

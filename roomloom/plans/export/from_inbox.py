@@ -9,7 +9,8 @@ from roomloom.plans.export.publishing import folder_owners, publish
 from roomloom.plans.export.records import staging_records
 from roomloom.plans.feeds.layout import Feeds
 from roomloom.sources.inbox import data_records, lay_out, named_records, read_inbox, with_header
-from roomloom.sources.store import StoredTable, save_table
+from roomloom.sources.plain_tables import save_table
+from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import FEED_COLUMNS, read_table
 from roomloom.sources.workspace import materialize, output_folder
 

@@ -11,8 +11,8 @@ from roomloom.plans.export.records import staging_records
 from roomloom.plans.feeds.layout import FEED_TABLES, Feeds
 from roomloom.plans.feeds.parameters import runs_with_rooms
 from roomloom.sources.feed_files import FEED_DELIMITER, read_feed
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.staging_files import name_on_disk, read_staging_files, write_staging_files
-from roomloom.sources.store import save_table
 from roomloom.sources.tables import FEED_COLUMNS, read_table, read_table_at, table_path
 from roomloom.sources.workspace import materialize, output_folder
 

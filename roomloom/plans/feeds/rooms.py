@@ -14,7 +14,7 @@ from roomloom.operators.nest import lists_for, pack, with_json
 from roomloom.operators.relational import lookup, where_computed
 from roomloom.plans.feeds import layout
 from roomloom.plans.feeds.layout import CLEANSING, PERIOD_LIST, ROOM, ROOM_IN_RUN, Feeds
-from roomloom.sources.store import save_table
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.tables import FEED_COLUMNS, read_table
 from roomloom.sources.workspace import output_folder
 

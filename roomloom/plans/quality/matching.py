@@ -16,7 +16,7 @@ from roomloom.plans.feeds.layout import (
 )
 from roomloom.plans.feeds.parameters import UNKNOWN, parameters_of, runs_with_rooms, with_parameters
 from roomloom.plans.feeds.rooms import identified, with_clean_keys
-from roomloom.sources.store import save_table
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.tables import read_table
 from roomloom.sources.workspace import materialize, output_folder
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomloom.operators.relational import where_computed
 from roomloom.plans.feeds.layout import ROOM
 from roomloom.plans.planning.capacity import read_measured_rooms
-from roomloom.sources.store import save_table
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.workspace import materialize, output_folder
 
 _POINT = ["log_area", "log_occupancy"]

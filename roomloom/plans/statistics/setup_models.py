@@ -18,7 +18,7 @@ from roomloom.operators.relational import lookup
 from roomloom.plans.catalog.deliveries import read_current_rooms, read_setups_of
 from roomloom.plans.feeds.layout import ROOM_IN_RUN
 from roomloom.plans.planning.capacity import read_measured_rooms
-from roomloom.sources.store import save_table
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.workspace import materialize, output_folder
 
 _HELD_OUT_EVERY = 5

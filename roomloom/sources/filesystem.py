@@ -3,7 +3,10 @@
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Output that a later write replaces is kept in a folder of this name, which Spark's readers skip.
+REPLACED = "_replaced"
 
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -17,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at the path."""
+    filesystem, location = _open(spark, path)
+    return filesystem.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether the path names a single file."""
     filesystem, location = _open(spark, path)
@@ -58,14 +67,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    (filesystem, old), (_, new) = _open(spark, path), _open(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise FileExistsError(f"{target} was created by another writer")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all, and only if the name is free."""
-    filesystem, location = _open(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, location = _open(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer")
+    rename(spark, draft, path)
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """List the non-empty files at or under a path: ``path``, ``modificationTime`` and ``length``.
+
+    Their ``content`` is read only by a plan that uses it.
+    """
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

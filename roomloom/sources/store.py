@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomloom.operators.relational import latest, lookup
+from roomloom.operators.relational import broadcast_if_small, lookup
 from roomloom.sources import filesystem
+from roomloom.sources.workspace import Scratch
 
-# After this many upserts the table is rewritten, which bounds what a reader has to reconcile.
-_MOST_UPSERTS = 16
+# After this many appends or upserts the table is rewritten, which bounds what a reader has to open.
+_MOST_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,11 @@ class StoredTable:
         """Whether anything has been committed."""
         return self.version > 0
 
+    @property
+    def has_ledger(self) -> bool:
+        """Whether any commit has brought ledger rows."""
+        return bool(self._head.ledger)
+
     def read(self) -> DataFrame:
         """Read the rows. The result is not affected by later commits."""
         if not self.exists:
@@ -67,8 +73,14 @@ class StoredTable:
             return base
         upserts = self._load(head.upserts, StructType.fromJson(head.schema).add("_version", "long"))
         untouched = lookup(base, upserts.select(*head.keys), head.keys, "left_anti")
-        newest = latest(upserts, head.keys, ["_version"]) if len(head.upserts) > 1 else upserts
-        return untouched.unionByName(newest.drop("_version"))
+        if len(head.upserts) > 1:
+            newest = upserts.groupBy(*head.keys).agg(F.max("_version").alias("_version"))
+            upserts = lookup(upserts, newest, newest.columns, "left_semi")
+        return untouched.unionByName(upserts.drop("_version"))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """Read the rows that have one of these keys. For few keys the table is not shuffled."""
+        return lookup(self.read(), broadcast_if_small(keys), keys.columns, "left_semi")
 
     def ledger(self) -> DataFrame:
         """Read the ledger rows of all commits."""
@@ -76,7 +88,7 @@ class StoredTable:
 
     def unrecorded(self, inputs: DataFrame, key: str) -> DataFrame:
         """Keep the inputs whose key the ledger does not name yet."""
-        return lookup(inputs, self.ledger(), [key], "left_anti") if self._head.ledger else inputs
+        return lookup(inputs, self.ledger(), [key], "left_anti") if self.has_ledger else inputs
 
     def replace(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content."""
@@ -84,19 +96,21 @@ class StoredTable:
 
     def append(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         """Add rows without comparing them with the stored ones."""
-        if self.exists:
+        if not self.exists:
+            self.replace(rows, ledger)
+        elif len(self._head.base) < _MOST_PARTS and not self._head.upserts:
             self._commit(ledger, base=[*self._head.base, self._save(rows)])
         else:
-            self.replace(rows, ledger)
+            self.replace(self.read().unionByName(rows), ledger)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], ledger: DataFrame | None = None) -> None:
-        """Add ``rows``, one per key, in place of stored rows with their keys.
+        """Add ``rows`` in place of all stored rows with their keys.
 
         Only these rows are written, so the cost follows the change rather than the table.
         """
         if not self.exists:
             self.replace(rows, ledger)
-        elif len(self._head.upserts) < _MOST_UPSERTS:
+        elif len(self._head.upserts) < _MOST_PARTS:
             part = self._save(rows.withColumn("_version", F.lit(self.version + 1).cast("long")))
             self._commit(ledger, keys=list(keys), upserts=[*self._head.upserts, part])
         else:
@@ -117,8 +131,12 @@ class StoredTable:
         A matched row is taken ``only_if`` the condition holds, with the columns in ``update``
         computed anew. Both see the stored row as the struct ``stored``.
         """
-        if self.exists:
-            stored = self.read().select(*keys, F.struct("*").alias("stored"))
+        if not self.exists:
+            self.replace(rows, ledger)
+            return
+        with Scratch(self.spark) as scratch:
+            rows = scratch.table(rows)
+            stored = self.matching(rows.select(*keys)).select(*keys, F.struct("*").alias("stored"))
             unmatched = F.isnull("stored")
             paired = lookup(rows, stored, keys)
             if only_if is not None:
@@ -127,8 +145,7 @@ class StoredTable:
                 name: F.when(unmatched, F.col(name)).otherwise(value)
                 for name, value in (update or {}).items()
             }
-            rows = paired.withColumns(updated).drop("stored")
-        self.upsert(rows, keys, ledger)
+            self.upsert(paired.withColumns(updated).drop("stored"), keys, ledger)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that the latest commit does not need, for a retention job."""
@@ -150,7 +167,7 @@ class StoredTable:
     def _commit(self, ledger: DataFrame | None, **changes: object) -> None:
         if ledger is not None:
             kept = self._head.ledger
-            if len(kept) >= _MOST_UPSERTS:
+            if len(kept) >= _MOST_PARTS:
                 kept, ledger = [], self.ledger().unionByName(ledger)
             changes["ledger"] = [*kept, self._save(ledger, "ledger")]
         head = replace(self._head, version=self.version + 1, **changes)
@@ -162,10 +179,3 @@ class StoredTable:
 def newer_than_stored(order: Sequence[str]) -> Column:
     """The condition for :meth:`StoredTable.merge` that a row sorts after the stored one."""
     return F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
-
-
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the stored table at ``path`` and read them back from there."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()

@@ -62,12 +62,13 @@ class Scratch:
         self._folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Self:
-        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._released_anyway = self._spark.conf.get(_RELEASE_SHUFFLES) == "true"
         self._spark.conf.set(_RELEASE_SHUFFLES, "true")
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        if not self._released_anyway:
+            self._spark.conf.set(_RELEASE_SHUFFLES, "false")
         filesystem.remove_folder(self._spark, self._folder)
 
     def folder(self) -> str:

@@ -107,7 +107,7 @@ def stream_distinct_setups(
     def append_unseen(setups: Arrivals) -> None:
         unseen = setups.new.distinct()
         if table.exists:
-            unseen = lookup(unseen, table.read(), unseen.columns, "left_anti")
+            unseen = lookup(unseen, table.matching(unseen), unseen.columns, "left_anti")
         table.append(unseen)
 
     typed = identified(typed_setups(stream_table(spark, data_dir, "room_setups")))

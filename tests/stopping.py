@@ -15,14 +15,16 @@ class Stopped(Exception):
 @contextmanager
 def stopped_before_commit_to(table: str) -> Iterator[list[str]]:
     """Expect the block to fail at a commit to the named table; yield the tables it tries."""
-    create_text, tried = filesystem.create_text, []
+    rename, tried = filesystem.rename, []
 
-    def create_or_stop(spark, path, text):
-        tried.append(path.split("/")[-3])
-        if tried[-1] == table:
-            raise Stopped(path)
-        create_text(spark, path, text)
+    def rename_or_stop(spark, path, target):
+        name = target.partition("/commits/")[0].rpartition("/")[2]
+        if not name.startswith("_"):
+            tried.append(name)
+        if name == table:
+            raise Stopped(target)
+        rename(spark, path, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(filesystem, "create_text", create_or_stop)
+        patch.setattr(filesystem, "rename", rename_or_stop)
         yield tried

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
 
-def _opening(name: str) -> str:
-    return rf"<{name}(?:\s[^>]*+)?>"
+def _element(name: str, content: str = ".*?") -> str:
+    return rf"<{name}(?:\s[^>]*+)?>{content}</{name}\s*+>"
 
 
-def _closing(name: str) -> str:
-    return rf"</{name}\s*+>"
+def _unclosed(name: str) -> str:
+    """Match all from an opening tag on. If that one is never closed, no later one is.
 
+    As the last alternative of a pattern, this ends the search and so keeps it linear.
+    """
+    return rf"<{name}[\s>].*"
 
-def _delete_spans(html: Column, opening: str, closing: str) -> Column:
-    """Delete closed spans. The first unclosed one ends the search, which keeps it linear."""
-    return F.regexp_replace(html, f"(?is){opening}.*?{closing}|({opening}.*)", "$1")
+
+def _delete_elements(html: Column, name: str) -> Column:
+    return F.regexp_replace(html, f"(?is){_element(name)}|({_unclosed(name)})", "$1")
 
 
 def _blank_tags(html: Column) -> Column:
@@ -40,19 +43,25 @@ def collapse_space(text: Column) -> Column:
 
 def strip_hidden(html: Column) -> Column:
     """Delete scripts and styles, then comments. All three may hold text that looks like tags."""
-    code = "(?is)" + _opening("(script|style)") + ".*?" + _closing(r"\1")
-    return _delete_spans(F.regexp_replace(html, code, ""), "<!--", "-->")
+    code = f"(?is){_element('script')}|{_element('style')}|({_unclosed('(?:script|style)')})"
+    before_unclosed = F.regexp_replace(html, code, "")
+    rest = F.substr(F.regexp_replace(html, code, "$1"), F.length(before_unclosed) + 1)
+    # The rest starts with a script or a style that is never closed, so only the other kind can be.
+    scripts = rf"(?is)(\A<script.*)|{_element('script')}|({_unclosed('script')})"
+    rest = F.regexp_replace(_delete_elements(rest, "style"), scripts, "$1$2")
+    return F.regexp_replace(F.concat(before_unclosed, rest), "(?s)<!--.*?-->|(<!--.*)", "$1")
 
 
 def title_text(visible_html: Column) -> Column:
     """Give the first title in the output of :func:`strip_hidden`; null if absent or empty."""
-    title = F.regexp_extract(visible_html, f"(?is){_opening('title')}(.*?){_closing('title')}", 1)
+    pattern = f"(?is){_element('title', '(.*?)')}|{_unclosed('title')}"
+    title = F.regexp_extract(visible_html, pattern, 1)
     return F.nullif(collapse_space(_decode_entities(title)), F.lit(""))
 
 
 def strip_head(visible_html: Column) -> Column:
     """Delete the head elements from the output of :func:`strip_hidden`."""
-    return _delete_spans(visible_html, _opening("head"), _closing("head"))
+    return _delete_elements(visible_html, "head")
 
 
 def body_text(body_html: Column) -> Column:

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import itertools
+import time
 import random
 
 import numpy as np
@@ -132,10 +133,20 @@ def test_html(spark):
         "<head><title> A &amp;lt; B</title></head><header>x</header>y": ("A &lt; B", "x y"),
         "<SCRIPT a>'<title>no</title>'</script >a<!-- <b> -->b": (None, "ab"),
         "<style>never closed &nbsp; a < b": (None, "never closed &nbsp; a < b"),
+        "<script>a<style>b</style><script>c": (None, "a c"),
+        "<style>a<script>b</script><style>c": (None, "a c"),
+        "<script>a</scr<style></style>ipt>b": (None, "a b"),
         "<!--" * 100_000: (None, "<!--" * 100_000),
     }
     check(spark, title_and_body, cases)
 
+    started, unclosed = time.perf_counter(), {}
+    for name in ("script", "style", "title", "head"):
+        unclosed[f"<{name}>" * 100_000 + "end"] = (None, "end")
+        unclosed[f"<{name} " * 100_000 + "end"] = (None, f"<{name} " * 100_000 + "end")
+    check(spark, title_and_body, unclosed)
+    assert time.perf_counter() - started < 30
+
 
 @pytest.mark.parametrize("dimensions", [64, 7])
 def test_hashed_vectors(spark, dimensions):

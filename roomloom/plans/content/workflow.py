@@ -7,11 +7,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomloom.functions.vectors import DIMENSIONS
 from roomloom.plans.content.embedding import with_embedding
 from roomloom.plans.content.parsing import PARSED_COLUMNS, parsed
-from roomloom.sources.store import StoredTable
+from roomloom.sources import filesystem
+from roomloom.sources.plain_tables import save_table, stamp_of
 from roomloom.sources.tables import read_table_at, table_path
 from roomloom.sources.workspace import output_folder
 
@@ -37,36 +39,52 @@ class IngestionConfig:
     retry_delay_seconds: float = 10
 
 
+def _state_of(spark: SparkSession, source: str) -> str:
+    """Sum up the names, sizes and times of a table's files, without reading them."""
+    file_hash = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    count, total = filesystem.listing(spark, source).agg(F.count("*"), F.sum(file_hash)).first()
+    return f"{source}: {count} files, hash {total}"
+
+
 def ingest(spark: SparkSession, *, config: str) -> DataFrame:
     """Write the tables ``parsed_files`` and then ``file_vectors``, as a JSON ``config`` says.
 
-    Returns the vectors with their texts. See :class:`IngestionConfig` for the members.
+    Returns the vectors with their texts. See :class:`IngestionConfig` for the members. A stage is
+    skipped only if its table was made from the same source files and the same settings.
     """
     options = IngestionConfig(**json.loads(config))
 
     def parse() -> DataFrame:
         return parsed(read_table_at(spark, options.source, "content_files")).select(*PARSED_COLUMNS)
 
-    texts = run_stage(StoredTable(spark, f"{options.output}/parsed_files"), parse, options)
-    vectors = StoredTable(spark, f"{options.output}/file_vectors")
-    return run_stage(vectors, lambda: with_embedding(texts, options.dimensions), options)
+    def embed() -> DataFrame:
+        return with_embedding(texts, options.dimensions)
+
+    inputs = _state_of(spark, options.source)
+    texts = run_stage(spark, "parsed_files", inputs, parse, options)
+    inputs += f", {options.dimensions} dimensions"
+    return run_stage(spark, "file_vectors", inputs, embed, options)
 
 
 def run_stage(
-    table: StoredTable, compute: Callable[[], DataFrame], options: IngestionConfig
+    spark: SparkSession,
+    table: str,
+    inputs: str,
+    compute: Callable[[], DataFrame],
+    options: IngestionConfig,
 ) -> DataFrame:
-    """Fill a stage's table unless it is finished already, retrying on failure, and read it."""
-    failures = 0
-    while not table.exists:
+    """Fill a stage's table unless it stems from these ``inputs``, retrying on failure; read it."""
+    path, failures = f"{options.output}/{table}", 0
+    while stamp_of(spark, path) != inputs:
         try:
-            table.replace(compute())
+            return save_table(compute(), path, inputs)
         except Exception:
             failures += 1
             if failures > options.retries:
                 raise
-            logger.warning("Writing %s failed; trying again", table.path, exc_info=True)
+            logger.warning("Writing %s failed; trying again", path, exc_info=True)
             time.sleep(options.retry_delay_seconds)
-    return table.read()
+    return spark.read.parquet(path)
 
 
 def ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ import pkgutil
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from roomloom.functions.vectors import DIMENSIONS, tokens
+from roomloom.operators.relational import lookup
 from roomloom.plans.content.parsing import parse_files
 from roomloom.sources.plain_tables import save_table
 from roomloom.sources.workspace import output_folder
@@ -23,9 +23,9 @@ from roomloom.sources.workspace import output_folder
 # Takes an array of texts and returns a matrix with one row for each.
 Encoder = Callable[[np.ndarray], np.ndarray]
 
-# Word2Vec keeps a copy of all word vectors in every task, which bounds the vocabulary.
-_LARGEST_VOCABULARY = 1_000_000
-_RAREST_WORD = 5
+_CONTEXT_WORDS = 3
+_MARKS_PER_WORD = 5
+_STRENGTH_STEPS = 1 << 20
 
 
 def encode_passages(
@@ -48,27 +48,49 @@ def average_word_vectors(texts: DataFrame, word_vectors: DataFrame) -> DataFrame
     return _pooled(counts.join(word_vectors.select("word", "vector"), "word"))
 
 
+def _with_unit_length(rows: DataFrame) -> DataFrame:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    lengths = F.array_repeat(length, F.size("vector"))
+    unit = F.zip_with("vector", lengths, lambda x, by: F.zeroifnull(F.try_divide(x, by)))
+    return rows.withColumn("vector", unit.cast("array<float>"))
+
+
 def _pooled(pieces: DataFrame) -> DataFrame:
     summed = Summarizer.sum(array_to_vector(F.col("vector")), F.col("weight").cast("double"))
-    sums = pieces.groupBy("upload_id").agg(vector_to_array(summed).alias("sums"))
-    length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.transform("sums", lambda x: F.zeroifnull(F.try_divide(x, "length")).cast("float"))
-    return sums.withColumn("length", length).select("upload_id", unit.alias("embedding"))
+    sums = pieces.groupBy("upload_id").agg(vector_to_array(summed).alias("vector"))
+    return _with_unit_length(sums).withColumnRenamed("vector", "embedding")
 
 
 def train_word_vectors(texts: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Learn a ``vector`` for each frequent ``word`` of the bodies, with Word2Vec."""
-    spark = texts.sparkSession
-    sentences = texts.where("body IS NOT NULL").select(tokens(F.col("body")).alias("words"))
-    frequencies = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    total, commonest = frequencies.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    # No more words than the vocabulary may hold can each be this frequent.
-    rarest = max(_RAREST_WORD, total // _LARGEST_VOCABULARY + 1)
-    if commonest < rarest:
-        return spark.createDataFrame([], "word string, vector array<float>")
-    learner = Word2Vec(inputCol="words", vectorSize=dimensions, minCount=rarest, seed=0)
-    model = learner.setNumPartitions(spark.sparkContext.defaultParallelism).fit(sentences)
-    return model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
+    """Learn a ``vector`` for every ``word`` of the bodies, by random indexing (Sahlgren, 2005).
+
+    A hash gives each word a few signed positions. A word's vector sums those of the words around
+    it, itself included, and counts common neighbours less; words in like company so get like
+    vectors. The model is a table like any other, and its integer sums make it repeatable.
+    """
+    steps = F.explode(F.sequence(F.lit(-_CONTEXT_WORDS), F.lit(_CONTEXT_WORDS))).alias("step")
+    words = texts.select(tokens(F.col("body")).alias("words")).select(
+        "words", F.posexplode("words").alias("place", "word")
+    )
+    frequencies = words.groupBy(F.col("word").alias("neighbour")).agg(F.count("*").alias("overall"))
+    meetings = (
+        words.select("*", steps)
+        .groupBy("word", F.get("words", F.col("place") + F.col("step")).alias("neighbour"))
+        .count()
+    )
+    strength = F.ceil(F.col("count") / F.sqrt("overall") * _STRENGTH_STEPS)
+    code = F.xxhash64("neighbour", "mark")
+    sums = (
+        lookup(meetings, frequencies, ["neighbour"], "inner")
+        .withColumn("mark", F.explode(F.lit(list(range(_MARKS_PER_WORD)))))
+        .groupBy("word", F.pmod(code, dimensions).alias("position"))
+        .agg(F.sum(F.when(code < 0, -strength).otherwise(strength)).alias("total"))
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "total"))).alias("totals"))
+    )
+    positions = F.sequence(F.lit(0), F.lit(dimensions - 1))
+    dense = F.transform(positions, lambda position: F.zeroifnull(F.col("totals")[position]))
+    return _with_unit_length(sums.select("word", dense.cast("array<double>").alias("vector")))
 
 
 def embed_files_with_model(
@@ -83,8 +105,8 @@ def embed_files_with_model(
 
     Give either ``word_vectors``, the path of a Parquet table of ``word`` and ``vector``, or
     ``encoder``, the ``module:function`` that loads an :data:`Encoder`. With neither, word vectors
-    are learned from the files and kept as ``word_vectors``. A file in which the model finds
-    nothing to embed gets null.
+    are learned from the files and kept as ``word_vectors``. A file gets null only if it has no
+    word, or none that the given word vectors know.
     """
     if word_vectors and encoder:
         raise ValueError("Give word vectors or an encoder, not both")

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from roomloom.plans.content import semantic, workflow
-from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import table_path
 from tests import odd_tables
+from tests.comparing import assert_same_rows
 from tests.stopping import stopped_before_commit_to
 
 
@@ -24,12 +24,27 @@ def test_a_failed_stage_is_retried_twice_and_a_finished_one_never(spark, odd_dir
         workflow.ingest(spark, config=config)
     assert tried == ["parsed_files"] + ["file_vectors"] * 3
 
+    parsed_files = set((tmp_path / "parsed_files").iterdir())
     files = workflow.ingest(spark, config=config).collect()
-    assert StoredTable(spark, f"{tmp_path}/parsed_files").version == 1
+    assert set((tmp_path / "parsed_files").iterdir()) == parsed_files
     assert len(files) == len(odd_tables.generate()["content_files"])
     assert {len(file.embedding) for file in files if file.outcome == "ok"} == {8}
 
 
+def test_a_second_start_takes_in_new_uploads_and_new_settings(spark, tmp_path):
+    def start(output, dimensions):
+        source = table_path(str(tmp_path), "content_files")
+        config = {"source": source, "output": str(tmp_path / output), "dimensions": dimensions}
+        return workflow.ingest(spark, config=json.dumps(config)).toArrow()
+
+    uploads = [{"upload_id": n, "file_path": "a.txt", "file_text": f"text {n}"} for n in range(3)]
+    odd_tables.write(tmp_path, {"content_files": uploads[:1]})
+    assert start("used", 8).num_rows == 1
+    odd_tables.write(tmp_path, {"content_files": uploads[1:]})
+    assert start("used", 8).num_rows == 3
+    assert_same_rows(start("used", 4), start("fresh", 4))
+
+
 def embed(spark, folder, texts, **model):
     uploads = [{"upload_id": n, "file_path": "a.txt", "file_text": t} for n, t in enumerate(texts)]
     data = odd_tables.write(folder / "data", {"content_files": uploads})
@@ -70,5 +85,8 @@ def test_learned_vectors_relate_texts_that_share_no_word(spark, tmp_path):
     assert np.dot(soup, wine) > np.dot(soup, cable) + 0.3
 
 
-def test_too_little_text_to_learn_from(spark, tmp_path):
-    assert embed(spark, tmp_path, ["one word each"]) == [None]
+def test_words_seen_only_once_get_vectors_and_two_runs_agree(spark, tmp_path):
+    texts = ["vegan buffet terrace", "alone", *["the usual words"] * 10, "?!"]
+    *vectors, wordless = embed(spark, tmp_path / "first", texts)
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx([1] * 12) and wordless is None
+    assert embed(spark, tmp_path / "second", texts) == [*vectors, None]

@@ -33,8 +33,8 @@ def _clustered(rooms: DataFrame, segments: int) -> DataFrame:
     for seed in range(_MOST_STARTS):
         model = learner.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(_with_features(rooms))
+            return model.transform(_with_features(rooms))
+    raise ValueError(f"Every start left one of the {possible} segments empty; ask for fewer")
 
 
 def room_segments(

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from roomloom.sources.plain_tables import save_table
 from roomloom.sources.workspace import materialize, output_folder
 
 _HELD_OUT_EVERY = 5
-_HASHED_FEATURES = 1 << 12
+_HASHED_FEATURES = 1 << 10
 # Ratios are compared in bands on a logarithmic scale; each band is about 8% wide.
 _BANDS_PER_UNIT = 12
 
@@ -106,15 +106,19 @@ def _read_layout_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classify_setup_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def classify_setup_type(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, training_rows: int = 8_000
+) -> DataFrame:
     """Tell each current setup's layout from its notes and capacity, to name the unnamed ones.
 
-    A naive Bayes model needs one pass over the data. It is saved in a new folder under
-    ``layout_models``, and scoring loads it from there.
+    A naive Bayes model learns from at most ``training_rows`` labelled setups, chosen by a hash, and
+    then scores every setup. That bounds the layouts it can know, and so its size, at 8 KB for each.
+    It is saved in a new folder under ``layout_models``, and scoring loads it from there.
     """
     cases = materialize(_read_layout_cases(spark, data_dir))
     shown = cases.drop("clues").columns
-    training = cases.where("NOT held_out AND layout IS NOT NULL")
+    labelled = cases.where("NOT held_out AND layout IS NOT NULL")
+    training = labelled.orderBy(F.xxhash64(*shown), *shown).limit(training_rows)
     if training.isEmpty():
         return cases.select(*shown, F.lit(None).cast("string").alias("predicted_layout"))
 
@@ -126,5 +130,7 @@ def classify_setup_type(spark: SparkSession, data_dir: str, output: str | None =
     path = f"{output_folder(spark, output)}/layout_models/{uuid.uuid4().hex}"
     Pipeline(stages=stages).fit(training).save(path)
     indexer, hasher, classifier = PipelineModel.load(path).stages
-    predicted = F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("predicted_layout")
-    return classifier.transform(hasher.transform(cases)).select(*shown, predicted)
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_layout")
+    namer.setLabels(indexer.labels)
+    scored = namer.transform(classifier.transform(hasher.transform(cases)))
+    return scored.select(*shown, "predicted_layout")

@@ -6,9 +6,9 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from roomloom.jobs import AREAS, JOBS
-from roomloom.sources.store import StoredTable
 from tests import odd_tables
 from tests.comparing import assert_same_rows, defined, run_sql
 
@@ -166,6 +166,15 @@ def test_one_training_row_is_enough(spark, tmp_path, name, rooms):
     assert [row[-1] is not None for row in JOBS[name](spark, data).collect()] == [rooms > 1] * rooms
 
 
+def test_free_text_names_cannot_grow_the_classifier(spark, tmp_path):
+    setups = [(n % 40, f"name {n}", n) for n in range(20_000)]
+    data = small_catalogue(tmp_path / "data", [(100, 20)] * 40, setups)
+    scored = JOBS["classify_setup_type"](spark, data, str(tmp_path), training_rows=300)
+    assert scored.where("predicted_layout IS NOT NULL").count() == len(setups)
+    (saved,) = (tmp_path / "layout_models").iterdir()
+    assert PipelineModel.load(str(saved)).stages[-1].numClasses == 300
+
+
 def test_segments_are_tight_and_ordered(spark, sample_dir, tmp_path):
     rooms = defined("current_deliveries", sample_dir).to_pandas()
     sizes = ["areaInSquareFeet", "maximumOccupancy"]
@@ -182,7 +191,7 @@ def test_segments_are_tight_and_ordered(spark, sample_dir, tmp_path):
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert ((points - centres[segments]) ** 2).sum() <= 1.2 * baseline
 
-    kept = StoredTable(spark, f"{tmp_path}/segment_centres").read().orderBy("segment").toPandas()
+    kept = spark.read.parquet(f"{tmp_path}/segment_centres").orderBy("segment").toPandas()
     assert kept[["log_area", "log_occupancy"]].to_numpy() == pytest.approx(centres)
     assert kept.room_count.tolist() == np.bincount(segments).tolist()
 

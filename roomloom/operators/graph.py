@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomloom import settings
-from roomloom.operators import graph_joins, graph_walks
+from roomloom.operators import graph_joins, graph_reduction, graph_walks
 from roomloom.operators.relational import lookup
 
 
@@ -30,10 +30,23 @@ def cycle_members(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """List each ``node`` that reaches itself, with the fewest links for that, ``shortest_loop``.
 
     Nodes that reach each other share a ``cycle_id``, the smallest among them, and a
-    ``cycle_size``. ``links`` is read several times.
+    ``cycle_size``. A large graph is first cut into these groups, and loops are searched only inside
+    each. ``links`` is read several times.
     """
     columns = "node string, cycle_id string, cycle_size bigint, shortest_loop int"
-    return _solve(links, scope, columns, graph_walks.cycles, graph_joins.cycles)
+
+    def search(graphs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _solve(graphs, keys, columns, graph_walks.cycles, graph_joins.cycles)
+
+    def groups_of(small: DataFrame) -> DataFrame:
+        return search(small, scope).withColumnRenamed("cycle_id", "group")
+
+    def search_each_group(large: DataFrame, keys: Sequence[str]) -> DataFrame:
+        most = settings.limit(links.sparkSession, settings.MAX_TASK_LINKS)
+        inside = graph_reduction.links_on_cycles(large, keys, most, groups_of)
+        return search(inside, [*keys, "group"]).drop("group")
+
+    return _solve(links, scope, columns, graph_walks.cycles, search_each_group)
 
 
 def connected_groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from roomloom.operators.relational import lookup
 from roomloom.sources.workspace import materialize
 
-# Peeling ends with the first pass that leaves this share of the links.
-_PEELING_STALLS = 0.5
-
 
 def paths(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Extend the paths of exactly n hops by those of up to n hops, for n = 1, 2, 4 and so on."""
@@ -27,23 +24,9 @@ def paths(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return known
 
 
-def _without_dead_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Peel off links that nothing leads to or that lead nowhere, for as long as that pays."""
-    before = links.count()
-    while True:
-        entered = links.select(*scope, F.col("target").alias("source")).distinct()
-        left = links.select(*scope, F.col("source").alias("target")).distinct()
-        led_to = lookup(links, entered, [*scope, "source"], "left_semi")
-        links = materialize(lookup(led_to, left, [*scope, "target"], "left_semi"))
-        after = links.count()
-        if after >= _PEELING_STALLS * before:
-            return links
-        before = after
-
-
 def cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Find the pairs of nodes with a path in both directions, among links that can be on one."""
-    reachable = paths(_without_dead_ends(links, scope), scope)
+    """Find the pairs of nodes with a path in both directions. Pass only links on a cycle."""
+    reachable = paths(links, scope)
     ends = F.array_distinct(F.sort_array(F.array("source", "target"))).alias("ends")
     loop = F.min(F.when(F.col("source") == F.col("target"), F.col("hops")))
     return (

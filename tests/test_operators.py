@@ -169,3 +169,11 @@ def test_graphs(spark, configure, most_links):
     assert tuples(shortest_paths(frame, ["graph"])) == paths
     assert tuples(cycle_members(frame, ["graph"])) == cycles
     assert tuples(connected_groups(frame, ["graph"])) == groups
+
+
+def test_cycles_of_a_long_chain_are_found_without_its_paths(spark, monkeypatch):
+    monkeypatch.delattr("roomloom.operators.graph_joins.paths")
+    chain = spark.range(50_000).selectExpr("1 AS g", "string(id) source", "string(id + 1) target")
+    links = materialize(chain.union(spark.sql("VALUES (1, '30002', '30000')")))
+    found = sorted(map(tuple, cycle_members(links, ["g"]).collect()))
+    assert found == [(1, str(node), "30000", 3, 3) for node in range(30_000, 30_003)]

@@ -6,8 +6,11 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomloom import settings
 from roomloom.functions.conditions import all_present
-from roomloom.operators.relational import lookup, never_broadcast, where_computed
+from roomloom.operators.relational import frequent_keys, lookup, never_broadcast, where_computed
+
+_FEWEST_HOT_ROWS = 2_000
 
 
 def pack(child: DataFrame, keys: Sequence[str], name: str, fields: Mapping[str, str]) -> DataFrame:
@@ -29,20 +32,46 @@ def collect_children(children: DataFrame, keys: Sequence[str]) -> DataFrame:
     return children.groupBy(*keys).agg(*lists)
 
 
-def lists_for(parents: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Give each parent key one list for each table of packed children, in one aggregation.
+def nest(
+    parents: DataFrame,
+    children: Sequence[DataFrame],
+    keys: Sequence[str],
+    parent_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Give every parent row one list for each table of packed children. Null keys match nothing.
 
-    Orphans and null keys are left out beforehand, so the only lists ever gathered are those that
-    a result has to hold.
+    The keys are counted first, the parents' from ``parent_keys`` if that is cheaper to read.
+    Ordinary keys then cost one shuffle of the children and one of the parents. A key that alone
+    would outweigh an average task takes a longer way on which Spark can split it.
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), children)
-    parent_keys = where_computed(parents.select(*keys), all_present(keys)).distinct()
-    return never_broadcast(collect_children(lookup(stacked, parent_keys, keys, "left_semi"), keys))
+    stacked = where_computed(stacked, all_present(keys))
+    parent_keys = (parents if parent_keys is None else parent_keys).select(*keys)
+    counts, total = frequent_keys(parent_keys.union(stacked.select(*keys)), _FEWEST_HOT_ROWS)
+    average_task = total / settings.shuffle_tasks(parents.sparkSession)
+    most = min(average_task, settings.limit(parents.sparkSession, settings.MAX_WINDOW_ROWS))
+    if not (hot := [key for key, count in counts.items() if count > most]):
+        return _nest_together(parents, stacked, keys)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    ordinary = _nest_together(where_computed(parents, ~is_hot), stacked.where(~is_hot), keys)
+    return ordinary.union(_nest_apart(where_computed(parents, is_hot), stacked.where(is_hot), keys))
+
+
+def _nest_together(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join in the tasks that gather the lists.
+
+    The join columns are never null, so Spark derives no filters that would compute the keys again.
+    """
+    key_type = parents.select(*keys).schema.toNullable()
+    key = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys).cast(key_type)}
+    lists = collect_children(children.withColumns(key).drop(*keys), list(key))
+    return parents.withColumns(key).join(never_broadcast(lists), list(key), "left").drop(*key)
 
 
-def nest(parents: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Attach its lists to every parent row. Rows that share a key each get all its children."""
-    return lookup(parents, lists_for(parents, children, keys), keys)
+def _nest_apart(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave orphans out before lists are gathered, and give the join a shuffle of its own."""
+    wanted = lookup(children, parents.select(*keys).distinct(), keys, "left_semi")
+    return lookup(parents, never_broadcast(collect_children(wanted, keys)), keys)
 
 
 def with_json(rows: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:

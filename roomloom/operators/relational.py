@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roomloom import settings
 
+# A key that is not among so many of the most frequent holds too small a share to matter.
+_MOST_FREQUENT_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` of few rows per key.
@@ -36,6 +39,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= most else never_broadcast(table)
 
 
+def frequent_keys(keys: DataFrame, more_than: int) -> tuple[dict[int, int], int]:
+    """Count the rows of the most frequent keys, by the ``xxhash64`` of their columns, and all rows.
+
+    Only hashes are shuffled. The counts are for choosing how a key is joined, never whether.
+    """
+    counts = keys.select(F.xxhash64(*keys.columns).alias("hash")).rollup("hash").count()
+    ranked = counts.where(F.col("count") > more_than).orderBy(F.desc("count"))
+    found = dict(ranked.take(_MOST_FREQUENT_KEYS + 1))
+    return found, found.pop(None, 0)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without computing them again.
 

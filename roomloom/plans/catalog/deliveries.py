@@ -16,13 +16,13 @@ from roomloom.operators.timeline import Timeline
 from roomloom.plans.feeds.layout import ROOM, ROOM_IN_RUN, Feeds
 from roomloom.plans.feeds.parameters import runs_with_rooms
 from roomloom.plans.feeds.rooms import (
-    child_lists,
     chosen_by_key,
     documents_of,
     identified,
     typed_feeds,
     typed_rooms,
     typed_setups,
+    with_children,
     with_clean_keys,
     with_document,
     with_periods,
@@ -58,10 +58,8 @@ def delivery_keys(rooms: DataFrame, runs: DataFrame) -> DataFrame:
 
 def delivered_documents(feeds: Feeds, runs: DataFrame) -> DataFrame:
     """Give the document of every delivery, with a ``digest`` by which to compare it cheaply."""
-    # Deliveries have the same keys as the room records, which are cheaper to list.
-    lists = child_lists(typed_feeds(feeds))
     rooms = with_periods(typed_rooms(delivery_records(feeds.rooms, runs)))
-    documents = with_document(lookup(rooms, lists, ROOM_IN_RUN))
+    documents = with_document(with_children(rooms, typed_feeds(feeds)))
     digest = F.unhex(F.sha2("json_content", 256)).alias("digest")
     return documents.select(*ROOM, *RECORD_ORDER, "arrived_at", "json_content", digest)
 

@@ -1,14 +1,16 @@
 """Wrap room documents in the nine-column records of the staging table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomloom.operators.relational import lookup, where_computed
-from roomloom.plans.feeds.layout import ID_IN_RUN, PERIOD_LIST, ROOM_IN_RUN, Feeds
+from roomloom import settings
+from roomloom.operators.relational import frequent_keys, lookup, never_broadcast, where_computed
+from roomloom.plans.feeds.layout import ID_IN_RUN, PERIOD_LIST, Feeds
 from roomloom.plans.feeds.parameters import with_parameters
-from roomloom.plans.feeds.rooms import child_lists, typed_feeds, with_document, with_periods
+from roomloom.plans.feeds.rooms import typed_feeds, with_children, with_document, with_periods
 from roomloom.sources.tables import STAGING_COLUMNS
 
 # The values by which the staging table's consumers know a new function-room record.
@@ -16,6 +18,8 @@ JSON_TYPE = "F"
 PENDING = "PENDING"
 JOB_LABEL = "aws glue fr job"
 
+_RECORDS_PER_TILE = 10_000
+
 
 def staging_records(
     feeds: Feeds, runs: DataFrame, *, id_only: bool = False, label: str = JOB_LABEL
@@ -30,11 +34,9 @@ def staging_records(
     # Parameters are joined while rows are still narrow.
     rooms = with_parameters(typed.rooms, runs)
     if id_only:
-        # Rows multiply first, so that the join with the children can spread a frequent id.
-        rooms, keys = with_partner_periods(rooms, typed.rooms), ID_IN_RUN
+        nested = with_partner_periods(with_children(rooms, typed, ID_IN_RUN), typed.rooms)
     else:
-        rooms, keys = with_periods(rooms), ROOM_IN_RUN
-    nested = lookup(rooms, child_lists(typed, keys), keys)
+        nested = with_periods(with_children(rooms, typed))
     return in_file_layout(enveloped(with_document(nested), ["run_id"], label), ["run_id"])
 
 
@@ -63,10 +65,41 @@ def with_partner_periods(rooms: DataFrame, partners: DataFrame) -> DataFrame:
     """Repeat each room with the periods of every typed partner of the same run and room id.
 
     A room with a null id stays single and gets no periods. Partners with equal periods are counted
-    rather than paired one by one.
+    rather than paired one by one, and the records of a frequent id are made by many tasks.
     """
     with_id = where_computed(with_periods(partners), F.isnotnull("functionroomid"))
     period_lists = with_id.groupBy(*ID_IN_RUN, PERIOD_LIST).agg(F.count("*").alias("copies"))
+    frequent, _ = frequent_keys(with_id.select(*ID_IN_RUN), math.isqrt(_RECORDS_PER_TILE))
+    if frequent:
+        is_frequent = F.xxhash64(*ID_IN_RUN).isin(*frequent) & F.isnotnull("functionroomid")
+        tiled = _paired_in_tiles(where_computed(rooms, is_frequent), period_lists, frequent)
+        others = lookup(where_computed(rooms, ~is_frequent), period_lists, ID_IN_RUN)
+        paired = others.unionByName(tiled)
+    else:
+        paired = lookup(rooms, period_lists, ID_IN_RUN)
     each_copy = F.explode_outer(F.sequence(F.lit(1), "copies"))
-    paired = lookup(rooms, period_lists, ID_IN_RUN)
     return paired.withColumn("copies", each_copy).drop("copies")
+
+
+def _paired_in_tiles(rooms: DataFrame, period_lists: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Deal the partners of each frequent id out to tiles, and pair every room with every tile."""
+    spark = rooms.sparkSession
+    tasks = settings.shuffle_tasks(spark)
+    counts = [(key, min(k * k // _RECORDS_PER_TILE, k, 4 * tasks)) for key, k in sizes.items()]
+    tilings = F.broadcast(spark.createDataFrame(counts, "_id_hash bigint, _tiles bigint"))
+
+    def with_tiles(rows: DataFrame) -> DataFrame:
+        return rows.join(tilings, F.xxhash64(*ID_IN_RUN) == F.col("_id_hash")).drop("_id_hash")
+
+    tiles, share = F.col("_tiles"), F.col("_share")
+    dealt = (
+        with_tiles(period_lists)
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.least("copies", tiles) - 1)))
+        .withColumn("_tile", (F.pmod(F.xxhash64(PERIOD_LIST), tiles) + share) % tiles)
+        .withColumn("copies", F.ceil((F.col("copies") - share) / tiles))
+        .drop("_tiles", "_share")
+    )
+    tile = [*ID_IN_RUN, "_tile"]
+    everywhere = with_tiles(rooms).withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    paired = everywhere.repartition(tasks, *tile).join(never_broadcast(dealt), tile)
+    return paired.drop("_tiles", "_tile")

@@ -10,8 +10,8 @@ from roomloom.functions.conditions import all_present
 from roomloom.functions.periods import closures
 from roomloom.operators.cleanse import cleanse
 from roomloom.operators.conform import conform
-from roomloom.operators.nest import lists_for, pack, with_json
-from roomloom.operators.relational import lookup, where_computed
+from roomloom.operators.nest import nest, pack, with_json
+from roomloom.operators.relational import where_computed
 from roomloom.plans.feeds import layout
 from roomloom.plans.feeds.layout import CLEANSING, PERIOD_LIST, ROOM, ROOM_IN_RUN, Feeds
 from roomloom.sources.plain_tables import save_table
@@ -85,15 +85,15 @@ def packed_parts(components: DataFrame, keys: Sequence[str] = ROOM_IN_RUN) -> Da
     return pack(components, keys, layout.PART_LIST, layout.PART_ITEM)
 
 
-def child_lists(typed: Feeds, keys: Sequence[str] = ROOM_IN_RUN) -> DataFrame:
-    """Give the lists of setups and components for each key of the typed rooms."""
+def with_children(rooms: DataFrame, typed: Feeds, keys: Sequence[str] = ROOM_IN_RUN) -> DataFrame:
+    """Add the lists of setups and components to rows that stem from the typed rooms."""
     children = [packed_setups(typed.setups, keys), packed_parts(typed.components, keys)]
-    return lists_for(typed.rooms, children, keys)
+    return nest(rooms, children, keys, parent_keys=typed.rooms)
 
 
 def nested_rooms(typed: Feeds) -> DataFrame:
     """Give each typed room its three lists."""
-    return with_periods(lookup(typed.rooms, child_lists(typed), ROOM_IN_RUN))
+    return with_periods(with_children(typed.rooms, typed))
 
 
 def with_published_id(rooms: DataFrame) -> DataFrame:

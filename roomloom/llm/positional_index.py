@@ -16,8 +16,9 @@ from roomloom.llm.corpus import doc_id, doc_key, text_of
 from roomloom.operators.relational import broadcast_if_small, never_broadcast
 from roomloom.sources.workspace import Scratch, materialize
 
-# A term is a run of ASCII letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A term is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by
+# one, because Java looks listed characters up in a table but tries ranges one after another.
+TERM = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 class PositionalIndex(NamedTuple):

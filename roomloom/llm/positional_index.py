@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomloom.llm.corpus import doc_id, doc_key, text_of
-from roomloom.operators.relational import broadcast_if_small, never_broadcast
+from roomloom.operators.relational import broadcast_if_small, lookup, never_broadcast
 from roomloom.sources.workspace import Scratch, materialize
 
 # A term is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by
@@ -71,7 +71,7 @@ def _rarest_first(index: PositionalIndex, queries: DataFrame, count: int) -> Dat
     frequencies = _lists_of(index, terms).groupBy("term").agg(F.count("*").alias("frequency"))
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
     return (
-        terms.join(frequencies, "term", "left")
+        lookup(terms, frequencies, ["term"])
         .groupBy("query_id")
         .agg(F.slice(by_rarity, 1, count).alias("rarest"))
         .where(F.col("rarest")[0]["frequency"].isNotNull())
@@ -111,7 +111,8 @@ def phrase_matches(
     )
     length = F.size("terms")
     return (
-        index.documents.join(broadcast_if_small(candidates), "doc_key")
+        index.documents.join(broadcast_if_small(candidates.select("doc_key")), "doc_key", "semi")
+        .join(never_broadcast(candidates), "doc_key")
         .select("doc_key", "doc_id", "candidates", terms_of(F.col("text")).alias("words"))
         .select("doc_key", "doc_id", "words", F.inline("candidates"))
         .where(F.forall(F.transform("terms", _stands_in_text), lambda found: found))

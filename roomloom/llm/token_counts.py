@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 from roomloom.llm.batches import text_slices
 from roomloom.llm.corpus import doc_id, text_of
 from roomloom.llm.offsets import with_offsets
-from roomloom.llm.tokenizing import Encoder, share_tokenizer
+from roomloom.llm.tokenizing import SharedEncoder
 from roomloom.sources.workspace import Scratch, materialize
 
 
 def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Give each row's ``doc_id`` and the ``n_tokens`` of its whole text; 0 for a null text."""
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    encoder = SharedEncoder(docs.sparkSession, tokenizer)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for rows in text_slices(batches, "text"):
-            encoder = encoder or Encoder(definition.value)
-            _, bounds = encoder.encode(rows["text"])
+            _, bounds = encoder.get().encode(rows["text"])
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": np.diff(bounds)})
 
     texts = docs.select(doc_id(), text_of().alias("text"))

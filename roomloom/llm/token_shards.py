@@ -26,7 +26,7 @@ from roomloom.llm.batches import SLICE_BYTES, bounds_of, text_slices
 from roomloom.llm.corpus import doc_id, text_of
 from roomloom.llm.elias_fano import EliasFano
 from roomloom.llm.offsets import with_offsets
-from roomloom.llm.tokenizing import Encoder, share_tokenizer
+from roomloom.llm.tokenizing import Encoder, SharedEncoder
 from roomloom.sources import filesystem
 from roomloom.sources.workspace import Scratch, materialize
 
@@ -116,16 +116,15 @@ def write_token_shards(
     if not 0 <= end_id < 1 << 32:
         raise ValueError("end_id must be an unsigned 32-bit integer")
     spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer)
+    encoder = SharedEncoder(spark, tokenizer)
     folder = binary_files.empty_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices, encoder = text_slices(batches, "text"), None
+        slices = text_slices(batches, "text")
         for number, first in enumerate(slices):
-            encoder = encoder or Encoder(definition.value)
             name = f"shard-{TaskContext.get().partitionId():08d}-{number:06d}"
             rest = chain([first], slices)
-            counts = _write_shard(f"{folder}/{name}", rest, encoder, end_id, shard_tokens)
+            counts = _write_shard(f"{folder}/{name}", rest, encoder.get(), end_id, shard_tokens)
             yield pa.RecordBatch.from_pylist([{"shard": name, **counts}])
 
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]

@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,13 +18,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MEMORY_BYTES = 48 << 20
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors; by default the byte-level BPE in $TOKENIZER_DIR."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text("utf-8"))
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Tell whether a word's ids are sure not to depend on the words around it."""
     if tokenizer.normalizer or not tokenizer.pre_tokenizer:
         return False
@@ -36,16 +29,17 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not getattr(tokenizer.model, "dropout", None)
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(mark in token.content for token in added for mark in " \n.,")
     )
 
 
 class Encoder:
     """Gives the ids that the library gives for whole texts, with no special tokens added.
 
-    A byte-level BPE never merges across the space that starts a word. With such a tokenizer texts
-    are cut there, and the library encodes each distinct word once. Other tokenizers get whole
-    texts. Truncation and padding are off, whatever the file says.
+    A byte-level BPE never merges across the border of a word. With such a tokenizer texts are cut
+    there, and the library encodes each distinct word once. Other tokenizers get whole texts.
+    Truncation and padding are off, whatever the file says.
     """
 
     def __init__(self, definition: str) -> None:
@@ -54,7 +48,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(self._tokenizer)
+        self._by_word = _splits_into_words(self._tokenizer)
         self._forget()
 
     @property
@@ -78,11 +72,18 @@ class Encoder:
 
     @staticmethod
     def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, and before each space that surely starts or ends its white space."""
+        """Cut between texts, and where ASCII neighbours prove that the tokenizer would cut too.
+
+        That is before the first or last space of a run of white space, behind a single line break,
+        and between a letter and a full stop or comma.
+        """
         visible = (content > 0x20) & (content < 0x7F)
+        letter = ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
         cut = np.zeros(len(content) + 1, bool)
-        cut[1:-2] = (content[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+        cut[1:-2] = (content[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
         cut[text_bounds[text_bounds > 0] - 1] = False
+        cut[2:-1] |= (content[1:-1] == ord("\n")) & visible[:-2] & visible[2:]
+        cut[1:-1] |= letter[:-1] & ((content[1:] == ord(".")) | (content[1:] == ord(",")))
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
@@ -112,3 +113,18 @@ class Encoder:
             ids.append(np.array(found.ids, np.uint32))
         self._words = pa.concat_arrays([self._words, words])
         self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
+
+
+class SharedEncoder:
+    """A tokenizer file, sent to the executors; by default the byte-level BPE in $TOKENIZER_DIR."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+        self._shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
+
+    def get(self) -> Encoder:
+        """Give the worker's encoder. It lives with the broadcast, so later tasks find its words."""
+        held = self._shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]

@@ -36,7 +36,7 @@ def encoded(texts, name=tokenizing.DEFAULT_TOKENIZER):
 def test_the_encoder_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 100_000)
     rng, encoder = random.Random(0), tokenizing.Encoder(tokenizer_file(name).read_text())
-    pieces = [*"    \n\n\t\r\x1c\x85  é😀7.'\x00", "the", "'s", "Zu", "<|endoftext|>"]
+    pieces = [*"    \n\n\t\r\x1c\x85  é😀7.,'\x00", "the", "'s", "Zu", "<|endoftext|>"]
     for _ in range(20):
         texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(300)]
         ids, bounds = encoder.encode(pa.array(["cut off", *texts])[1:])

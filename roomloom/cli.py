@@ -2,18 +2,19 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from roomloom.jobs import JOBS, Job
 from roomloom.plans.content.workflow import ingest
+from roomloom.plans.export.from_inbox import export_inbox
 from roomloom.plans.export.publishing import export_run, export_tables
 from roomloom.settings import RECOMMENDED
 
 COMMANDS: dict[str, Job] = {
-    **{command.__name__: command for command in (export_run, export_tables, ingest)},
+    **{job.__name__: job for job in (export_run, export_inbox, export_tables, ingest)},
     **JOBS,
 }
 
@@ -33,11 +34,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=convert, default=parameter.default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """Make a sub-command of every job."""
     parser = argparse.ArgumentParser(prog="roomloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -48,13 +49,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> None:
     """Run the job named on the command line, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, result_folder = options.pop("job"), options.pop("save_result")
     given = dict(setting.split("=", 1) for setting in options.pop("conf"))
     builder = SparkSession.builder.appName(f"roomloom {name}").config(map=_SESSION_DEFAULTS | given)
-    result = COMMANDS[name](SparkSession.getActiveSession() or builder.getOrCreate(), **options)
+    result = jobs[name](SparkSession.getActiveSession() or builder.getOrCreate(), **options)
     if result_folder:
         result.write.parquet(result_folder)
     else:

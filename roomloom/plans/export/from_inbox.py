@@ -1,18 +1,21 @@
 """Runs that arrive as files: land them, validate them and export the sound ones once."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions.text import comma_list
-from roomloom.operators.relational import lookup
-from roomloom.plans.export.publishing import folder_owners, publish
-from roomloom.plans.export.records import staging_records
+from roomloom.operators.relational import broadcast_if_small, lookup
+from roomloom.plans.export.publishing import ExportOptions, folder_owners, publish
+from roomloom.plans.export.records import JOB_LABEL
 from roomloom.plans.feeds.layout import Feeds
-from roomloom.sources.inbox import data_records, lay_out, named_records, read_inbox, with_header
+from roomloom.sources.inbox import lay_out, named_records, read_inbox, split_files, with_header
 from roomloom.sources.plain_tables import save_table
+from roomloom.sources.staging_files import STANDARD, Dialect
 from roomloom.sources.store import StoredTable
-from roomloom.sources.tables import FEED_COLUMNS, read_table
-from roomloom.sources.workspace import materialize, output_folder
+from roomloom.sources.tables import FEED_COLUMNS, read_table, read_table_at
+from roomloom.sources.workspace import Scratch, materialize, output_folder
 
 FEEDS = list(FEED_COLUMNS)
 ALL_FEED_COLUMNS = list(dict.fromkeys(name for names in FEED_COLUMNS.values() for name in names))
@@ -70,11 +73,11 @@ def run_verdicts(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_feeds(files: DataFrame, verdicts: DataFrame) -> Feeds:
-    """Parse the latest files of the accepted runs, once, into the three raw feeds."""
+def accepted_feeds(records: DataFrame, verdicts: DataFrame) -> Feeds:
+    """Give the parsed records of the latest files of the accepted runs as the three raw feeds."""
     chosen = verdicts.where("accepted").select(F.explode("file_ids").alias("file_id"))
-    records = named_records(files.join(chosen, "file_id", "left_semi"), _FILE, ALL_FEED_COLUMNS)
-    return _split_by_feed(materialize(records), ["run_id"])
+    data = records.where("NOT is_header").join(broadcast_if_small(chosen), "file_id", "left_semi")
+    return _split_by_feed(data, ["run_id"])
 
 
 def _split_by_feed(records: DataFrame, keep: list[str]) -> Feeds:
@@ -94,38 +97,74 @@ def _files_of_open_runs(files: DataFrame, consumed: StoredTable) -> DataFrame:
     return lookup(files, open_runs, ["run_id"], "left_semi")
 
 
-def export_inbox(manifest: DataFrame, inbox: str, runs: DataFrame, output: str) -> DataFrame:
-    """Export the accepted runs of an inbox that have unconsumed files, and return their records.
+def export_files(
+    pending: DataFrame, files: DataFrame, runs: DataFrame, output: str, options: ExportOptions
+) -> DataFrame:
+    """Export the accepted runs among those that the ``pending`` files belong to.
 
-    Other runs are reported in the table ``rejected_runs`` and judged again at the next start.
-    Files are never deleted: the table ``consumed_files`` marks them, after the write.
+    ``pending`` has each file's ids, ``feed`` and ``arrived_at``, and ``files`` their texts. Other
+    runs are reported in the table ``rejected_runs`` and judged again at the next start. Files are
+    never deleted: the table ``consumed_files`` marks them, after the write.
     """
-    consumed = StoredTable(manifest.sparkSession, f"{output}/{_CONSUMED_FILES}")
-    pending = _files_of_open_runs(manifest, consumed)
-    files = read_inbox(pending, inbox)
-    verdicts = materialize(run_verdicts(files))
-    save_table(verdicts.where("NOT accepted").drop("accepted"), f"{output}/rejected_runs")
-    records = materialize(staging_records(accepted_feeds(files, verdicts), runs))
-
-    # Earlier runs still compete for their folders, so a late, older run cannot replace them.
-    accepted = verdicts.where("accepted").select("run_id")
-    exported = accepted.union(consumed.read().select("run_id")) if consumed.exists else accepted
-    owners = folder_owners(runs.join(exported, "run_id", "left_semi"))
-    publish(records, owners.join(accepted, "run_id", "left_semi"), output, even_empty=True)
-
-    consumed.upsert(pending.join(accepted, "run_id", "left_semi"), ["file_id"])
+    spark = runs.sparkSession
+    consumed = StoredTable(spark, f"{output}/{_CONSUMED_FILES}")
+    with Scratch(spark) as scratch:
+        parsed = scratch.table(named_records(files, _FILE, ALL_FEED_COLUMNS))
+        headers = parsed.where("is_header").select("file_id", "header")
+        verdicts = scratch.table(run_verdicts(pending.join(headers, "file_id", "left")))
+        save_table(verdicts.where("NOT accepted").drop("accepted"), f"{output}/rejected_runs")
+        records = materialize(options.records(accepted_feeds(parsed, verdicts), runs))
+
+        # Earlier runs still compete for their folders, so a late, older run cannot replace them.
+        accepted = exported = verdicts.where("accepted").select("run_id")
+        if consumed.exists:
+            exported = accepted.union(consumed.read().select("run_id"))
+        owners = folder_owners(runs.join(exported, "run_id", "left_semi"))
+        publish(records, owners.join(accepted, "run_id", "left_semi"), output, options.dialect)
+
+        consumed.upsert(pending.join(accepted, "run_id", "left_semi"), ["file_id"])
     return records
 
 
+def export_inbox(
+    spark: SparkSession,
+    *,
+    inbox: str,
+    runs: str,
+    output: str,
+    id_only: bool = False,
+    override_rules: str | None = None,
+    label: str = JOB_LABEL,
+    sink_delimiter: str = STANDARD.delimiter,
+    sink_escape: str = STANDARD.escape,
+) -> DataFrame:
+    """Export each delivery in an inbox folder once, and return the records of this start.
+
+    A delivery is a folder ``<run_id>`` with ``rooms.csv``, ``components.csv`` and ``setups.csv``.
+    It waits until all three are sound and the Parquet table ``runs`` lists its arguments, and it is
+    exported anew when a file is sent again. :class:`ExportOptions` explains the options.
+    """
+    options = ExportOptions(id_only, override_rules, label, Dialect(sink_delimiter, sink_escape))
+    arguments, files = read_table_at(spark, runs, "export_runs"), read_inbox(spark, inbox)
+    manifest = files.select(*_FILE, F.col("modified_at").alias("arrived_at"))
+    announced = manifest.join(arguments, "run_id", "left_semi")
+    pending = _files_of_open_runs(announced, StoredTable(spark, f"{output}/{_CONSUMED_FILES}"))
+    # This bound reaches the scan, which then does not open the files of earlier deliveries.
+    oldest = F.lit(pending.agg(F.min(F.unix_micros("arrived_at"))).first()[0]).cast("bigint")
+    recent = files.where(F.col("modified_at") >= F.timestamp_micros(oldest))
+    return export_files(pending, recent, arguments, output, options)
+
+
 def read_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the records of all inbox files as raw text, matching columns by each file's header.
 
     Keeps them as ``raw_rooms``, ``raw_components`` and ``raw_setups``, and returns all together.
     """
     output = output_folder(spark, output)
-    inbox = f"{output}/inbox"
-    files = read_inbox(lay_out(read_table(spark, data_dir, "inbox_files"), inbox), inbox)
-    records = materialize(named_records(files, _FILE, ALL_FEED_COLUMNS))
+    inbox = f"{output}/inbox/{uuid.uuid4().hex}"
+    lay_out(read_table(spark, data_dir, "inbox_files"), inbox)
+    parsed = named_records(read_inbox(spark, inbox), _FILE, ALL_FEED_COLUMNS)
+    records = materialize(parsed.where("NOT is_header").drop("is_header", "header"))
     for feed, rows in _split_by_feed(records, ["file_id", "run_id"]).by_name().items():
         save_table(rows, f"{output}/raw_{feed}")
     return records
@@ -138,10 +177,10 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     and ragged records are reported but do not reject a file.
     """
     files = with_header(read_table(spark, data_dir, "inbox_files"))
-    records = data_records(files.select("file_id", "file_text", F.size("header").alias("width")))
-    surplus = F.size("fields") - F.col("width")
+    records = split_files(files.select("file_id", "file_text", F.size("header").alias("width")))
+    surplus = F.array_size("fields") - F.col("width")
     counts = records.groupBy("file_id").agg(
-        F.count("*").alias("record_count"),
+        F.count("fields").alias("record_count"),
         F.count_if(surplus < 0).alias("short_records"),
         F.count_if(surplus > 0).alias("long_records"),
     )
@@ -161,5 +200,6 @@ def room_export_from_files(
     consumed = StoredTable(spark, f"{output}/{_CONSUMED_FILES}")
     files = _files_of_open_runs(read_table(spark, data_dir, "inbox_files"), consumed)
     inbox = f"{output}/inbox/{consumed.version + 1}"
-    runs = read_table(spark, data_dir, "export_runs")
-    return export_inbox(lay_out(files, inbox), inbox, runs, output)
+    lay_out(files, inbox)
+    pending, runs = files.select(*_FILE, "arrived_at"), read_table(spark, data_dir, "export_runs")
+    return export_files(pending, read_inbox(spark, inbox), runs, output, ExportOptions())

@@ -1,18 +1,24 @@
 """The main job: export runs and publish each one to its dated folder."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.operators.conform import require_columns
-from roomloom.operators.relational import lookup
-from roomloom.plans.export.records import staging_records
+from roomloom.plans.export.records import JOB_LABEL, staging_records
 from roomloom.plans.feeds.layout import FEED_TABLES, Feeds
+from roomloom.plans.feeds.overrides import corrected_rooms
 from roomloom.plans.feeds.parameters import runs_with_rooms
 from roomloom.sources.feed_files import FEED_DELIMITER, read_feed
 from roomloom.sources.plain_tables import save_table
-from roomloom.sources.staging_files import name_on_disk, read_staging_files, write_staging_files
+from roomloom.sources.staging_files import (
+    STANDARD,
+    Dialect,
+    read_staging_files,
+    write_staging_files,
+)
 from roomloom.sources.tables import FEED_COLUMNS, read_table, read_table_at, table_path
 from roomloom.sources.workspace import materialize, output_folder
 
@@ -22,6 +28,29 @@ FOLDER_PREFIX = "function"
 FOLDER_DATE = "MMM-dd-yy"
 
 
+class ExportOptions(NamedTuple):
+    """The choices that all entry points of the export offer.
+
+    Attributes:
+        id_only: Match children and periods on the room id alone.
+        override_rules: The place of a Parquet table of corrections to the raw rooms.
+        label: The creator and updater that every record names.
+        dialect: The delimiter and the escape character of the staging files.
+    """
+
+    id_only: bool = False
+    override_rules: str | None = None
+    label: str = JOB_LABEL
+    dialect: Dialect = STANDARD
+
+    def records(self, feeds: Feeds, runs: DataFrame) -> DataFrame:
+        """Correct raw feeds and turn them into staging records."""
+        if self.override_rules:
+            rules = read_table_at(runs.sparkSession, self.override_rules, "override_rules")
+            feeds = feeds._replace(rooms=corrected_rooms(feeds.rooms, rules))
+        return staging_records(feeds, runs, id_only=self.id_only, label=self.label)
+
+
 def folder_owners(runs: DataFrame) -> DataFrame:
     """Name each ``folder`` that the runs write to, with the run that arrived last and so stays."""
     day = F.date_format(F.col("arrived_at").cast("date"), FOLDER_DATE)
@@ -33,14 +62,10 @@ def folder_owners(runs: DataFrame) -> DataFrame:
 
 
 def publish(
-    records: DataFrame, owners: DataFrame, output: str, *, even_empty: bool = False
+    records: DataFrame, owners: DataFrame, output: str, dialect: Dialect = STANDARD
 ) -> None:
-    """Write the records of each owning run as the staging file of its folder.
-
-    With ``even_empty``, a run without records writes a file that holds only the header.
-    """
-    owned = lookup(records, owners.select("run_id", "folder"), ["run_id"], "inner")
-    write_staging_files(owned, f"{output}/{PUBLISHED}", owners if even_empty else None)
+    """Make each folder hold only its owner's staging file, which may be just a header."""
+    write_staging_files(records, f"{output}/{PUBLISHED}", owners, dialect)
 
 
 def publish_feeds(feeds: Feeds, runs: DataFrame, output: str) -> DataFrame:
@@ -68,18 +93,23 @@ def export_tables(
     runs: str,
     output: str,
     id_only: bool = False,
+    override_rules: str | None = None,
+    label: str = JOB_LABEL,
+    sink_delimiter: str = STANDARD.delimiter,
+    sink_escape: str = STANDARD.escape,
 ) -> DataFrame:
     """Export all runs in the Parquet tables at the given places, and return their records.
 
     Every record is kept in the table ``exported_records``, also those of runs that have no folder
     or whose folder a later run replaces. Running again rewrites only the folders of these runs.
+    :class:`ExportOptions` explains the options.
     """
+    options = ExportOptions(id_only, override_rules, label, Dialect(sink_delimiter, sink_escape))
     places = zip((rooms, components, setups), FEED_TABLES.values())
     feeds = Feeds(*(read_table_at(spark, path, name) for path, name in places))
     arguments = read_table_at(spark, runs, "export_runs")
-    records = staging_records(feeds, arguments, id_only=id_only)
-    records = save_table(records, f"{output}/exported_records")
-    publish(records, folder_owners(runs_with_rooms(arguments, records)), output)
+    records = save_table(options.records(feeds, arguments), f"{output}/exported_records")
+    publish(records, folder_owners(runs_with_rooms(arguments, records)), output, options.dialect)
     return records
 
 
@@ -96,12 +126,18 @@ def export_run(
     run_date: date | None = None,
     delimiter: str = FEED_DELIMITER,
     id_only: bool = False,
+    override_rules: str | None = None,
+    label: str = JOB_LABEL,
+    sink_delimiter: str = STANDARD.delimiter,
+    sink_escape: str = STANDARD.escape,
 ) -> DataFrame:
     """Export one run from its three delimited feed files, and return its records.
 
     ``property_code``, ``uuid`` and ``sync_type`` are comma-separated lists aligned by position.
     ``run_date`` names the folder and defaults to today. The input files are left in place.
+    :class:`ExportOptions` explains the options.
     """
+    options = ExportOptions(id_only, override_rules, label, Dialect(sink_delimiter, sink_escape))
 
     def read(feed: str, path: str) -> DataFrame:
         rows = require_columns(read_feed(spark, path, delimiter), FEED_COLUMNS[feed], path)
@@ -115,8 +151,8 @@ def export_run(
         "sync_type": sync_type,
     }
     run = spark.range(1).toDF("run_id").withColumns({k: F.lit(v) for k, v in arguments.items()})
-    records = materialize(staging_records(feeds, run, id_only=id_only))
-    publish(records, folder_owners(run), output, even_empty=True)
+    records = materialize(options.records(feeds, run))
+    publish(records, folder_owners(run), output, options.dialect)
     return records.drop("run_id")
 
 
@@ -142,10 +178,12 @@ def export_folders(spark: SparkSession, data_dir: str, output: str | None = None
     output = output_folder(spark, output)
     runs = read_table(spark, data_dir, "export_runs")
     owners = publish_feeds(Feeds.read(spark, data_dir), runs, output)
-    on_disk = name_on_disk(F.col("folder")).alias("on_disk")
-    written = read_staging_files(spark, f"{output}/{PUBLISHED}").groupBy(on_disk)
-    counts = written.agg(
-        F.count("*").alias("record_count"),
-        F.sum(F.octet_length("JSON_CONTENT")).alias("content_bytes"),
+    counts = (
+        read_published(spark, output)
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.sum(F.octet_length("JSON_CONTENT")).alias("content_bytes"),
+        )
     )
-    return _relative_to_output(owners.select("*", on_disk).join(counts, "on_disk").drop("on_disk"))
+    return _relative_to_output(owners).join(counts, "folder")

@@ -44,6 +44,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def unused_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for tasks to write to, and give its absolute name. A used one is refused."""
+    if names_in(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    make_folder(spark, path)
+    return qualified(spark, path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a working folder that this run has made, with all that it holds."""
     filesystem, location = _open(spark, path)

@@ -1,27 +1,60 @@
 """The inbox: many feed files, each with a header of its own.
 
-A manifest describes the files with ``file_id``, ``run_id``, ``arrived_at``, ``feed`` and a
-``file_path`` relative to the inbox folder.
+A file's name tells its run and feed, so it is parsed where it is read and its text is never
+shuffled. Senders deliver ``<run_id>/<feed>.csv``. Files that come from a table are laid out as
+``<run_id>_<feed>.<file_id>.csv``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.functions.delimited import header_names, split_fields, split_records
-from roomloom.sources import filesystem
-from roomloom.sources.named_files import write_files
+from roomloom.sources import filesystem, task_files
 
+_NAME = r"\A(-?\d+)[/_]([^/.]*)(?:\.(-?\d+))?\.csv\z"
 
-def lay_out(files: DataFrame, inbox: str) -> DataFrame:
-    """Write each ``file_text`` unchanged as a file in the inbox, and return the manifest.
 
-    Files are named by their ids, since senders reuse paths.
+def lay_out(files: DataFrame, inbox: str) -> None:
+    """Write each ``file_text`` unchanged as a file in the inbox."""
+    folder = filesystem.qualified(files.sparkSession, inbox)
+    filesystem.make_folder(files.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(*batch.columns):
+                with task_files.created(f"{folder}/{name}") as file:
+                    file.write(text.as_buffer() or b"")
+        return iter(())
+
+    feed = F.replace(F.url_encode("feed"), F.lit("."), F.lit("%2E"))
+    name = F.format_string("%s_%s.%s.csv", "run_id", feed, "file_id").alias("name")
+    written = files.select(name, "file_text").mapInArrow(write, "name string")
+    written.write.save(format="noop", mode="append")
+
+
+def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """Give each file's ``file_id``, ``run_id``, ``feed``, ``modified_at`` and ``file_text``.
+
+    A file without an id in its name gets one from its path, time and size, so one that is sent
+    again is a new file. Files without a byte and files with other names are not listed.
     """
-    placed = files.withColumn("file_path", F.format_string("run%s_file%s.csv", "run_id", "file_id"))
-    write_files(placed.select("file_path", "file_text").toDF("path", "text"), inbox)
-    return placed.drop("file_text")
+    relative = F.substr("path", F.lit(len(filesystem.qualified(spark, inbox)) + 2))
+    run_id, feed, file_id = (F.regexp_extract(relative, _NAME, group) for group in (1, 2, 3))
+    identity = F.xxhash64(relative, "modificationTime", "length")
+    return (
+        filesystem.listing(spark, inbox)
+        .select(
+            F.coalesce(file_id.try_cast("bigint"), identity).alias("file_id"),
+            run_id.try_cast("bigint").alias("run_id"),
+            F.try_url_decode(feed).alias("feed"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("content").cast("string").alias("file_text"),
+        )
+        .where("run_id IS NOT NULL")
+    )
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -29,39 +62,31 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", header_names(F.col("file_text")))
 
 
-def read_inbox(manifest: DataFrame, inbox: str) -> DataFrame:
-    """Add ``file_text`` and ``header`` to the manifest; null for empty and absent files.
+def split_files(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` with the ``fields`` of each record, one per row.
 
-    The header is cut before the join, so a reader of headers alone shuffles no text.
+    Every file also has one row that ``is_header`` and has no fields, even if it is empty.
     """
-    spark = manifest.sparkSession
-    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
-    relative = F.substr("path", F.lit(len(filesystem.qualified(spark, inbox)) + 2))
-    texts = stored.select(relative, F.col("content").cast("string")).toDF("file_path", "file_text")
-    return manifest.join(with_header(texts), "file_path", "left")
-
-
-def data_records(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` with the ``fields`` of each record after the header, one per row."""
-    records = F.posexplode(split_records(F.col("file_text"))).alias("_position", "_record")
+    records = F.posexplode_outer(split_records(F.col("file_text"))).alias("_position", "_record")
     return (
         files.select("*", records)
-        .where("_position > 0")
-        .withColumn("fields", split_fields(F.col("_record")))
+        .withColumn("is_header", F.zeroifnull("_position") == 0)
+        .withColumn("fields", F.when(~F.col("is_header"), split_fields(F.col("_record"))))
         .drop("file_text", "_position", "_record")
     )
 
 
 def named_records(files: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Give a row per data record, finding each of ``columns`` through its file's ``header``.
+    """Give a row per data record, finding each of ``columns`` through its file's header.
 
-    Empty fields, fields beyond a short record and columns that the header lacks are null.
+    Empty fields, fields beyond a short record and columns that the header lacks are null. The one
+    row of each file that ``is_header`` has the ``header`` instead of values.
     """
 
     def place(name: Column) -> Column:
         return F.array_position("header", name).cast("int") - 1
 
     places = F.transform(F.lit(list(columns)), place).alias("_places")
-    records = data_records(files.select(*keep, "file_text", places))
+    records = split_files(with_header(files).select(*keep, "file_text", "header", places))
     values = (f"get(fields, get(_places, {n})) AS `{name}`" for n, name in enumerate(columns))
-    return records.selectExpr(*keep, *values)
+    return records.selectExpr(*keep, "is_header", "if(is_header, header, NULL) AS header", *values)

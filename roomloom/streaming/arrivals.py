@@ -16,27 +16,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomloom.operators.relational import lookup
+from roomloom.sources import filesystem
 from roomloom.sources.store import StoredTable
 
 
 class Arrivals(NamedTuple):
-    """The rows of a stream that the table has yet to take, and all its rows so far."""
+    """The rows of a stream that the table has yet to take, and all those that its log keeps."""
 
     new: DataFrame
     so_far: DataFrame
 
 
-def apply_arrivals(table: StoredTable, apply: Callable[..., None], **streams: DataFrame) -> None:
+def apply_arrivals(
+    table: StoredTable, apply: Callable[..., None], *, keep: bool = False, **streams: DataFrame
+) -> None:
     """Drain the streams and call ``apply`` with the :class:`Arrivals` of each, under its name.
 
     ``apply`` must end with exactly one commit to ``table``, and whatever it does before that must
-    be safe to repeat. It is not called if the table exists and nothing has arrived.
+    be safe to repeat. It is not called if the table exists and nothing has arrived. The rows that
+    this start has landed are removed after the commit, unless it is to ``keep`` them for later.
     """
     batch = table.version + 1
     logs = {
         name: _Log(f"{table.path}_arrivals/{name}", stream.withColumn("batch", F.lit(batch)))
         for name, stream in streams.items()
     }
+    landings = [f"{log.folder}/log/batch={batch}" for log in logs.values()]
+    own = [] if keep else [path for path in landings if not filesystem.exists(table.spark, path)]
     with ExitStack() as running:
         for query in [log.start(running) for log in logs.values()]:
             query.awaitTermination()
@@ -44,6 +50,8 @@ def apply_arrivals(table: StoredTable, apply: Callable[..., None], **streams: Da
     arrivals = {name: log.read(batch) for name, log in logs.items()}
     if not table.exists or not all(landed.new.isEmpty() for landed in arrivals.values()):
         apply(**arrivals)
+        for folder in own:
+            filesystem.remove_folder(table.spark, folder)
 
 
 def with_earlier_rows(streams: Sequence[Arrivals], keys: Sequence[str]) -> list[DataFrame]:

@@ -48,7 +48,7 @@ def stream_room_documents(
         table.upsert(documents.select("record_id", *ROOM_IN_RUN, "json_content"), ["record_id"])
 
     raw = Feeds(*(stream_table(spark, data_dir, name) for name in FEED_TABLES.values()))
-    apply_arrivals(table, rewrite_documents, **typed_feeds(raw).by_name())
+    apply_arrivals(table, rewrite_documents, keep=True, **typed_feeds(raw).by_name())
     return table.read()
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from roomloom.functions.conditions import all_present, labels_that_apply
 from roomloom.functions.text import comma_list
-from roomloom.plans.export.from_inbox import FEEDS, accepted_feeds, run_verdicts
+from roomloom.plans.export.from_inbox import ALL_FEED_COLUMNS, FEEDS, accepted_feeds, run_verdicts
 from roomloom.plans.export.records import staging_records
-from roomloom.sources.inbox import with_header
+from roomloom.sources.inbox import named_records
 from roomloom.sources.staging_files import read_run_files, write_run_files
 from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import read_table, stream_table
@@ -37,15 +37,16 @@ def room_export_consume_once(
 
     def export_touched_runs(files: Arrivals) -> None:
         touched = with_earlier_rows([files], ["run_id"])[0] if progress.exists else files.new
-        verdicts = materialize(run_verdicts(touched))
+        verdicts = materialize(run_verdicts(touched.where("is_header")))
         records = staging_records(accepted_feeds(touched, verdicts), runs)
         # Only a run with all its feeds can have been exported before.
         complete = verdicts.where(F.size("file_ids") == len(FEEDS))
         write_run_files(records, base, complete)
         progress.upsert(verdicts, ["run_id"])
 
-    arriving = with_header(_feed_file_stream(spark, data_dir))
-    apply_arrivals(progress, export_touched_runs, files=arriving)
+    about = ["file_id", "run_id", "feed", "arrived_at"]
+    arriving = named_records(_feed_file_stream(spark, data_dir), about, ALL_FEED_COLUMNS)
+    apply_arrivals(progress, export_touched_runs, keep=True, files=arriving)
     return read_run_files(spark, base)
 
 

@@ -69,6 +69,12 @@ def test_runs_may_arrive_in_any_order(spark, tmp_path, name):
     assert_as_defined(result, name, data)
 
 
+def test_applied_rows_leave_the_log(spark, odd_dir, tmp_path):
+    assert not JOBS["stream_room_status"](spark, odd_dir, str(tmp_path)).isEmpty()
+    log = tmp_path / "room_status_arrivals"
+    assert log.exists() and not list(log.rglob("*.parquet"))
+
+
 def test_changes_are_sent_once(spark, tmp_path):
     name = "changed_documents_export"
     runs = sorted(odd_tables.generate()["export_runs"], key=itemgetter("arrived_at", "run_id"))

@@ -2,9 +2,17 @@
 
 import json
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from roomloom.jobs import JOBS
 from roomloom.plans.catalog.deliveries import read_current_rooms
+from roomloom.plans.export.records import staging_records
+from roomloom.plans.feeds.layout import Feeds
+from roomloom.sources.inbox import named_records, read_inbox
+from roomloom.sources.store import StoredTable
+from roomloom.sources.tables import read_table
 from tests import odd_tables
 
 
@@ -36,6 +44,44 @@ def test_current_records_are_chosen_before_the_shuffle_too(spark, odd_dir, capsy
     assert "row_number(), 1, Partial" in plan_of(read_current_rooms(spark, odd_dir), capsys)
 
 
+def test_ordinary_children_are_shuffled_once(spark, configure, odd_dir, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(JOBS["staging_layout"](spark, odd_dir), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search("buf#|SetupTypes|setup_name", row)) for row in shuffled) == 1
+
+
+def test_inbox_files_are_parsed_where_they_are_read(spark, tmp_path, capsys):
+    records = named_records(read_inbox(spark, str(tmp_path)), ["run_id", "feed"], ["propertycode"])
+    assert "Exchange" not in plan_of(records, capsys)
+
+
+def test_the_records_of_a_hot_id_are_made_by_many_tasks(spark, tmp_path):
+    hot = {"run_id": 1, "propertycode": "P", "functionroomid": "HOT"}
+    rooms = [hot | {"enddatetime": f"{2000 + min(n, 99)}-01-01"} for n in range(600)]
+    rooms += [hot | {"functionroomid": room_id} for room_id in ("TWICE", "TWICE", None)]
+    data = odd_tables.write(tmp_path, {"room_headers": rooms, "room_setups": [hot]})
+    runs = read_table(spark, data, "export_runs")
+    records = staging_records(Feeds.read(spark, data), runs, id_only=True)
+
+    made = records.select("JSON_CONTENT", F.spark_partition_id().alias("task"))
+    by_task, by_document = Counter(), Counter()
+    for document, task, count in made.groupBy(*made.columns).count().collect():
+        by_task[task] += count
+        by_document[document] += count
+    assert sorted(by_document.values()) == [1, 4, *[600] * 99, 600 * 501]
+    assert max(by_task.values()) < 360_000 / 2
+
+
+def test_few_keys_are_found_without_shuffling_a_stored_table(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(1000))
+    found = table.matching(spark.range(7, 8))
+    assert found.collect() == [(7,)]
+    assert "hashpartitioning" not in plan_of(found, capsys)
+
+
 def test_hot_rooms_and_hot_orphans_are_split_over_tasks(spark, configure, tmp_path, capsys):
     configure(
         {

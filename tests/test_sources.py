@@ -9,7 +9,8 @@ import pytest
 
 from roomloom.sources import workspace
 from roomloom.sources.feed_files import read_feed, write_feed
-from roomloom.sources.named_files import write_files
+from roomloom.sources.named_files import Placer, write_delimited
+from roomloom.sources.plain_tables import save_table
 from roomloom.sources.staging_files import read_staging_files, write_staging_files
 from roomloom.sources.store import StoredTable, newer_than_stored
 from roomloom.sources.tables import STAGING_COLUMNS, read_table
@@ -47,10 +48,12 @@ def test_staging_files_return_every_character_and_stay_in_their_base(spark, tmp_
     def value():
         return "".join(rng.choices(alphabet, k=rng.randint(0, 4))) if rng.random() < 0.9 else None
 
-    folders = ["plain", "..", "../out", "_hidden", "a b+c%2F:*[é]"]
+    folders = ["plain", "..", "../out", "_hidden", "a b+c%2F:*[é]", "%/\0%2", "long%" * 99]
     rows = [(rng.choice(folders), *(value() for _ in STAGING_COLUMNS)) for _ in range(3000)]
     base = tmp_path / "a base"
-    write_staging_files(spark.createDataFrame(rows, RECORDS), str(base))
+    owners = spark.createDataFrame(list(enumerate(folders)), "run_id long, folder string")
+    records = spark.createDataFrame(rows, RECORDS).join(owners, "folder")
+    write_staging_files(records, str(base), owners)
     assert len(files_under(tmp_path)) == len(files_under(base)) == len(folders)
     found = Counter(map(tuple, read_staging_files(spark, str(base)).collect()))
     assert not (found - Counter(rows)) + (Counter(rows) - found)
@@ -66,25 +69,61 @@ def test_a_staging_file_with_another_header_fails(spark, tmp_path):
 
 def test_a_file_drafted_by_many_tasks_is_whole(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
-    lines = spark.range(0, 30_000, 1, 6).selectExpr("if(id = 0, 'small', 'large')", "id || ','")
-    write_files(lines.toDF("path", "text"), str(tmp_path), header="ids:")
+    rows = spark.range(0, 30_000, 1, 6).selectExpr("least(id, 1) AS key", "id")
+    paths = spark.sql("VALUES (0, 'small'), (1, 'large') AS paths(key, path)")
+    write_delimited(rows, "key", paths, str(tmp_path), {"sep": ","})
     assert files_under(tmp_path) == ["large", "small"]
-    header, numbers = (tmp_path / "large").read_text().split(":")
-    assert header == "ids"
-    assert sorted(map(int, numbers.split(",")[:-1])) == list(range(1, 30_000))
+    header, *numbers = (tmp_path / "large").read_text().splitlines()
+    assert header == "id"
+    assert sorted(map(int, numbers)) == list(range(1, 30_000))
 
 
 def test_a_failed_write_leaves_the_old_file(spark, tmp_path):
-    write_files(spark.sql("SELECT 'file' AS path, 'old' AS text"), str(tmp_path))
-    failing = spark.range(1).selectExpr("'file' AS path", "raise_error('stopped') AS text")
+    def write(text):
+        rows = spark.range(1).selectExpr("id", f"string({text}) AS text")
+        paths = rows.selectExpr("id", "'file' AS path")
+        write_delimited(rows, "id", paths, str(tmp_path), {"sep": ","})
+
+    write("'old'")
     with pytest.raises(Exception, match="stopped"):
-        write_files(failing, str(tmp_path))
+        write("raise_error('stopped')")
     assert files_under(tmp_path) == ["file"]
-    assert (tmp_path / "file").read_text() == "old"
+    assert (tmp_path / "file").read_text() == "text\nold\n"
+
+
+def test_placing_can_be_repeated_but_a_lost_draft_fails(tmp_path):
+    first, second = (Placer(f"file:{tmp_path}", write_id, "key", b"") for write_id in "ab")
+    draft = tmp_path / first.drafts_name / "key=1/part-0.csv"
+    draft.parent.mkdir(parents=True)
+    draft.write_text("first")
+    first.place(1, "file", has_rows=True)
+    first.place(1, "file", has_rows=True)
+    with pytest.raises(FileNotFoundError, match="lost"):
+        second.place(1, "file", has_rows=True)
+    assert (tmp_path / "file").read_text() == "first"
+
+
+def test_a_saved_table_is_plain_parquet_and_is_replaced_only_by_a_whole_one(spark, tmp_path):
+    path = str(tmp_path / "table")
+    save_table(spark.range(5), path)
+    save_table(spark.range(2), path)
+    with pytest.raises(Exception, match="stopped"):
+        save_table(spark.range(1).selectExpr("int(raise_error('stopped')) AS id"), path)
+    assert spark.read.parquet(path).count() == 2
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_replaced", "table"]
+
+
+def test_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roomloom.sources.store._MOST_PARTS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for batch in range(8):
+        table.append(spark.range(batch, batch + 1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(8))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
 def test_merges_survive_the_rewrite_of_a_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("roomloom.sources.store._MOST_UPSERTS", 3)
+    monkeypatch.setattr("roomloom.sources.store._MOST_PARTS", 3)
     rng, expected = random.Random(0), {}
     for batch in range(7):
         changes = {key: rng.randrange(100) for key in rng.sample([None, 1, 2, 3, 4], 3)}
@@ -119,6 +158,14 @@ def test_steps_are_written_to_the_shared_folder(spark):
     assert all(spark.conf.get(workspace.CHECKPOINT_DIR) in file for file in files)
 
 
+def test_scratch_tables_go_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), workspace.Scratch(spark) as scratch:
+        (file,) = scratch.table(spark.range(0, 1, 1, 1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+        raise ZeroDivisionError
+    assert not Path(file.removeprefix("file:")).parent.parent.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

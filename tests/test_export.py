@@ -10,7 +10,6 @@ import pytest
 
 from roomloom import cli
 from roomloom.jobs import JOBS
-from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import FEED_COLUMNS, STAGING_COLUMNS
 from tests import odd_tables
 from tests.comparing import assert_as_defined, assert_same_rows, defined
@@ -126,7 +125,7 @@ def test_inbox_runs_are_consumed_once_and_only_after_their_write(spark, tmp_path
         start(export_runs=runs, inbox_files=files)
     assert start() == {2}
     assert records_in(output / "output/function_bare_May-03-24") == []
-    (rejected,) = StoredTable(spark, f"{output}/rejected_runs").read().collect()
+    (rejected,) = spark.read.parquet(f"{output}/rejected_runs").collect()
     assert (rejected.run_id, rejected.problems) == (1, ["rooms: missing_file"])
 
     assert start(inbox_files=delivery(1)[:1]) == {1}
@@ -135,6 +134,62 @@ def test_inbox_runs_are_consumed_once_and_only_after_their_write(spark, tmp_path
     assert start() == set()
 
 
+def test_real_deliveries_are_exported_once_with_rules_label_and_dialect(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    rule = {"propertycode": "P1", "column_name": "status", "old_value": "Active", "new_value": "Ok"}
+    runs = [run(1, "a"), run(2, "b")]
+    odd_tables.write(tmp_path, {"export_runs": runs, "override_rules": [rule]})
+
+    def send(run_id, *feeds):
+        (inbox / str(run_id)).mkdir(parents=True, exist_ok=True)
+        for feed in feeds:
+            (inbox / f"{run_id}/{feed}.csv").write_text(HEADERS[feed] + RECORDS[feed])
+
+    def start():
+        records = cli.COMMANDS["export_inbox"](
+            spark,
+            inbox=str(inbox),
+            runs=f"{tmp_path}/export_runs.parquet",
+            override_rules=f"{tmp_path}/override_rules.parquet",
+            output=str(output),
+            label="nightly",
+            sink_delimiter=",",
+            sink_escape='"',
+        )
+        return {row.run_id for row in records.collect()}
+
+    send(1, *FEED_COLUMNS)
+    send(2, "rooms")
+    send(3, *FEED_COLUMNS)
+    assert start() == {1}
+    with (output / "output/function_a_May-03-24/part-00000.csv").open() as lines:
+        (record,) = (r for r in csv.DictReader(lines) if r["PROPERTY_CODE"] == "P1")
+    assert (record["CREATE_ID"], json.loads(record["JSON_CONTENT"])["status"]) == ("nightly", "Ok")
+
+    send(2, "components", "setups")
+    odd_tables.write(tmp_path, {"export_runs": [run(3, "c")]})
+    assert start() == {2, 3}
+    assert start() == set()
+    send(1, "setups")
+    assert start() == {1}
+
+
+def test_a_folder_keeps_its_exact_name_and_loses_stray_files(spark, tmp_path):
+    uuids = ["urn:uuid:a b", "é" * 45, "{x}+%"]
+    rooms = [{"record_id": n, "run_id": n} for n in range(3)]
+    tables = {"export_runs": [run(*pair) for pair in enumerate(uuids)], "room_headers": rooms}
+    folders = [f"output/function_{uuid}_May-03-24" for uuid in uuids]
+    strays = [tmp_path / folder / "part-00000-old-c000.csv" for folder in (folders[0], "output/x")]
+    for stray in strays:
+        stray.parent.mkdir(parents=True)
+        stray.write_text("^".join(STAGING_COLUMNS) + "\nF^^^^^^^^\n")
+
+    found = JOBS["export_folders"](spark, odd_tables.write(tmp_path, tables), str(tmp_path))
+    assert {row.folder: row.record_count for row in found.collect()} == dict.fromkeys(folders, 1)
+    assert [len(records_in(tmp_path / folder)) for folder in folders] == [1, 1, 1]
+    assert [stray.exists() for stray in strays] == [False, True]
+
+
 def test_streamed_runs_wait_and_are_replaced_or_withdrawn(spark, tmp_path):
     data, output = tmp_path / "data", tmp_path / "out"
 
@@ -158,6 +213,17 @@ def test_loading_again_adds_nothing(spark, odd_dir, tmp_path):
     assert_as_defined(JOBS["staging_load"](spark, odd_dir, str(tmp_path)), "staging_load", odd_dir)
 
 
+def test_a_same_day_rerun_replaces_the_loaded_records_of_its_folder(spark, tmp_path):
+    for run_id, uuid in enumerate(["shared", "other", "shared"]):
+        room = {"run_id": run_id, "functionroomid": f"R{run_id}"}
+        rooms = [room | {"record_id": 2 * run_id + copy} for copy in (0, 1)]
+        arrivals = {"export_runs": [run(run_id, uuid)], "room_headers": rooms}
+        data = odd_tables.write(tmp_path, arrivals)
+        loaded = JOBS["staging_load"](spark, data, str(tmp_path))
+    assert sorted(row.JSON_ID for row in loaded.collect()) == ["R1", "R1", "R2", "R2"]
+    assert_as_defined(loaded, "staging_load", data)
+
+
 def test_merging_again_keeps_the_staging_columns(spark, odd_dir, tmp_path):
     JOBS["staging_upsert"](spark, odd_dir, str(tmp_path))
     again = JOBS["staging_upsert"](spark, odd_dir, str(tmp_path)).drop("merge_action")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from roomloom import settings
 from roomloom.operators import graph_joins, graph_reduction, graph_walks
 from roomloom.operators.relational import lookup
+from roomloom.sources.workspace import Scratch, materialize
 
 
 def shortest_paths(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -54,8 +55,12 @@ def connected_groups(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Nodes that are themselves that smallest id are left out. ``links`` is read several times.
     """
-    columns = "node string, group_id string"
-    return _solve(links, scope, columns, graph_walks.groups, graph_joins.groups)
+
+    def join_stars(large: DataFrame, keys: Sequence[str]) -> DataFrame:
+        with Scratch(links.sparkSession) as scratch:
+            return materialize(graph_joins.groups(large, keys, scratch.table))
+
+    return _solve(links, scope, "node string, group_id string", graph_walks.groups, join_stars)
 
 
 def _solve(

@@ -44,7 +44,7 @@ def cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def groups(
-    links: DataFrame, scope: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialize
+    links: DataFrame, scope: Sequence[str], store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014).
 

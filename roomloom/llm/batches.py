@@ -15,10 +15,10 @@ def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.Recor
     return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, 10_000))
 
 
-def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """View non-null texts as one array of bytes and the n + 1 offsets that divide it."""
+def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """View non-null strings or binaries as one array of bytes and the n + 1 offsets in it."""
     _, offsets, data = texts.buffers()
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :]
     content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
     return content, bounds.astype(np.int64) - bounds[0]
@@ -34,7 +34,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
     """Cut batches between rows into slices of about ``SLICE_BYTES`` of text; no text is cut."""
     for batch in batches:
         if batch.num_rows:
-            _, bounds = utf8_buffer(batch[column])
+            _, bounds = byte_buffer(batch[column])
             firsts = np.unique(bounds[:-1] // SLICE_BYTES, return_index=True)[1]
             for start, stop in pairwise([*firsts.tolist(), batch.num_rows]):
                 yield batch.slice(start, stop - start)

@@ -5,20 +5,24 @@ See Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity
 k edits cannot touch all of a line's k + 1 segments, so a line within k edits holds one of them
 unchanged, near its own place. Each line is indexed under its segments and probes the indexes of
 its own and the k shorter lengths with the few substrings that could be such a segment. Only hashes
-are shuffled for that. The lines that meet in a segment's bucket are then fetched and compared,
-and a crowded bucket is cut into tiles of bounded size.
+are shuffled for that. The lines that meet in a segment's bucket are then fetched and compared.
+
+Lines from one template crowd the buckets of its fixed segments. Those are divided once more, by
+the characters that the lines hold, and whatever is still too large for a task is cut into tiles.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from xxhash import xxh3_64_intdigest
 
 from roomloom import settings
-from roomloom.llm.batches import record_batches, sorted_groups, text_slices, utf8_buffer
+from roomloom.llm.batches import bounds_of, byte_buffer, record_batches, sorted_groups, text_slices
 from roomloom.llm.edit_distance import edit_distance_within
 from roomloom.operators.relational import broadcast_if_small, lookup, never_broadcast, top_rows
 from roomloom.sources.workspace import Scratch
@@ -29,6 +33,8 @@ TILE_CHARS = 1 << 21
 _LINE_WEIGHT = 128
 _TILE = ("segment", "row", "column")
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     """List how much shorter a partner is, which of its segments is kept, and how far that moved.
@@ -94,25 +100,65 @@ def _bucket_members(
     )
 
 
-def _tiled(members: DataFrame, tile_chars: int) -> DataFrame:
-    """Lay a bucket's lines along the rows of a grid and its indexed lines along the columns."""
+def _grids(members: DataFrame, tile_chars: int) -> DataFrame:
+    """Give each bucket the ``rows`` that its lines fill and the ``columns`` of the indexed ones."""
 
     def chunks(count: Column) -> Column:
         return F.least(count, F.ceil(count * (F.max("length") + _LINE_WEIGHT) / tile_chars))
 
+    n_lines = F.when(F.count("*") > 1, F.count("*")).otherwise(0)
+    sides = chunks(n_lines).alias("rows"), chunks(F.count_if("indexed")).alias("columns")
+    return members.groupBy("segment").agg(*sides).where("rows > 0 AND columns > 0")
+
+
+def _last_bytes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give one byte for each character of non-empty lines, and the offsets between the lines."""
+    content, bounds = byte_buffer(lines)
+    is_last = np.append(content[1:] & 0xC0 != 0x80, True)
+    return content[is_last], bounds_of(is_last)[bounds]
+
+
+def _with_class_hashes(n_classes: int, batches: Batches) -> Batches:
+    """Hash, for each class of characters, what is left of a line without all the others."""
+    others = [bytes(b for b in range(256) if b % n_classes != own) for own in range(n_classes)]
+    for lines in text_slices(batches, "line"):
+        characters, bounds = _last_bytes(lines["line"])
+        hashes = [
+            [xxh3_64_intdigest(line.translate(None, deleted)) >> 1 for deleted in others]
+            for line in map(bytes, np.split(characters, bounds[1:-1]))
+        ]
+        yield pa.record_batch({"line_key": lines["line_key"], "hashes": hashes})
+
+
+def _subdivided(
+    members: DataFrame, crowded: DataFrame, lines: DataFrame, max_edits: int
+) -> DataFrame:
+    """Divide crowded buckets. k edits leave one of 2k + 1 classes of characters untouched."""
+    hashed = lines.select("line_key", "line").mapInArrow(
+        partial(_with_class_hashes, 2 * max_edits + 1), "line_key long, hashes array<long>"
+    )
+    divided = (
+        lookup(members, crowded, ["segment"], "left_semi")
+        .join(hashed, "line_key")
+        .select(*members.columns, F.posexplode("hashes").alias("class", "hash"))
+        .withColumn("segment", F.xxhash64("segment", "class", "hash"))
+    )
+    return lookup(members, crowded, ["segment"], "left_anti").union(divided.select(members.columns))
+
+
+def _tiled(members: DataFrame, tile_chars: int) -> DataFrame:
+    """Lay a bucket's lines along the rows of a grid and its indexed lines along the columns."""
+
     def own(side: str) -> Column:
         return F.pmod(F.col("line_key"), F.col(side))
 
     def every(side: str) -> Column:
         return F.sequence(F.lit(0), F.col(side) - 1)
 
-    grids = members.groupBy("segment").agg(
-        chunks(F.count("*")).alias("rows"), chunks(F.count_if("indexed")).alias("columns")
-    )
     rows = F.when(F.col("indexed"), every("rows")).otherwise(F.array(own("rows")))
     columns = F.when(F.col("row") == own("rows"), every("columns"))
     return (
-        lookup(members, grids, ["segment"])
+        lookup(members, _grids(members, tile_chars), ["segment"], "inner")
         .withColumn("row", F.explode(rows))
         .withColumn("column", F.explode(columns.otherwise(F.array(own("columns")))))
         .select(*_TILE, "line_key", "indexed")
@@ -121,10 +167,8 @@ def _tiled(members: DataFrame, tile_chars: int) -> DataFrame:
 
 def _with_parity(lines: pa.RecordBatch) -> pa.RecordBatch:
     """Add which of 64 classes of characters a line has an odd number of. An edit flips two."""
-    content, bounds = utf8_buffer(lines["line"])
-    bits = np.uint64(1) << np.arange(256, dtype=np.uint64) % np.uint64(64)
-    bits[0x80:0xC0] = 0
-    parities = np.bitwise_xor.reduceat(bits[content], bounds[:-1])
+    characters, bounds = _last_bytes(lines["line"])
+    parities = np.bitwise_xor.reduceat(np.uint64(1) << (characters % 64), bounds[:-1])
     return lines.append_column("parity", pa.array(parities))
 
 
@@ -158,7 +202,7 @@ def near_repeats(
     place = to_arrow_type(lines.schema["place"].dataType)
     schema = pa.schema({"place": place, "earlier": place})
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Batches:
         rows = map(_with_parity, text_slices(batches, "line"))
         tiles = sorted_groups(rows, _TILE, ("place", "line", "indexed", "parity"))
         return record_batches((r for t in tiles for r in _near_repeats_in(t, max_edits)), schema)
@@ -168,6 +212,10 @@ def near_repeats(
     needed = broadcast_if_small(scratch.table(members.select("line_key").distinct()))
     fetched = lines.join(needed, "line_key", "left_semi").where(F.length("line") >= min_length)
     firsts = top_rows(fetched, ["line_key", "line"], ["place"], 1, "rank").drop("rank")
+    crowded = _grids(members, tile_chars).where("rows > 1")
+    if not crowded.isEmpty():
+        firsts = scratch.table(firsts)
+        members = scratch.table(_subdivided(members, crowded, firsts, max_edits))
     return (
         _tiled(members, tile_chars)
         .join(never_broadcast(firsts), "line_key")

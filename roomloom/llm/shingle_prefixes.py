@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomloom import settings
-from roomloom.llm.batches import bounds_of, text_slices
+from roomloom.llm.batches import bounds_of, byte_buffer, text_slices
 from roomloom.llm.corpus import digest, text_of
 from roomloom.llm.shingles import shingle_sets
 from roomloom.sources.workspace import Scratch
@@ -49,14 +49,14 @@ def _tokens(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Store the lower halves of each run of values as one binary value."""
-    buffers = [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(values.astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    buffers = map(pa.py_buffer, ((bounds * 4).astype(np.int32), values.astype("<u4")))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
 
 
 def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    runs = column.to_pylist()
-    sizes = np.array([len(run) // 4 for run in runs], np.int64)
-    return np.frombuffer(b"".join(runs), "<u4"), sizes
+    """Give all values that :func:`_packed` stored, and the length of each run."""
+    content, bounds = byte_buffer(column.combine_chunks())
+    return content.view("<u4"), np.diff(bounds) // 4
 
 
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

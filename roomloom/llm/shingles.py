@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from roomloom.llm.batches import bounds_of, positions_in, strings_between, utf8_buffer
+from roomloom.llm.batches import bounds_of, byte_buffer, positions_in, strings_between
 
 # An odd multiplier with well mixed bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -15,7 +15,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash the words of all texts, and give the n + 1 offsets between the texts."""
-    content, text_bounds = utf8_buffer(pc.ascii_lower(texts))
+    content, text_bounds = byte_buffer(pc.ascii_lower(texts))
     inside = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
     first = np.concatenate([[True], ~inside])
     first[text_bounds] = True

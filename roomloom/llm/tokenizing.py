@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from roomloom.llm.batches import bounds_of, positions_in, strings_between, utf8_buffer
+from roomloom.llm.batches import bounds_of, byte_buffer, positions_in, strings_between
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -62,7 +62,7 @@ class Encoder:
             found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             ids = [np.array(encoding.ids, np.uint32) for encoding in found]
             return np.concatenate(ids), bounds_of(np.array([len(part) for part in ids]))
-        content, text_bounds = utf8_buffer(texts)
+        content, text_bounds = byte_buffer(texts)
         cuts = self._word_bounds(content, text_bounds)
         words = strings_between(content, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)[words.indices.to_numpy()]

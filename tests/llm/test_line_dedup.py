@@ -5,8 +5,8 @@ import random
 import pytest
 
 from roomloom import settings
+from roomloom.llm import edit_join
 from roomloom.llm.edit_distance import edit_distance_within
-from roomloom.llm.edit_join import TILE_CHARS
 from roomloom.llm.line_dedup import dedup_lines, repeated_lines
 from tests.llm.corpora import bag, prose, table, words_of
 
@@ -55,7 +55,7 @@ def test_the_banded_distance_equals_the_full_table():
         assert edit_distance_within(a, b, most) == (exact if exact <= most else None)
 
 
-@pytest.mark.parametrize(("max_edits", "tile_chars"), [(2, TILE_CHARS), (3, 600)])
+@pytest.mark.parametrize(("max_edits", "tile_chars"), [(2, edit_join.TILE_CHARS), (3, 600)])
 def test_dedup_equals_brute_force(spark, configure, max_edits, tile_chars):
     configure({settings.MAX_BROADCAST_BYTES: tile_chars})
     rng = random.Random(max_edits)
@@ -70,6 +70,21 @@ def test_dedup_equals_brute_force(spark, configure, max_edits, tile_chars):
     assert sum(row[3] for row in expected) > 50
 
 
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    rng, tiled_rows, tile = random.Random(4), [], edit_join._tiled
+
+    def tile_and_count(members, tile_chars):
+        tiled_rows.append((tiled := tile(members, tile_chars)).count())
+        return tiled
+
+    monkeypatch.setattr(edit_join, "_tiled", tile_and_count)
+    lines = [f"{'the same long opening ' * 5}{rng.getrandbits(160):040x}" for _ in range(5000)]
+    docs = [*enumerate(lines), (5000, f"{lines[7][:-9]}?{lines[7][-8:]}")]
+    found = repeated_lines(table(spark, docs), tile_chars=20_000).drop("doc_key")
+    assert found.collect() == [(5000, 0, False, 7, 0)]
+    assert tiled_rows[0] < 10 * len(lines)
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(1), 60_000)
     docs = [(None, "same\nown"), (2, "same\n\nsame"), (2, "same\n\nsame"), (3, None), (4, "")]

@@ -23,12 +23,13 @@ from roomloom.operators.relational import broadcast_if_small, lookup
 # The tags, and the words in classes, ids and ARIA roles, that mark what surrounds an article.
 _LANDMARKS = frozenset(["aside", "footer", "header", "nav"])
 _CHROME_TAGS = _LANDMARKS | {"dialog", "form", "menu"}
-_CHROME_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb
+_HEADER_WORDS = frozenset("banner header masthead menubar navbar toolbar topbar".split())
+_CHROME_WORDS = _HEADER_WORDS | frozenset(
+    """ad ads adsense advert advertisement advertising adverts alert alertdialog breadcrumb
     breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog
-    disqus foot footer gdpr header hidden masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    disqus foot footer gdpr hidden menu modal nav navigation newsletter notice pager pagination
+    popup promo related replies reply search share sharing side sidebar signup social sponsor
+    sponsored subscribe widget""".split()
 )
 _CONTAINERS = frozenset("article body center div form main section table tbody td tr".split())
 _LISTS = _CONTAINERS | {"dl", "ol", "ul"}
@@ -85,8 +86,11 @@ class _Page:
             marks |= _CHROME_WORDS.intersection(re.findall("[a-z0-9]+", element.names))
         if not marks or element.tag == "body" or self._holds["main"][element]:
             return frozenset()
-        share = self._chars[element] / max(1, self._chars[self._elements[0]])
-        most = share == 1 or share > 0.5 and self._holds["h1"][element]
+        root = self._elements[0]
+        share = self._chars[element] / max(1, self._chars[root])
+        headlines = self._holds["h1"][element]
+        has_the_headline = headlines == self._holds["h1"][root] and not marks & _HEADER_WORDS
+        most = share == 1 or headlines and (share > 0.5 or has_the_headline)
         wraps = most and self._holds["p"][element] and element.tag not in _LANDMARKS
         return frozenset() if wraps else marks
 

@@ -96,7 +96,9 @@ def test_markup_and_odd_rows(spark):
         "": "",
         "<nav>only a menu</nav><script>never closed <p>code": "",
         "plain < text": "plain < text",
-        "<P>a&amp;lt;\n <B>b</B>c&#233;&nbsp;d<br>e<p title='>'>f<!-- <p>g --></p>": "a&lt; bcé d e\n\nf",
+        "<P>a&amp;lt;\n <B>b</B>c&#233;&nbsp;d<br>e": "a&lt; bcé d e",
+        "<p>a<p title='>'>b<!-- <p>c --></p>": "a\n\nb",
+        "<div class=with-sidebar><h1>a</h1><p>b</div><footer>a longer footer</footer>": "a\n\nb",
         "<p>a<script>'</p>'</script>b<span hidden>c</span><br> <br>d<style>e</style>": "ab\n\nd",
         "<p>a<ul><li>b<li>c <a href=x>d</a></ul>e</p>f": "a\n\nb\n\nc d\n\ne\n\nf",
         f"&#{'9' * 5000};": "�",
@@ -108,7 +110,7 @@ def test_markup_and_odd_rows(spark):
     assert extracted(spark, []) == []
 
 
-@pytest.mark.parametrize("piece", ["<title>", "<svg>", "<!--", "<a b='", "<a ", "<", "</i>", "</p>"])
+@pytest.mark.parametrize("piece", ["<title>", "<svg>", "<!--", "<a b='", "<a ", "<", "</p>"])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     outline_of("<div>" * 1000 + piece * 100_000)

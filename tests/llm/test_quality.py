@@ -64,7 +64,7 @@ def test_the_filter_keeps_whole_rows_in_one_native_pass(spark):
 
 def test_the_query_equals_its_sql_and_agrees_with_labels(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    assert_as_defined(verdicts.select(*COUNTS, "base_failed"), "quality_counts", sample_dir)
+    assert_as_defined(verdicts, "quality_verdicts", sample_dir)
     labelled = verdicts.join(queries.read_input(spark, sample_dir, "labels"), "doc_id").collect()
     agreed = [row.kept == row.quality for row in labelled if row.n_words >= 50]
     assert sum(agreed) > 0.98 * len(agreed)

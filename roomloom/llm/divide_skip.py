@@ -10,7 +10,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 
-# The paper's cost of a binary search relative to a heap step, which decides how many lists are long.
+# The paper's coefficient for choosing how many lists count as long.
 _MU = 0.0085
 
 
@@ -35,7 +35,9 @@ class InvertedLists:
         """Give each list's first set from ``target`` on."""
         return self._entries[np.searchsorted(self._entries, bases + target)] - bases
 
-    def search(self, query: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    def search(
+        self, query: np.ndarray, least: int, wanted: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
         """Give the number and overlap of each set that has ``least`` or more elements of ``query``.
 
         The longest lists are set aside. The short ones are merged by a heap, which skips every set

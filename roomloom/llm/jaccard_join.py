@@ -11,16 +11,16 @@ leader are then searched against all chunks, so no link between different groups
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomloom import settings
-from roomloom.llm.batches import sorted_groups
+from roomloom.llm.batches import record_batches, sorted_groups
 from roomloom.llm.corpus import digest, doc_id, doc_key, keyed_rows, text_of
 from roomloom.llm.divide_skip import InvertedLists
 from roomloom.llm.shingle_prefixes import profile_texts
@@ -35,6 +35,7 @@ CHUNK_SHINGLES = 1 << 20
 # A text weighs this much besides its shingles, which bounds the number of texts in a chunk.
 _TEXT_WEIGHT = 256
 _TILE = ("leader", "chunk", "query_chunk")
+_LINK = pa.schema(dict.fromkeys(["source", "target", "overlap"], pa.int64()))
 
 
 class _Text(NamedTuple):
@@ -135,14 +136,14 @@ class _Search:
                 for tile in tiles
                 for link in _links_in_tile([_Text(*row) for row in tile], threshold, spanning)
             )
-            return (pa.RecordBatch.from_pylist(list(some)) for some in batched(links, 10_000))
+            return record_batches(links, _LINK)
 
         sets = self.texts.where("shared IS NOT NULL").select("text_no", "n_shingles", "shared")
         return self._scratch.table(
             tiled.join(never_broadcast(sets), "text_no")
             .repartition(settings.shuffle_tasks(tiled.sparkSession), *_TILE)
             .sortWithinPartitions(*_TILE)
-            .mapInArrow(search, "source long, target long, overlap long")
+            .mapInArrow(search, from_arrow_schema(_LINK))
         )
 
 

@@ -84,7 +84,8 @@ def _schedule(sources: DataFrame, scratch: Scratch) -> DataFrame:
     """
     blocks, first, run = F.col("n_blocks"), F.col("first_point"), F.col("run")
     bits = max(1, (sources.agg(F.sum(blocks)).first()[0] or 0).bit_length())
-    intervals = with_offsets(sources.where(blocks > 0), scratch, ["source"], {"first_point": blocks})
+    giving = sources.where(blocks > 0)
+    intervals = with_offsets(giving, scratch, ["source"], {"first_point": blocks})
     last = first + blocks - 1
     points = F.sequence(run, F.least(run + _POINTS_PER_RUN - 1, last))
     mirrored = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")

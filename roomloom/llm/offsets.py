@@ -38,6 +38,5 @@ def with_offsets(
     across = Window.partitionBy(*within).orderBy("_range")
     bases = totals.withColumns({name: before(F.col(name), across) for name in sums})
     inside = Window.partitionBy(*keys).orderBy(*order)
-    return lookup(ranged, bases, keys, "inner").withColumns(
-        {name: F.col(name) + before(value, inside) for name, value in sums.items()}
-    ).drop("_range")
+    offsets = {name: F.col(name) + before(value, inside) for name, value in sums.items()}
+    return lookup(ranged, bases, keys, "inner").withColumns(offsets).drop("_range")

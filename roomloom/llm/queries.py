@@ -110,10 +110,8 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its best fitting license, if any, and all matches."""
-    best = F.get("matches", 0)
-    return licenses.scan_licenses(read_input(spark, data_dir)).select(
-        "doc_id", *(best[name].alias(name) for name in ("license", "category", "coverage")), "matches"
-    )
+    best = (F.get("matches", 0)[name].alias(name) for name in ("license", "category", "coverage"))
+    return licenses.scan_licenses(read_input(spark, data_dir)).select("doc_id", *best, "matches")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +123,17 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each page its article as plain text."""
     texts = html_extraction.extract_main_text(read_input(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+QUERIES = (
+    warc_round_trip,
+    page_main_text,
+    quality_verdicts,
+    license_scan,
+    deduplicated_lines,
+    jaccard_components,
+    benchmark_contamination,
+    source_mix,
+    token_length_histogram,
+    token_id_files,
+)

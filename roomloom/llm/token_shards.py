@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom import settings
-from roomloom.llm import binary_files
 from roomloom.llm.batches import SLICE_BYTES, bounds_of, text_slices
 from roomloom.llm.corpus import doc_id, text_of
 from roomloom.llm.elias_fano import EliasFano
 from roomloom.llm.offsets import with_offsets
 from roomloom.llm.tokenizing import Encoder, SharedEncoder
-from roomloom.sources import filesystem
+from roomloom.sources import filesystem, task_files
 from roomloom.sources.workspace import Scratch, materialize
 
 # The index starts with its mark, the bytes of one id and the shard's first doc_id.
@@ -41,7 +40,7 @@ class Shard:
     def __init__(self, path: str) -> None:
         """Read the index of the shard ``path``, which has a scheme and no file ending."""
         self._path = path
-        with binary_files.opened(f"{path}.idx") as index:
+        with task_files.opened(f"{path}.idx") as index:
             header = index.read(struct.calcsize(_HEADER))
             mark, id_bytes, self._first_doc_id = struct.unpack(_HEADER, header)
             if mark != _MARK:
@@ -67,7 +66,7 @@ class Shard:
     def ids(self, start: int, stop: int) -> np.ndarray:
         """Read the token ids of these documents, and no others."""
         first, last = (int(self.bounds(place, place)[0]) for place in (start, stop))
-        with binary_files.opened(f"{self._path}.ids") as file:
+        with task_files.opened(f"{self._path}.ids") as file:
             file.seek(first * self._id_type.itemsize)
             content = file.read((last - first) * self._id_type.itemsize)
         return np.frombuffer(content, self._id_type, last - first)
@@ -79,7 +78,7 @@ def _write_shard(
     """Write slices until the shard is full, and leave the others in the iterator."""
     id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4")
     sizes, known_ids, n_tokens = [], [], 0
-    with binary_files.created(f"{path}.ids") as file:
+    with task_files.created(f"{path}.ids") as file:
         for rows in slices:
             ids, bounds = encoder.encode(rows["text"])
             file.write(np.insert(ids.astype(id_type), bounds[1:], end_id).tobytes())
@@ -90,7 +89,7 @@ def _write_shard(
                 break
     boundaries, doc_ids = bounds_of(np.concatenate(sizes)), np.concatenate(known_ids)
     first_doc_id = int(doc_ids[0]) if len(doc_ids) else 0
-    with binary_files.created(f"{path}.idx") as file:
+    with task_files.created(f"{path}.idx") as file:
         file.write(struct.pack(_HEADER, _MARK, id_type.itemsize, first_doc_id))
         file.write(EliasFano.encode(boundaries).to_bytes())
         file.write(EliasFano.encode((doc_ids - first_doc_id).view(np.uint64)).to_bytes())
@@ -117,7 +116,7 @@ def write_token_shards(
         raise ValueError("end_id must be an unsigned 32-bit integer")
     spark = docs.sparkSession
     encoder = SharedEncoder(spark, tokenizer)
-    folder = binary_files.empty_folder(spark, folder)
+    folder = filesystem.unused_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches, "text")
@@ -134,8 +133,9 @@ def write_token_shards(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
+    written = ordered.mapInArrow(write, "shard string, n_docs long, n_tokens long")
     with Scratch(spark) as scratch:
-        shards = scratch.table(ordered.mapInArrow(write, "shard string, n_docs long, n_tokens long"))
+        shards = scratch.table(written)
         manifest = with_offsets(shards, scratch, ["shard"], {"start": F.col("n_tokens")})
         return materialize(manifest, f"{folder}/manifest")
 

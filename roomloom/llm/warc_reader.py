@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomloom import settings
-from roomloom.llm import binary_files
 from roomloom.llm.batches import SLICE_BYTES
 from roomloom.llm.warc_records import (
     GZIP_MAGIC,
@@ -30,6 +29,7 @@ from roomloom.llm.warc_records import (
     split_http,
     successor_of,
 )
+from roomloom.sources import task_files
 from roomloom.sources.workspace import Scratch, materialize
 
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -65,7 +65,7 @@ def _scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, size, start, stop in _rows(batches):
         compressed = path.endswith(".gz")
         magic = GZIP_MAGIC if compressed else PLAIN_MAGIC
-        with binary_files.opened(path) as file:
+        with task_files.opened(path) as file:
             file.seek(start)
             found = re.finditer(re.escape(magic), file.read(stop - start + len(magic) - 1))
             candidates = [
@@ -105,7 +105,7 @@ def _reached_from_start(candidates: DataFrame, scratch: Scratch) -> DataFrame:
 def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, held = [], 0
     for path, start, stop in _rows(batches):
-        with binary_files.opened(path) as file:
+        with task_files.opened(path) as file:
             for offset, fields, block in records_between(file, start, stop, path.endswith(".gz")):
                 http_headers, payload = split_http(fields, block)
                 record = {

@@ -13,11 +13,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomloom.llm import binary_files
 from roomloom.llm.batches import text_slices
 from roomloom.llm.corpus import digest, text_of
 from roomloom.llm.warc_records import GZIP_FORMAT, encode_record, payload_digest
 from roomloom.operators.relational import broadcast_if_small, lookup
+from roomloom.sources import filesystem, task_files
 from roomloom.sources.workspace import Scratch, materialize
 
 # The two fields that these archives add to the standard ones.
@@ -25,7 +25,9 @@ PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _NOT_IN_A_FIELD = re.compile(r"[\x00-\x20\x7F]")
 
 
@@ -74,7 +76,7 @@ def write_warc(
     characters in a URL are percent-encoded. A null id is smaller than any other. Rows that tie for
     the largest id are the same response, written once for each. No pages give no files.
     """
-    folder = binary_files.empty_folder(pages.sparkSession, folder)
+    folder = filesystem.unused_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     ending = "warc" if gzip_level is None else "warc.gz"
 
@@ -83,7 +85,7 @@ def write_warc(
         if (first := next(rows, None)) is None:
             return
         path = f"{folder}/pages-{TaskContext.get().partitionId():08d}.{ending}"
-        with binary_files.created(path) as file:
+        with task_files.created(path) as file:
             for number, page in enumerate(chain([first], rows), 1):
                 record = _record(page, date, (path, number))
                 plain = gzip_level is None

@@ -74,7 +74,8 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap():
 @pytest.mark.parametrize("chunk_shingles", [900, jaccard_join.CHUNK_SHINGLES])
 def test_groups_equal_brute_force(spark, configure, chunk_shingles):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
-    found = jaccard_join.near_duplicate_groups(table(spark, corpus()), chunk_shingles=chunk_shingles)
+    docs = table(spark, corpus())
+    found = jaccard_join.near_duplicate_groups(docs, chunk_shingles=chunk_shingles)
     assert bag(found) == bag(components(corpus()))
 
 

@@ -83,7 +83,7 @@ def test_odd_rows_have_no_license(spark, docs):
 
 
 def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
-    marks = {"MIT": "MIT License", "GPL-3.0": "Public License, version 3", "CC-BY-NC-4.0": "CC BY-NC"}
+    marks = {"MIT": "MIT License", "GPL-3.0": "License, version 3", "CC-BY-NC-4.0": "CC BY-NC"}
     texts = dict(queries.read_input(spark, sample_dir).select("doc_id", "text").collect())
     for row in queries.license_scan(spark, sample_dir).collect():
         text = texts[row.doc_id]

@@ -40,7 +40,8 @@ def test_sources_reach_their_targets_evenly_and_repeatably(spark):
 
     mix = mix_sources(docs, weights, block_words=16)
     rows, taken = mix.documents.collect(), Counter()
-    assert bag((r.doc_id, r.size) for r in rows) == bag((n, len(words_of(t))) for n, t, _ in corpus())
+    measured = bag((doc_id, len(words_of(text))) for doc_id, text, _ in corpus())
+    assert bag((row.doc_id, row.size) for row in rows) == measured
     for row in rows:
         assert row.source_size == sizes[row.source] and 0 <= row.taken <= 3 * row.size
         assert row.target == pytest.approx(targets[row.source])

@@ -9,6 +9,7 @@ from roomloom import settings
 
 # A key that is not among so many of the most frequent holds too small a share to matter.
 _MOST_FREQUENT_KEYS = 10_000
+_SAMPLED_ROWS_PER_KEY = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,12 +41,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def frequent_keys(keys: DataFrame, more_than: int) -> tuple[dict[int, int], int]:
-    """Count the rows of the most frequent keys, by the ``xxhash64`` of their columns, and all rows.
+    """Estimate the rows of the most frequent keys, by their ``xxhash64``, and of all keys.
 
-    Only hashes are shuffled. The counts are for choosing how a key is joined, never whether.
+    Only a sample of hashes is shuffled. The counts choose how a key is joined, never whether.
     """
-    counts = keys.select(F.xxhash64(*keys.columns).alias("hash")).rollup("hash").count()
-    ranked = counts.where(F.col("count") > more_than).orderBy(F.desc("count"))
+    share = min(1.0, _SAMPLED_ROWS_PER_KEY / more_than)
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("hash")).sample(share, seed=0)
+    counts = hashes.rollup("hash").agg(F.ceil(F.count("*") / share).alias("rows"))
+    ranked = counts.where(F.col("rows") > more_than).orderBy(F.desc("rows"))
     found = dict(ranked.take(_MOST_FREQUENT_KEYS + 1))
     return found, found.pop(None, 0)
 

@@ -34,6 +34,7 @@ CHUNK_SHINGLES = 1 << 20
 
 # A text weighs this much besides its shingles, which bounds the number of texts in a chunk.
 _TEXT_WEIGHT = 256
+_FEWEST_TEXTS_IN_CHUNK = 64
 _TILE = ("leader", "chunk", "query_chunk")
 _LINK = pa.schema(dict.fromkeys(["source", "target", "overlap"], pa.int64()))
 
@@ -104,11 +105,14 @@ class _Search:
         lists = postings.groupBy("token").agg(leader.alias("leader"), useful.alias("useful"))
         led = lookup(postings, lists.where("useful"), ["token"], "inner")
         members = scratch.table(led.select("leader", "text_no", "weight").distinct())
-        self.members = scratch.table(self._chunked(members, "n_chunks"))
+        chunked = self._measured(members, "n_texts", "fewest_chunks")
+        self.members = scratch.table(chunked.withColumn("n_chunks", _n_chunks(F.lit(1))))
 
-    def _chunked(self, members: DataFrame, name: str) -> DataFrame:
-        count = F.least(F.count("*"), F.ceil(F.sum("weight") / self._chunk_shingles))
-        return lookup(members, members.groupBy("leader").agg(count.alias(name)), ["leader"])
+    def _measured(self, members: DataFrame, n_texts: str, fewest_chunks: str) -> DataFrame:
+        """Add the number of texts of each cell, and of the chunks that can just hold them."""
+        chunks = F.least(F.count("*"), F.ceil(F.sum("weight") / self._chunk_shingles))
+        sizes = F.count("*").alias(n_texts), chunks.alias(fewest_chunks)
+        return lookup(members, members.groupBy("leader").agg(*sizes), ["leader"])
 
     def within_chunks(self, spanning: bool) -> DataFrame:
         """Link the texts of each chunk with each other and with the leader."""
@@ -119,9 +123,10 @@ class _Search:
 
     def across_chunks(self, members: DataFrame, queries: DataFrame, spanning: bool) -> DataFrame:
         """Link ``queries`` with all ``members`` of their cell that are in another ``group``."""
-        queries = self._scratch.table(self._chunked(queries, "n_query_chunks"))
-        asking = queries.select("leader", "n_query_chunks").distinct()
-        asked = lookup(members, asking, ["leader"], "inner")
+        queries = self._scratch.table(self._measured(queries, "n_queries", "n_query_chunks"))
+        queries = queries.withColumn("n_chunks", _n_chunks(F.col("n_queries")))
+        asking = queries.select("leader", "n_chunks", "n_query_chunks").distinct()
+        asked = lookup(members.drop("n_chunks"), asking, ["leader"], "inner")
         indexed = _tiled(asked, _own("n_chunks"), _every("n_query_chunks"), True, False)
         searched = _tiled(queries, _every("n_chunks"), _own("n_query_chunks"), False, True)
         return self._search(indexed.unionByName(searched), spanning)
@@ -147,6 +152,12 @@ class _Search:
         )
 
 
+def _n_chunks(visitors: Column) -> Column:
+    """Cut a cell as finely as pays when every chunk is also sent so many further texts."""
+    finest = F.ceil(F.col("n_texts") / F.greatest(visitors, F.lit(_FEWEST_TEXTS_IN_CHUNK)))
+    return F.greatest("fewest_chunks", finest)
+
+
 def _own(n_chunks: str) -> Column:
     return F.array(F.pmod(F.xxhash64("text_no"), F.col(n_chunks)))
 

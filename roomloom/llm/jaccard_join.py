@@ -4,9 +4,10 @@ Equal texts are joined once. Texts that share a prefix shingle meet in one *cell
 least original of them, its *leader*. A task indexes the cell's texts and searches each of them with
 DivideSkip for those that reach the required overlap.
 
-A crowded cell is cut into chunks, which are first searched alone, each with the leader. That
-settles a large group of near copies in linear time. Only the texts that are still apart from the
-leader are then searched against all chunks, so no link between different groups is lost.
+A crowded cell is cut into chunks, which are first searched alone, each with the leader and a few
+texts of other chunks. That settles a large group of near copies in linear time. Only the texts that
+are still outside the cell's largest group are then searched against all chunks, so no link between
+different groups is lost.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ CHUNK_SHINGLES = 1 << 20
 # A text weighs this much besides its shingles, which bounds the number of texts in a chunk.
 _TEXT_WEIGHT = 256
 _FEWEST_TEXTS_IN_CHUNK = 64
+_TEXTS_PER_VISITOR = 8
 _TILE = ("leader", "chunk", "query_chunk")
 _LINK = pa.schema(dict.fromkeys(["source", "target", "overlap"], pa.int64()))
 
@@ -115,9 +117,13 @@ class _Search:
         return lookup(members, members.groupBy("leader").agg(*sizes), ["leader"])
 
     def within_chunks(self, spanning: bool) -> DataFrame:
-        """Link the texts of each chunk with each other and with the leader."""
-        is_leader = F.col("text_no") == F.col("leader")
-        chunks = F.when(is_leader, _every("n_chunks")).otherwise(_own("n_chunks"))
+        """Link the texts of each chunk with each other, with the leader and with visitors."""
+        visited = F.pmod(F.xxhash64("text_no", "leader"), F.col("n_chunks") * _TEXTS_PER_VISITOR)
+        chunks = (
+            F.when(F.col("text_no") == F.col("leader"), _every("n_chunks"))
+            .when(visited < F.col("n_chunks"), F.array_union(_own("n_chunks"), F.array(visited)))
+            .otherwise(_own("n_chunks"))
+        )
         alone = self.members.withColumn("group", F.col("text_no"))
         return self._search(_tiled(alone, chunks, F.array(F.lit(0)), True, True), spanning)
 
@@ -152,9 +158,9 @@ class _Search:
         )
 
 
-def _n_chunks(visitors: Column) -> Column:
+def _n_chunks(sent_to_all: Column) -> Column:
     """Cut a cell as finely as pays when every chunk is also sent so many further texts."""
-    finest = F.ceil(F.col("n_texts") / F.greatest(visitors, F.lit(_FEWEST_TEXTS_IN_CHUNK)))
+    finest = F.ceil(F.col("n_texts") / F.greatest(sent_to_all, F.lit(_FEWEST_TEXTS_IN_CHUNK)))
     return F.greatest("fewest_chunks", finest)
 
 
@@ -177,9 +183,15 @@ def _tiled(
     )
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
-    named = groups.select(F.col("node").alias(node), F.col("group_id").alias(name))
-    return rows.join(named, node, "left").withColumn(name, F.coalesce(name, node))
+def _with_group(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    named = groups.selectExpr("node AS text_no", "group_id AS group")
+    return texts.join(named, "text_no", "left").withColumn("group", F.coalesce("group", "text_no"))
+
+
+def _outside_largest_group(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("leader", "group").count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
+    return lookup(members, largest, ["leader", "group"], "left_anti")
 
 
 def _grouped_rows(
@@ -190,13 +202,13 @@ def _grouped_rows(
     groups = graph_joins.groups(search.within_chunks(spanning=True), [], scratch.table)
     crowded = search.members.where("n_chunks > 1")
     if not crowded.isEmpty():
-        members = _with_group(crowded, groups, "text_no", "group")
-        apart = _with_group(members, groups, "leader", "led").where("group != led")
-        links = search.across_chunks(members, apart, spanning=True).drop("overlap")
-        groups = graph_joins.groups(links.union(groups), [], scratch.table)
+        members = _with_group(crowded, groups)
+        links = search.across_chunks(members, _outside_largest_group(members), spanning=True)
+        if not links.isEmpty():
+            groups = graph_joins.groups(links.drop("overlap").union(groups), [], scratch.table)
     texts = search.texts.select("text_key", "text_no", "n_shingles")
     rows = docs.select(doc_key(), doc_id(), digest(text_of()).alias("text_key"))
-    grouped = rows.join(_with_group(texts, groups, "text_no", "group"), "text_key")
+    grouped = rows.join(_with_group(texts, groups), "text_key")
     return scratch.table(grouped.select("doc_key", "doc_id", "n_shingles", "group"))
 
 

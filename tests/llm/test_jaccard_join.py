@@ -9,7 +9,6 @@ import pytest
 
 from roomloom.llm import jaccard_join, queries
 from roomloom.llm.divide_skip import InvertedLists
-from roomloom.sources.workspace import Scratch
 from tests.llm.corpora import ODD_DOCS, ascii_lower, bag, prose, table, words_of
 
 
@@ -89,13 +88,21 @@ def test_pairs_lose_no_link_between_different_texts(spark):
     assert bag(membership) == bag((doc_id, smallest[text]) for doc_id, text in docs)
 
 
-def test_a_large_group_of_near_copies_takes_one_link_for_each(spark):
+def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    searched, search = [], jaccard_join._Search._search
+
+    def count_and_search(self, tiled, spanning):
+        searched.append(tiled.count())
+        return search(self, tiled, spanning)
+
+    monkeypatch.setattr(jaccard_join._Search, "_search", count_and_search)
     text = prose(random.Random(2), 200)
-    docs = table(spark, [(n, f"{text} copy {n}") for n in range(3000)])
-    with Scratch(spark) as scratch:
-        search = jaccard_join._Search(docs, scratch, 5, 0.8, chunk_shingles=50_000)
-        assert search.members.first().n_chunks > 20
-        assert search.within_chunks(spanning=True).count() == 2999
+    # The excerpts are the least original texts and so lead the cells, but they link with nothing.
+    excerpts = [(-1, " ".join(text.split()[:110])), (-2, " ".join(text.split()[90:]))]
+    docs = table(spark, [*excerpts, *((n, f"{text} copy {n}") for n in range(3000))])
+    found = jaccard_join.near_duplicate_groups(docs, chunk_shingles=50_000)
+    assert Counter(row.component_id for row in found.collect()) == {0: 3000, -1: 1, -2: 1}
+    assert sum(searched) < 7 * 3000
 
 
 def test_one_whole_row_of_each_group_stays(spark):

@@ -39,7 +39,8 @@ class Encoder:
 
     A byte-level BPE never merges across the border of a word. With such a tokenizer texts are cut
     there, and the library encodes each distinct word once. Other tokenizers get whole texts.
-    Truncation and padding are off, whatever the file says.
+    Truncation and padding are off, whatever the file says. A special token that is spelled out in a
+    text gets its own id, as the library gives it by default.
     """
 
     def __init__(self, definition: str) -> None:

@@ -45,7 +45,8 @@ def nest(
     would outweigh an average task takes a longer way on which Spark can split it.
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), children)
-    stacked = where_computed(stacked, all_present(keys))
+    alike = {key: F.col(key).cast(kind) for key, kind in parents.select(*keys).dtypes}
+    stacked = where_computed(stacked.withColumns(alike), all_present(keys))
     parent_keys = (parents if parent_keys is None else parent_keys).select(*keys)
     counts, total = frequent_keys(parent_keys.union(stacked.select(*keys)), _FEWEST_HOT_ROWS)
     average_task = total / settings.shuffle_tasks(parents.sparkSession)
@@ -62,8 +63,7 @@ def _nest_together(parents: DataFrame, children: DataFrame, keys: Sequence[str])
 
     The join columns are never null, so Spark derives no filters that would compute the keys again.
     """
-    key_type = parents.select(*keys).schema.toNullable()
-    key = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys).cast(key_type)}
+    key = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
     lists = collect_children(children.withColumns(key).drop(*keys), list(key))
     return parents.withColumns(key).join(never_broadcast(lists), list(key), "left").drop(*key)
 

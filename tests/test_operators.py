@@ -14,7 +14,7 @@ from roomloom.operators import timeline
 from roomloom.operators.cleanse import CleansingRules, Override, cleanse
 from roomloom.operators.graph import connected_groups, cycle_members, shortest_paths
 from roomloom.operators.intervals import merge_intervals
-from roomloom.operators.nest import with_json
+from roomloom.operators.nest import nest, with_json
 from roomloom.operators.quantiles import exact_percentile
 from roomloom.operators.relational import pairs_sharing
 from roomloom.operators.spelling import best_neighbours
@@ -44,6 +44,16 @@ def test_an_override_needs_its_scope_column(spark):
     assert cleanse(spark.sql("SELECT '<x>' AS other"), RULES).first().other == "x"
 
 
+def test_nesting_gives_hot_and_ordinary_keys_the_same_lists(spark):
+    parents = [("hot", 1)] * 3000 + [(None, 1)] * 3000 + [("hot", 2), ("plain", 1), ("bare", 1)]
+    children = [("hot", 1, 2), ("hot", 1, 1), ("plain", 1, 3), (None, 1, 4), ("orphan", 1, 5)]
+    packed = table(spark, children, "name string, run int, items int")
+    nested = nest(table(spark, parents, "name string, run long"), [packed], ["name", "run"])
+    lists = {("hot", 1): "[1, 2]", ("plain", 1): "[3]"}
+    found = tuples(nested.withColumn("items", F.col("items").cast("string")))
+    assert found == Counter((*key, lists.get(key)) for key in parents)
+
+
 def test_json_prints_the_shortest_float(spark):
     normal_bits = np.random.default_rng(0).integers(1 << 23, 255 << 23, 3000, np.uint32)
     numbers = normal_bits.view(np.float32)

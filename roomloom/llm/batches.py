@@ -65,3 +65,5 @@ def sorted_groups(
     )
     for _, group in groupby(rows, lambda row: row[: len(keys)]):
         yield [row[len(keys) :] for row in group]
+    # The worker outlives its last task, and would keep Arrow's freed memory while it is idle.
+    pa.default_memory_pool().release_unused()

@@ -31,6 +31,8 @@ _CHROME_WORDS = _HEADER_WORDS | frozenset(
     popup promo related replies reply search share sharing side sidebar signup social sponsor
     sponsored subscribe widget""".split()
 )
+# A name like has-sidebar or tag-social tells what an element has or is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|tag|category)[-_]\S*")
 _CONTAINERS = frozenset("article body center div form main section table tbody td tr".split())
 _LISTS = _CONTAINERS | {"dl", "ol", "ul"}
 
@@ -83,7 +85,8 @@ class _Page:
         """Give the signs that an element is chrome, unless it wraps the page's content."""
         marks = _CHROME_TAGS & {element.tag}
         if element.names:
-            marks |= _CHROME_WORDS.intersection(re.findall("[a-z0-9]+", element.names))
+            words = re.findall("[a-z0-9]+", _DESCRIPTIVE_NAME.sub("", element.names))
+            marks |= _CHROME_WORDS.intersection(words)
         if not marks or element.tag == "body" or self._holds["main"][element]:
             return frozenset()
         root = self._elements[0]

@@ -99,6 +99,7 @@ def test_markup_and_odd_rows(spark):
         "<P>a&amp;lt;\n <B>b</B>c&#233;&nbsp;d<br>e": "a&lt; bcé d e",
         "<p>a<p title='>'>b<!-- <p>c --></p>": "a\n\nb",
         "<div class=with-sidebar><h1>a</h1><p>b</div><footer>a longer footer</footer>": "a\n\nb",
+        "<article class='post tag-social'><p>a</article><div class=social>b</div>": "a",
         "<p>a<script>'</p>'</script>b<span hidden>c</span><br> <br>d<style>e</style>": "ab\n\nd",
         "<p>a<ul><li>b<li>c <a href=x>d</a></ul>e</p>f": "a\n\nb\n\nc d\n\ne\n\nf",
         f"&#{'9' * 5000};": "�",

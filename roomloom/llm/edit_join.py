@@ -210,7 +210,7 @@ def near_repeats(
     lines = lines.select("place", "line", F.xxhash64("line").alias("line_key"))
     members = _bucket_members(lines, scratch, max_edits, min_length)
     needed = broadcast_if_small(scratch.table(members.select("line_key").distinct()))
-    fetched = lines.join(needed, "line_key", "left_semi").where(F.length("line") >= min_length)
+    fetched = lookup(lines, needed, ["line_key"], "left_semi").where(F.length("line") >= min_length)
     firsts = top_rows(fetched, ["line_key", "line"], ["place"], 1, "rank").drop("rank")
     crowded = _grids(members, tile_chars).where("rows > 1")
     if not crowded.isEmpty():

@@ -3,13 +3,13 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomloom.operators.conform import require_columns
 from roomloom.plans.export.records import JOB_LABEL, staging_records
 from roomloom.plans.feeds.layout import FEED_TABLES, Feeds
-from roomloom.plans.feeds.overrides import corrected_rooms
+from roomloom.plans.feeds.overrides import corrected_feeds
 from roomloom.plans.feeds.parameters import runs_with_rooms
 from roomloom.sources.feed_files import FEED_DELIMITER, read_feed
 from roomloom.sources.plain_tables import save_table
@@ -33,7 +33,7 @@ class ExportOptions(NamedTuple):
 
     Attributes:
         id_only: Match children and periods on the room id alone.
-        override_rules: The place of a Parquet table of corrections to the raw rooms.
+        override_rules: The place of a Parquet table of corrections to the raw feeds.
         label: The creator and updater that every record names.
         dialect: The delimiter and the escape character of the staging files.
     """
@@ -47,15 +47,20 @@ class ExportOptions(NamedTuple):
         """Correct raw feeds and turn them into staging records."""
         if self.override_rules:
             rules = read_table_at(runs.sparkSession, self.override_rules, "override_rules")
-            feeds = feeds._replace(rooms=corrected_rooms(feeds.rooms, rules))
+            feeds = corrected_feeds(feeds, rules)
         return staging_records(feeds, runs, id_only=self.id_only, label=self.label)
 
 
+def folder_name() -> Column:
+    """Name the ``folder`` that a run writes to."""
+    day = F.date_format(F.col("arrived_at").cast("date"), FOLDER_DATE)
+    first_uuid = F.substring_index("uuid", ",", 1)
+    return F.concat_ws("_", F.lit(FOLDER_PREFIX), first_uuid, day).alias("folder")
+
+
 def folder_owners(runs: DataFrame) -> DataFrame:
     """Name each ``folder`` that the runs write to, with the run that arrived last and so stays."""
-    day = F.date_format(F.col("arrived_at").cast("date"), FOLDER_DATE)
-    folder = F.concat_ws("_", F.lit(FOLDER_PREFIX), F.substring_index("uuid", ",", 1), day)
-    return runs.groupBy(folder.alias("folder")).agg(
+    return runs.groupBy(folder_name()).agg(
         F.max_by("run_id", F.struct("arrived_at", "run_id")).alias("run_id"),
         (F.count("*") - 1).alias("runs_replaced"),
     )
@@ -105,8 +110,7 @@ def export_tables(
     :class:`ExportOptions` explains the options.
     """
     options = ExportOptions(id_only, override_rules, label, Dialect(sink_delimiter, sink_escape))
-    places = zip((rooms, components, setups), FEED_TABLES.values())
-    feeds = Feeds(*(read_table_at(spark, path, name) for path, name in places))
+    feeds = Feeds.read_at(spark, rooms, components, setups)
     arguments = read_table_at(spark, runs, "export_runs")
     records = save_table(options.records(feeds, arguments), f"{output}/exported_records")
     publish(records, folder_owners(runs_with_rooms(arguments, records)), output, options.dialect)

@@ -31,13 +31,26 @@ def staging_records(
     once with the periods of each row with that id, so k such rows give k * k records.
     """
     typed = typed_feeds(feeds)
+    return records_of(typed.rooms, typed, runs, ["run_id"], id_only=id_only, label=label)
+
+
+def records_of(
+    rooms: DataFrame,
+    typed: Feeds,
+    runs: DataFrame,
+    keep: Sequence[str],
+    *,
+    id_only: bool = False,
+    label: str = JOB_LABEL,
+) -> DataFrame:
+    """Give the staging records of some of the typed feeds' rooms, after the columns to ``keep``."""
     # Parameters are joined while rows are still narrow.
-    rooms = with_parameters(typed.rooms, runs)
+    rooms = with_parameters(rooms, runs)
     if id_only:
         nested = with_partner_periods(with_children(rooms, typed, ID_IN_RUN), typed.rooms)
     else:
         nested = with_periods(with_children(rooms, typed))
-    return in_file_layout(enveloped(with_document(nested), ["run_id"], label), ["run_id"])
+    return in_file_layout(enveloped(with_document(nested), keep, label), keep)
 
 
 def enveloped(documents: DataFrame, keep: Sequence[str], label: str = JOB_LABEL) -> DataFrame:

@@ -12,7 +12,7 @@ from roomloom.functions.casts import to_boolean, to_float, to_float_or_zero, to_
 from roomloom.functions.periods import end_or_open, start_or_open
 from roomloom.operators.cleanse import CleansingRules, Override
 from roomloom.operators.conform import Field
-from roomloom.sources.tables import FEED_COLUMNS, read_table
+from roomloom.sources.tables import FEED_COLUMNS, read_table, read_table_at
 
 ROOM = ["propertycode", "functionroomid"]
 PROPERTY_IN_RUN = ["run_id", "propertycode"]
@@ -112,6 +112,12 @@ class Feeds(NamedTuple):
         """Read the raw feeds from their input tables."""
         return cls(*(read_table(spark, data_dir, name) for name in FEED_TABLES.values()))
 
+    @classmethod
+    def read_at(cls, spark: SparkSession, rooms: str, components: str, setups: str) -> Self:
+        """Read the raw feeds from Parquet tables at the given places."""
+        places = zip((rooms, components, setups), FEED_TABLES.values())
+        return cls(*(read_table_at(spark, path, name) for path, name in places))
+
     def where(self, condition: Column) -> Self:
         """Apply the same filter to all three."""
         return self._make(feed.where(condition) for feed in self)

@@ -9,14 +9,13 @@ from pyspark.sql import SparkSession
 
 from roomloom.jobs import JOBS, Job
 from roomloom.plans.content.workflow import ingest
-from roomloom.plans.export.from_inbox import export_inbox
+from roomloom.plans.export.curated import export_curated
 from roomloom.plans.export.publishing import export_run, export_tables
+from roomloom.plans.export.sweep import export_inbox
 from roomloom.settings import RECOMMENDED
 
-COMMANDS: dict[str, Job] = {
-    **{job.__name__: job for job in (export_run, export_inbox, export_tables, ingest)},
-    **JOBS,
-}
+_ENTRY_POINTS = (export_run, export_inbox, export_tables, export_curated, ingest)
+COMMANDS: dict[str, Job] = {job.__name__: job for job in _ENTRY_POINTS} | JOBS
 
 _SESSION_DEFAULTS = RECOMMENDED | {"spark.ui.enabled": "false"}
 _CONVERTERS = {int: int, date | None: date.fromisoformat}

@@ -13,6 +13,12 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
 
 
+def microseconds_since_1970(moment: Column) -> Column:
+    """Count the microseconds from the start of 1970 on the same clock."""
+    elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("bigint")
+
+
 def hour_start(moment: Column) -> Column:
     """Give the start of the moment's clock hour."""
     midnight = moment.cast("date").cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from roomloom.plans.catalog import current, history, properties
 from roomloom.plans.composition import rollups, structure
 from roomloom.plans.content import embedding, parsing, semantic, workflow
-from roomloom.plans.export import changes, from_inbox, publishing, staging
+from roomloom.plans.export import changes, curated, from_inbox, outbox, publishing, staging, sweep
 from roomloom.plans.feeds import overrides, parameters, rooms
 from roomloom.plans.planning import availability, capacity
 from roomloom.plans.previews import file_steps, shape_steps, value_steps
@@ -36,7 +36,10 @@ AREAS: dict[str, tuple[Job, ...]] = {
         from_inbox.read_feed_files,
         from_inbox.validate_deliveries,
         from_inbox.room_export_from_files,
+        sweep.inbox_sweep,
+        curated.curated_export,
         changes.changed_documents_export,
+        outbox.hourly_sync_outbox,
         staging.staging_load,
         staging.staging_upsert,
         staging.staging_drift,

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from roomloom.functions.text import comma_list
 from roomloom.operators.relational import broadcast_if_small, lookup
-from roomloom.plans.export.publishing import ExportOptions, folder_owners, publish
-from roomloom.plans.export.records import JOB_LABEL
+from roomloom.plans.export.publishing import folder_owners, publish
+from roomloom.plans.export.records import staging_records
 from roomloom.plans.feeds.layout import Feeds
 from roomloom.sources.inbox import lay_out, named_records, read_inbox, split_files, with_header
 from roomloom.sources.plain_tables import save_table
-from roomloom.sources.staging_files import STANDARD, Dialect
 from roomloom.sources.store import StoredTable
-from roomloom.sources.tables import FEED_COLUMNS, read_table, read_table_at
+from roomloom.sources.tables import FEED_COLUMNS, read_table
 from roomloom.sources.workspace import Scratch, materialize, output_folder
 
 FEEDS = list(FEED_COLUMNS)
 ALL_FEED_COLUMNS = list(dict.fromkeys(name for names in FEED_COLUMNS.values() for name in names))
+FILE = ["file_id", "run_id", "feed"]
 
-_FILE = ["file_id", "run_id", "feed"]
 _FEED_OF_RUN = ["run_id", "feed"]
 _CONSUMED_FILES = "consumed_files"
 
@@ -59,7 +58,10 @@ def feed_verdicts(files: DataFrame) -> DataFrame:
 
 
 def run_verdicts(files: DataFrame) -> DataFrame:
-    """Give each run its latest ``file_ids``, whether it is ``accepted``, and its ``problems``."""
+    """Give each run its latest ``file_ids``, whether it is ``accepted``, and its ``problems``.
+
+    A run is ``faulty`` if something is wrong with a file that it has.
+    """
     sound = F.col("verdict") == "ok"
     problem = F.when(~sound, F.concat_ws(": ", "feed", "verdict", "missing_columns"))
     return (
@@ -68,6 +70,7 @@ def run_verdicts(files: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list("file_id")).alias("file_ids"),
             F.bool_and(sound).alias("accepted"),
+            F.bool_or(~sound & F.isnotnull("file_id")).alias("faulty"),
             F.sort_array(F.collect_list(problem)).alias("problems"),
         )
     )
@@ -89,17 +92,15 @@ def _split_by_feed(records: DataFrame, keep: list[str]) -> Feeds:
     )
 
 
-def _files_of_open_runs(files: DataFrame, consumed: StoredTable) -> DataFrame:
+def files_of_open_runs(files: DataFrame, consumed: StoredTable) -> DataFrame:
     """Keep all files of the runs that have a file which is not consumed yet."""
     if not consumed.exists:
         return files
-    open_runs = files.join(consumed.read(), "file_id", "left_anti").select("run_id").distinct()
+    open_runs = files.join(consumed.read(), FILE, "left_anti").select("run_id").distinct()
     return lookup(files, open_runs, ["run_id"], "left_semi")
 
 
-def export_files(
-    pending: DataFrame, files: DataFrame, runs: DataFrame, output: str, options: ExportOptions
-) -> DataFrame:
+def export_files(pending: DataFrame, files: DataFrame, runs: DataFrame, output: str) -> DataFrame:
     """Export the accepted runs among those that the ``pending`` files belong to.
 
     ``pending`` has each file's ids, ``feed`` and ``arrived_at``, and ``files`` their texts. Other
@@ -109,52 +110,23 @@ def export_files(
     spark = runs.sparkSession
     consumed = StoredTable(spark, f"{output}/{_CONSUMED_FILES}")
     with Scratch(spark) as scratch:
-        parsed = scratch.table(named_records(files, _FILE, ALL_FEED_COLUMNS))
+        parsed = scratch.table(named_records(files, FILE, ALL_FEED_COLUMNS))
         headers = parsed.where("is_header").select("file_id", "header")
         verdicts = scratch.table(run_verdicts(pending.join(headers, "file_id", "left")))
         save_table(verdicts.where("NOT accepted").drop("accepted"), f"{output}/rejected_runs")
-        records = materialize(options.records(accepted_feeds(parsed, verdicts), runs))
+        records = materialize(staging_records(accepted_feeds(parsed, verdicts), runs))
 
         # Earlier runs still compete for their folders, so a late, older run cannot replace them.
         accepted = exported = verdicts.where("accepted").select("run_id")
         if consumed.exists:
             exported = accepted.union(consumed.read().select("run_id"))
         owners = folder_owners(runs.join(exported, "run_id", "left_semi"))
-        publish(records, owners.join(accepted, "run_id", "left_semi"), output, options.dialect)
+        publish(records, owners.join(accepted, "run_id", "left_semi"), output)
 
         consumed.upsert(pending.join(accepted, "run_id", "left_semi"), ["file_id"])
     return records
 
 
-def export_inbox(
-    spark: SparkSession,
-    *,
-    inbox: str,
-    runs: str,
-    output: str,
-    id_only: bool = False,
-    override_rules: str | None = None,
-    label: str = JOB_LABEL,
-    sink_delimiter: str = STANDARD.delimiter,
-    sink_escape: str = STANDARD.escape,
-) -> DataFrame:
-    """Export each delivery in an inbox folder once, and return the records of this start.
-
-    A delivery is a folder ``<run_id>`` with ``rooms.csv``, ``components.csv`` and ``setups.csv``.
-    It waits until all three are sound and the Parquet table ``runs`` lists its arguments, and it is
-    exported anew when a file is sent again. :class:`ExportOptions` explains the options.
-    """
-    options = ExportOptions(id_only, override_rules, label, Dialect(sink_delimiter, sink_escape))
-    arguments, files = read_table_at(spark, runs, "export_runs"), read_inbox(spark, inbox)
-    manifest = files.select(*_FILE, F.col("modified_at").alias("arrived_at"))
-    announced = manifest.join(arguments, "run_id", "left_semi")
-    pending = _files_of_open_runs(announced, StoredTable(spark, f"{output}/{_CONSUMED_FILES}"))
-    # This bound reaches the scan, which then does not open the files of earlier deliveries.
-    oldest = F.lit(pending.agg(F.min(F.unix_micros("arrived_at"))).first()[0]).cast("bigint")
-    recent = files.where(F.col("modified_at") >= F.timestamp_micros(oldest))
-    return export_files(pending, recent, arguments, output, options)
-
-
 def read_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the records of all inbox files as raw text, matching columns by each file's header.
 
@@ -163,7 +135,7 @@ def read_feed_files(spark: SparkSession, data_dir: str, output: str | None = Non
     output = output_folder(spark, output)
     inbox = f"{output}/inbox/{uuid.uuid4().hex}"
     lay_out(read_table(spark, data_dir, "inbox_files"), inbox)
-    parsed = named_records(read_inbox(spark, inbox), _FILE, ALL_FEED_COLUMNS)
+    parsed = named_records(read_inbox(spark, inbox), FILE, ALL_FEED_COLUMNS)
     records = materialize(parsed.where("NOT is_header").drop("is_header", "header"))
     for feed, rows in _split_by_feed(records, ["file_id", "run_id"]).by_name().items():
         save_table(rows, f"{output}/raw_{feed}")
@@ -198,8 +170,8 @@ def room_export_from_files(
     """
     output = output_folder(spark, output)
     consumed = StoredTable(spark, f"{output}/{_CONSUMED_FILES}")
-    files = _files_of_open_runs(read_table(spark, data_dir, "inbox_files"), consumed)
+    files = files_of_open_runs(read_table(spark, data_dir, "inbox_files"), consumed)
     inbox = f"{output}/inbox/{consumed.version + 1}"
     lay_out(files, inbox)
-    pending, runs = files.select(*_FILE, "arrived_at"), read_table(spark, data_dir, "export_runs")
-    return export_files(pending, read_inbox(spark, inbox), runs, output, ExportOptions())
+    pending, runs = files.select(*FILE, "arrived_at"), read_table(spark, data_dir, "export_runs")
+    return export_files(pending, read_inbox(spark, inbox), runs, output)

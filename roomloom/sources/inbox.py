@@ -1,10 +1,10 @@
 """The inbox: many feed files, each with a header of its own.
 
 A file's name tells its run and feed, so it is parsed where it is read and its text is never
-shuffled. Senders deliver ``<run_id>/<feed>.csv``. Files that come from a table are laid out as
-``<run_id>_<feed>.<file_id>.csv``.
+shuffled. Files that come from a table are laid out as ``<run_id>_<feed>.<file_id>.csv``.
 """
 
+import posixpath
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -14,43 +14,46 @@ from pyspark.sql import functions as F
 from roomloom.functions.delimited import header_names, split_fields, split_records
 from roomloom.sources import filesystem, task_files
 
-_NAME = r"\A(-?\d+)[/_]([^/.]*)(?:\.(-?\d+))?\.csv\z"
+_NAME = r"/(-?\d+)_([^/.]*)\.(-?\d+)\.csv\z"
 
 
-def lay_out(files: DataFrame, inbox: str) -> None:
-    """Write each ``file_text`` unchanged as a file in the inbox."""
+def write_texts(files: DataFrame, name: Column, inbox: str) -> None:
+    """Write each ``file_text`` unchanged under its ``name``, which is relative to the inbox."""
     folder = filesystem.qualified(files.sparkSession, inbox)
     filesystem.make_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = task_files.locate(folder)
         for batch in batches:
-            for name, text in zip(*batch.columns):
-                with task_files.created(f"{folder}/{name}") as file:
+            for inner in set(map(posixpath.dirname, batch["name"].to_pylist())):
+                storage.create_dir(f"{root}/{inner}")
+            for path, text in zip(*batch.columns):
+                with task_files.created(f"{folder}/{path}") as file:
                     file.write(text.as_buffer() or b"")
         return iter(())
 
-    feed = F.replace(F.url_encode("feed"), F.lit("."), F.lit("%2E"))
-    name = F.format_string("%s_%s.%s.csv", "run_id", feed, "file_id").alias("name")
-    written = files.select(name, "file_text").mapInArrow(write, "name string")
+    written = files.select(name.alias("name"), "file_text").mapInArrow(write, "name string")
     written.write.save(format="noop", mode="append")
 
 
+def lay_out(files: DataFrame, inbox: str) -> None:
+    """Write each ``file_text`` unchanged as a file in the inbox."""
+    feed = F.replace(F.url_encode("feed"), F.lit("."), F.lit("%2E"))
+    write_texts(files, F.format_string("%s_%s.%s.csv", "run_id", feed, "file_id"), inbox)
+
+
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """Give each file's ``file_id``, ``run_id``, ``feed``, ``modified_at`` and ``file_text``.
+    """Give the ``file_id``, ``run_id``, ``feed`` and ``file_text`` of the files laid out there.
 
-    A file without an id in its name gets one from its path, time and size, so one that is sent
-    again is a new file. Files without a byte and files with other names are not listed.
+    Files without a byte and files with other names are not listed.
     """
-    relative = F.substr("path", F.lit(len(filesystem.qualified(spark, inbox)) + 2))
-    run_id, feed, file_id = (F.regexp_extract(relative, _NAME, group) for group in (1, 2, 3))
-    identity = F.xxhash64(relative, "modificationTime", "length")
+    run_id, feed, file_id = (F.regexp_extract("path", _NAME, group) for group in (1, 2, 3))
     return (
         filesystem.listing(spark, inbox)
         .select(
-            F.coalesce(file_id.try_cast("bigint"), identity).alias("file_id"),
+            file_id.try_cast("bigint").alias("file_id"),
             run_id.try_cast("bigint").alias("run_id"),
             F.try_url_decode(feed).alias("feed"),
-            F.col("modificationTime").alias("modified_at"),
             F.col("content").cast("string").alias("file_text"),
         )
         .where("run_id IS NOT NULL")

@@ -210,7 +210,7 @@ def generate(seed: int = 1) -> Tables:
             "upload_id": upload_id,
             "modified_at": rng.choice(TIMES),
             "arrived_at": rng.choice(TIMES),
-            "file_path": f"content/{rng.choice('abA')}{ending}",
+            "file_path": f"content/{rng.choice(['P1/a', 'b', 'P1/A'])}{ending}",
             "file_text": markup(),
         }
 

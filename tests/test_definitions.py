@@ -37,6 +37,9 @@ JOBS_THAT_ACT_ON_COUNTS = [
     "export_folders",
     "room_export_from_files",
     "room_export_consume_once",
+    "inbox_sweep",
+    "curated_export",
+    "hourly_sync_outbox",
     "feed_profile",
     "current_rooms",
     "catalog_month_ends",

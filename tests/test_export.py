@@ -3,8 +3,6 @@
 import csv
 import json
 import random
-from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -13,21 +11,18 @@ from roomloom.jobs import JOBS
 from roomloom.sources.tables import FEED_COLUMNS, STAGING_COLUMNS
 from tests import odd_tables
 from tests.comparing import assert_as_defined, assert_same_rows, defined
+from tests.deliveries import (
+    HEADERS,
+    NOON,
+    RECORDS,
+    delivery,
+    feed_file,
+    records_in,
+    run,
+    written_files,
+)
 from tests.stopping import stopped_before_commit_to
 
-# A made-up delivery of three rooms; the first record spans two lines.
-RECORDS = {
-    "rooms": (
-        'P1|BALL|B/1|"Main <hall>;\nwith ""stage"""|Ballroom|1200.5|40|30|111.5|12.25|9.25|10|200|'
-        "150.9|Active|AV|Y|N|2024-03-01|2024-12-31\n"
-        "CHAMP| SS8| SS8|(null)||(null)||abc|||||||Active|AV|maybe|||2099-12-31\n"
-        "P2|A/B|AB| Annex |East|300|20|15|||||30||Closed|NA|false|1|"
-        "2024-06-01 08:30:00|2024-06-03\n"
-    ),
-    "components": "P1|BALL|W/2|West\nP1|BALL|E1|(null)\nP1|GONE|X|Orphan\n",
-    "setups": "P1|BALL|Theatre|Rows|200\nP1|BALL|Banquet|(null)|120\nCHAMP| SS8|(null)||many\n",
-}
-HEADERS = {feed: "|".join(names) + "\n" for feed, names in FEED_COLUMNS.items()}
 DOCUMENTS = {
     ("P1", "BALL", "FULL", "u-1"): (
         '{"functionRoomId":"BALL","abbreviation":"B%1","description":"Main hallwith \\"stage\\"",'
@@ -56,31 +51,6 @@ DOCUMENTS = {
         '{"startDateTime":"2024-06-01T08:30:00","endDateTime":"2024-06-03T23:59:59"}]}'
     ),
 }
-NOON = datetime(2024, 5, 3, 12)
-
-
-def records_in(folder: Path) -> list[dict]:
-    """Read the only file of a folder the way an independent consumer would."""
-    (file,) = folder.iterdir()
-    with file.open(newline="") as lines:
-        reader = csv.DictReader(lines, delimiter="^", escapechar="\\", doublequote=False)
-        assert reader.fieldnames == list(STAGING_COLUMNS)
-        return list(reader)
-
-
-def run(run_id, uuid):
-    times = {"extracted_at": NOON, "arrived_at": NOON}
-    lists = {"property_code": "P1", "uuid": uuid, "sync_type": str(run_id)}
-    return {"run_id": run_id, **times, **lists}
-
-
-def feed_file(file_id, run_id, feed, text=None):
-    place = {"file_id": file_id, "run_id": run_id, "feed": feed, "file_path": f"{feed}.csv"}
-    return {**place, "arrived_at": NOON, "file_text": text or HEADERS[feed] + RECORDS[feed]}
-
-
-def delivery(run_id):
-    return [feed_file(10 * run_id + n, run_id, feed) for n, feed in enumerate(FEED_COLUMNS)]
 
 
 def test_one_run_from_the_command_line(spark, tmp_path):
@@ -146,7 +116,8 @@ def test_real_deliveries_are_exported_once_with_rules_label_and_dialect(spark, t
             (inbox / f"{run_id}/{feed}.csv").write_text(HEADERS[feed] + RECORDS[feed])
 
     def start():
-        records = cli.COMMANDS["export_inbox"](
+        before = written_files(output)
+        files = cli.COMMANDS["export_inbox"](
             spark,
             inbox=str(inbox),
             runs=f"{tmp_path}/export_runs.parquet",
@@ -156,7 +127,8 @@ def test_real_deliveries_are_exported_once_with_rules_label_and_dialect(spark, t
             sink_delimiter=",",
             sink_escape='"',
         )
-        return {row.run_id for row in records.collect()}
+        rewritten = {folder for folder, _ in written_files(output) - before}
+        return {row.run_id for row in files.collect() if row.folder in rewritten}
 
     send(1, *FEED_COLUMNS)
     send(2, "rooms")

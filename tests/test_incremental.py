@@ -26,6 +26,7 @@ CATALOGUES = {
     "current_rooms": "catalog",
     "catalog_sync": "synced_catalog",
     "room_history": "history",
+    "hourly_sync_outbox": "sync_outbox",
 }
 
 
@@ -64,7 +65,7 @@ def test_rows_may_arrive_in_any_order(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", CATALOGUES)
 def test_runs_may_arrive_in_any_order(spark, tmp_path, name):
-    parts = in_three_parts(lambda _, row: row.get("run_id", 0) % 3)
+    parts = in_three_parts(lambda _, row: row.get("run_id", row.get("upload_id", 0)) % 3)
     result, data, _ = feed_in_parts(spark, tmp_path, name, CATALOGUES[name], parts)
     assert_as_defined(result, name, data)
 

@@ -80,9 +80,9 @@ def publish_feeds(feeds: Feeds, runs: DataFrame, output: str) -> DataFrame:
     return owners
 
 
-def read_published(spark: SparkSession, output: str) -> DataFrame:
-    """Read all published records, each with its ``folder`` relative to the output base."""
-    return _relative_to_output(read_staging_files(spark, f"{output}/{PUBLISHED}"))
+def read_published(spark: SparkSession, output: str, only: DataFrame | None = None) -> DataFrame:
+    """Read the records of all folders or of ``only`` these owners', each with its ``folder``."""
+    return _relative_to_output(read_staging_files(spark, f"{output}/{PUBLISHED}", only=only))
 
 
 def _relative_to_output(rows: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def export_folders(spark: SparkSession, data_dir: str, output: str | None = None
     runs = read_table(spark, data_dir, "export_runs")
     owners = publish_feeds(Feeds.read(spark, data_dir), runs, output)
     counts = (
-        read_published(spark, output)
+        read_published(spark, output, only=owners)
         .groupBy("folder")
         .agg(
             F.count("*").alias("record_count"),

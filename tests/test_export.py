@@ -155,6 +155,7 @@ def test_a_folder_keeps_its_exact_name_and_loses_stray_files(spark, tmp_path):
     for stray in strays:
         stray.parent.mkdir(parents=True)
         stray.write_text("^".join(STAGING_COLUMNS) + "\nF^^^^^^^^\n")
+    (tmp_path / "output/x/other.csv").write_text("another,format\n1,2\n")
 
     found = JOBS["export_folders"](spark, odd_tables.write(tmp_path, tables), str(tmp_path))
     assert {row.folder: row.record_count for row in found.collect()} == dict.fromkeys(folders, 1)

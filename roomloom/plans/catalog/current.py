@@ -72,7 +72,7 @@ def apply_syncs(catalog: StoredTable, rooms: DataFrame, runs: DataFrame) -> None
     if catalog.exists:
         touched = deliveries.select("propertycode").distinct()
         syncs = syncs.unionByName(lookup(catalog.ledger(), touched, ["propertycode"], "left_semi"))
-        stored = lookup(catalog.read(), touched, ["propertycode"], "left_semi")
+        stored = catalog.matching(touched)
         candidates = candidates.unionByName(stored.select(*ROOM, *RECORD_ORDER))
 
     full_sync = F.when(F.col("sync_type") == FULL, F.struct(*RUN_ORDER))

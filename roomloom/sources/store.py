@@ -20,12 +20,14 @@ from roomloom.sources.workspace import Scratch
 
 # After this many appends or upserts the table is rewritten, which bounds what a reader has to open.
 _MOST_PARTS = 16
+_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict | None = None
+    clustered_by: str | None = None
     keys: list[str] = field(default_factory=list)
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
@@ -67,20 +69,20 @@ class StoredTable:
         """Read the rows. The result is not affected by later commits."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        head = self._head
-        base = self._load(head.base, StructType.fromJson(head.schema))
-        if not head.upserts:
-            return base
-        upserts = self._load(head.upserts, StructType.fromJson(head.schema).add("_version", "long"))
-        untouched = lookup(base, upserts.select(*head.keys), head.keys, "left_anti")
-        if len(head.upserts) > 1:
-            newest = upserts.groupBy(*head.keys).agg(F.max("_version").alias("_version"))
-            upserts = lookup(upserts, newest, newest.columns, "left_semi")
-        return untouched.unionByName(upserts.drop("_version"))
+        return self._rows(StructType.fromJson(self._head.schema))
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """Read the rows that have one of these keys. For few keys the table is not shuffled."""
-        return lookup(self.read(), broadcast_if_small(keys), keys.columns, "left_semi")
+        """Read the rows that have one of these keys.
+
+        For few keys the table is not shuffled. If it is clustered by one of their columns, Parquet
+        also skips the row groups of all buckets that the keys do not fall into.
+        """
+        rows, key = self.read(), self._head.clustered_by
+        if key in keys.columns:
+            touched = keys.agg(F.collect_set(_bucket(key))).first()[0]
+            bucketed = self._rows(StructType.fromJson(self._head.schema).add("_bucket", "long"))
+            rows = bucketed.where(F.col("_bucket").isin(touched)).drop("_bucket")
+        return lookup(rows, broadcast_if_small(keys), keys.columns, "left_semi")
 
     def ledger(self) -> DataFrame:
         """Read the ledger rows of all commits."""
@@ -90,32 +92,40 @@ class StoredTable:
         """Keep the inputs whose key the ledger does not name yet."""
         return lookup(inputs, self.ledger(), [key], "left_anti") if self.has_ledger else inputs
 
-    def replace(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole content."""
-        self._commit(ledger, schema=rows.schema.jsonValue(), base=[self._save(rows)], upserts=[])
+    def replace(
+        self, rows: DataFrame, ledger: DataFrame | None = None, cluster_by: str | None = None
+    ) -> None:
+        """Make ``rows`` the whole content. Later changes keep to the column ``cluster_by``."""
+        schema, part = rows.schema.jsonValue(), self._save(_clustered(rows, cluster_by))
+        self._commit(ledger, schema=schema, base=[part], upserts=[], clustered_by=cluster_by)
 
-    def append(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
-        """Add rows without comparing them with the stored ones."""
+    def append(
+        self, rows: DataFrame, ledger: DataFrame | None = None, cluster_by: str | None = None
+    ) -> None:
+        """Add rows without comparing them with stored ones. A new table takes ``cluster_by``."""
+        head = self._head
         if not self.exists:
-            self.replace(rows, ledger)
-        elif len(self._head.base) < _MOST_PARTS and not self._head.upserts:
-            self._commit(ledger, base=[*self._head.base, self._save(rows)])
+            self.replace(rows, ledger, cluster_by)
+        elif len(head.base) < _MOST_PARTS and not head.upserts:
+            self._commit(ledger, base=[*head.base, self._save(_clustered(rows, head.clustered_by))])
         else:
-            self.replace(self.read().unionByName(rows), ledger)
+            self.replace(self.read().unionByName(rows), ledger, head.clustered_by)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], ledger: DataFrame | None = None) -> None:
         """Add ``rows`` in place of all stored rows with their keys.
 
-        Only these rows are written, so the cost follows the change rather than the table.
+        Only these rows are written, so the cost follows the change rather than the table. The table
+        is clustered by the first key, so put first the one of which a batch has the fewest values.
         """
         if not self.exists:
-            self.replace(rows, ledger)
+            self.replace(rows, ledger, keys[0])
         elif len(self._head.upserts) < _MOST_PARTS:
-            part = self._save(rows.withColumn("_version", F.lit(self.version + 1).cast("long")))
+            versioned = rows.withColumn("_version", F.lit(self.version + 1).cast("long"))
+            part = self._save(_clustered(versioned, self._head.clustered_by))
             self._commit(ledger, keys=list(keys), upserts=[*self._head.upserts, part])
         else:
             untouched = lookup(self.read(), rows.select(*keys), keys, "left_anti")
-            self.replace(untouched.unionByName(rows), ledger)
+            self.replace(untouched.unionByName(rows), ledger, keys[0])
 
     def merge(
         self,
@@ -132,7 +142,7 @@ class StoredTable:
         computed anew. Both see the stored row as the struct ``stored``.
         """
         if not self.exists:
-            self.replace(rows, ledger)
+            self.replace(rows, ledger, keys[0])
             return
         with Scratch(self.spark) as scratch:
             rows = scratch.table(rows)
@@ -156,6 +166,18 @@ class StoredTable:
     def _places(self, parts: Sequence[str]) -> list[str]:
         return [f"{self.path}/data/{part}" for part in parts]
 
+    def _rows(self, schema: StructType) -> DataFrame:
+        head = self._head
+        base = self._load(head.base, schema)
+        if not head.upserts:
+            return base
+        upserts = self._load(head.upserts, StructType(list(schema)).add("_version", "long"))
+        untouched = lookup(base, upserts.select(*head.keys), head.keys, "left_anti")
+        if len(head.upserts) > 1:
+            newest = upserts.groupBy(*head.keys).agg(F.max("_version").alias("_version"))
+            upserts = lookup(upserts, newest, newest.columns, "left_semi")
+        return untouched.unionByName(upserts.drop("_version"))
+
     def _load(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self._places(parts))
 
@@ -176,6 +198,18 @@ class StoredTable:
         self._head = head
 
 
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), _BUCKETS)
+
+
+def _clustered(rows: DataFrame, key: str | None) -> DataFrame:
+    """Bring the rows of each bucket together. Adaptive execution splits a bucket that is hot."""
+    if key is None:
+        return rows
+    bucketed = rows.withColumn("_bucket", _bucket(key))
+    return bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+
+
 def newer_than_stored(order: Sequence[str]) -> Column:
     """The condition for :meth:`StoredTable.merge` that a row sorts after the stored one."""
     return F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))

@@ -108,7 +108,7 @@ def stream_distinct_setups(
         unseen = setups.new.distinct()
         if table.exists:
             unseen = lookup(unseen, table.matching(unseen), unseen.columns, "left_anti")
-        table.append(unseen)
+        table.append(unseen, cluster_by="propertycode")
 
     typed = identified(typed_setups(stream_table(spark, data_dir, "room_setups")))
     apply_arrivals(table, append_unseen, setups=typed.drop("run_id"))

@@ -82,6 +82,20 @@ def test_few_keys_are_found_without_shuffling_a_stored_table(spark, configure, t
     assert "hashpartitioning" not in plan_of(found, capsys)
 
 
+def test_a_merge_skips_most_of_a_stored_table(spark, configure, tmp_path):
+    rows = spark.range(400_000).selectExpr("nullif(id % 5000, 0) AS code", "id")
+    table = StoredTable(spark, str(tmp_path))
+    table.merge(rows, ["code", "id"])
+    table.append(spark.sql("SELECT 7L AS code, -1L AS id"))
+    wanted = [(7, 5007), (None, 5000), (7, -1)]
+
+    configure({"spark.sql.adaptive.enabled": False})
+    found = table.matching(spark.createDataFrame(wanted, "code int, id int"))
+    assert set(found.collect()) == set(wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 400_000 / 4
+
+
 def test_hot_rooms_and_hot_orphans_are_split_over_tasks(spark, configure, tmp_path, capsys):
     configure(
         {

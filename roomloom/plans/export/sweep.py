@@ -108,8 +108,8 @@ def export_inbox(
     with Scratch(spark) as scratch:
         files = scratch.table(list_deliveries(spark, inbox))
         newest = scratch.table(_newest_files(files, consumed))
-        pending = files_of_open_runs(newest, consumed)
-        parsed = scratch.table(named_records(with_texts(pending, inbox), _ARRIVAL, ALL_FEED_COLUMNS))
+        pending = with_texts(files_of_open_runs(newest, consumed), inbox)
+        parsed = scratch.table(named_records(pending, _ARRIVAL, ALL_FEED_COLUMNS))
 
         verdicts = scratch.table(run_verdicts(parsed.where("is_header")))
         ready = verdicts.where("accepted").join(claims, "run_id")

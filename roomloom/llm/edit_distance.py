@@ -6,6 +6,11 @@ See Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit D
 from bisect import bisect_left
 
 
+def _without_common_start(a: str, b: str) -> tuple[str, str]:
+    same = bisect_left(range(1, min(len(a), len(b)) + 1), True, key=lambda n: a[:n] != b[:n])
+    return a[same:], b[same:]
+
+
 def edit_distance_within(a: str, b: str, most: int) -> int | None:
     """Give the Levenshtein distance of two texts in code points, or ``None`` if above ``most``.
 
@@ -15,8 +20,9 @@ def edit_distance_within(a: str, b: str, most: int) -> int | None:
     surplus = len(a) - len(b)
     if abs(surplus) > most:
         return None
-    same = bisect_left(range(1, min(len(a), len(b)) + 1), True, key=lambda n: a[:n] != b[:n])
-    a, b = a[same:], b[same:]
+    a, b = _without_common_start(a, b)
+    a, b = _without_common_start(a[::-1], b[::-1])
+    most = min(most, max(len(a), len(b)))
 
     lowest = 2 * most
     band, goal = (2 << lowest) - 1, 1 << (most + surplus)

@@ -3,27 +3,27 @@
 See Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins", VLDB 2011.
 
 k edits cannot touch all of a line's k + 1 segments, so a line within k edits holds one of them
-unchanged, near its own place. Each line is indexed under its segments and probes the indexes of
-its own and the k shorter lengths with the few substrings that could be such a segment. Only hashes
-are shuffled for that. The lines that meet in a segment's bucket are then fetched and compared.
+unchanged, near its own place. Each line is indexed under as many segments as its length asks for,
+and probes the index for lines of its own length or more. Only hashes and places are shuffled for
+that. The lines that meet in a segment's bucket are then fetched and compared.
 
-Lines from one template crowd the buckets of its fixed segments. Those are divided once more, by
-the characters that the lines hold, and whatever is still too large for a task is cut into tiles.
+Lines from one template crowd the buckets of its fixed segments. Those are joined once more, by
+their rarest short segments, and whatever is still too large for a task is cut into tiles.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
-from xxhash import xxh3_64_intdigest
 
 from roomloom import settings
-from roomloom.llm.batches import bounds_of, byte_buffer, record_batches, sorted_groups, text_slices
+from roomloom.llm.batches import record_batches, sorted_groups, text_slices
 from roomloom.llm.edit_distance import edit_distance_within
+from roomloom.llm.edit_segments import Tolerance, grams, last_bytes
 from roomloom.operators.relational import broadcast_if_small, lookup, never_broadcast, top_rows
 from roomloom.sources.workspace import Scratch
 
@@ -31,75 +31,81 @@ TILE_CHARS = 1 << 21
 
 # A line weighs this much besides its characters, which bounds the number of lines in a tile.
 _LINE_WEIGHT = 128
+_SHORT_SEGMENT = 5
+_MIX = np.uint32(0x9E3779B1)
+_PASSES = 10
+_LEAST_PASS_CHARS = 16 << 20
 _TILE = ("segment", "row", "column")
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """List how much shorter a partner is, which of its segments is kept, and how far that moved.
+def _bucket_members(segments: DataFrame, probes: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """List the distinct lines of each ``segment`` that is indexed and has more than one.
 
-    Some segment i is kept with at most i edits before it and at most k - i behind it.
+    Segments with one gram share a bucket if their lengths and places are alike, so a probe meets
+    few rows of the index however common its gram is.
     """
-    return [
-        (shorter, part, shift)
-        for shorter in range(max_edits + 1)
-        for part in range(max_edits + 1)
-        for shift in range(-part, part + 1)
-        if abs(shorter - shift) <= max_edits - part
-    ]
-
-
-def _segments(
-    lines: DataFrame, probes: list[tuple[int, int, int]], max_edits: int, min_length: int
-) -> DataFrame:
-    """Hash the substrings that the probes name, with the length and place that they stand for."""
-    names = ("shorter", "part", "shift")
-    table = F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(p, names))) for p in probes))
-    length, part = F.col("length"), F.col("part")
-    first, after = (F.floor(length * n / (max_edits + 1)).cast("int") for n in (part, part + 1))
-    substring = F.substring("line", first + F.col("shift") + 1, after - first)
-    return (
-        lines.select("line", "line_key", F.length("line").cast("long").alias("length"))
-        .select("*", F.inline(table))
-        .withColumn("length", length - F.col("shorter"))
-        .where(length >= min_length)
-        .select(
-            F.xxhash64(length, part, substring).alias("segment"),
-            "line_key",
-            "length",
-            ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("indexed"),
-        )
-    )
-
-
-def _bucket_members(
-    lines: DataFrame, scratch: Scratch, max_edits: int, min_length: int
-) -> DataFrame:
-    """List the distinct lines of each ``segment`` that is indexed and has more than one."""
-    own = [(0, part, 0) for part in range(max_edits + 1)]
+    length, sides = F.col("head") + F.col("tail"), ("head", "tail")
+    region = F.floor(F.log(length) * 10) * 16 + F.floor(F.col("head") / length * 16)
     only = F.when(F.min("line_key") == F.max("line_key"), F.min("line_key"))
-    index = scratch.table(
-        _segments(lines, own, max_edits, min_length)
-        .groupBy("segment")
-        .agg(only.alias("only"), F.max("length").alias("length"))
+    index = segments.groupBy("gram", region.alias("region")).agg(
+        only.alias("only"),
+        F.max(length).alias("length"),
+        *(F.min(side).alias(f"least_{side}") for side in sides),
+        *(F.max(side).alias(f"most_{side}") for side in sides),
     )
+    before, behind = (F.expr(f"greatest(0, least_{s} - {s}, {s} - most_{s})") for s in sides)
     both = F.array(
         F.struct("line_key", "indexed"),
         F.struct(F.col("only").alias("line_key"), F.lit(True).alias("indexed")),
     )
-    return scratch.table(
-        _segments(lines, _probes(max_edits), max_edits, min_length)
-        .drop("length")
-        .join(never_broadcast(index), "segment")
-        .where(~F.col("only").eqNullSafe(F.col("line_key")))
-        .select("segment", "length", F.inline(both))
+    return _distinct_members(
+        probes.join(never_broadcast(index), "gram")
+        .where(~F.col("only").eqNullSafe(F.col("line_key")) & (length <= F.col("length")))
+        .where(before + behind <= tolerance.column(F.col("length")))
+        .select(F.xxhash64("gram", "region").alias("segment"), "length", F.inline(both))
         .where("line_key IS NOT NULL")
-        .groupBy("segment", "length", "line_key")
-        .agg(F.bool_or("indexed").alias("indexed"))
     )
 
 
+def _distinct_members(members: DataFrame) -> DataFrame:
+    return members.groupBy("segment", "line_key").agg(
+        F.max("length").alias("length"), F.bool_or("indexed").alias("indexed")
+    )
+
+
+def _merged(members: DataFrame) -> DataFrame:
+    """Unite the buckets with one least key, or close lines would meet once for each segment."""
+    names = members.groupBy("segment").agg(F.min("line_key").alias("least"))
+    named = lookup(members, names, ["segment"], "inner")
+    return _distinct_members(named.withColumn("segment", F.col("least")))
+
+
+def _length_ranges(lines: DataFrame) -> list[tuple[int, int]]:
+    """Divide all lengths into ranges whose lines hold about equally many characters."""
+    length = F.length("line")
+    classes = lines.groupBy(F.floor(F.log(length) * 50))
+    sizes = sorted(classes.agg(F.min(length), F.max(length), F.sum(length)).collect())
+    share = max(_LEAST_PASS_CHARS, sum(size[-1] for size in sizes) / _PASSES)
+    ranges, before = {}, 0
+    for _, least, most, chars in sizes:
+        ranges.setdefault(before // share, [least, most])[1] = most
+        before += chars
+    return [(least, most) for least, most in ranges.values()] or [(0, 0)]
+
+
+def _buckets(lines: DataFrame, scratch: Scratch, tolerance: Tolerance) -> DataFrame:
+    """Probe one range of lengths after another, so that only its probes are on disk at a time."""
+    length, found = F.length("line"), []
+    for least, most in _length_ranges(lines):
+        segments = grams(lines.where(length.between(least, most)), tolerance, indexed_only=True)
+        partners = lines.where(length.between(least - int(tolerance.at(least)), most))
+        probes = grams(partners, tolerance)
+        found.append(scratch.table(_bucket_members(segments, probes, tolerance)))
+    return scratch.table(_merged(reduce(DataFrame.union, found)))
+
+
 def _grids(members: DataFrame, tile_chars: int) -> DataFrame:
     """Give each bucket the ``rows`` that its lines fill and the ``columns`` of the indexed ones."""
 
@@ -111,39 +117,29 @@ def _grids(members: DataFrame, tile_chars: int) -> DataFrame:
     return members.groupBy("segment").agg(*sides).where("rows > 0 AND columns > 0")
 
 
-def _last_bytes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Give one byte for each character of non-empty lines, and the offsets between the lines."""
-    content, bounds = byte_buffer(lines)
-    is_last = np.append(content[1:] & 0xC0 != 0x80, True)
-    return content[is_last], bounds_of(is_last)[bounds]
-
-
-def _with_class_hashes(n_classes: int, batches: Batches) -> Batches:
-    """Hash, for each class of characters, what is left of a line without all the others."""
-    others = [bytes(b for b in range(256) if b % n_classes != own) for own in range(n_classes)]
-    for lines in text_slices(batches, "line"):
-        characters, bounds = _last_bytes(lines["line"])
-        hashes = [
-            [xxh3_64_intdigest(line.translate(None, deleted)) >> 1 for deleted in others]
-            for line in map(bytes, np.split(characters, bounds[1:-1]))
-        ]
-        yield pa.record_batch({"line_key": lines["line_key"], "hashes": hashes})
-
-
 def _subdivided(
-    members: DataFrame, crowded: DataFrame, lines: DataFrame, max_edits: int
+    members: DataFrame,
+    crowded: DataFrame,
+    lines: DataFrame,
+    scratch: Scratch,
+    tolerance: Tolerance,
+    size: int,
 ) -> DataFrame:
-    """Divide crowded buckets. k edits leave one of 2k + 1 classes of characters untouched."""
-    hashed = lines.select("line_key", "line").mapInArrow(
-        partial(_with_class_hashes, 2 * max_edits + 1), "line_key long, hashes array<long>"
+    """Give the lines of crowded buckets new ones. Any k + 1 segments do, so take the rarest."""
+    crowd = lookup(members, crowded, ["segment"], "left_semi")
+    pieces = grams(lines.join(crowd, "line_key", "left_semi"), tolerance, run=size).drop("indexed")
+    pieces = scratch.table(pieces)
+    disjoint = pieces.where(F.col("head") % size == 0)
+    counted = lookup(disjoint, pieces.groupBy("gram").count(), ["gram"], "inner")
+    rank = F.row_number().over(Window.partitionBy("line_key").orderBy("count", "head"))
+    rarest = scratch.table(
+        counted.withColumn("indexed", rank <= tolerance.column(F.col("head") + F.col("tail")) + 1)
+        .where("indexed")
+        .drop("count")
     )
-    divided = (
-        lookup(members, crowded, ["segment"], "left_semi")
-        .join(hashed, "line_key")
-        .select(*members.columns, F.posexplode("hashes").alias("class", "hash"))
-        .withColumn("segment", F.xxhash64("segment", "class", "hash"))
-    )
-    return lookup(members, crowded, ["segment"], "left_anti").union(divided.select(members.columns))
+    probes = pieces.withColumn("indexed", F.lit(False)).unionByName(rarest)
+    divided = _merged(scratch.table(_bucket_members(rarest, probes, tolerance)))
+    return _distinct_members(lookup(members, crowded, ["segment"], "left_anti").union(divided))
 
 
 def _tiled(members: DataFrame, tile_chars: int) -> DataFrame:
@@ -167,19 +163,42 @@ def _tiled(members: DataFrame, tile_chars: int) -> DataFrame:
 
 def _with_parity(lines: pa.RecordBatch) -> pa.RecordBatch:
     """Add which of 64 classes of characters a line has an odd number of. An edit flips two."""
-    characters, bounds = _last_bytes(lines["line"])
+    characters, bounds = last_bytes(lines["line"])
     parities = np.bitwise_xor.reduceat(np.uint64(1) << (characters % 64), bounds[:-1])
     return lines.append_column("parity", pa.array(parities))
 
 
-def _near_repeats_in(tile: list[tuple], max_edits: int) -> Iterator[dict]:
-    """Find for each line of a tile, which is in order of place, a close one before it."""
+def _piece_counts(line: str, size: int, bits: int) -> np.ndarray:
+    """Count a line's pieces of ``size`` characters by hash. An edit replaces that many pieces."""
+    points = hashes = np.frombuffer(line.encode("utf-32-le"), np.uint32) * _MIX
+    for offset in range(1, size):
+        hashes = (hashes[:-1] * _MIX) + points[offset:]
+    return np.bincount(hashes >> (32 - bits), minlength=1 << bits)
+
+
+def _near_repeats_in(tile: list[tuple], tolerance: Tolerance) -> Iterator[dict]:
+    """Find for each line of a tile, which is in order of place, the first close one before it."""
     places, lines, indexed, parities = zip(*tile)
     indexed, parities = np.array(indexed), np.array(parities, np.uint64)
+    lengths = [len(line) for line in lines]
+    allowed = tolerance.at(np.array(lengths))
+    # Long lines of one language hold nearly the same short pieces.
+    size, bits = 2 if max(lengths) < 500 else 4, max(lengths).bit_length()
+    counts = np.array([_piece_counts(line, size, bits) for line in lines], np.int32)
+
+    def candidates(own: int) -> Iterator[tuple[int, int]]:
+        most = np.maximum(allowed[:own], allowed[own])
+        possible = np.bitwise_count(parities[:own] ^ parities[own]) <= 2 * most
+        others, step = (possible if indexed[own] else possible & indexed[:own]).nonzero()[0], 8
+        # Among near copies one of the first is close, so the later ones are sifted only on demand.
+        while len(others):
+            some, others, step = others[:step], others[step:], step * 8
+            some = some[np.abs(counts[some] - counts[own]).sum(axis=1) <= 2 * size * most[some]]
+            yield from zip(some.tolist(), most[some].tolist())
+
     for own in range(1, len(lines)):
-        possible = np.bitwise_count(parities[:own] ^ parities[own]) <= 2 * max_edits
-        for other in np.flatnonzero(possible if indexed[own] else possible & indexed[:own]):
-            if edit_distance_within(lines[other], lines[own], max_edits) is not None:
+        for other, most in candidates(own):
+            if edit_distance_within(lines[other], lines[own], most) is not None:
                 yield {"place": places[own], "earlier": places[other]}
                 break
 
@@ -189,33 +208,41 @@ def near_repeats(
     scratch: Scratch,
     max_edits: int,
     min_length: int,
+    chars_per_edit: int,
     tile_chars: int = TILE_CHARS,
 ) -> DataFrame:
-    """Find the lines that are within ``max_edits`` of a different, earlier line.
+    """Find the lines that are close to a different, earlier line.
+
+    Close lines differ by at most ``max_edits``, or one edit in ``chars_per_edit`` of the longer.
 
     ``lines`` has a non-null ``line`` and its ``place``, of any type that can be ordered, and is
-    read three times. A line stands at its first place. The result has that ``place`` and the first
+    read many times. A line stands at its first place. The result has that ``place`` and the first
     place ``earlier`` of any close line. Lines of under ``min_length`` characters take no part.
     """
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and below min_length")
+    if chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2")
+    tolerance = Tolerance(max_edits, chars_per_edit)
     place = to_arrow_type(lines.schema["place"].dataType)
     schema = pa.schema({"place": place, "earlier": place})
 
     def compare(batches: Batches) -> Batches:
         rows = map(_with_parity, text_slices(batches, "line"))
         tiles = sorted_groups(rows, _TILE, ("place", "line", "indexed", "parity"))
-        return record_batches((r for t in tiles for r in _near_repeats_in(t, max_edits)), schema)
+        return record_batches((r for t in tiles for r in _near_repeats_in(t, tolerance)), schema)
 
     lines = lines.select("place", "line", F.xxhash64("line").alias("line_key"))
-    members = _bucket_members(lines, scratch, max_edits, min_length)
+    lines = lines.where(F.length("line") >= min_length)
+    members = _buckets(lines, scratch, tolerance)
     needed = broadcast_if_small(scratch.table(members.select("line_key").distinct()))
-    fetched = lookup(lines, needed, ["line_key"], "left_semi").where(F.length("line") >= min_length)
+    fetched = lookup(lines, needed, ["line_key"], "left_semi")
     firsts = top_rows(fetched, ["line_key", "line"], ["place"], 1, "rank").drop("rank")
     crowded = _grids(members, tile_chars).where("rows > 1")
     if not crowded.isEmpty():
         firsts = scratch.table(firsts)
-        members = scratch.table(_subdivided(members, crowded, firsts, max_edits))
+        size = min(_SHORT_SEGMENT, int(tolerance.run(np.array(min_length))))
+        members = scratch.table(_subdivided(members, crowded, firsts, scratch, tolerance, size))
     return (
         _tiled(members, tile_chars)
         .join(never_broadcast(firsts), "line_key")

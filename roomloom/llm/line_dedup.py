@@ -1,4 +1,4 @@
-"""Remove the lines of a corpus that repeat an earlier line, exactly or within a few edits."""
+"""Remove the lines of a corpus that repeat an earlier line, exactly or nearly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from roomloom.sources.workspace import Scratch, materialize
 
 MAX_EDITS = 2
 MIN_LENGTH = 30
+# A paragraph repeats another if they are 95% equal.
+CHARS_PER_EDIT = 20
 
 
 def _split(text: str) -> Column:
@@ -32,6 +34,7 @@ def repeated_lines(
     max_edits: int = MAX_EDITS,
     min_length: int = MIN_LENGTH,
     tile_chars: int = TILE_CHARS,
+    chars_per_edit: int = CHARS_PER_EDIT,
 ) -> DataFrame:
     """List each line that :func:`dedup_lines` removes, with the first line that it repeats.
 
@@ -40,7 +43,9 @@ def repeated_lines(
     """
     lines = _lines(docs)
     with Scratch(docs.sparkSession) as scratch:
-        near = scratch.table(near_repeats(lines, scratch, max_edits, min_length, tile_chars))
+        near = scratch.table(
+            near_repeats(lines, scratch, max_edits, min_length, chars_per_edit, tile_chars)
+        )
         occurrences = scratch.table(lines.select(digest(F.col("line")).alias("line"), "place"))
         firsts = occurrences.groupBy("line").agg(
             F.min("place").alias("earlier"), F.count("*").alias("copies")
@@ -69,19 +74,21 @@ def dedup_lines(
     max_edits: int = MAX_EDITS,
     min_length: int = MIN_LENGTH,
     tile_chars: int = TILE_CHARS,
+    chars_per_edit: int = CHARS_PER_EDIT,
 ) -> DataFrame:
     """Give each row's ``doc_id``, ``n_lines``, ``n_exact`` and ``n_near`` removed, and ``text``.
 
     Lines are ordered by ``doc_id`` and then by their number. One goes if any earlier line, removed
     or not, is equal to it, or if both have ``min_length`` characters and differ by at most
-    ``max_edits``. ``tile_chars`` bounds what a task compares at once and changes no result.
+    ``max_edits`` or, if that is more, by one edit for each ``chars_per_edit`` characters of the
+    longer. ``tile_chars`` bounds what a task compares at once and changes no result.
 
     Lines without a word always stay. A null text stays null and has no lines. Rows equal in id and
     text are one document and come back alike. Other rows that share an id are ordered by a hash,
     and rows without an id come last.
     """
     removals = (
-        repeated_lines(docs, max_edits, min_length, tile_chars)
+        repeated_lines(docs, max_edits, min_length, tile_chars, chars_per_edit)
         .groupBy("doc_key")
         .agg(
             F.collect_list("line_no").alias("removed"),

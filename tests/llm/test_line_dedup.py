@@ -1,6 +1,7 @@
 """Line deduplication against the full edit-distance table of all pairs."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -70,6 +71,31 @@ def test_dedup_equals_brute_force(spark, configure, max_edits, tile_chars):
     assert sum(row[3] for row in expected) > 50
 
 
+def test_a_paragraph_with_one_word_replaced_is_removed(spark):
+    words = prose(random.Random(5), 150).split()
+    first, second = " ".join(words), " ".join([*words[:70], "replacement", *words[71:]])
+    found = dedup_lines(table(spark, [(1, first), (2, f"title\n{second}")]))
+    assert bag(found) == bag([(1, 1, 0, 0, first), (2, 2, 0, 1, "title")])
+
+
+@pytest.mark.parametrize("tile_chars", [edit_join.TILE_CHARS, 300])
+def test_a_twentieth_of_the_longer_line_may_differ_and_no_more(spark, tile_chars):
+    rng, docs, expected = random.Random(6), [], []
+    for length in [*range(33, 130), 161, 162, 179, 180, 360, 361, 379, 380, 919, 3000]:
+        allowed = max(2, length // 20)
+        for edits, marks in product([allowed, allowed + 1], [["#"], [""], ["#", ""]]):
+            # Made-up damage, spread evenly so that it spares as few segments as it can.
+            line = rng.choices("abcdefghijklmnopé😀", k=length)
+            copy = line.copy()
+            for part in rng.sample(range(allowed + 1), edits):
+                copy[length * (2 * part + 1) // (2 * allowed + 2)] = rng.choice(marks)
+            if edits == allowed:
+                expected.append((len(docs), 1, False, len(docs), 0))
+            docs.append((len(docs), "\n".join(map("".join, rng.sample([line, copy], 2)))))
+    found = repeated_lines(table(spark, docs), tile_chars=tile_chars).drop("doc_key")
+    assert bag(found) == bag(expected)
+
+
 def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     rng, tiled_rows, tile = random.Random(4), [], edit_join._tiled
 

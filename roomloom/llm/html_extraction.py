@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomloom.llm.batches import text_slices
-from roomloom.llm.corpus import text_of
+from roomloom.llm.corpus import digest, text_of
 from roomloom.llm.html_outline import Element, Outline, outline_of
-from roomloom.llm.page_templates import Template, deduce_templates, host
-from roomloom.operators.relational import broadcast_if_small, lookup
+from roomloom.llm.page_templates import Template, Token, deduce_templates, host, token_places
+from roomloom.operators.relational import broadcast_if_small, lookup, never_broadcast
+
+WHOLE_TEMPLATE_TOKENS = 250
 
 # The tags, and the words in classes, ids and ARIA roles, that mark what surrounds an article.
 _LANDMARKS = frozenset(["aside", "footer", "header", "nav"])
@@ -159,30 +161,61 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     template_of = lru_cache(maxsize=256)(Template)
     for pages in text_slices(batches, "html"):
         texts = [
-            _Page(outline_of(html.as_py()), template_of(classes.as_py())).main_text()
-            for html, classes in zip(pages["html"], pages["classes"])
+            _Page(outline_of(html.as_py()), template_of(tokens.as_py())).main_text()
+            for html, tokens in zip(pages["html"], pages["tokens"])
         ]
         yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in text_slices(batches, "html"):
+        tokens = [list(token_places(outline_of(html.as_py()))) for html in pages["html"]]
+        yield pages.select(["host", "page"]).append_column("tokens", pa.array(tokens))
+
+
+def _gathered(tokens: DataFrame, *keys: str) -> DataFrame:
+    listed = F.sort_array(F.collect_set(F.struct(*Token._fields)))
+    return tokens.groupBy(*keys).agg(F.to_json(listed).alias("tokens"))
+
+
+def _with_templates(pages: DataFrame, templates: DataFrame, whole_tokens: int) -> DataFrame:
+    """Add the ``tokens`` of a page's template: all of a small one, else those that the page has."""
+    large = templates.groupBy("host").count().where(F.col("count") > whole_tokens).select("host")
+    whole = _gathered(lookup(templates, large, ["host"], "left_anti"), "host")
+    with_whole = lookup(pages, broadcast_if_small(whole), ["host"])
+    if large.isEmpty():
+        return with_whole
+    large = broadcast_if_small(large)
+    pages = lookup(pages, large, ["host"], "left_semi").withColumn("page", digest(F.col("html")))
+    held = pages.mapInArrow(_page_tokens, "host string, page binary, tokens array<long>")
+    held = held.select("host", "page", F.explode("tokens").alias("token"))
+    parts = _gathered(lookup(held, templates, ["host", "token"], "inner"), "host", "page")
+    with_parts = lookup(pages, never_broadcast(parts), ["host", "page"]).drop("page")
+    return lookup(with_whole, large, ["host"], "left_anti").unionByName(with_parts)
+
+
+def extract_main_text(
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    whole_tokens: int = WHOLE_TEMPLATE_TOKENS,
+) -> DataFrame:
     """Give each row's ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line. ``templates`` from :func:`deduce_templates` may come from an earlier
-    crawl; by default they are deduced from these pages.
+    crawl; by default they are deduced from these pages. A template of up to ``whole_tokens`` goes
+    to its pages whole, a larger one is joined token by token; that changes no result.
 
     A page whose host is unknown or has too few pages is judged on its own text. A null or empty
     page, or one without an article, has the empty text. Repeated rows and null ids come back as
     they are, and of equally heavy containers the first is the article.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    by_host = broadcast_if_small(templates.select("host", F.to_json("classes").alias("classes")))
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         host(),
         text_of("html").alias("html"),
     )
-    with_template = lookup(rows, by_host, ["host"])
+    with_template = _with_templates(rows, templates, whole_tokens)
     return with_template.mapInArrow(_extract, "page_id long, url string, text string")

@@ -9,25 +9,24 @@ summed up as a hash, so the pages of a host never have to meet in one task.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from roomloom.llm.batches import text_slices
 from roomloom.llm.corpus import text_of
-from roomloom.llm.html_outline import ROOT, Outline, outline_of
+from roomloom.llm.html_outline import Element, Outline, outline_of
 from roomloom.operators.relational import lookup
 from roomloom.sources.workspace import Scratch, materialize
 
 MIN_PAGES = 3
-MIN_SHARE = 0.1
 
 # Text among the varying text of one role is the template's only on the evidence of so many pages.
 _PAGES_TO_DIVIDE_A_SLOT = 8
@@ -35,25 +34,27 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?([^/?#:]++)"
 _OCCURRENCE = pa.schema(
     {"host": pa.string()}
     | {name: pa.int64() for name in ("page", "token", "parent", "count", "position", "chars")}
-    | {"is_text": pa.bool_()}
+    | {"is_text": pa.bool_(), "first": pa.int64(), "last": pa.int64()}
 )
 
 
 class Token(NamedTuple):
-    """A frequent token: its element or ``parent``, and the unlinked ``chars`` on all pages."""
+    """What the pages of a host tell about one of its tokens.
 
-    position: float
-    token: int
-    parent: int
-    is_text: bool
-    chars: int
-
-
-class TokenClass(NamedTuple):
-    """Tokens with one occurrence vector, in their usual order, and the ``pages`` that have them."""
+    Attributes:
+        usual_chars: For an element, the mean length of its unlinked text.
+        is_choice: It is one of a few texts, of which its element always holds one.
+        is_fixed: It is text that the template wrote, where its class is in order.
+        class_id: Its class, in whose usual order it has the ``rank`` from 1 to ``class_size``.
+    """
 
-    pages: int
-    tokens: list[Token]
+    token: int
+    is_choice: bool
+    is_fixed: bool
+    class_id: int
+    class_size: int
+    rank: int
+    usual_chars: float | None = None
 
 
 def host() -> Column:
@@ -61,6 +62,20 @@ def host() -> Column:
     return F.regexp_extract(F.lower(F.trim(text_of("url"))), _HOST, 1).alias("host")
 
 
+def _spans(elements: list[Element]) -> dict[Element, tuple[int, int]]:
+    """Number the elements depth first, and give each its own number and the last one inside it."""
+    sizes = Counter(elements)
+    for element in reversed(elements[1:]):
+        sizes[element.parent] += sizes[element]
+    spans = {elements[0]: (0, len(elements) - 1)}
+    for element in elements:
+        last = spans[element][0]
+        for child in element.children:
+            spans[child] = last + 1, last + sizes[child]
+            last += sizes[child]
+    return spans
+
+
 def _occurrences(outline: Outline) -> Iterator[tuple]:
     chars, counts, firsts = Counter(), Counter(), {}
     for block in outline.blocks:
@@ -69,11 +84,12 @@ def _occurrences(outline: Outline) -> Iterator[tuple]:
         chars[block.token] += unlinked
         counts[block.token] += 1
         firsts.setdefault(block.token, block)
+    spans = _spans(outline.elements)
     for element in outline.elements:
-        parent = (element.parent or element).role
-        yield element.role, parent, element.count, element.position, chars[element.role], False
-    for token, block in firsts.items():
-        yield token, block.element.role, counts[token], block.position, chars[token], True
+        role, parent = element.role, (element.parent or element).role
+        yield role, parent, element.count, element.position, chars[role], False, *spans[element]
+    for element, token, position, *_ in firsts.values():
+        yield token, element.role, counts[token], position, chars[token], True, *spans[element]
 
 
 def _list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,16 +101,54 @@ def _list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), _OCCURRENCE)
 
 
-def deduce_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-) -> DataFrame:
-    """Give each ``host`` the ``classes`` that ``min_pages`` and ``min_share`` of its pages have.
+def _in_classes(tokens: DataFrame) -> DataFrame:
+    """Rank tokens in their class, which ``nests`` if all its text lies inside its own elements.
 
-    The share bounds a host's row: it holds at most 1 / ``min_share`` times the tokens of an average
-    page. Pages without a host take no part.
+    The tokens of a class are on the same pages, so a class is never larger than one page.
+    """
+    same = Window.partitionBy("host", "pages", "vector")
+    is_text = F.col("is_text")
+    reach = F.max(F.when(~is_text, F.col("last")).otherwise(-1)).over(same.orderBy("first"))
+    return tokens.withColumn("inside", reach >= F.col("first")).withColumns(
+        {
+            "nests": F.bool_and("inside").over(same),
+            "class_id": F.xxhash64("pages", "vector"),
+            "class_size": F.count("*").over(same),
+            "rank": F.row_number().over(same.orderBy("position", "token")),
+        }
+    )
+
+
+def _judged(tokens: DataFrame) -> DataFrame:
+    """Decide which texts are the template's, by what else their element holds on all pages."""
+    is_text, nests = F.col("is_text"), F.col("nests")
+    lone = is_text & (F.col("class_size") == 1)
+    parts = {"total": ~is_text, "written": is_text & nests, "chosen": lone}
+    tokens = tokens.withColumn("role", F.when(is_text, F.col("parent")).otherwise(F.col("token")))
+    elements = tokens.groupBy("host", "role").agg(
+        *(F.sum(F.when(own, F.col("chars")).otherwise(0)).alias(n) for n, own in parts.items())
+    )
+    total, written, chosen = map(F.col, parts)
+    # A slot that is mostly but not wholly the same holds copies of one article.
+    divides = (written * 2 < total) & (F.col("pages") >= _PAGES_TO_DIVIDE_A_SLOT)
+    verdicts = {
+        "is_choice": lone & (chosen + written == total),
+        "is_fixed": is_text & nests & ((written == total) | divides),
+        "usual_chars": F.when(~is_text, F.col("chars") / F.col("pages")),
+    }
+    return (
+        lookup(tokens, elements, ["host", "role"])
+        .withColumns(verdicts)
+        .where(~is_text | nests | F.col("is_choice"))
+        .select("host", *Token._fields)
+    )
+
+
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """List the template tokens that ``min_pages`` pages of a ``host`` have, however large it is.
+
+    Each :class:`Token` has a row of its own. Pages without a host take no part.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
     hosted = pages.select(host(), text_of("html").alias("html")).where("host != '' AND html != ''")
     with Scratch(pages.sparkSession) as scratch:
         tokens = scratch.table(
@@ -105,81 +159,42 @@ def deduce_templates(
                 F.sum(F.xxhash64("page", "count").cast("decimal(20,0)")).alias("vector"),
                 F.avg("position").alias("position"),
                 F.sum("chars").alias("chars"),
+                *(F.min_by(name, "page").alias(name) for name in ("first", "last")),
             )
             .where(F.col("pages") >= min_pages)
         )
-        sizes = tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("all"))
-        return materialize(
-            lookup(tokens, sizes, ["host"])
-            .where(F.col("pages") >= F.col("all") * min_share)
-            .groupBy("host", "pages", "vector")
-            .agg(F.sort_array(F.collect_list(F.struct(*Token._fields))).alias("tokens"))
-            .groupBy("host")
-            .agg(F.sort_array(F.collect_list(F.struct(*TokenClass._fields))).alias("classes"))
-        )
+        return materialize(_judged(scratch.table(_in_classes(tokens))))
 
 
 class Template:
-    """The valid classes of one host, nested by their elements. Without classes it knows nothing.
+    """A host's template, or the part of it that is on one page. Without tokens it knows nothing.
 
     Attributes:
         usual_chars: The mean length of the unlinked text in each of the template's elements.
     """
 
-    def __init__(self, classes_json: str | None) -> None:
-        classes = [
-            TokenClass(found["pages"], [Token(**token) for token in found["tokens"]])
-            for found in json.loads(classes_json or "[]")
-        ]
-        self._elements = {t.token: t for _, tokens in classes for t in tokens if not t.is_text}
-        self.usual_chars = {
-            t.token: t.chars / pages for pages, tokens in classes for t in tokens if not t.is_text
-        }
-        nested = [found for found in classes if self._nests(found)]
-        lone = [found for found in classes if len(found.tokens) == 1 and found.tokens[0].is_text]
-        written, chosen = self._chars_by_element(nested), self._chars_by_element(lone)
-
-        def is_fixed(text: Token, pages: int) -> bool:
-            """A slot that is mostly but not wholly the same holds copies of one article."""
-            own, total = written[text.parent], self._elements[text.parent].chars
-            return own == total or own * 2 < total and pages >= _PAGES_TO_DIVIDE_A_SLOT
-
-        def is_choice(text: Token) -> bool:
-            """The element always holds one of a few texts."""
-            return chosen[text.parent] + written[text.parent] == self._elements[text.parent].chars
-
-        self._choices = {tokens[0].token for _, tokens in lone if is_choice(tokens[0])}
-        self._fixed = [
-            ([token.token for token in tokens], texts)
-            for pages, tokens in nested
-            if (texts := {t.token for t in tokens if t.is_text and is_fixed(t, pages)})
-        ]
-
-    @staticmethod
-    def _chars_by_element(classes: list[TokenClass]) -> Counter[int]:
-        chars: Counter[int] = Counter()
-        for text in (token for _, tokens in classes for token in tokens if token.is_text):
-            chars[text.parent] += text.chars
-        return chars
-
-    def _nests(self, found: TokenClass) -> bool:
-        """Tell whether all text of a class lies inside elements of that class."""
-        inside = {token.token for token in found.tokens if not token.is_text}
-        for text in (token for token in found.tokens if token.is_text):
-            path = [text.parent]
-            while path[-1] not in inside:
-                if path[-1] == ROOT:
-                    return False
-                path.append(self._elements[path[-1]].parent)
-            inside.update(path)
-        return True
+    def __init__(self, tokens_json: str | None) -> None:
+        tokens = [Token(**found) for found in json.loads(tokens_json or "[]")]
+        self._tokens = {t.token: t for t in tokens}
+        self.usual_chars = {t.token: t.usual_chars for t in tokens if t.usual_chars is not None}
 
     def fixed_text(self, outline: Outline) -> set[int]:
         """Give the text tokens that the template wrote, if their class is in order on the page."""
-        places = {block.token: block.position for block in reversed(outline.blocks)}
-        places |= {element.role: element.position for element in outline.elements}
-        fixed = set(self._choices)
-        for order, texts in self._fixed:
-            if all(places.get(a, -1) < places.get(b, -1) for a, b in pairwise(order)):
-                fixed |= texts
+        fixed, classes = set(), defaultdict(list)
+        places = token_places(outline)
+        for token in filter(None, map(self._tokens.get, places)):
+            classes[token.class_id].append(token)
+            if token.is_choice:
+                fixed.add(token.token)
+        for tokens in classes.values():
+            by_rank = {token.rank: places[token.token] for token in tokens}
+            order = (by_rank.get(rank + 1, -1) for rank in range(tokens[0].class_size))
+            if all(a < b for a, b in pairwise(order)):
+                fixed.update(token.token for token in tokens if token.is_fixed)
         return fixed
+
+
+def token_places(outline: Outline) -> dict[int, int]:
+    """Give the first position of each token of a page."""
+    places = {block.token: block.position for block in reversed(outline.blocks)}
+    return places | {element.role: element.position for element in outline.elements}

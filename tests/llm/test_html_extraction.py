@@ -9,7 +9,7 @@ import pytest
 
 from roomloom import settings
 from roomloom.llm import queries
-from roomloom.llm.html_extraction import extract_main_text
+from roomloom.llm.html_extraction import WHOLE_TEMPLATE_TOKENS, extract_main_text
 from roomloom.llm.html_outline import outline_of
 from roomloom.llm.page_templates import deduce_templates
 from tests.llm.corpora import bag, prose, table
@@ -80,6 +80,27 @@ def test_a_template_cleans_held_out_pages_that_give_no_hint(spark):
     assert "Try our cake" in extracted(spark, pages[:1])[0]
 
 
+def test_a_small_section_of_a_large_host_has_its_template(spark):
+    rng = random.Random(4)
+    layouts = ["cryptic"] * 20 + ["semantic"] * 300
+    pages, articles = zip(*(page(rng, name, n) for n, name in enumerate(layouts)))
+    on_one_host = [(n, f"https://large.test/{n}", markup) for n, _, markup in pages]
+    assert extracted(spark, on_one_host) == list(articles)
+
+
+def test_a_host_with_many_layouts_has_a_template_for_each(spark):
+    rng = random.Random(5)
+    pages, articles = zip(*(page(rng, "cryptic", n) for n in range(820)))
+    varied = [
+        (n, f"https://many.test/{n}", markup.replace("class=q", f"class=l{n % 40}q"))
+        for n, _, markup in pages[20:]
+    ]
+    rows = [*pages[:20], *varied, varied[-1]]
+    templates = deduce_templates(table(spark, rows, PAGES))
+    assert templates.where("host = 'many.test'").count() > WHOLE_TEMPLATE_TOKENS
+    assert extracted(spark, rows, templates) == [*articles, articles[-1]]
+
+
 def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     rng = random.Random(2)
     (_, _, markup), article = page(rng, "semantic", 0)

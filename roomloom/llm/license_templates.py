@@ -9,8 +9,7 @@ class Template(NamedTuple):
     Attributes:
         license: The license's identifier.
         category: What the license allows.
-        keys: Words of the text without which it is another license or none. The search starts from
-            the first, so that should be a rare one.
+        keys: The names, terms and versions in the text without which it is another license.
         text: The wording. Case and punctuation do not matter.
     """
 
@@ -77,7 +76,7 @@ _CC_LICENSES = {
 def _gnu() -> list[Template]:
     templates = []
     for identifier, kind, version in _GNU_LICENSES:
-        name, keys = f"GNU {kind} General Public License", f"GNU {kind} {version}"
+        name, keys = f"GNU {kind} General Public License", f"{kind} {version}"
         notice = f"licensed under the {name}, version {version}"
         for text in (notice, _GNU.format(name=name, version=version)):
             templates.append(Template(identifier, "copyleft", keys, text))
@@ -98,7 +97,7 @@ def _creative_commons() -> list[Template]:
 def _with_spdx_tags(templates: list[Template]) -> tuple[Template, ...]:
     categories = {template.license: template.category for template in templates}
     tags = (
-        Template(name, category, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
+        Template(name, category, name, f"SPDX-License-Identifier: {name}")
         for name, category in categories.items()
     )
     return (*templates, *tags)
@@ -107,19 +106,19 @@ def _with_spdx_tags(templates: list[Template]) -> tuple[Template, ...]:
 TEMPLATES = (
     *_with_spdx_tags(
         [
-            Template("MIT", "permissive", "sublicense", _MIT),
+            Template("MIT", "permissive", "", _MIT),
             Template("MIT", "permissive", "MIT", "Released under the MIT License"),
-            Template("ISC", "permissive", "fee", _ISC),
-            Template("BSD-2-Clause", "permissive", "Redistribution", _BSD_2),
-            Template("BSD-3-Clause", "permissive", "Redistribution endorse", _BSD_3),
+            Template("ISC", "permissive", "", _ISC),
+            Template("BSD-2-Clause", "permissive", "", _BSD_2),
+            Template("BSD-3-Clause", "permissive", "", _BSD_3),
             Template("Apache-2.0", "permissive", "Apache 2.0", _APACHE),
             Template("Apache-2.0", "permissive", "Apache 2.0", _APACHE.partition(" (")[0]),
-            Template("MPL-2.0", "copyleft", "Mozilla 2.0", _MPL),
+            Template("MPL-2.0", "copyleft", "2.0", _MPL),
             *_gnu(),
             *_creative_commons(),
             Template("CC0-1.0", "public_domain", "CC0", "under CC0 1.0"),
-            Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE),
+            Template("Unlicense", "public_domain", "", _UNLICENSE),
         ]
     ),
-    Template("All-Rights-Reserved", "proprietary", "reserved", "All rights reserved"),
+    Template("All-Rights-Reserved", "proprietary", "", "All rights reserved"),
 )

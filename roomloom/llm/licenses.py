@@ -1,12 +1,13 @@
 """Find license texts and notices in documents by patience alignment with templates.
 
-Wherever a text has a template's first key word, the words around it are aligned with the template.
-``coverage`` is the share of the template's words that the alignment pairs. The scan shuffles
-nothing, and a text without any key word costs one vectorized search.
+Wherever a text has one of a template's anchors, the words around it are aligned with the template.
+``coverage`` is the share of the template's words that the alignment pairs. The anchors are its
+rarest words, one more of them than a match may lack. The scan shuffles nothing, and a text without
+any anchor costs one vectorized search.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -43,7 +44,14 @@ class _Pattern(NamedTuple):
     template: Template
     words: list[str]
     keys: set[str]
-    key_place: int
+    anchors: list[int]
+
+
+def _anchors(words: list[str], min_coverage: float) -> list[int]:
+    """Choose places of which every match pairs one. Long words that come once count as rare."""
+    counts, size = Counter(words), len(words)
+    spare = sum(paired / size >= min_coverage for paired in range(size))
+    return sorted(range(size), key=lambda n: (counts[words[n]], -len(words[n])))[: spare + 1]
 
 
 class _Alignment(NamedTuple):
@@ -59,22 +67,35 @@ class _Alignment(NamedTuple):
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self._min_coverage = min_coverage
-        self._by_key: dict[str, list[_Pattern]] = defaultdict(list)
-        for template in templates:
-            words, keys = _words(template.text), _words(template.keys)
-            if not keys or not set(keys) <= set(words):
-                raise ValueError(f"The keys of {template.license} must be words of its text")
-            self._by_key[keys[0]].append(_Pattern(template, words, set(keys), words.index(keys[0])))
-        self.any_key = "|".join(map(re.escape, self._by_key))
+        self._patterns: list[_Pattern] = []
+        self._by_anchor: dict[str, set[int]] = defaultdict(set)
+        for number, template in enumerate(templates):
+            words, keys = _words(template.text), set(_words(template.keys))
+            if not words or not keys <= set(words):
+                raise ValueError(f"The text of {template.license} must have words and all its keys")
+            anchors = _anchors(words, min_coverage)
+            self._patterns.append(_Pattern(template, words, keys, anchors))
+            for anchor in anchors:
+                self._by_anchor[words[anchor]].add(number)
+        self.any_anchor = "|".join(map(re.escape, self._by_anchor))
 
     def matches(self, text: str) -> list[dict]:
         """Give the best fitting alignments that do not overlap, the best first."""
         words = _words(text)
+        present, places = set(words), defaultdict(list)
+        for place, word in enumerate(words):
+            if word in self._by_anchor:
+                places[word].append(place)
+        patterns = (self._patterns[n] for n in {n for w in places for n in self._by_anchor[w]})
         alignments = sorted(
-            alignment
-            for place, word in enumerate(words)
-            if word in self._by_key
-            for alignment in self._align_around(words, place)
+            {
+                alignment
+                for pattern in patterns
+                if self._may_match(pattern, present)
+                for anchor in pattern.anchors
+                for place in places.get(pattern.words[anchor], ())
+                for alignment in self._align_around(words, place, pattern, anchor)
+            }
         )
         spans = [found.span() for found in _WORD.finditer(text)] if alignments else []
         taken, matches = bytearray(len(words)), []
@@ -86,20 +107,28 @@ class _Scanner:
                 matches.append({**kind, "coverage": coverage, **place})
         return matches
 
-    def _align_around(self, words: list[str], place: int) -> Iterator[_Alignment]:
-        for template, wording, keys, key_place in self._by_key[words[place]]:
-            # A copy may be half as long again as its template, with names and dates filled in.
-            start = max(0, place - key_place * 3 // 2 - 3)
-            window = words[start : place + (len(wording) - key_place) * 3 // 2 + 3]
-            present = set(window)
-            if sum(word in present for word in wording) / len(wording) < self._min_coverage:
-                continue
-            pairs = align(window, wording, (place - start, key_place))
-            coverage = len(pairs) / len(wording)
-            if coverage >= self._min_coverage and keys <= {wording[j] for _, j in pairs}:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
-                missing, inserted = len(wording) - len(pairs), last - first + 1 - len(pairs)
-                yield _Alignment(missing + inserted - len(pairs), first, last, coverage, template)
+    def _may_match(self, pattern: _Pattern, present: set[str]) -> bool:
+        if not pattern.keys <= present:
+            return False
+        held = sum(word in present for word in pattern.words)
+        return held / len(pattern.words) >= self._min_coverage
+
+    def _align_around(
+        self, words: list[str], place: int, pattern: _Pattern, anchor: int
+    ) -> Iterator[_Alignment]:
+        template, wording, keys, _ = pattern
+        # A copy may be half as long again as its template, with names and dates filled in.
+        slack = len(wording) // 2 + 3
+        start = max(0, place - anchor - slack)
+        window = words[start : place + len(wording) - anchor + slack]
+        if not self._may_match(pattern, set(window)):
+            return
+        pairs = align(window, wording, (place - start, anchor))
+        coverage = len(pairs) / len(wording)
+        if coverage >= self._min_coverage and keys <= {wording[j] for _, j in pairs}:
+            first, last = start + pairs[0][0], start + pairs[-1][0]
+            missing, inserted = len(wording) - len(pairs), last - first + 1 - len(pairs)
+            yield _Alignment(missing + inserted - len(pairs), first, last, coverage, template)
 
 
 def scan_licenses(
@@ -118,7 +147,7 @@ def scan_licenses(
 
     @F.arrow_udf(from_arrow_type(pa.list_(_MATCH)))
     def matches(texts: pa.Array) -> pa.Array:
-        likely = pc.match_substring_regex(texts, scanner.any_key, ignore_case=True).to_pylist()
+        likely = pc.match_substring_regex(texts, scanner.any_anchor, ignore_case=True).to_pylist()
         found = [scanner.matches(text.as_py()) if hit else [] for text, hit in zip(texts, likely)]
         return pa.array(found, pa.list_(_MATCH))
 

@@ -1,6 +1,7 @@
 """Patience alignment, and the scan on planted notices."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -68,6 +69,25 @@ def test_altered_notices_are_found_and_mere_mentions_are_not(spark):
     assert found == list(expected.values())
 
 
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"])
+def test_a_license_text_is_found_whichever_word_differs(spark, name):
+    words = next(template.text for template in TEMPLATES if template.license == name).split()
+    # Made-up misspellings of each word in turn.
+    texts = [" ".join([*words[:n], f"x{w}", *words[n + 1 :]]) for n, w in enumerate(words)]
+    assert [[match.license for match in own] for own in scan(spark, texts)] == [[name]] * len(words)
+
+
+def test_a_text_without_its_longest_words_is_found_down_to_the_least_coverage(spark):
+    words = re.findall(r"\w+", TEMPLATES[0].text)
+    longest, spare = sorted(range(len(words)), key=lambda n: -len(words[n])), len(words) // 5
+    # Made-up copies with gaps.
+    texts = [
+        " ".join(word for n, word in enumerate(words) if n not in longest[:gaps])
+        for gaps in (spare, spare + 1)
+    ]
+    assert [[match.license for match in own] for own in scan(spark, texts)] == [["MIT"], []]
+
+
 def test_the_end_of_a_very_long_text_is_scanned(spark):
     text = "😀 mit " * 50_000 + "Licensed, since 2020, under CC BY-NC 4.0."
     ((match,),) = scan(spark, [text])

@@ -4,6 +4,18 @@ See Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit D
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+
+_ANCHOR = 10
+_STRIDE = 256
+_WORD_BITS = 64
+_FEWEST_ABREAST, _MOST_ABREAST = 24, 256
+
+# Two texts and the edits that they may differ by.
+Pair = tuple[str, str, int]
 
 
 def _without_common_start(a: str, b: str) -> tuple[str, str]:
@@ -48,3 +60,79 @@ def edit_distance_within(a: str, b: str, most: int) -> int | None:
         rises = (shrinks | ~(free >> 1 | grows)) & band
         falls = free >> 1 & grows
     return distance
+
+
+def _differing_stretches(a: str, b: str, most: int) -> Iterator[tuple[str, str]]:
+    """Walk along two texts, and give what lies between the stretches in which they agree."""
+    at_a = at_b = 0
+    while at_a < len(a) and at_b < len(b):
+        ahead = a[at_a : at_a + _STRIDE]
+        differing, _ = _without_common_start(ahead, b[at_b : at_b + _STRIDE])
+        same = len(ahead) - len(differing)
+        at_a, at_b = at_a + same, at_b + same
+        if not differing:
+            continue
+        for skip in range(2, len(a) - at_a - _ANCHOR, 4):
+            shift = min(most, skip + 2 * _ANCHOR)
+            anchor, nearest = a[at_a + skip : at_a + skip + _ANCHOR], at_b + max(0, skip - shift)
+            if (found := b.find(anchor, nearest, at_b + skip + shift + _ANCHOR)) >= 0:
+                yield a[at_a : at_a + skip], b[at_b:found]
+                at_a, at_b = at_a + skip, found
+                break
+        else:
+            break
+    yield a[at_a:], b[at_b:]
+
+
+def are_close(a: str, b: str, most: int) -> bool:
+    """Tell whether two texts are within ``most`` edits.
+
+    The distances of the stretches in which they differ add up to an upper bound, which settles most
+    near copies at little cost. The whole texts decide wherever it does not.
+    """
+    left = most
+    for stretches in _differing_stretches(a, b, most):
+        if (edits := edit_distance_within(*stretches, left)) is None:
+            return edit_distance_within(a, b, most) is not None
+        left -= edits
+    return True
+
+
+def _close_abreast(pairs: Sequence[Pair]) -> np.ndarray:
+    """Run the steps of :func:`edit_distance_within` for many pairs, each in one machine word.
+
+    An alignment has to end on the goal's diagonal, so it uses at most ``most + 1`` diagonals.
+    """
+    lengths = np.array([len(b) for _, b, _ in pairs])
+    surplus = np.array([len(a) for a, _, _ in pairs]) - lengths
+    most = np.array([most for _, _, most in pairs])
+    above, columns = (most - surplus) // 2, lengths.max()
+    firsts = np.full((len(pairs), columns + _WORD_BITS), -1, np.int32)
+    seconds = np.zeros((len(pairs), columns), np.int32)
+    for n, (a, b, _) in enumerate(pairs):
+        firsts[n, above[n] : above[n] + len(a)] = np.frombuffer(a.encode("utf-32-le"), "<i4")
+        seconds[n, : len(b)] = np.frombuffer(b.encode("utf-32-le"), "<i4")
+
+    one = np.uint64(1)
+    falls = (one << above.astype(np.uint64)) - one
+    rises, frees = ~falls, np.empty((columns, len(pairs)), np.uint64)
+    for column in range(columns):
+        same = firsts[:, column : column + _WORD_BITS] == seconds[:, column, None]
+        equal = np.packbits(same, bitorder="little").view("<u8")
+        frees[column] = free = (((equal & rises) + rises) ^ rises) | equal | falls
+        grows, shrinks, raised = falls | ~(free | rises), free & rises, free >> one
+        rises, falls = shrinks | ~(raised | grows), raised & grows
+    paid = frees & one << (above + surplus).astype(np.uint64) == 0
+    return abs(surplus) + (paid & (np.arange(columns)[:, None] < lengths)).sum(axis=0) <= most
+
+
+def close_pairs(pairs: Sequence[Pair]) -> np.ndarray:
+    """Give :func:`are_close` for every pair. Those of like length are compared side by side."""
+    close, decided = np.zeros(len(pairs), bool), np.zeros(len(pairs), bool)
+    narrow = (n for n, (a, b, k) in enumerate(pairs) if abs(len(a) - len(b)) <= k < _WORD_BITS)
+    for some in map(list, batched(sorted(narrow, key=lambda n: len(pairs[n][1])), _MOST_ABREAST)):
+        if len(some) >= _FEWEST_ABREAST:
+            close[some], decided[some] = _close_abreast([pairs[n] for n in some]), True
+    for n in np.flatnonzero(~decided):
+        close[n] = are_close(*pairs[n])
+    return close

@@ -6,15 +6,18 @@ Overlapping runs mostly choose the same gram, so all runs of a line need far few
 characters. See Groot Koerkamp and Pibiri, "The Mod-Minimizer", WABI 2024.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomloom.llm.batches import bounds_of, byte_buffer, positions_in, text_slices
+from roomloom.llm.batches import byte_buffer, positions_in, text_slices
+
+GRAM_COLUMNS = "gram long, line_key long, head int, tail int, indexed boolean"
 
 _LONGEST_RUN = 19
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -75,43 +78,82 @@ def _chosen_grams(characters: np.ndarray, run: int, gram: int) -> np.ndarray:
     return places - (places - starts) // choices * choices
 
 
-def _grams_of(
-    lines: pa.RecordBatch, tolerance: Tolerance, run: int, indexed_only: bool
-) -> pa.RecordBatch:
-    characters, bounds = last_bytes(lines["line"])
+def gram_size(run: int) -> int:
+    """Give the size of a run's gram. Shorter ones are fewer, but unrelated lines share them."""
+    return min(run, max(14, run - 3))
+
+
+class PlacedGrams(NamedTuple):
+    """The grams of lines whose ``characters`` lie in one array, between ``bounds``.
+
+    Attributes:
+        places: Where each gram starts, in ascending order.
+        hashes: The hash of each gram.
+        counts: How many grams each line has.
+        indexed: Where the gram of each segment starts.
+        offsets: How far that is from the start of the segment.
+    """
+
+    characters: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+    indexed: np.ndarray
+    offsets: np.ndarray
+
+
+def placed_grams(lines: pa.Array, tolerance: Tolerance, run: int) -> PlacedGrams:
+    """Choose the grams of all runs of one size, in lines that are at least that long."""
+    characters, bounds = last_bytes(lines)
     starts, lengths = bounds[:-1], np.diff(bounds)
-    # Shorter grams would be fewer, but unrelated lines would share them.
-    gram = min(run, max(14, run - 3))
+    gram = gram_size(run)
     chosen = _chosen_grams(characters, run, gram)
 
     parts = np.where(tolerance.run(lengths) == run, tolerance.at(lengths) + 1, 0)
     line, part = np.repeat(np.arange(len(parts)), parts), positions_in(np.zeros_like(parts), parts)
-    indexed = np.zeros(len(characters), bool)
-    indexed[chosen[starts[line] + lengths[line] * part // parts[line]]] = True
-    taken = indexed.copy()
-    if not indexed_only:
-        in_one_line = np.ones(len(characters), bool)
-        in_one_line[bounds[1:, None] - np.arange(1, run)] = False
-        taken[chosen[in_one_line[: len(chosen)]]] = True
+    segments = starts[line] + lengths[line] * part // parts[line]
+    indexed = chosen[segments]
+    in_one_line, taken = np.ones(len(characters), bool), np.zeros(len(characters), bool)
+    in_one_line[bounds[1:, None] - np.arange(1, run)] = False
+    taken[chosen[in_one_line[: len(chosen)]].astype(np.intp)] = True
 
     places = np.flatnonzero(taken)
     counts = np.diff(np.searchsorted(places, bounds))
     halves = _packed(characters, min(gram, 8))
-    hashes = (halves[places] * _MIX).byteswap() * _MIX + halves[places + max(0, gram - 8)]
+    hashes = (halves[places] * _MIX).byteswap() * _MIX + halves[max(0, gram - 8) :][places]
+    return PlacedGrams(characters, bounds, places, hashes, counts, indexed, indexed - segments)
+
+
+def by_run_size(
+    batches: Iterable[pa.RecordBatch], tolerance: Tolerance, run: int | None = None
+) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Give slices of distinct lines, once with each size of run that they or their partners use."""
+    for some in text_slices(batches, "line"):
+        distinct = np.unique(some["line_key"].to_numpy(), return_index=True)[1]
+        lengths = pc.utf8_length(some["line"]).to_numpy().astype(np.int64)[distinct]
+        least, most = tolerance.run(lengths), tolerance.run(tolerance.longest_partner(lengths))
+        if run:
+            least = most = np.full_like(lengths, run)
+        for size in range(least.min(), most.max() + 1):
+            if (fits := (least <= size) & (size <= most) & (size <= lengths)).any():
+                yield some.take(distinct[fits]), size
+
+
+def _grams_of(lines: pa.RecordBatch, tolerance: Tolerance, run: int) -> pa.RecordBatch:
+    _, bounds, places, hashes, counts, indexed, _ = placed_grams(lines["line"], tolerance, run)
     return pa.record_batch(
         {
             "gram": hashes.view(np.int64),
             "line_key": np.repeat(lines["line_key"].to_numpy(), counts),
-            "head": (places - np.repeat(starts, counts)).astype(np.int32),
+            "head": (places - np.repeat(bounds[:-1], counts)).astype(np.int32),
             "tail": (np.repeat(bounds[1:], counts) - places).astype(np.int32),
-            "indexed": indexed[places],
+            "indexed": np.isin(places, indexed),
         }
     )
 
 
-def grams(
-    lines: DataFrame, tolerance: Tolerance, indexed_only: bool = False, run: int | None = None
-) -> DataFrame:
+def grams(lines: DataFrame, tolerance: Tolerance, run: int | None = None) -> DataFrame:
     """Hash the ``gram`` of every run that could open a segment of an equally long or longer line.
 
     ``head`` counts the characters before it and ``tail`` the others. It is ``indexed`` if it stands
@@ -119,15 +161,7 @@ def grams(
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in text_slices(batches, "line"):
-            some = some.take(np.unique(some["line_key"].to_numpy(), return_index=True)[1])
-            lengths = np.diff(last_bytes(some["line"])[1])
-            least, most = tolerance.run(lengths), tolerance.run(tolerance.longest_partner(lengths))
-            if run:
-                least = most = np.full_like(lengths, run)
-            for size in range(least.min(), most.max() + 1):
-                if (fits := (least <= size) & (size <= most) & (size <= lengths)).any():
-                    yield _grams_of(some.filter(fits), tolerance, size, indexed_only)
-
-    schema = "gram long, line_key long, head int, tail int, indexed boolean"
-    return lines.select("line_key", "line").mapInArrow(hashed, schema)
+        for some, size in by_run_size(batches, tolerance, run):
+            yield _grams_of(some, tolerance, size)
+
+    return lines.select("line_key", "line").mapInArrow(hashed, GRAM_COLUMNS)

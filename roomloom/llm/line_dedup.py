@@ -25,7 +25,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         docs.select(doc_id(), doc_key(), "text")
         .select("doc_id", "doc_key", F.posexplode(_split("text")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        .select("line", place.alias("place"))
+        .select("line", F.length("line").alias("length"), place.alias("place"))
     )
 
 
@@ -41,8 +41,8 @@ def repeated_lines(
     A row has ``doc_key``, ``doc_id`` and ``line_no`` (from 0), ``is_exact``, and ``first_doc_id``
     and ``first_line_no``: the first equal line if there is one, else the first close one.
     """
-    lines = _lines(docs)
     with Scratch(docs.sparkSession) as scratch:
+        lines = scratch.table(_lines(docs), compact=True)
         near = scratch.table(
             near_repeats(lines, scratch, max_edits, min_length, chars_per_edit, tile_chars)
         )

@@ -3,11 +3,14 @@
 import random
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from roomloom import settings
-from roomloom.llm import edit_join
-from roomloom.llm.edit_distance import edit_distance_within
+from roomloom.llm import edit_join, edit_sieve
+from roomloom.llm.edit_distance import are_close, close_pairs, edit_distance_within
+from roomloom.llm.edit_segments import Tolerance
 from roomloom.llm.line_dedup import dedup_lines, repeated_lines
 from tests.llm.corpora import bag, prose, table, words_of
 
@@ -136,3 +139,54 @@ def test_each_removed_line_names_the_first_that_it_repeats(spark):
 
 def test_an_empty_table(spark):
     assert dedup_lines(table(spark, [])).isEmpty()
+
+
+def test_the_shortcut_for_near_copies_decides_like_the_whole_distance():
+    rng = random.Random(7)
+    for _ in range(2000):
+        a = "".join(rng.choices(rng.choice(["ab", "abcdefé😀 "]), k=rng.randrange(600)))
+        b = edited(rng, a, rng.randrange(12))
+        exact = edit_distance_within(a, b, 12)
+        assert are_close(a, b, exact)
+        assert not exact or not are_close(a, b, exact - 1)
+
+
+def test_only_the_grams_of_lines_that_meet_become_rows(spark):
+    rng = random.Random(8)
+    lines = [f"{rng.getrandbits(1600):0400x}" for _ in range(500)]
+    rows = [*enumerate(lines), (500, f"?{lines[7]}"), *enumerate(lines)]
+    texts = spark.createDataFrame(rows, "line_key long, line string")
+    found = edit_sieve.sifted_grams(texts, Tolerance(2, 20), 401, 5 << 20).collect()
+    assert {row.line_key for row in found} == {7, 500}
+    assert len(found) == 2 * 20
+
+
+def test_a_bucket_too_large_to_sift_loses_nothing(monkeypatch):
+    rng, tolerance = random.Random(9), Tolerance(2, 20)
+    line = f"{rng.getrandbits(1600):0400x}"
+    copies = [edited(rng, line, 10) for _ in range(30)]
+    lines = pa.record_batch({"line_key": range(30), "line": copies})
+    layout = np.dtype([("word", "u8"), ("line_key", "i8"), ("head", "u2"), ("length", "u2")])
+    records, _ = edit_sieve._records(lines, tolerance, 19, layout)
+
+    def passing():
+        batches = edit_sieve._passing(iter(np.array_split(records, 5)), 3, tolerance)
+        return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
+    sifted = passing()
+    monkeypatch.setattr(edit_sieve, "_MOST_HELD_GRAMS", len(records) // 2)
+    assert {row[1] for row in sifted} == set(range(30))
+    assert set(sifted) < set(passing())
+    assert len(passing()) == 4 * len(records)
+
+
+def test_pairs_compared_side_by_side_are_decided_like_single_ones():
+    rng, pairs, expected = random.Random(10), [], []
+    for _ in range(1500):
+        a = "".join(rng.choices(rng.choice(["ab", "abcdefé😀 "]), k=rng.randrange(300)))
+        b = edited(rng, a[rng.choice([0, 0, 30, 60]) :], rng.randrange(rng.choice([5, 100])))
+        exact = edit_distance_within(a, b, 200)
+        for most in range(max(0, exact - 1), exact + 2):
+            pairs.append((*rng.sample([a, b], 2), most))
+            expected.append(exact <= most)
+    assert close_pairs(pairs).tolist() == expected

@@ -1,2 +1,18 @@
 """What the jobs shuffle, write and hold in memory."""
 
+from roomloom.sources.named_files import Placer
+
+
+def test_joined_drafts_go_at_once_and_joining_can_be_repeated(tmp_path):
+    placer = Placer(f"file:{tmp_path}", "a", "key", b"head\n")
+    drafts = tmp_path / placer.drafts_name / "key=1"
+    drafts.mkdir(parents=True)
+    for part in "01":
+        (drafts / f"part-{part}.csv").write_text(f"head\n{part}\n")
+    placer.place(1, "file", has_rows=True)
+    assert not list(drafts.glob("part-*"))
+
+    # A task that was stopped while removing the drafts has left one behind.
+    (drafts / "part-1.csv").write_text("head\n1\n")
+    placer.place(1, "file", has_rows=True)
+    assert sorted((tmp_path / "file").read_text().split()) == ["0", "1", "head"]

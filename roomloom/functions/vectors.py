@@ -1,6 +1,7 @@
 """Lexical text vectors by signed feature hashing (Weinberger et al., ICML 2009)."""
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,20 @@ DIMENSIONS = 64
 # What lies between tokens: anything but Unicode letters and decimal digits.
 TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 
+# Tokens take some tens of bytes of memory for each byte of text.
+_SLICE_BYTES = 1 << 20
+
 
 def _hash_batch(texts: pa.Array, dimensions: int) -> pa.StructArray:
-    """Embed one Arrow batch, hashing each distinct token of the batch only once."""
+    """Embed one Arrow batch in slices of whole texts, so that memory does not follow its size."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES)) + 1
+    slices = (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    return pa.concat_arrays([_hash_slice(some, dimensions) for some in slices])
+
+
+def _hash_slice(texts: pa.Array, dimensions: int) -> pa.StructArray:
+    """Embed some texts, hashing each distinct token among them only once."""
     lowered = pa.array([(text or "").lower() for text in texts.to_pylist()], pa.large_string())
     pieces = pc.split_pattern_regex(lowered, TOKEN_SEPARATOR)
     is_token = pc.not_equal(pieces.flatten(), "")

@@ -1,5 +1,10 @@
 """What the jobs shuffle, write and hold in memory."""
 
+import tracemalloc
+
+import pyarrow as pa
+
+from roomloom.functions import vectors
 from roomloom.sources.named_files import Placer
 
 
@@ -16,3 +21,19 @@ def test_joined_drafts_go_at_once_and_joining_can_be_repeated(tmp_path):
     (drafts / "part-1.csv").write_text("head\n1\n")
     placer.place(1, "file", has_rows=True)
     assert sorted((tmp_path / "file").read_text().split()) == ["0", "1", "head"]
+
+
+def test_embedding_takes_no_more_memory_for_a_larger_batch():
+    texts = ["one two three " * 3000, None, "", "four"]
+    expected = vectors._hash_batch(pa.array(texts), 8).to_pylist()
+
+    def peak(copies):
+        batch = pa.array(texts * copies)
+        tracemalloc.start()
+        found = vectors._hash_batch(batch, 8)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found.to_pylist() == expected * copies
+        return most
+
+    assert peak(200) < 1.5 * peak(50)

@@ -37,3 +37,16 @@ def test_embedding_takes_no_more_memory_for_a_larger_batch():
         return most
 
     assert peak(200) < 1.5 * peak(50)
+
+
+def test_a_long_upload_is_embedded_whole_but_apart_from_those_after_it(monkeypatch):
+    sizes, embed = [], vectors._hash_slice
+
+    def count_and_embed(texts, dimensions):
+        sizes.append(len(texts))
+        return embed(texts, dimensions)
+
+    monkeypatch.setattr(vectors, "_hash_slice", count_and_embed)
+    found = vectors._hash_batch(pa.array(["word " * 300_000] * 2 + ["a b", None]), 8)
+    assert found.field("token_count").to_pylist() == [300_000, 300_000, 2, 0]
+    assert sizes == [1, 1, 2]

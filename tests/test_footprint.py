@@ -3,8 +3,10 @@
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from roomloom.functions import vectors
+from roomloom.jobs import JOBS
 from roomloom.sources.named_files import Placer
 
 
@@ -50,3 +52,13 @@ def test_a_long_upload_is_embedded_whole_but_apart_from_those_after_it(monkeypat
     found = vectors._hash_batch(pa.array(["word " * 300_000] * 2 + ["a b", None]), 8)
     assert found.field("token_count").to_pylist() == [300_000, 300_000, 2, 0]
     assert sizes == [1, 1, 2]
+
+
+def codecs_under(folder):
+    footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_exported_records_are_stored_compactly(spark, odd_dir, tmp_path):
+    JOBS["room_export"](spark, odd_dir, str(tmp_path))
+    assert codecs_under(tmp_path / "exported_records") == {"ZSTD"}

@@ -62,3 +62,8 @@ def codecs_under(folder):
 def test_exported_records_are_stored_compactly(spark, odd_dir, tmp_path):
     JOBS["room_export"](spark, odd_dir, str(tmp_path))
     assert codecs_under(tmp_path / "exported_records") == {"ZSTD"}
+
+
+def test_loaded_records_are_stored_compactly(spark, odd_dir, tmp_path):
+    JOBS["staging_load"](spark, odd_dir, str(tmp_path))
+    assert codecs_under(tmp_path / "loaded_staging") == {"ZSTD"}

@@ -67,3 +67,8 @@ def test_exported_records_are_stored_compactly(spark, odd_dir, tmp_path):
 def test_loaded_records_are_stored_compactly(spark, odd_dir, tmp_path):
     JOBS["staging_load"](spark, odd_dir, str(tmp_path))
     assert codecs_under(tmp_path / "loaded_staging") == {"ZSTD"}
+
+
+def test_curated_and_held_records_are_stored_compactly(spark, odd_dir, tmp_path):
+    JOBS["curated_export"](spark, odd_dir, str(tmp_path))
+    assert codecs_under(tmp_path) == {"ZSTD"}

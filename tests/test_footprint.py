@@ -1,13 +1,21 @@
 """What the jobs shuffle, write and hold in memory."""
 
 import tracemalloc
+import uuid
+from contextlib import contextmanager
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from roomloom.functions import vectors
 from roomloom.jobs import JOBS
+from roomloom.plans.catalog.deliveries import delivered_documents
+from roomloom.plans.feeds.layout import Feeds
 from roomloom.sources.named_files import Placer
+from roomloom.sources.tables import read_table
+from tests import odd_tables
 
 
 def test_joined_drafts_go_at_once_and_joining_can_be_repeated(tmp_path):
@@ -72,3 +80,49 @@ def test_loaded_records_are_stored_compactly(spark, odd_dir, tmp_path):
 def test_curated_and_held_records_are_stored_compactly(spark, odd_dir, tmp_path):
     JOBS["curated_export"](spark, odd_dir, str(tmp_path))
     assert codecs_under(tmp_path) == {"ZSTD"}
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Give a list that after the block holds the number of rows of each of its shuffles."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        known = context.statusTracker().getStageInfo(stage)
+        if known and (rows := inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords()):
+            counts.append(rows)
+
+
+def made_up_runs(folder, days, room_ids):
+    """Write a run for each day of arrival, all with the same rooms and one setup for each."""
+    arguments = {"property_code": "P", "uuid": "u", "sync_type": "FULL"}
+    times = [datetime(2024, 1, day) for day in days]
+    runs = [{"run_id": n, "extracted_at": t, "arrived_at": t} for n, t in enumerate(times)]
+    keys = [
+        {"run_id": run_id, "propertycode": "P", "functionroomid": str(room_id)}
+        for run_id in range(len(days))
+        for room_id in room_ids
+    ]
+    tables = {
+        "export_runs": [run | arguments for run in runs],
+        "room_headers": [key | {"record_id": n} for n, key in enumerate(keys)],
+        "room_setups": keys,
+    }
+    return odd_tables.write(folder, tables)
+
+
+@pytest.mark.parametrize("repeats", [2, 6000])
+def test_deliveries_are_chosen_in_the_shuffle_that_nests_them(spark, tmp_path, repeats):
+    data = made_up_runs(tmp_path, [1], [*range(300), *["repeated"] * repeats])
+    documents = delivered_documents(Feeds.read(spark, data), read_table(spark, data, "export_runs"))
+    with shuffled_rows(spark) as counts:
+        found = sorted(row.record_id for row in documents.collect())
+    assert found == [*range(300), 299 + repeats]
+    assert sum(300 <= count <= 302 for count in counts) == 2

@@ -4,6 +4,7 @@ import tracemalloc
 import uuid
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from roomloom.functions import vectors
 from roomloom.jobs import JOBS
 from roomloom.plans.catalog.deliveries import delivered_documents
 from roomloom.plans.feeds.layout import Feeds
-from roomloom.sources.named_files import Placer
+from roomloom.sources.named_files import Placer, write_delimited
 from roomloom.sources.tables import read_table
 from tests import odd_tables
 
@@ -126,3 +127,16 @@ def test_deliveries_are_chosen_in_the_shuffle_that_nests_them(spark, tmp_path, r
         found = sorted(row.record_id for row in documents.collect())
     assert found == [*range(300), 299 + repeats]
     assert sum(300 <= count <= 302 for count in counts) == 2
+
+
+def test_the_shuffle_behind_delimited_files_is_released_once_they_are_drafted(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("id % 2 AS key", "md5(string(id)) AS text")
+    paths = spark.sql("VALUES (0, 'even'), (1, 'odd') AS paths(key, path)")
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for root in disk.localDirsString() for file in Path(root).glob("*/*.data")}
+
+    before = shuffle_files()
+    write_delimited(rows, "key", paths, str(tmp_path), {"sep": ","})
+    assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 100_000

@@ -15,7 +15,8 @@ from roomloom.jobs import JOBS
 from roomloom.plans.catalog.deliveries import delivered_documents
 from roomloom.plans.feeds.layout import Feeds
 from roomloom.sources.named_files import Placer, write_delimited
-from roomloom.sources.tables import read_table
+from roomloom.sources.staging_files import read_staging_files, write_staging_files
+from roomloom.sources.tables import STAGING_COLUMNS, read_table
 from tests import odd_tables
 
 
@@ -140,3 +141,11 @@ def test_the_shuffle_behind_delimited_files_is_released_once_they_are_drafted(sp
     before = shuffle_files()
     write_delimited(rows, "key", paths, str(tmp_path), {"sep": ","})
     assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 100_000
+
+
+def test_the_records_of_runs_without_a_folder_are_not_drafted(spark, tmp_path):
+    texts = (f"string(id) AS {name}" for name in STAGING_COLUMNS)
+    records = spark.range(1000).selectExpr("id % 10 AS run_id", *texts)
+    with shuffled_rows(spark) as counts:
+        write_staging_files(records, str(tmp_path), spark.sql("SELECT 3L run_id, 'own' folder"))
+    assert max(counts) == read_staging_files(spark, str(tmp_path)).count() == 100

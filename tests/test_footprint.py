@@ -149,3 +149,11 @@ def test_the_records_of_runs_without_a_folder_are_not_drafted(spark, tmp_path):
     with shuffled_rows(spark) as counts:
         write_staging_files(records, str(tmp_path), spark.sql("SELECT 3L run_id, 'own' folder"))
     assert max(counts) == read_staging_files(spark, str(tmp_path)).count() == 100
+
+
+def test_a_run_whose_folder_is_replaced_is_not_drafted(spark, tmp_path):
+    data = made_up_runs(tmp_path / "data", [1, 1, 1], range(300))
+    with shuffled_rows(spark) as counts:
+        (folder,) = JOBS["export_folders"](spark, data).collect()
+    assert (folder.run_id, folder.runs_replaced, folder.record_count) == (2, 2, 300)
+    assert counts.count(900) <= 2

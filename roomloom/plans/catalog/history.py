@@ -62,7 +62,7 @@ def extend_history(feeds: Feeds, runs: DataFrame, output: str) -> DataFrame:
     if log.exists:
         new_runs = runs.join(log.read().select("run_id").distinct(), "run_id", "left_anti")
         recent = feeds.where(*run_ranges(new_runs, feeds.rooms))
-        documents = materialize(delivered_documents(recent, new_runs))
+        documents = materialize(delivered_documents(recent, new_runs), compact=True)
         if not documents.isEmpty():
             log.append(documents)
     else:

@@ -21,6 +21,8 @@ from roomloom.sources.workspace import COMPACT, Scratch
 # After this many appends or upserts the table is rewritten, which bounds what a reader has to open.
 _MOST_PARTS = 16
 _BUCKETS = 1024
+# A page is the least that Parquet can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class StoredTable:
         """Read the rows that have one of these keys.
 
         For few keys the table is not shuffled. If it is clustered by one of their columns, Parquet
-        also skips the row groups of all buckets that the keys do not fall into.
+        also skips the pages of all buckets that the keys do not fall into.
         """
         rows, key = self.read(), self._head.clustered_by
         if key in keys.columns:
@@ -183,7 +185,7 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, kind: str = "rows") -> str:
         part = f"{self.version + 1:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.options(**COMPACT).parquet(*self._places([part]))
+        rows.write.options(**COMPACT, **_SMALL_PAGES).parquet(*self._places([part]))
         return part
 
     def _commit(self, ledger: DataFrame | None, **changes: object) -> None:
@@ -203,11 +205,10 @@ def _bucket(key: str) -> Column:
 
 
 def _clustered(rows: DataFrame, key: str | None) -> DataFrame:
-    """Bring the rows of each bucket together. Adaptive execution splits a bucket that is hot."""
+    """Bring the rows of each bucket together within each file, which takes no shuffle."""
     if key is None:
         return rows
-    bucketed = rows.withColumn("_bucket", _bucket(key))
-    return bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+    return rows.withColumn("_bucket", _bucket(key)).sortWithinPartitions("_bucket")
 
 
 def newer_than_stored(order: Sequence[str]) -> Column:

@@ -16,6 +16,7 @@ from roomloom.plans.catalog.deliveries import delivered_documents
 from roomloom.plans.feeds.layout import Feeds
 from roomloom.sources.named_files import Placer, write_delimited
 from roomloom.sources.staging_files import read_staging_files, write_staging_files
+from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import STAGING_COLUMNS, read_table
 from tests import odd_tables
 
@@ -157,3 +158,17 @@ def test_a_run_whose_folder_is_replaced_is_not_drafted(spark, tmp_path):
         (folder,) = JOBS["export_folders"](spark, data).collect()
     assert (folder.run_id, folder.runs_replaced, folder.record_count) == (2, 2, 300)
     assert counts.count(900) <= 2
+
+
+def test_rows_are_upserted_without_a_shuffle(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    with shuffled_rows(spark) as counts:
+        table.upsert(spark.range(1000), ["id"])
+        table.upsert(spark.range(500, 2000), ["id"])
+    assert counts == []
+    assert table.read().count() == 2000
+
+
+def test_the_history_and_its_deliveries_are_stored_compactly(spark, odd_dir, tmp_path):
+    JOBS["room_history"](spark, odd_dir, str(tmp_path))
+    assert codecs_under(tmp_path) == {"ZSTD"}

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from roomloom import settings
 from roomloom.functions.vectors import DIMENSIONS, tokens
 from roomloom.operators.relational import lookup
 from roomloom.plans.content.parsing import parse_files
 from roomloom.sources.plain_tables import save_table
-from roomloom.sources.workspace import output_folder
+from roomloom.sources.workspace import materialize, output_folder
 
 # Takes an array of texts and returns a matrix with one row for each.
 Encoder = Callable[[np.ndarray], np.ndarray]
@@ -26,6 +27,8 @@ Encoder = Callable[[np.ndarray], np.ndarray]
 _CONTEXT_WORDS = 3
 _MARKS_PER_WORD = 5
 _STRENGTH_STEPS = 1 << 20
+# What a broadcast word takes besides its vector.
+_WORD_BYTES = 64
 
 
 def encode_passages(
@@ -42,10 +45,28 @@ def encode_passages(
 
 
 def average_word_vectors(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """Embed each ``body`` by the ``vector`` of each lower-case ``word`` that the table knows."""
-    words = texts.select("upload_id", F.explode(tokens(F.col("body"))).alias("word"))
+    """Embed each ``body`` by the ``vector`` of each lower-case ``word`` that the table knows.
+
+    A join by word would scatter every text, and each task would send back a whole vector for it.
+    So the vectors of as many frequent words as can be broadcast come to the texts, and only the
+    other words go to their vectors.
+    """
+    spark, model = texts.sparkSession, word_vectors.select("word", "vector")
+    bodies = texts.select("upload_id", "body")
+    words = bodies.repartition(settings.shuffle_tasks(spark), "upload_id").select(
+        "upload_id", F.explode(tokens(F.col("body"))).alias("word")
+    )
     counts = words.groupBy("upload_id", "word").agg(F.count("*").alias("weight"))
-    return _pooled(counts.join(word_vectors.select("word", "vector"), "word"))
+    known, dimensions = model.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    word_bytes = _WORD_BYTES + 8 * (dimensions or 0)
+    fitting = settings.limit(spark, settings.MAX_BROADCAST_BYTES) // word_bytes
+    if known <= fitting:
+        return _pooled(counts.join(F.broadcast(model), "word"))
+    ranked = words.groupBy("word").count().orderBy(F.desc("count"), "word")
+    frequent = F.broadcast(materialize(ranked.limit(fitting).select("word")))
+    near = counts.join(F.broadcast(model.join(frequent, "word", "left_semi")), "word")
+    far = counts.join(frequent, "word", "left_anti").join(model, "word")
+    return _pooled(near.unionByName(far))
 
 
 def _with_unit_length(rows: DataFrame) -> DataFrame:
@@ -68,16 +89,24 @@ def train_word_vectors(texts: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
     it, itself included, and counts common neighbours less; words in like company so get like
     vectors. The model is a table like any other, and its integer sums make it repeatable.
     """
-    steps = F.explode(F.sequence(F.lit(-_CONTEXT_WORDS), F.lit(_CONTEXT_WORDS))).alias("step")
+    steps = F.explode(F.sequence(F.lit(0), F.lit(_CONTEXT_WORDS))).alias("step")
     words = texts.select(tokens(F.col("body")).alias("words")).select(
         "words", F.posexplode("words").alias("place", "word")
     )
     frequencies = words.groupBy(F.col("word").alias("neighbour")).agg(F.count("*").alias("overall"))
-    meetings = (
+    # Two words meet each other equally often, so a pair is counted once, in alphabetical order.
+    ends = "word", "neighbour"
+    both_ways = (F.col("step") > 0) & (F.col("word") == F.col("neighbour"))
+    pairs = (
         words.select("*", steps)
-        .groupBy("word", F.get("words", F.col("place") + F.col("step")).alias("neighbour"))
-        .count()
+        .withColumn("neighbour", F.get("words", F.col("place") + F.col("step")))
+        .where(F.isnotnull("neighbour"))
+        .groupBy(F.least(*ends).alias("first"), F.greatest(*ends).alias("second"))
+        .agg(F.sum(F.when(both_ways, 2).otherwise(1)).alias("count"))
     )
+    other = F.when(F.col("word") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    either = F.explode(F.array_distinct(F.array("first", "second")))
+    meetings = pairs.withColumn("word", either).select("word", other.alias("neighbour"), "count")
     strength = F.ceil(F.col("count") / F.sqrt("overall") * _STRENGTH_STEPS)
     code = F.xxhash64("neighbour", "mark")
     sums = (

@@ -10,9 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from roomloom import settings
 from roomloom.functions import vectors
 from roomloom.jobs import JOBS
 from roomloom.plans.catalog.deliveries import delivered_documents
+from roomloom.plans.content.semantic import average_word_vectors
 from roomloom.plans.feeds.layout import Feeds
 from roomloom.sources.named_files import Placer, write_delimited
 from roomloom.sources.staging_files import read_staging_files, write_staging_files
@@ -172,3 +174,18 @@ def test_rows_are_upserted_without_a_shuffle(spark, tmp_path):
 def test_the_history_and_its_deliveries_are_stored_compactly(spark, odd_dir, tmp_path):
     JOBS["room_history"](spark, odd_dir, str(tmp_path))
     assert codecs_under(tmp_path) == {"ZSTD"}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 4000])
+def test_frequent_words_are_not_shuffled_to_their_vectors(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({settings.MAX_BROADCAST_BYTES: broadcast_bytes})
+    common = [f"c{n}" for n in range(30)]
+    bodies = [(n, " ".join([*common, f"rare{n}"])) for n in range(100)]
+    known = [(w, [1.0, 0.0]) for w in common] + [(f"rare{n}", [0.0, 40.0]) for n in range(100)]
+    texts = spark.createDataFrame(bodies, "upload_id long, body string")
+    model = spark.createDataFrame(known, "word string, vector array<float>")
+    with shuffled_rows(spark) as counts:
+        found = dict(average_word_vectors(texts, model).collect())
+    assert found == dict.fromkeys(range(100), pytest.approx([0.6, 0.8]))
+    assert max(counts) < 1000

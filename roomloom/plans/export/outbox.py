@@ -45,7 +45,11 @@ def _room_versions(
     """Give a version for every delivery of the new runs."""
     if outbox.exists:
         runs = scratch.table(_unseen(runs, "run_id", "room", outbox))
-    documents = delivered_documents(feeds.where(*run_ranges(runs, feeds.rooms)), runs)
+    # Run ids need not follow arrival, so their range can hold the children of many other runs.
+    wanted = broadcast_if_small(runs.select("run_id"))
+    in_range = feeds.where(*run_ranges(runs, feeds.rooms))
+    recent = Feeds(*(lookup(feed, wanted, ["run_id"], "left_semi") for feed in in_range))
+    documents = delivered_documents(recent, runs)
     about = ["propertycode", "functionroomid", "extracted_at", "run_id", "arrived_at", "digest"]
     return documents.select(F.lit("room"), *about).toDF(*_VERSION)
 

@@ -15,6 +15,7 @@ from roomloom.functions import vectors
 from roomloom.jobs import JOBS
 from roomloom.plans.catalog.deliveries import delivered_documents
 from roomloom.plans.content.semantic import average_word_vectors
+from roomloom.plans.export.outbox import update_outbox
 from roomloom.plans.feeds.layout import Feeds
 from roomloom.sources.named_files import Placer, write_delimited
 from roomloom.sources.staging_files import read_staging_files, write_staging_files
@@ -189,3 +190,13 @@ def test_frequent_words_are_not_shuffled_to_their_vectors(spark, configure, broa
         found = dict(average_word_vectors(texts, model).collect())
     assert found == dict.fromkeys(range(100), pytest.approx([0.6, 0.8]))
     assert max(counts) < 1000
+
+
+def test_a_start_of_the_outbox_nests_only_its_own_runs(spark, tmp_path):
+    data = made_up_runs(tmp_path / "data", [1, 9, 9, 9, 1], range(100))
+    early = read_table(spark, data, "export_runs").where("day(arrived_at) = 1")
+    uploads, outbox = read_table(spark, data, "content_files"), StoredTable(spark, str(tmp_path))
+    with shuffled_rows(spark) as counts:
+        update_outbox(Feeds.read(spark, data), early, uploads, outbox)
+    assert [entry.room_count for entry in outbox.read().collect()] == [100]
+    assert max(counts) == 200

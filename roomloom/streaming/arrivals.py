@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roomloom.operators.relational import lookup
 from roomloom.sources import filesystem
 from roomloom.sources.store import StoredTable
+from roomloom.sources.workspace import COMPACT
 
 
 class Arrivals(NamedTuple):
@@ -72,6 +73,7 @@ class _Log(NamedTuple):
         query = (
             self.stream.writeStream.partitionBy("batch")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .options(**COMPACT)
             .trigger(availableNow=True)
             .start(f"{self.folder}/log", format="parquet")
         )

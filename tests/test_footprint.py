@@ -200,3 +200,11 @@ def test_a_start_of_the_outbox_nests_only_its_own_runs(spark, tmp_path):
         update_outbox(Feeds.read(spark, data), early, uploads, outbox)
     assert [entry.room_count for entry in outbox.read().collect()] == [100]
     assert max(counts) == 200
+
+
+def test_streamed_documents_are_stored_compactly_where_they_are_built(spark, tmp_path):
+    data = made_up_runs(tmp_path / "data", [1], range(300))
+    with shuffled_rows(spark) as counts:
+        assert JOBS["stream_room_documents"](spark, data, str(tmp_path / "out")).count() == 300
+    assert counts.count(300) == 2
+    assert codecs_under(tmp_path / "out") == {"ZSTD"}

@@ -5,14 +5,24 @@ See Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit D
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from roomloom.llm.batches import bounds_of, byte_buffer
 
 _ANCHOR = 10
 _STRIDE = 256
-_WORD_BITS = 64
-_FEWEST_ABREAST, _MOST_ABREAST = 24, 256
+# Seven bytes, so that a word can be read from any bit on and has room for a carry.
+_WORD_BITS = 56
+_WORD_MASK = (1 << _WORD_BITS) - 1
+_BAND_WORDS = (1, 2, 4, 8, 16, 32)
+_FEWEST_ABREAST, _MOST_ABREAST = 24, 4096
+_COLUMNS_AT_ONCE = 16
+_COMPARED_AT_ONCE = 64
+_DIGIT_BITS = 7
 
 # Two texts and the edits that they may differ by.
 Pair = tuple[str, str, int]
@@ -98,41 +108,117 @@ def are_close(a: str, b: str, most: int) -> bool:
     return True
 
 
-def _close_abreast(pairs: Sequence[Pair]) -> np.ndarray:
-    """Run the steps of :func:`edit_distance_within` for many pairs, each in one machine word.
+class _Symbols:
+    """The characters of some texts in one array, and a bitmap of the places of each.
+
+    A large alphabet is numbered with several digits, which keeps the bitmaps few.
+    """
 
-    An alignment has to end on the goal's diagonal, so it uses at most ``most + 1`` diagonals.
+    def __init__(self, texts: pa.Array) -> None:
+        margin = _BAND_WORDS[-1] * _WORD_BITS + 2 * _COMPARED_AT_ONCE
+        points = np.frombuffer(str(byte_buffer(texts)[0], "utf-8").encode("utf-32-le"), "<i4")
+        ranks = np.cumsum(np.bincount(points, minlength=1) > 0)
+        numbers = ranks.astype(np.min_scalar_type(ranks[-1]))[points]
+        self.numbers = np.pad(numbers, (margin, margin + -len(points) % 8))
+        self.bounds = bounds_of(pc.utf8_length(texts).to_numpy()) + margin
+        self._digits = []
+        size = len(self.numbers) // 8
+        for shift in range(0, int(ranks[-1]).bit_length(), _DIGIT_BITS):
+            digits = (self.numbers >> shift) % (1 << _DIGIT_BITS)
+            bitmaps = np.zeros((int(digits.max()) + 1) * size, np.uint8)
+            for bit in range(8):
+                bitmaps[digits[bit::8] * np.intp(size) + np.arange(size)] |= 1 << bit
+            self._digits.append((digits, np.ndarray(len(bitmaps) - 7, "<i8", bitmaps, strides=1)))
+
+    def matches(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Give a word whose bits tell which characters from a row on equal that of its column."""
+        size, found = np.intp(len(self.numbers) // 8), -1
+        for digits, words in self._digits:
+            found &= words[digits.take(columns) * size + (rows >> 3)]
+        return found >> (rows & 7)
+
+
+def _agreeing(numbers: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Count the equal characters from each pair of starts on, up to ``most``."""
+    windows = sliding_window_view(np.ascontiguousarray(numbers), _COMPARED_AT_ONCE)
+    same, going = np.zeros_like(most), np.arange(len(most))
+    while len(going):
+        left, right = windows[starts[:, going] + same[going]]
+        differing = left != right
+        ended = differing.any(axis=1)
+        same[going] += np.where(ended, differing.argmax(axis=1), _COMPARED_AT_ONCE)
+        going = going[~ended & (same[going] < most[going])]
+    return np.minimum(same, most)
+
+
+def _close_abreast(
+    symbols: _Symbols, starts: np.ndarray, lengths: np.ndarray, most: np.ndarray, words: int
+) -> np.ndarray:
+    """Run the steps of :func:`edit_distance_within` for many pairs, each in some machine words.
+
+    An alignment has to end on the goal's diagonal, so it uses at most ``most + 1`` diagonals. The
+    distance never falls along that diagonal, so a pair leaves once it has spent its edits.
     """
-    lengths = np.array([len(b) for _, b, _ in pairs])
-    surplus = np.array([len(a) for a, _, _ in pairs]) - lengths
-    most = np.array([most for _, _, most in pairs])
-    above, columns = (most - surplus) // 2, lengths.max()
-    firsts = np.full((len(pairs), columns + _WORD_BITS), -1, np.int32)
-    seconds = np.zeros((len(pairs), columns), np.int32)
-    for n, (a, b, _) in enumerate(pairs):
-        firsts[n, above[n] : above[n] + len(a)] = np.frombuffer(a.encode("utf-32-le"), "<i4")
-        seconds[n, : len(b)] = np.frombuffer(b.encode("utf-32-le"), "<i4")
-
-    one = np.uint64(1)
-    falls = (one << above.astype(np.uint64)) - one
-    rises, frees = ~falls, np.empty((columns, len(pairs)), np.uint64)
-    for column in range(columns):
-        same = firsts[:, column : column + _WORD_BITS] == seconds[:, column, None]
-        equal = np.packbits(same, bitorder="little").view("<u8")
-        frees[column] = free = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks, raised = falls | ~(free | rises), free & rises, free >> one
-        rises, falls = shrinks | ~(raised | grows), raised & grows
-    paid = frees & one << (above + surplus).astype(np.uint64) == 0
-    return abs(surplus) + (paid & (np.arange(columns)[:, None] < lengths)).sum(axis=0) <= most
+    first_bits = np.arange(words)[:, None] * _WORD_BITS
+
+    def bits_below(bit: np.ndarray) -> np.ndarray:
+        return (1 << np.clip(bit - first_bits, 0, _WORD_BITS)) - 1
+
+    surplus = lengths[0] - lengths[1]
+    above, spare = (most - surplus) // 2, most - abs(surplus)
+    goals = bits_below(above + surplus + 1) ^ bits_below(above + surplus)
+    falls = bits_below(above)
+    rises, going, columns = falls ^ _WORD_MASK, np.arange(len(most)), np.arange(_COLUMNS_AT_ONCE)
+    while len(going):
+        ahead, rows = columns[:, None, None], starts[0, going] - above[going] + first_bits
+        frees = symbols.matches(rows + ahead, starts[1, going] + ahead)
+        for free in frees:
+            sums = (free & rises) + rises
+            for word in range(1, words):
+                sums[word] += sums[word - 1] >> _WORD_BITS
+            free |= (sums ^ rises) | falls
+            free &= _WORD_MASK
+            grows, shrinks, raised = falls | ~(free | rises), free & rises, free >> 1
+            if words > 1:
+                raised[:-1] |= (free[1:] & 1) << (_WORD_BITS - 1)
+            rises, falls = (shrinks | ~(raised | grows)) & _WORD_MASK, raised & grows
+        paid = ~(frees & goals[:, going]).any(axis=1) & (columns[:, None] < lengths[1, going])
+        spare[going] -= paid.sum(axis=0)
+        columns += _COLUMNS_AT_ONCE
+        stays = np.flatnonzero((spare[going] >= 0) & (columns[0] < lengths[1, going]))
+        going, rises, falls = going[stays], rises.take(stays, axis=1), falls.take(stays, axis=1)
+    return spare >= 0
+
+
+def close_among(texts: pa.Array, pairs: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Give :func:`are_close` for the texts whose numbers stand in each column of ``pairs``.
+
+    Pairs with bands of like width are compared side by side, without their common start and end.
+    """
+    used = np.bincount(pairs.ravel(), minlength=len(texts)) > 0
+    symbols, among_used = _Symbols(texts.filter(used)), (np.cumsum(used) - 1)[pairs]
+    starts, stops = symbols.bounds[among_used], symbols.bounds[among_used + 1]
+    numbers = symbols.numbers
+    starts += _agreeing(numbers, starts, (stops - starts).min(axis=0))
+    stops -= _agreeing(numbers[::-1], len(numbers) - stops, (stops - starts).min(axis=0))
+    lengths = stops - starts
+    close = lengths.max(axis=0) <= most
+    undecided = ~close & (abs(lengths[0] - lengths[1]) <= most)
+    for words in _BAND_WORDS:
+        bits = words * _WORD_BITS
+        fitting = np.flatnonzero(undecided & (words // 2 * _WORD_BITS <= most) & (most < bits))
+        if len(fitting) >= _FEWEST_ABREAST * words:
+            for some in np.array_split(fitting, len(fitting) * words // _MOST_ABREAST + 1):
+                spans = starts[:, some], lengths[:, some]
+                close[some] = _close_abreast(symbols, *spans, most[some], words)
+            undecided[fitting] = False
+    for n in np.flatnonzero(undecided):
+        close[n] = are_close(*(texts[side].as_py() for side in pairs[:, n]), int(most[n]))
+    return close
 
 
 def close_pairs(pairs: Sequence[Pair]) -> np.ndarray:
-    """Give :func:`are_close` for every pair. Those of like length are compared side by side."""
-    close, decided = np.zeros(len(pairs), bool), np.zeros(len(pairs), bool)
-    narrow = (n for n, (a, b, k) in enumerate(pairs) if abs(len(a) - len(b)) <= k < _WORD_BITS)
-    for some in map(list, batched(sorted(narrow, key=lambda n: len(pairs[n][1])), _MOST_ABREAST)):
-        if len(some) >= _FEWEST_ABREAST:
-            close[some], decided[some] = _close_abreast([pairs[n] for n in some]), True
-    for n in np.flatnonzero(~decided):
-        close[n] = are_close(*pairs[n])
-    return close
+    """Give :func:`close_among` for pairs that are spelled out."""
+    texts = pa.array([text for a, b, _ in pairs for text in (a, b)], pa.large_string())
+    most = np.array([most for _, _, most in pairs], np.int64)
+    return close_among(texts, np.arange(len(texts)).reshape(-1, 2).T, most)

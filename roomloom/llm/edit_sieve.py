@@ -4,6 +4,9 @@ Nearly all probes find nothing, and a row for each would cost many times the tex
 packed, in one row for each slice of lines and bucket of hashes. Each brings a few bits of the
 characters around it, which tell a whole segment from one that only shares the gram. The sieve may
 keep too much, but never drops what a close pair needs.
+
+In a group of near copies nearly all probes do find something. So a task that holds a whole bucket
+can also join it, and give each line once for all the segments by which it meets the same lines.
 """
 
 from collections.abc import Iterator
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from roomloom import settings
 from roomloom.llm.batches import bounds_of, byte_buffer, positions_in
+from roomloom.llm.edit_regions import Probes, bucket_members, grouped
 from roomloom.llm.edit_segments import (
     GRAM_COLUMNS,
     Tolerance,
@@ -136,7 +140,17 @@ def _meeting(
     return kept
 
 
-def _sifted(records: np.ndarray, slack: int, tolerance: Tolerance) -> pa.RecordBatch:
+def _joined(
+    records: np.ndarray, hashes: np.ndarray, indexed: np.ndarray, tolerance: Tolerance
+) -> pa.RecordBatch:
+    keys, heads, lengths = (records[n].astype(np.int64) for n in ("line_key", "head", "length"))
+    probes = Probes(hashes.view(np.int64), keys, lengths, heads, heads, indexed)
+    rows, segments, indexed = bucket_members(probes, tolerance)
+    members = _rows(records.take(rows), hashes[rows], indexed)
+    return members.append_column("segment", pa.array(segments))
+
+
+def _sifted(records: np.ndarray, slack: int, tolerance: Tolerance, join: bool) -> pa.RecordBatch:
     words = records["word"].copy()
     roles = _roles(words)
     segments = np.flatnonzero(roles)
@@ -158,17 +172,18 @@ def _sifted(records: np.ndarray, slack: int, tolerance: Tolerance) -> pa.RecordB
     records, hashes = records.take(probes), hashes[order]
     indexed = roles[probes] == offsets[order] + 1
     kept = np.flatnonzero(_meeting(records, hashes, indexed, tolerance))
+    if join:
+        return _joined(records.take(kept), hashes[kept], indexed[kept], tolerance)
     # The copies of a line in different slices have all brought the same grams.
     columns = records["line_key"], records["head"], hashes.view(np.int64), indexed
-    identity = np.stack([column[kept] for column in columns])
-    order = np.lexsort(identity)
-    is_new = np.ones(len(kept), bool)
-    is_new[1:] = np.diff(identity[:, order]).any(axis=0)
-    kept = kept[order[is_new]]
+    order, firsts = grouped(*(column[kept] for column in columns))
+    kept = kept[order[firsts]]
     return _rows(records.take(kept), hashes[kept], indexed[kept])
 
 
-def _passing(pieces: Iterator[np.ndarray], slack: int, tolerance: Tolerance) -> Batches:
+def _passing(
+    pieces: Iterator[np.ndarray], slack: int, tolerance: Tolerance, join: bool = False
+) -> Batches:
     """Give what the sieve leaves of one bucket, or all of it if it is too large to hold."""
     held, size = [], 0
     for piece in pieces:
@@ -176,19 +191,24 @@ def _passing(pieces: Iterator[np.ndarray], slack: int, tolerance: Tolerance) ->
         if (size := size + len(piece)) > _MOST_HELD_GRAMS:
             break
     else:
-        yield _sifted(np.frombuffer(b"".join(held), held[0].dtype), slack, tolerance)
+        yield _sifted(np.frombuffer(b"".join(held), held[0].dtype), slack, tolerance, join)
         return
     for piece in chain(held, pieces):
         words = piece["word"]
         for offset in range(slack + 1):
-            yield _rows(piece, _run_hashes(words, slack, offset), _roles(words) == offset + 1)
+            rows = _rows(piece, _run_hashes(words, slack, offset), _roles(words) == offset + 1)
+            yield rows.append_column("segment", pa.nulls(len(rows), pa.int64())) if join else rows
 
 
-def sifted_grams(lines: DataFrame, tolerance: Tolerance, longest: int, chars: int) -> DataFrame:
+def sifted_grams(
+    lines: DataFrame, tolerance: Tolerance, longest: int, chars: int, *, join: bool = False
+) -> DataFrame:
     """Give rows like those of ``grams``, but only of runs by which different lines may meet.
 
     Here ``gram`` is the hash of the whole run. No line is longer than ``longest``, and together
-    they have about ``chars`` characters.
+    they have about ``chars`` characters. With ``join``, lines that meet share a ``segment``, in
+    which one row stands for all of a line's runs. It is null in the rows of a bucket too large to
+    hold, which the caller has to join.
     """
     width = np.min_scalar_type(longest)
     layout = np.dtype([("word", "u8"), ("line_key", "i8"), ("head", width), ("length", width)])
@@ -206,7 +226,7 @@ def sifted_grams(lines: DataFrame, tolerance: Tolerance, longest: int, chars: in
         )
         for (slack, _), group in groupby(rows, lambda row: row[:2]):
             pieces = (np.frombuffer(row[2].as_buffer(), layout) for row in group)
-            yield from _passing(pieces, slack, tolerance)
+            yield from _passing(pieces, slack, tolerance, join)
         pa.default_memory_pool().release_unused()
 
     tasks = max(min(settings.shuffle_tasks(lines.sparkSession), buckets // 4), buckets // 32, 1)
@@ -215,5 +235,5 @@ def sifted_grams(lines: DataFrame, tolerance: Tolerance, longest: int, chars: in
         .mapInArrow(pack, "slack long, bucket long, records binary")
         .repartition(tasks, "slack", "bucket")
         .sortWithinPartitions("bucket", "slack")
-        .mapInArrow(sift, GRAM_COLUMNS)
+        .mapInArrow(sift, f"{GRAM_COLUMNS}, segment long" if join else GRAM_COLUMNS)
     )

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from roomloom.llm.corpus import WORD, digest, doc_id, doc_key
 from roomloom.llm.edit_join import TILE_CHARS, near_repeats
 from roomloom.operators.relational import broadcast_if_small, lookup
-from roomloom.sources.workspace import Scratch, materialize
+from roomloom.sources.workspace import COMPACT, Scratch, materialize
 
 MAX_EDITS = 2
 MIN_LENGTH = 30
 # A paragraph repeats another if they are 95% equal.
 CHARS_PER_EDIT = 20
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 def _split(text: str) -> Column:
     return F.split(F.col(text).cast("string"), "\n")
@@ -29,6 +31,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _stored_by_length(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store lines so that a reader of some lengths skips the pages of all others."""
+    folder = scratch.folder()
+    lines.sortWithinPartitions("length").write.options(**COMPACT, **_SMALL_PAGES).parquet(folder)
+    return lines.sparkSession.read.schema(lines.schema).parquet(folder)
+
+
 def repeated_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
@@ -42,7 +51,7 @@ def repeated_lines(
     and ``first_line_no``: the first equal line if there is one, else the first close one.
     """
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.table(_lines(docs), compact=True)
+        lines = _stored_by_length(_lines(docs), scratch)
         near = scratch.table(
             near_repeats(lines, scratch, max_edits, min_length, chars_per_edit, tile_chars)
         )

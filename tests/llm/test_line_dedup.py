@@ -6,9 +6,10 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roomloom import settings
-from roomloom.llm import edit_join, edit_sieve
+from roomloom.llm import edit_distance, edit_join, edit_sieve
 from roomloom.llm.edit_distance import are_close, close_pairs, edit_distance_within
 from roomloom.llm.edit_segments import Tolerance
 from roomloom.llm.line_dedup import dedup_lines, repeated_lines
@@ -190,3 +191,56 @@ def test_pairs_compared_side_by_side_are_decided_like_single_ones():
             pairs.append((*rng.sample([a, b], 2), most))
             expected.append(exact <= most)
     assert close_pairs(pairs).tolist() == expected
+
+
+def near_copies(rng):
+    """Make up damaged copies of a paragraph and of a refrain, many at the limit of their edits."""
+    originals = [prose(rng, 100)[:200], "and so on, " * 20]
+    copies = (edited(rng, rng.choice(originals), rng.randrange(16)) for _ in range(300))
+    return list(dict.fromkeys(copies))
+
+
+def first_close(lines):
+    for n, line in enumerate(lines):
+        for m, other in enumerate(lines[:n]):
+            if edit_distance_within(line, other, max(len(line), len(other)) // 20) is not None:
+                yield n, 0, False, m, 0
+                break
+
+
+def test_near_copies_are_not_joined_once_for_each_shared_segment(spark, monkeypatch):
+    lines, joined_rows, join = near_copies(random.Random(11)), [], edit_join._bucket_members
+
+    def count_and_join(segments, probes, tolerance):
+        joined_rows.append(probes.count())
+        return join(segments, probes, tolerance)
+
+    monkeypatch.setattr(edit_join, "_bucket_members", count_and_join)
+    found = repeated_lines(table(spark, [*enumerate(lines)]), tile_chars=20_000).drop("doc_key")
+    assert bag(found) == bag(list(first_close(lines)))
+    assert sum(joined_rows) < 10 * len(lines)
+
+
+def test_buckets_that_no_task_could_hold_give_the_same_lines(spark, monkeypatch):
+    def unjoined(*arguments, join):
+        return edit_sieve.sifted_grams(*arguments).withColumn("segment", F.lit(None).cast("long"))
+
+    monkeypatch.setattr(edit_join, "sifted_grams", unjoined)
+    lines = near_copies(random.Random(12))
+    found = repeated_lines(table(spark, [*enumerate(lines)])).drop("doc_key")
+    assert bag(found) == bag(list(first_close(lines)))
+
+
+def test_wide_bands_and_large_alphabets_are_compared_side_by_side(monkeypatch):
+    rng, pairs, expected = random.Random(13), [], []
+    for _ in range(300):
+        alphabet = rng.choice(["ab", "".join(map(chr, range(0x4E00, 0x5000)))])
+        a = "".join(rng.choices(alphabet, k=rng.randrange(300, 900)))
+        b = edited(rng, a[rng.choice([0, 60, 130]) :], rng.randrange(1, 200), alphabet)
+        exact = edit_distance_within(a, b, 400)
+        for most in range(max(0, exact - 1), exact + 2):
+            pairs.append((*rng.sample([a, b], 2), most))
+            expected.append(exact <= most)
+    monkeypatch.setattr(edit_distance, "_FEWEST_ABREAST", 1)
+    monkeypatch.delattr(edit_distance, "are_close")
+    assert close_pairs(pairs).tolist() == expected

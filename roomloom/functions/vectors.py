@@ -1,6 +1,8 @@
 """Lexical text vectors by signed feature hashing (Weinberger et al., ICML 2009)."""
 
 import hashlib
+import re
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,8 @@ TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 
 # Tokens take some tens of bytes of memory for each byte of text.
 _SLICE_BYTES = 1 << 20
+# Spaces and common punctuation, which are part of no token in any version of Unicode.
+_CUT = re.compile(r"[\s\x00-/:-@\[-`{-\x7f\u2010-\u2027\u3001\u3002\uff0c]")
 
 
 def _hash_batch(texts: pa.Array, dimensions: int) -> pa.StructArray:
@@ -22,12 +26,24 @@ def _hash_batch(texts: pa.Array, dimensions: int) -> pa.StructArray:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES)) + 1
     slices = (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
-    return pa.concat_arrays([_hash_slice(some, dimensions) for some in slices])
+    vectors = pa.concat_arrays([_hash_slice(some, dimensions) for some in slices])
+    # The worker outlives its task, and would keep Arrow's freed memory while it is idle.
+    pa.default_memory_pool().release_unused()
+    return vectors
 
 
-def _hash_slice(texts: pa.Array, dimensions: int) -> pa.StructArray:
-    """Embed some texts, hashing each distinct token among them only once."""
-    lowered = pa.array([(text or "").lower() for text in texts.to_pylist()], pa.large_string())
+def _stretches(text: str) -> Iterator[str]:
+    """Divide a text between tokens into stretches of about the size of a slice."""
+    start = 0
+    while cut := _CUT.search(text, start + _SLICE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
+def _token_sums(texts: list[str], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the tokens of lower-case texts and sum their signs, hashing each distinct one once."""
+    lowered = pa.array(texts, pa.large_string())
     pieces = pc.split_pattern_regex(lowered, TOKEN_SEPARATOR)
     is_token = pc.not_equal(pieces.flatten(), "")
     owners = pc.list_parent_indices(pieces).filter(is_token).to_numpy()
@@ -41,11 +57,23 @@ def _hash_slice(texts: pa.Array, dimensions: int) -> pa.StructArray:
     occurrences = tokens.indices.to_numpy()
     cells = owners * dimensions + positions[occurrences]
     sums = np.bincount(cells, signs[occurrences], len(texts) * dimensions).reshape(-1, dimensions)
+    return np.bincount(owners, minlength=len(texts)), sums.astype(np.float64, copy=False)
+
+
+def _hash_slice(texts: pa.Array, dimensions: int) -> pa.StructArray:
+    """Embed some texts. A long one is summed up stretch by stretch."""
+    stretches = [_stretches((text or "").lower()) for text in texts.to_pylist()]
+    counts, sums = _token_sums([next(text) for text in stretches], dimensions)
+    for row, rest in enumerate(stretches):
+        for stretch in rest:
+            (count,), (more,) = _token_sums([stretch], dimensions)
+            counts[row] += count
+            sums[row] += more
     vectors = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
     offsets = np.arange(len(texts) + 1, dtype=np.int32) * dimensions
     return pa.StructArray.from_arrays(
         [
-            pa.array(np.bincount(owners, minlength=len(texts)), pa.int64()),
+            pa.array(counts, pa.int64()),
             pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel()),
         ],
         ["token_count", "embedding"],

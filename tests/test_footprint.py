@@ -68,6 +68,24 @@ def test_a_long_upload_is_embedded_whole_but_apart_from_those_after_it(monkeypat
     assert sizes == [1, 1, 2]
 
 
+def test_the_tokens_of_a_long_upload_are_not_all_held_at_once():
+    batch = pa.array(["a b " * 2_000_000])
+    tracemalloc.start()
+    found = vectors._hash_batch(batch, 8)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.field("token_count").to_pylist() == [4_000_000]
+    assert most < 4 * batch.nbytes
+
+
+def test_a_text_summed_in_stretches_has_the_vector_of_the_whole(monkeypatch):
+    texts = pa.array(["ΟΔΟΣ.Α ΟΔΟΣ İz a_b 12 会議室、宴会場。x", None, "", " " * 9 + "unbroken" * 9])
+    whole = vectors._hash_batch(texts, 64)
+    for size in range(1, 9):
+        monkeypatch.setattr(vectors, "_SLICE_BYTES", size)
+        assert vectors._hash_batch(texts, 64) == whole
+
+
 def codecs_under(folder):
     footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}

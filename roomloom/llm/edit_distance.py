@@ -15,14 +15,13 @@ from roomloom.llm.batches import bounds_of, byte_buffer
 
 _ANCHOR = 10
 _STRIDE = 256
-# Seven bytes, so that a word can be read from any bit on and has room for a carry.
-_WORD_BITS = 56
-_WORD_MASK = (1 << _WORD_BITS) - 1
-_BAND_WORDS = (1, 2, 4, 8, 16, 32)
-_FEWEST_ABREAST, _MOST_ABREAST = 24, 4096
-_COLUMNS_AT_ONCE = 16
+_LANE_BITS = (16, 24, 32, 48, 64, 96, 128, 192, 256, 512, 1024, 2048)
+_FEWEST_ABREAST = 2
+_MOST_BITS_ABREAST = 1 << 16
+_COLUMNS_AT_ONCE = 48
+# Above its band, a lane has room for a carry and for counting that many columns.
+_COUNTER_BITS = _COLUMNS_AT_ONCE.bit_length()
 _COMPARED_AT_ONCE = 64
-_DIGIT_BITS = 7
 
 # Two texts and the edits that they may differ by.
 Pair = tuple[str, str, int]
@@ -108,34 +107,13 @@ def are_close(a: str, b: str, most: int) -> bool:
     return True
 
 
-class _Symbols:
-    """The characters of some texts in one array, and a bitmap of the places of each.
-
-    A large alphabet is numbered with several digits, which keeps the bitmaps few.
-    """
-
-    def __init__(self, texts: pa.Array) -> None:
-        margin = _BAND_WORDS[-1] * _WORD_BITS + 2 * _COMPARED_AT_ONCE
-        points = np.frombuffer(str(byte_buffer(texts)[0], "utf-8").encode("utf-32-le"), "<i4")
-        ranks = np.cumsum(np.bincount(points, minlength=1) > 0)
-        numbers = ranks.astype(np.min_scalar_type(ranks[-1]))[points]
-        self.numbers = np.pad(numbers, (margin, margin + -len(points) % 8))
-        self.bounds = bounds_of(pc.utf8_length(texts).to_numpy()) + margin
-        self._digits = []
-        size = len(self.numbers) // 8
-        for shift in range(0, int(ranks[-1]).bit_length(), _DIGIT_BITS):
-            digits = (self.numbers >> shift) % (1 << _DIGIT_BITS)
-            bitmaps = np.zeros((int(digits.max()) + 1) * size, np.uint8)
-            for bit in range(8):
-                bitmaps[digits[bit::8] * np.intp(size) + np.arange(size)] |= 1 << bit
-            self._digits.append((digits, np.ndarray(len(bitmaps) - 7, "<i8", bitmaps, strides=1)))
-
-    def matches(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Give a word whose bits tell which characters from a row on equal that of its column."""
-        size, found = np.intp(len(self.numbers) // 8), -1
-        for digits, words in self._digits:
-            found &= words[digits.take(columns) * size + (rows >> 3)]
-        return found >> (rows & 7)
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give the characters of texts in one array with margins, and the offsets between the texts."""
+    margin = _LANE_BITS[-1] + _COLUMNS_AT_ONCE + _COMPARED_AT_ONCE
+    points = np.frombuffer(str(byte_buffer(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+    numbers = np.zeros(len(points) + 2 * margin, np.min_scalar_type(points.max(initial=0)))
+    numbers[margin:-margin] = points
+    return numbers, bounds_of(pc.utf8_length(texts).to_numpy()) + margin
 
 
 def _agreeing(numbers: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -152,41 +130,46 @@ def _agreeing(numbers: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.n
 
 
 def _close_abreast(
-    symbols: _Symbols, starts: np.ndarray, lengths: np.ndarray, most: np.ndarray, words: int
+    numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, most: np.ndarray, bits: int
 ) -> np.ndarray:
-    """Run the steps of :func:`edit_distance_within` for many pairs, each in some machine words.
+    """Run the steps of :func:`edit_distance_within` for many pairs, each in a lane of one integer.
 
     An alignment has to end on the goal's diagonal, so it uses at most ``most + 1`` diagonals. The
-    distance never falls along that diagonal, so a pair leaves once it has spent its edits.
+    distance never falls along that diagonal, so a pair leaves once it has spent its edits, or has
+    one left for each remaining column. Past the last column everything counts as equal.
     """
-    first_bits = np.arange(words)[:, None] * _WORD_BITS
 
-    def bits_below(bit: np.ndarray) -> np.ndarray:
-        return (1 << np.clip(bit - first_bits, 0, _WORD_BITS)) - 1
+    def lanes_of(number: int) -> np.ndarray:
+        content = number.to_bytes(len(going) * bits // 8, "little")
+        return np.frombuffer(content, np.uint8).reshape(len(going), -1)
 
-    surplus = lengths[0] - lengths[1]
+    surplus, bit = lengths[0] - lengths[1], np.arange(bits)
     above, spare = (most - surplus) // 2, most - abs(surplus)
-    goals = bits_below(above + surplus + 1) ^ bits_below(above + surplus)
-    falls = bits_below(above)
-    rises, going, columns = falls ^ _WORD_MASK, np.arange(len(most)), np.arange(_COLUMNS_AT_ONCE)
+    goal, falling, in_band = above + surplus, bit < above[:, None], bit < bits - 1
+    flags = np.broadcast_arrays(in_band, bit == goal[:, None], in_band & ~falling, falling)
+    lanes = np.packbits(flags, axis=2, bitorder="little")
+    rows = sliding_window_view(numbers, _COLUMNS_AT_ONCE + bits - 1)
+    columns = sliding_window_view(numbers, _COLUMNS_AT_ONCE)
+    going, done = np.arange(len(most)), 0
     while len(going):
-        ahead, rows = columns[:, None, None], starts[0, going] - above[going] + first_bits
-        frees = symbols.matches(rows + ahead, starts[1, going] + ahead)
-        for free in frees:
-            sums = (free & rises) + rises
-            for word in range(1, words):
-                sums[word] += sums[word - 1] >> _WORD_BITS
-            free |= (sums ^ rises) | falls
-            free &= _WORD_MASK
-            grows, shrinks, raised = falls | ~(free | rises), free & rises, free >> 1
-            if words > 1:
-                raised[:-1] |= (free[1:] & 1) << (_WORD_BITS - 1)
-            rises, falls = (shrinks | ~(raised | grows)) & _WORD_MASK, raised & grows
-        paid = ~(frees & goals[:, going]).any(axis=1) & (columns[:, None] < lengths[1, going])
-        spare[going] -= paid.sum(axis=0)
-        columns += _COLUMNS_AT_ONCE
-        stays = np.flatnonzero((spare[going] >= 0) & (columns[0] < lengths[1, going]))
-        going, rises, falls = going[stays], rises.take(stays, axis=1), falls.take(stays, axis=1)
+        ahead = sliding_window_view(rows[starts[0, going] - above[going] + done], bits, axis=1)
+        same = ahead == columns[starts[1, going] + done][:, :, None]
+        matches = np.packbits(same, bitorder="little").view(f"V{bits // 8}").reshape(len(going), -1)
+        matches[done + np.arange(_COLUMNS_AT_ONCE) >= lengths[1, going, None]] = b"\xff" * bits
+        band, goals, rises, falls = (int.from_bytes(some.tobytes(), "little") for some in lanes)
+        unpaid = 0
+        for column in matches.T.copy():
+            equal = int.from_bytes(column.tobytes(), "little")
+            free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            unpaid += free & goals
+            grows, raised = falls | band ^ (free | rises), free >> 1 & band
+            rises, falls = free & rises | band ^ (raised | grows), raised & grows
+        lanes[2], lanes[3], done = lanes_of(rises), lanes_of(falls), done + _COLUMNS_AT_ONCE
+        counters, at = lanes_of(unpaid).ravel(), np.arange(len(going)) * bits + goal[going]
+        low, high = (counters.take(at // 8 + n, mode="clip").astype(np.int64) for n in (0, 1))
+        spare[going] -= _COLUMNS_AT_ONCE - ((high << 8 | low) >> at % 8) % (1 << _COUNTER_BITS)
+        stays = (spare[going] >= 0) & (done + spare[going] < lengths[1, going])
+        going, lanes = going[stays], lanes.compress(stays, axis=1)
     return spare >= 0
 
 
@@ -196,21 +179,20 @@ def close_among(texts: pa.Array, pairs: np.ndarray, most: np.ndarray) -> np.ndar
     Pairs with bands of like width are compared side by side, without their common start and end.
     """
     used = np.bincount(pairs.ravel(), minlength=len(texts)) > 0
-    symbols, among_used = _Symbols(texts.filter(used)), (np.cumsum(used) - 1)[pairs]
-    starts, stops = symbols.bounds[among_used], symbols.bounds[among_used + 1]
-    numbers = symbols.numbers
+    (numbers, bounds), among_used = _code_points(texts.filter(used)), (np.cumsum(used) - 1)[pairs]
+    starts, stops = bounds[among_used], bounds[among_used + 1]
     starts += _agreeing(numbers, starts, (stops - starts).min(axis=0))
     stops -= _agreeing(numbers[::-1], len(numbers) - stops, (stops - starts).min(axis=0))
     lengths = stops - starts
     close = lengths.max(axis=0) <= most
     undecided = ~close & (abs(lengths[0] - lengths[1]) <= most)
-    for words in _BAND_WORDS:
-        bits = words * _WORD_BITS
-        fitting = np.flatnonzero(undecided & (words // 2 * _WORD_BITS <= most) & (most < bits))
-        if len(fitting) >= _FEWEST_ABREAST * words:
-            for some in np.array_split(fitting, len(fitting) * words // _MOST_ABREAST + 1):
+    widths = np.searchsorted(_LANE_BITS, most + _COUNTER_BITS)
+    for width, bits in enumerate(_LANE_BITS):
+        fitting = np.flatnonzero(undecided & (widths == width))
+        if len(fitting) >= _FEWEST_ABREAST:
+            for some in np.array_split(fitting, len(fitting) * bits // _MOST_BITS_ABREAST + 1):
                 spans = starts[:, some], lengths[:, some]
-                close[some] = _close_abreast(symbols, *spans, most[some], words)
+                close[some] = _close_abreast(numbers, *spans, most[some], bits)
             undecided[fitting] = False
     for n in np.flatnonzero(undecided):
         close[n] = are_close(*(texts[side].as_py() for side in pairs[:, n]), int(most[n]))

@@ -20,6 +20,9 @@ from roomloom.llm.batches import byte_buffer, positions_in, text_slices
 GRAM_COLUMNS = "gram long, line_key long, head int, tail int, indexed boolean"
 
 _LONGEST_RUN = 19
+# A piece's hash leaves so many bits of 32 to its place. Longer texts take 64.
+_PLACE_BITS = 18
+_PIECE_MIX = np.uint32(0x9E3779B1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,27 +58,35 @@ def last_bytes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(content, not_last), bounds - np.searchsorted(not_last, bounds)
 
 
-def _packed(characters: np.ndarray, size: int) -> np.ndarray:
-    """Give the up to eight characters from each position on as one number."""
-    padded = np.append(characters, np.zeros(8, np.uint8))
-    return np.ndarray(len(characters), "<u8", padded, strides=1) << np.uint64(64 - 8 * size)
+def _windows(characters: np.ndarray, kind: str) -> np.ndarray:
+    """View the up to sixteen characters from each position on as one item."""
+    padded = np.append(characters, np.zeros(16, np.uint8))
+    return np.ndarray(len(characters), kind, padded, strides=1)
 
 
-def _chosen_grams(characters: np.ndarray, run: int, gram: int) -> np.ndarray:
-    """Give the start of each run's gram: where its least piece is, modulo the number of grams."""
-    choices, starts = run - gram + 1, np.arange(len(characters) - run + 1, dtype=np.uint32)
+def _gram_offsets(characters: np.ndarray, run: int, choices: int) -> np.ndarray:
+    """Give the offset of each run's gram: that of its least piece, modulo the number of grams."""
+    runs = len(characters) - run + 1
     if choices == 1:
-        return starts
-    piece = 4 + (gram - 4) % choices
-    least = _packed(characters, piece) >> np.uint64(64 - 8 * piece)
-    least *= _MIX
-    least &= np.uint64(0xFFFFFFFF00000000)
-    least |= np.arange(len(least), dtype=np.uint32)
-    covered, pieces = 1, run - piece + 1
+        return np.zeros(runs, np.uint8)
+    bits = max(_PLACE_BITS, len(characters).bit_length())
+    places = np.arange(len(characters), dtype=np.uint32 if bits == _PLACE_BITS else np.uint64)
+    least = _windows(characters, "<u4") * _PIECE_MIX
+    least >>= _PLACE_BITS
+    least = least.astype(places.dtype, copy=False)
+    least <<= bits
+    least |= places
+    covered, pieces = 1, (run - 3) // choices * choices
     while step := min(covered, pieces - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    places = least[: len(starts)].astype(np.uint32)
-    return places - (places - starts) // choices * choices
+    offsets = (least[:runs] - places[:runs]).astype(np.uint8)
+    return offsets - offsets // choices * choices
+
+
+def _gram_hashes(characters: np.ndarray, places: np.ndarray, gram: int) -> np.ndarray:
+    front, back = _windows(characters, "V16")[places].view("<u8").reshape(-1, 2).T
+    hashes = (front * (_MIX << max(0, 64 - 8 * gram))).byteswap(inplace=True) * _MIX
+    return hashes + (back << 128 - 8 * gram) if gram > 8 else hashes
 
 
 def gram_size(run: int) -> int:
@@ -108,36 +119,37 @@ def placed_grams(lines: pa.Array, tolerance: Tolerance, run: int) -> PlacedGrams
     characters, bounds = last_bytes(lines)
     starts, lengths = bounds[:-1], np.diff(bounds)
     gram = gram_size(run)
-    chosen = _chosen_grams(characters, run, gram)
+    choices = run - gram + 1
+    chosen = _gram_offsets(characters, run, choices)
 
     parts = np.where(tolerance.run(lengths) == run, tolerance.at(lengths) + 1, 0)
     line, part = np.repeat(np.arange(len(parts)), parts), positions_in(np.zeros_like(parts), parts)
     segments = starts[line] + lengths[line] * part // parts[line]
-    indexed = chosen[segments]
-    in_one_line, taken = np.ones(len(characters), bool), np.zeros(len(characters), bool)
-    in_one_line[bounds[1:, None] - np.arange(1, run)] = False
-    taken[chosen[in_one_line[: len(chosen)]].astype(np.intp)] = True
+    offsets = chosen[segments]
+    # A run that reaches into the next line chooses nothing.
+    chosen[bounds[1:-1, None] - np.arange(1, run)] = choices
+    taken = np.zeros(len(characters), bool)
+    for offset in range(choices):
+        taken[offset : offset + len(chosen)] |= chosen == offset
 
     places = np.flatnonzero(taken)
     counts = np.diff(np.searchsorted(places, bounds))
-    halves = _packed(characters, min(gram, 8))
-    hashes = (halves[places] * _MIX).byteswap() * _MIX + halves[max(0, gram - 8) :][places]
-    return PlacedGrams(characters, bounds, places, hashes, counts, indexed, indexed - segments)
+    hashes = _gram_hashes(characters, places, gram)
+    return PlacedGrams(characters, bounds, places, hashes, counts, segments + offsets, offsets)
 
 
 def by_run_size(
     batches: Iterable[pa.RecordBatch], tolerance: Tolerance, run: int | None = None
 ) -> Iterator[tuple[pa.RecordBatch, int]]:
-    """Give slices of distinct lines, once with each size of run that they or their partners use."""
+    """Give slices of lines, once with each size of run that they or their partners use."""
     for some in text_slices(batches, "line"):
-        distinct = np.unique(some["line_key"].to_numpy(), return_index=True)[1]
-        lengths = pc.utf8_length(some["line"]).to_numpy().astype(np.int64)[distinct]
+        lengths = pc.utf8_length(some["line"]).to_numpy().astype(np.int64)
         least, most = tolerance.run(lengths), tolerance.run(tolerance.longest_partner(lengths))
         if run:
             least = most = np.full_like(lengths, run)
         for size in range(least.min(), most.max() + 1):
             if (fits := (least <= size) & (size <= most) & (size <= lengths)).any():
-                yield some.take(distinct[fits]), size
+                yield some if fits.all() else some.filter(fits), size
 
 
 def _grams_of(lines: pa.RecordBatch, tolerance: Tolerance, run: int) -> pa.RecordBatch:

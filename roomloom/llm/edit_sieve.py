@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roomloom import settings
 from roomloom.llm.batches import bounds_of, byte_buffer, positions_in
 from roomloom.llm.edit_regions import Probes, bucket_members, grouped
 from roomloom.llm.edit_segments import (
@@ -29,19 +28,24 @@ from roomloom.llm.edit_segments import (
 
 # A bucket takes the grams of about so many characters.
 _BUCKET_CHARS = 1 << 20
+_BUCKETS_PER_TASK = 10
 # A bucket that a very common gram swells beyond this is passed on unsifted, piece by piece.
 _MOST_HELD_GRAMS = 1 << 21
 # So many bytes of text are hashed at once, which keeps the arrays in the processor's cache.
 _CACHED_BYTES = 1 << 16
 _FEW_SEGMENTS = 16
+_MOST_HELD_ROWS = 1 << 18
 
 # From the top, a gram's word has its hash, its role, and four bits for each of the three characters
 # before and after it. The role is 0, or 1 more than the gram's offset in the segment it stands for.
 _ROLE_SHIFT = 24
 _HASH_MASK = (1 << 64) - (1 << 27)
+_MARKS_MASK = np.uint64((1 << _ROLE_SHIFT) - 1)
 _HEAD_MASK = np.uint64((1 << 20) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+_JOINED_COLUMNS = f"{GRAM_COLUMNS}, segment long"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -50,39 +54,74 @@ def _records(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Give the record of each gram, and further bits of its hash by which to choose a bucket."""
     found = placed_grams(lines["line"], tolerance, run)
-    places, counts = found.places, found.counts
-    marks = np.zeros(len(found.characters) + 6, np.uint16)
-    marks[3:-3] = (found.characters * np.uint8(157)) >> 4
-    triples = marks[:-2] | marks[1:-1] << 4 | marks[2:] << 8
-    roles = np.zeros(len(found.characters), np.uint8)
-    roles[found.indexed] = found.offsets + 1
-    about = roles[places].astype(np.uint32) << 12 | triples[3 + gram_size(run) :][places]
-    hashes = (found.hashes * _MIX).byteswap() * _MIX
-
-    records = np.empty(len(places), layout)
-    records["word"] = hashes & np.uint64(_HASH_MASK) | (about << 12 | triples[places])
-    records["line_key"] = np.repeat(lines["line_key"].to_numpy(), counts)
-    records["head"] = places - np.repeat(found.bounds[:-1], counts)
-    records["length"] = np.repeat(np.diff(found.bounds), counts)
+    size = len(found.characters)
+    marks = np.zeros(size + run + 6, np.uint16)
+    marks[3 : 3 + size] = (found.characters * np.uint8(157)) // 16
+    triples = marks[:-2] | marks[1:-1] * 16 | marks[2:] * 256
+    about = triples[3 + gram_size(run) :][:size].astype(np.uint32)
+    about <<= 12
+    about |= triples[:size]
+    about[found.indexed] |= (found.offsets + np.uint32(1)) << _ROLE_SHIFT
+    hashes = (found.hashes * _MIX).byteswap(inplace=True) * _MIX
+
+    # A line's start may overflow the field, which taking it from the places undoes.
+    own = np.empty(len(lines), layout)
+    own["line_key"], own["head"] = lines["line_key"].to_numpy(), found.bounds[:-1]
+    own["length"] = np.diff(found.bounds)
+    records = np.repeat(own, found.counts)
+    records["head"] = found.places.astype(layout["head"]) - records["head"]
+    records["word"] = hashes & np.uint64(_HASH_MASK) | about.take(found.places)
     return records, hashes.astype(np.uint32)
 
 
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Give the n + 1 offsets of the n runs of equal values."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def _binaries(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _transposed(content: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    """Read bytes as a table of two-byte cells, and give them column by column."""
+    return content.view(np.uint16).reshape(rows, columns).T.ravel().view(np.uint8)
+
+
 def _packed(
     lines: pa.RecordBatch, tolerance: Tolerance, run: int, layout: np.dtype, buckets: int
 ) -> pa.RecordBatch:
-    """Give one row of records for each bucket that the lines' grams fall into."""
-    firsts = np.unique(byte_buffer(lines["line"])[1][:-1] // _CACHED_BYTES, return_index=True)[1]
-    pieces = (lines[start:stop] for start, stop in pairwise([*firsts.tolist(), len(lines)]))
-    records, hashes = zip(*(_records(piece, tolerance, run, layout) for piece in pieces))
-    bucket = (np.concatenate(hashes) % buckets).astype(np.min_scalar_type(buckets))
-    records = np.concatenate([some.view(f"V{layout.itemsize}") for some in records])
-    content = records.take(np.argsort(bucket, kind="stable")).view(np.uint8)
-    sizes = np.bincount(bucket)
-    filled = np.flatnonzero(sizes)
-    buffers = [None, *map(pa.py_buffer, (bounds_of(sizes[filled]) * layout.itemsize, content))]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(filled), buffers).cast(pa.binary())
-    slack = np.full(len(filled), run - gram_size(run))
-    return pa.record_batch({"slack": slack, "bucket": filled, "records": packed})
+    """Give one row of records for each bucket that the lines' grams fall into.
+
+    Records are sorted while they are in the cache, and after that only whole stretches move. A row
+    has the first two bytes of all its records, then the next two, and so on. Like bytes then stand
+    together, which the shuffle compresses faster and better.
+    """
+    firsts = _run_bounds(byte_buffer(lines["line"])[1][:-1] // _CACHED_BYTES)
+    filled, stretches = [], []
+    for start, stop in pairwise(firsts.tolist()):
+        records, hashes = _records(lines[start:stop], tolerance, run, layout)
+        bucket = (hashes - hashes // buckets * buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        bounds = _run_bounds(bucket.take(order))
+        filled.append(bucket[order[bounds[:-1]]])
+        stretches.append(_binaries(records.take(order), bounds * layout.itemsize))
+    bucket = np.concatenate(filled)
+    order = np.argsort(bucket, kind="stable")
+    content, offsets = byte_buffer(pa.concat_arrays(stretches).take(order))
+    bounds = _run_bounds(bucket[order])
+    for start, stop in pairwise(offsets[bounds].tolist()):
+        content[start:stop] = _transposed(content[start:stop], -1, layout.itemsize // 2)
+    return pa.record_batch(
+        {
+            "slack": np.full(len(bounds) - 1, run - gram_size(run)),
+            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
+            "records": _binaries(content, offsets[bounds]).cast(pa.binary()),
+        }
+    )
 
 
 def _run_hashes(words: np.ndarray, slack: int, offset: int | np.ndarray) -> np.ndarray:
@@ -99,7 +138,7 @@ def _rows(records: np.ndarray, hashes: np.ndarray, indexed: np.ndarray) -> pa.Re
     return pa.record_batch(
         {
             "gram": hashes.view(np.int64),
-            "line_key": records["line_key"].copy(),
+            "line_key": records["line_key"].astype(np.int64),
             "head": records["head"].astype(np.int32),
             "tail": (records["length"] - records["head"]).astype(np.int32),
             "indexed": indexed,
@@ -115,7 +154,11 @@ def _located(hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
 def _meeting(
     records: np.ndarray, hashes: np.ndarray, indexed: np.ndarray, tolerance: Tolerance
 ) -> np.ndarray:
-    """Mark the probes, sorted by hash and place, and the other lines' segments that they may be."""
+    """Mark the probes, sorted by hash and place, and the other lines' segments that they may be.
+
+    Some unchanged segment of a close pair has no more edits on either side than segments, so no
+    greater shift needs to be tried. Most chance matches have one.
+    """
     keys, heads, lengths = (records[n].astype(np.int64) for n in ("line_key", "head", "length"))
     segments = np.flatnonzero(indexed)
     index = _located(hashes[segments], heads[segments])
@@ -135,7 +178,10 @@ def _meeting(
     kept[probes[many]] = True
     own, other = np.repeat(probes[few], sizes[few]), segments[positions_in(starts[few], sizes[few])]
     shift, surplus = heads[other] - heads[own], lengths[other] - lengths[own]
-    fits = (surplus >= 0) & (abs(shift) + abs(surplus - shift) <= tolerance.at(lengths[other]))
+    edits = tolerance.at(lengths[other])
+    before = ((heads[other] + 1) * (edits + 1) - 1) // lengths[other]
+    fits = (abs(shift) <= before) & (abs(surplus - shift) <= edits - before)
+    fits &= (surplus >= 0) & (keys[own] != keys[other])
     kept[own[fits]] = kept[other[fits]] = True
     return kept
 
@@ -150,7 +196,28 @@ def _joined(
     return members.append_column("segment", pa.array(segments))
 
 
+def _shared(records: np.ndarray) -> np.ndarray:
+    """Keep the records of the grams that different lines have, one of them for a segment."""
+    numbered = records["word"] & ~_MARKS_MASK
+    numbered |= np.arange(len(records), dtype=np.uint64)
+    numbered.sort()
+    hashes = numbered & np.uint64(_HASH_MASK)
+    repeats = np.zeros(len(records) + 1, bool)
+    repeats[1:-1] = hashes[1:] == hashes[:-1]
+    numbered = numbered.compress(repeats[1:] | repeats[:-1])
+    bounds = _run_bounds(numbered & np.uint64(_HASH_MASK))
+    # Roles sort after hashes, so a gram's last record tells whether any stands for a segment.
+    indexed = np.flatnonzero(_roles(numbered[bounds[1:] - 1]))
+    sizes = np.diff(bounds)[indexed]
+    numbers = numbered[positions_in(bounds[indexed], sizes)] & _MARKS_MASK
+    records, starts = records.take(numbers.view(np.int64)), bounds_of(sizes)[:-1]
+    keys = records["line_key"]
+    differing = np.logical_or.reduceat(keys != np.repeat(keys[starts], sizes), starts)
+    return records.compress(np.repeat(differing, sizes))
+
+
 def _sifted(records: np.ndarray, slack: int, tolerance: Tolerance, join: bool) -> pa.RecordBatch:
+    records = _shared(records)
     words = records["word"].copy()
     roles = _roles(words)
     segments = np.flatnonzero(roles)
@@ -200,24 +267,57 @@ def _passing(
             yield rows.append_column("segment", pa.nulls(len(rows), pa.int64())) if join else rows
 
 
+def _combined(batches: Batches) -> Batches:
+    """Give a line once for a ``segment`` in which several of a task's buckets have found it."""
+
+    def distinct(some: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(some)
+        order, firsts = grouped(rows["segment"].to_numpy(), rows["line_key"].to_numpy())
+        indexed = rows["indexed"].to_numpy(zero_copy_only=False)[order]
+        # An indexed row outranks all others.
+        return rows.take(np.maximum.reduceat(indexed * len(rows) + order, firsts) % len(rows))
+
+    held = []
+    for batch in filter(len, batches):
+        if batch["segment"].null_count:
+            yield batch
+            continue
+        held.append(batch)
+        if sum(map(len, held)) > _MOST_HELD_ROWS:
+            yield distinct(held)
+            held = []
+    if held:
+        yield distinct(held)
+
+
 def sifted_grams(
-    lines: DataFrame, tolerance: Tolerance, longest: int, chars: int, *, join: bool = False
+    lines: DataFrame,
+    tolerance: Tolerance,
+    longest: int,
+    chars: int,
+    key_type: type = np.int64,
+    *,
+    join: bool = False,
 ) -> DataFrame:
     """Give rows like those of ``grams``, but only of runs by which different lines may meet.
 
-    Here ``gram`` is the hash of the whole run. No line is longer than ``longest``, and together
-    they have about ``chars`` characters. With ``join``, lines that meet share a ``segment``, in
-    which one row stands for all of a line's runs. It is null in the rows of a bucket too large to
-    hold, which the caller has to join.
+    Here ``gram`` is the hash of the whole run. No line is longer than ``longest``, together they
+    have about ``chars`` characters, and their keys fit ``key_type``. With ``join``, lines that meet
+    share a ``segment``, in which one row stands for all of a line's runs. It is null in the rows of
+    a bucket too large to hold, which the caller has to join.
     """
-    width = np.min_scalar_type(longest)
-    layout = np.dtype([("word", "u8"), ("line_key", "i8"), ("head", width), ("length", width)])
+    width = np.promote_types(np.min_scalar_type(longest), np.uint16)
+    layout = np.dtype([("word", "u8"), ("line_key", key_type), ("head", width), ("length", width)])
     buckets = chars // _BUCKET_CHARS + 1
 
     def pack(batches: Batches) -> Batches:
         for some, run in by_run_size(batches, tolerance):
             yield _packed(some, tolerance, run, layout, buckets)
 
+    def unpacked(records: pa.BinaryScalar) -> np.ndarray:
+        content = np.frombuffer(records.as_buffer(), np.uint8)
+        return _transposed(content, layout.itemsize // 2, -1).view(layout)
+
     def sift(batches: Batches) -> Batches:
         rows = (
             row
@@ -225,15 +325,20 @@ def sifted_grams(
             for row in zip(batch["slack"].tolist(), batch["bucket"].tolist(), batch["records"])
         )
         for (slack, _), group in groupby(rows, lambda row: row[:2]):
-            pieces = (np.frombuffer(row[2].as_buffer(), layout) for row in group)
-            yield from _passing(pieces, slack, tolerance, join)
+            yield from _passing((unpacked(row[2]) for row in group), slack, tolerance, join)
         pa.default_memory_pool().release_unused()
 
-    tasks = max(min(settings.shuffle_tasks(lines.sparkSession), buckets // 4), buckets // 32, 1)
+    def sift_and_join(batches: Batches) -> Batches:
+        return _combined(sift(batches))
+
+    step, columns = (sift_and_join, _JOINED_COLUMNS) if join else (sift, GRAM_COLUMNS)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, buckets), buckets // _BUCKETS_PER_TASK)
     return (
         lines.select("line_key", "line")
+        .coalesce(tasks)
         .mapInArrow(pack, "slack long, bucket long, records binary")
         .repartition(tasks, "slack", "bucket")
         .sortWithinPartitions("bucket", "slack")
-        .mapInArrow(sift, f"{GRAM_COLUMNS}, segment long" if join else GRAM_COLUMNS)
+        .mapInArrow(step, columns)
     )

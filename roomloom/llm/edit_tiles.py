@@ -11,8 +11,10 @@ from roomloom.llm.edit_segments import Tolerance, last_bytes
 
 TILE = ("segment", "row", "column")
 
-_SIGNATURE_BITS = 9
+# The more pairs are compared side by side, the less each costs.
+_LEAST_BATCH_BYTES = 8 << 20
 _MOST_PAIRS_AT_ONCE = 1 << 19
+_SIGNATURES_AT_ONCE = 1 << 10
 _MIX = np.uint16(0x9E37)
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,22 +31,43 @@ def _whole_tiles(batches: Batches) -> Batches:
     """Cut rows that are sorted by tile into batches of bounded size that split no tile."""
     held = []
     for some in text_slices(batches, "line"):
-        (rows,) = pa.Table.from_batches([*held, some]).combine_chunks().to_batches()
+        held.append(some)
+        if sum(rows.nbytes for rows in held) < _LEAST_BATCH_BYTES:
+            continue
+        rows = pa.concat_batches(held)
         if last := _tile_starts(rows)[-1]:
             yield rows[:last]
         held = [rows[last:]]
-    yield from held
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _signatures(characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Set a bit for each two neighbouring characters of a line. An edit changes at most four."""
+    """Count each line's pairs of neighbouring characters by a byte of their hash, modulo 256."""
     before = np.roll(characters, 1).astype(np.uint16)
     before[bounds[:-1]] = 0
-    hashes = ((before << 8 | characters) * _MIX) >> (16 - _SIGNATURE_BITS)
-    seen = np.zeros((len(bounds) - 1, 1 << _SIGNATURE_BITS), bool)
-    lines = np.arange(len(seen)) << _SIGNATURE_BITS
-    seen.ravel()[np.repeat(lines, np.diff(bounds)) + hashes] = True
-    return np.packbits(seen, axis=1).view(np.uint64).T.copy()
+    hashes = (before * 256 + characters) * _MIX // 256
+    counts = np.empty((len(bounds) - 1, 256), np.int8)
+    for start in range(0, len(counts), 256):
+        some = bounds[start : start + 257]
+        lines = np.arange(len(some) - 1, dtype=np.uint16) * 256
+        slots = np.repeat(lines, np.diff(some)) + hashes[some[0] : some[-1]]
+        counted = np.bincount(slots, minlength=256 * len(lines))
+        counts[start : start + 256] = counted.reshape(-1, 256)
+    return counts
+
+
+def _fewest_edits(signatures: np.ndarray, lengths: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Give a lower bound of each pair's distance.
+
+    An edit changes the counts by at most four, or by three and the length by one.
+    """
+    changed = np.empty(pairs.shape[1], np.uint16)
+    for start in range(0, len(changed), _SIGNATURES_AT_ONCE):
+        some = slice(start, start + _SIGNATURES_AT_ONCE)
+        left, right = signatures.take(pairs[:, some], axis=0)
+        changed[some] = abs(left - right).view(np.uint8).sum(axis=1, dtype=np.uint16)
+    return (changed + abs(lengths[pairs[0]] - lengths[pairs[1]]) + 3) // 4
 
 
 def _first_close(rows: pa.RecordBatch, tolerance: Tolerance) -> pa.RecordBatch:
@@ -62,11 +85,8 @@ def _first_close(rows: pa.RecordBatch, tolerance: Tolerance) -> pa.RecordBatch:
         shorter = own + other - longer
         meet = indexed[longer] & probing[shorter]
         meet &= lengths[longer] - lengths[shorter] <= allowed[longer]
-        longer, shorter = longer[meet], shorter[meet]
-        changed = np.zeros(len(longer), np.int16)
-        for word in signatures:
-            changed += np.bitwise_count(word[longer] ^ word[shorter])
-        pairs = np.stack([longer, shorter])[:, changed <= 4 * allowed[longer]]
+        pairs = np.stack([longer[meet], shorter[meet]])
+        pairs = pairs[:, _fewest_edits(signatures, lengths, pairs) <= allowed[pairs[0]]]
         return pairs[:, close_among(rows["line"], pairs, allowed[pairs[0]])]
 
     numbers = np.arange(len(rows))

@@ -13,7 +13,9 @@ MIN_LENGTH = 30
 # A paragraph repeats another if they are 95% equal.
 CHARS_PER_EDIT = 20
 
-_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
+# Spark's increasing ids count the rows of a task in their lowest bits.
+_ROW_BITS = 33
 
 
 def _split(text: str) -> Column:
@@ -23,19 +25,64 @@ def _split(text: str) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """List each ``line`` that has a word, with its ``place`` in the order of the corpus."""
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "doc_key", "line_no")
+    # Most lines open with a word, and need not be decoded for the pattern.
+    has_word = (F.ascii("line") > ord(" ")) | F.col("line").rlike(WORD)
     return (
         docs.select(doc_id(), doc_key(), "text")
         .select("doc_id", "doc_key", F.posexplode(_split("text")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
+        .where(has_word)
         .select("line", F.length("line").alias("length"), place.alias("place"))
     )
 
 
 def _stored_by_length(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store lines so that a reader of some lengths skips the pages of all others."""
+    """Store lines so that a reader of some lengths skips the pages of all others.
+
+    Each row gains the ``digest`` of its line and a small ``line_key`` that no other row has.
+    """
     folder = scratch.folder()
-    lines.sortWithinPartitions("length").write.options(**COMPACT, **_SMALL_PAGES).parquet(folder)
-    return lines.sparkSession.read.schema(lines.schema).parquet(folder)
+    added = {"digest": digest(F.col("line")), "line_key": F.monotonically_increasing_id()}
+    lines = lines.sortWithinPartitions("length").withColumns(added)
+    lines.write.options(**COMPACT, **_SMALL_PAGES).parquet(folder)
+    stored = lines.sparkSession.read.schema(lines.schema).parquet(folder)
+    task, row = F.shiftright("line_key", _ROW_BITS), F.col("line_key") % (1 << _ROW_BITS)
+    task_rows = stored.agg(F.max(row) + 1).first()[0] or 0
+    return stored.withColumn("line_key", task * task_rows + row)
+
+
+def _copies(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """List all rows but the first of each line, with the place ``earlier`` of that one.
+
+    Most lines come once, and a count of hashes tells so before any place is shuffled.
+    """
+    rows = lines.drop("line").withColumn("hash", F.xxhash64("digest"))
+    common = scratch.table(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    rows = scratch.table(rows.join(broadcast_if_small(common), "hash", "left_semi").drop("hash"))
+    firsts = rows.groupBy("digest").agg(F.min(F.struct("place", "line_key")).alias("first"))
+    return scratch.table(
+        lookup(rows, firsts, ["digest"], "inner")
+        .where(F.col("line_key") != F.col("first.line_key"))
+        .select("line_key", "length", "place", F.col("first.place").alias("earlier"))
+    )
+
+
+def _repeats(docs: DataFrame, scratch: Scratch, *limits: int) -> DataFrame:
+    """Give the rows of :func:`repeated_lines`, some again for each copy of a document's row."""
+    lines = _stored_by_length(_lines(docs), scratch)
+    copies = _copies(lines, scratch)
+    # With the length in the key, a reader of some lengths needs only the copies of these.
+    key = ["line_key", "length"]
+    firsts = lines.join(broadcast_if_small(copies.select(*key)), key, "left_anti")
+    near = scratch.table(near_repeats(firsts, scratch, *limits))
+    exact = copies.where("place != earlier").selectExpr("place", "earlier", "true AS is_exact")
+    return exact.unionByName(near.withColumn("is_exact", F.lit(False))).select(
+        "place.doc_key",
+        "place.doc_id",
+        "place.line_no",
+        "is_exact",
+        F.col("earlier.doc_id").alias("first_doc_id"),
+        F.col("earlier.line_no").alias("first_line_no"),
+    )
 
 
 def repeated_lines(
@@ -51,31 +98,8 @@ def repeated_lines(
     and ``first_line_no``: the first equal line if there is one, else the first close one.
     """
     with Scratch(docs.sparkSession) as scratch:
-        lines = _stored_by_length(_lines(docs), scratch)
-        near = scratch.table(
-            near_repeats(lines, scratch, max_edits, min_length, chars_per_edit, tile_chars)
-        )
-        occurrences = scratch.table(lines.select(digest(F.col("line")).alias("line"), "place"))
-        firsts = occurrences.groupBy("line").agg(
-            F.min("place").alias("earlier"), F.count("*").alias("copies")
-        )
-        exact = lookup(occurrences, firsts.where("copies > 1"), ["line"], "inner")
-        repeats = (
-            exact.where("place != earlier")
-            .select("place", "earlier", F.lit(True).alias("is_exact"))
-            .distinct()
-            .unionByName(near.withColumn("is_exact", F.lit(False)))
-        )
-        return materialize(
-            repeats.select(
-                "place.doc_key",
-                "place.doc_id",
-                "place.line_no",
-                "is_exact",
-                F.col("earlier.doc_id").alias("first_doc_id"),
-                F.col("earlier.line_no").alias("first_line_no"),
-            )
-        )
+        repeats = _repeats(docs, scratch, max_edits, min_length, chars_per_edit, tile_chars)
+        return materialize(repeats.distinct())
 
 
 def dedup_lines(
@@ -96,28 +120,28 @@ def dedup_lines(
     text are one document and come back alike. Other rows that share an id are ordered by a hash,
     and rows without an id come last.
     """
-    removals = (
-        repeated_lines(docs, max_edits, min_length, tile_chars, chars_per_edit)
-        .groupBy("doc_key")
-        .agg(
-            F.collect_list("line_no").alias("removed"),
-            F.count_if("is_exact").alias("n_exact"),
-            F.count_if(~F.col("is_exact")).alias("n_near"),
+    n_near = F.count_if(~F.col("is_exact")).alias("n_near")
+    with Scratch(docs.sparkSession) as scratch:
+        removals = materialize(
+            _repeats(docs, scratch, max_edits, min_length, chars_per_edit, tile_chars)
+            .groupBy("doc_key")
+            .agg(F.collect_set("line_no").alias("removed"), n_near)
+            .withColumn("n_exact", F.size("removed") - F.col("n_near"))
         )
-    )
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
     # As the argument of a function, the lines are split once however the plan is rearranged.
-    rewritten = F.transform(F.array(_split("text")), remaining)[0]
+    rewritten = F.transform(F.array("lines"), remaining)[0]
     return (
         docs.select(doc_key(), doc_id(), F.col("text").cast("string"))
         .join(broadcast_if_small(removals), "doc_key", "left")
+        .withColumn("lines", _split("text"))
         .select(
             "doc_id",
-            F.coalesce(F.array_size(_split("text")), F.lit(0)).cast("long").alias("n_lines"),
+            F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
             F.coalesce("n_exact", F.lit(0)).alias("n_exact"),
             F.coalesce("n_near", F.lit(0)).alias("n_near"),
             F.when(F.isnull("removed"), F.col("text")).otherwise(rewritten).alias("text"),

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomloom import settings
-from roomloom.llm import edit_distance, edit_join, edit_sieve
+from roomloom.llm import edit_distance, edit_join, edit_sieve, edit_tiles
 from roomloom.llm.edit_distance import are_close, close_pairs, edit_distance_within
-from roomloom.llm.edit_segments import Tolerance
+from roomloom.llm.edit_segments import Tolerance, last_bytes, placed_grams
 from roomloom.llm.line_dedup import dedup_lines, repeated_lines
+from roomloom.sources.workspace import Scratch
 from tests.llm.corpora import bag, prose, table, words_of
 
 
@@ -244,3 +245,89 @@ def test_wide_bands_and_large_alphabets_are_compared_side_by_side(monkeypatch):
     monkeypatch.setattr(edit_distance, "_FEWEST_ABREAST", 1)
     monkeypatch.delattr(edit_distance, "are_close")
     assert close_pairs(pairs).tolist() == expected
+
+
+def test_only_the_first_of_equal_lines_is_probed(spark, monkeypatch):
+    line, probed = "a line that is long enough to be compared", []
+
+    def note_and_sift(lines, *arguments, join):
+        probed.extend(row.line for row in lines.collect())
+        return edit_sieve.sifted_grams(lines, *arguments, join=join)
+
+    monkeypatch.setattr(edit_join, "sifted_grams", note_and_sift)
+    docs = [(1, line), (2, line), (3, f"{line}!\n{line}!")] * 2
+    found = dedup_lines(table(spark, docs))
+    assert bag(found) == bag([(1, 1, 0, 0, line), (2, 1, 1, 0, ""), (3, 2, 1, 1, "")] * 2)
+    assert sorted(probed) == [line, f"{line}!"]
+
+
+def test_unrelated_paragraphs_of_a_tile_are_told_apart_without_aligning_them(monkeypatch):
+    rng, aligned = random.Random(14), []
+
+    def note_and_align(texts, pairs, most):
+        aligned.extend(pairs.T.tolist())
+        return edit_distance.close_among(texts, pairs, most)
+
+    monkeypatch.setattr(edit_tiles, "close_among", note_and_align)
+    lines = ["".join(rng.choices("etaoinshrd ", k=1000)) for _ in range(50)]
+    lines.append(f"?{lines[7]}")
+    tile = dict.fromkeys(edit_tiles.TILE, 0) | {"indexed": True, "probing": True}
+    rows = pa.RecordBatch.from_pylist([tile | {"place": n, "line": x} for n, x in enumerate(lines)])
+    (found,) = edit_tiles.near_repeats_in(iter([rows]), Tolerance(2, 20))
+    assert found.to_pylist() == [{"place": 50, "earlier": 7}]
+    assert aligned == [[50, 7]]
+
+
+def test_the_bound_from_counts_never_exceeds_the_distance():
+    rng, lines = random.Random(15), []
+    for _ in range(1000):
+        line = "".join(rng.choices(rng.choice(["a", "ab", "abcdefé😀 "]), k=rng.randrange(9, 700)))
+        lines += [line, edited(rng, line, rng.randrange(9))]
+    characters, bounds = last_bytes(pa.array(lines))
+    pairs = np.arange(len(lines)).reshape(-1, 2).T
+    signatures = edit_tiles._signatures(characters, bounds)
+    exact = [edit_distance_within(lines[a], lines[b], 8) for a, b in pairs.T]
+    assert (edit_tiles._fewest_edits(signatures, np.diff(bounds), pairs) <= exact).all()
+
+
+@pytest.mark.parametrize("run", [5, 10, 15, 16, 17, 19])
+def test_a_line_has_the_same_grams_beside_a_very_long_one(run):
+    rng, tolerance = random.Random(16), Tolerance(2, 20)
+    line, long_line = ("".join(rng.choices("abcé ", k=size)) for size in (500, 300_000))
+    alone = placed_grams(pa.array([line]), tolerance, run)
+    beside = placed_grams(pa.array([long_line, line]), tolerance, run)
+    assert beside.hashes[beside.counts[0] :].tolist() == alone.hashes.tolist()
+
+
+def test_keys_beyond_32_bits_give_the_same_lines(spark):
+    lines, batch_bytes = near_copies(random.Random(17))[:80], spark.conf.get(edit_join._BATCH_BYTES)
+    rows = [(n << 32, n, line, len(line)) for n, line in enumerate(lines)]
+    keyed = spark.createDataFrame(rows, "line_key long, place long, line string, length int")
+    with Scratch(spark) as scratch:
+        found = edit_join.near_repeats(keyed, scratch, 2, 30, 20)
+        assert bag(found) == bag([(row[0], row[3]) for row in first_close(lines)])
+    assert spark.conf.get(edit_join._BATCH_BYTES) == batch_bytes
+
+
+def test_a_segment_is_not_sought_at_shifts_that_no_close_pair_needs(spark):
+    rng = random.Random(18)
+    line, other = (f"{rng.getrandbits(1600):0400x}" for _ in range(2))
+    rows = [(0, line), (1, other[:5] + line[:19] + other[24:])]
+    texts = spark.createDataFrame(rows, "line_key long, line string")
+    assert edit_sieve.sifted_grams(texts, Tolerance(2, 20), 400, 800).isEmpty()
+
+
+def test_edits_that_shift_the_segments_as_far_as_they_can_lose_no_pair(spark):
+    rng, docs = random.Random(19), []
+    for n in range(2000):
+        # Made-up damage: all allowed edits, deleting on one side and inserting on the other.
+        line = rng.choices("abcdefghijklmnopé", k=rng.randrange(33, 500))
+        allowed, copy = max(2, len(line) // 20), line.copy()
+        parts = (rng.sample if n % 2 else rng.choices)(range(allowed + 1), k=allowed)
+        inserted = rng.randint(0, allowed // 2)
+        for edit, part in enumerate(sorted(parts, reverse=rng.random() < 0.5)):
+            place = len(line) * part // (allowed + 1) + rng.randrange(10)
+            copy[place] = f"{copy[place]}#" if edit < inserted else ""
+        docs.append((n, "\n".join(map("".join, rng.sample([line, copy], 2)))))
+    found = repeated_lines(table(spark, docs)).drop("doc_key")
+    assert bag(found) == bag([(n, 1, False, n, 0) for n, _ in docs])

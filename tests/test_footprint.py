@@ -2,7 +2,7 @@
 
 import tracemalloc
 import uuid
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -22,6 +22,8 @@ from roomloom.sources.staging_files import read_staging_files, write_staging_fil
 from roomloom.sources.store import StoredTable
 from roomloom.sources.tables import STAGING_COLUMNS, read_table
 from tests import odd_tables
+from tests.comparing import assert_as_defined
+from tests.deliveries import records_in
 
 
 def test_joined_drafts_go_at_once_and_joining_can_be_repeated(tmp_path):
@@ -181,6 +183,44 @@ def test_a_run_whose_folder_is_replaced_is_not_drafted(spark, tmp_path):
     assert counts.count(900) <= 2
 
 
+@pytest.mark.parametrize("job", ["curated_export", "room_export"])
+def test_stored_exports_shuffle_rooms_and_children_once(spark, configure, tmp_path, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    data = made_up_runs(tmp_path / "data", [1, 2, 3], range(300))
+    with shuffled_rows(spark) as counts:
+        records = JOBS[job](spark, data, str(tmp_path))
+    assert [count for count in counts if count >= 300] == [900, 900]
+    assert_as_defined(records, job, data)
+    assert [len(records_in(folder)) for folder in tmp_path.glob("output/*")] == [300] * 3
+
+
+def test_a_large_run_is_built_by_many_tasks_and_published_whole(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    data = made_up_runs(tmp_path / "data", [1, 2], ["first"])
+    keys = [{"run_id": 1, "propertycode": "P", "functionroomid": str(n)} for n in range(20_000)]
+    rooms = [key | {"record_id": n} for n, key in enumerate(keys, 2)]
+    odd_tables.write(tmp_path / "data", {"room_headers": rooms, "room_setups": keys})
+
+    records = JOBS["curated_export"](spark, data, str(tmp_path))
+    assert_as_defined(records, "curated_export", data)
+    parts = map(pq.read_metadata, tmp_path.glob("exported_records/part-*"))
+    assert max(part.num_rows for part in parts) < 15_000
+    published = [records_in(folder) for folder in sorted(tmp_path.glob("output/*"))]
+    ids = [sorted(record["JSON_ID"] for record in file) for file in published]
+    assert ids == [["first"], sorted(["first", *map(str, range(20_000))])]
+
+
+def test_overlapping_jobs_leave_no_setting_changed(spark, configure):
+    name = "spark.sql.files.maxPartitionBytes"
+    configure({name: "64m"})
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(settings.changed(spark, name, "16m"))
+        second.enter_context(settings.changed(spark, name, "16m"))
+        first.close()
+    assert spark.conf.get(name) == "64m"
+
+
 def test_rows_are_upserted_without_a_shuffle(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with shuffled_rows(spark) as counts:

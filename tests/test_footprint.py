@@ -211,6 +211,15 @@ def test_a_large_run_is_built_by_many_tasks_and_published_whole(spark, configure
     assert ids == [["first"], sorted(["first", *map(str, range(20_000))])]
 
 
+def test_folders_are_written_by_the_tasks_that_build_their_records(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    data = made_up_runs(tmp_path / "data", [1, 2, 3, 3], range(300))
+    with shuffled_rows(spark) as counts:
+        folders = JOBS["export_folders"](spark, data)
+    assert [count for count in counts if count >= 300] == [900, 900]
+    assert_as_defined(folders, "export_folders", data)
+
+
 def test_overlapping_jobs_leave_no_setting_changed(spark, configure):
     name = "spark.sql.files.maxPartitionBytes"
     configure({name: "64m"})
